@@ -1,0 +1,14 @@
+"""When a stream runs its batches."""
+
+from datetime import timedelta
+
+from logflow.functions.times import MILLISECOND
+
+BATCH_INTERVAL = timedelta(seconds=5)
+
+
+def trigger(interval: timedelta | None) -> dict[str, str | bool]:
+    """Arguments for ``trigger``: a batch every ``interval``, or for None only what is there now."""
+    if interval is None:
+        return {"availableNow": True}
+    return {"processingTime": f"{interval // MILLISECOND} milliseconds"}
