@@ -10,6 +10,9 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A JSON string from after its opening quote, and the mark that is put at its beginning.
+_STRING_REST = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "~"
 
 
 def strict_integer(text: Column, data_type: str) -> Column:
@@ -18,22 +21,35 @@ def strict_integer(text: Column, data_type: str) -> Column:
 
 
 def json_members(text: Column, names: Sequence[str]) -> Column:
-    """Read members of a JSON object as a struct of variants, which remember their JSON types.
+    """Read members of a JSON object into a struct, for ``json_string`` and ``json_integer``.
 
-    The result is null unless the text is exactly one well-formed object. Spark's reader stops after
-    the first value and would overlook whatever follows it, so the text is parsed as the only item
-    of an array, followed by a seal that the reader reaches only if nothing else came in between.
+    The struct is null unless the text is exactly one well-formed object. Two things are added to
+    the text, because Spark's reader gives ``5`` and ``"5"`` as the same string and overlooks what
+    follows the first value. Every string gets a mark. And the text becomes the only item of an
+    array, followed by a seal that the reader reaches only if nothing else came in between.
+
+    This is a generator column, which keeps the optimizer from parsing again for every use.
     """
+    marked = F.regexp_replace(text, _STRING_REST, f'"{_MARK}$1')
     seal = F.xxhash64(text).cast("string")
-    members = ", ".join(f"`{name}` VARIANT" for name in names)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit('],"seal":"'), seal, F.lit('"}'))
+    members = ", ".join(f"`{_MARK}{name}` STRING" for name in names)
     schema = f"items ARRAY<STRUCT<{members}>>, seal STRING, corrupt STRING"
-    parsed = F.from_json(wrapped, schema, _STANDARD_JSON)
-    whole = parsed["corrupt"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["items"]) == 1)
-    return F.when(whole, F.get(parsed["items"], 0))
+
+    def only_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        whole = parsed["corrupt"].isNull() & (parsed["seal"] == seal) & (F.size(items) == 1)
+        return F.when(whole, F.get(items, 0))
+
+    return F.explode(F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), only_item))
+
+
+def json_string(members: Column, name: str) -> Column:
+    """A member's value if it is a string, otherwise null."""
+    value = members[_MARK + name]
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
-def json_value(member: Column, data_type: str) -> Column:
-    """The member's value if JSON itself gives it this type, otherwise null: ``"5"`` is not 5."""
-    is_of_type = F.schema_of_variant(member) == data_type.upper()
-    return F.when(is_of_type, F.try_variant_get(member, "$", data_type))
+def json_integer(members: Column, name: str) -> Column:
+    """A member's value if it is an integer literal within 64 bits, otherwise null."""
+    return strict_integer(members[_MARK + name], "long")

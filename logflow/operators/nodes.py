@@ -65,7 +65,8 @@ def leaf_offsets(leaves: DataFrame) -> DataFrame:
 def importable_offsets(leaves: DataFrame) -> DataFrame:
     """The offsets of the groups without a faulty leaf. Half a group would resume wrongly."""
     rejected = faulty_leaves(leaves).select("group_id").distinct()
-    return leaf_offsets(leaves).join(rejected, "group_id", "left_anti")
+    offsets = leaf_offsets(leaves)
+    return offsets.join(rejected, "group_id", "left_anti").select(*offsets.columns)
 
 
 def newer_than_table(node_offsets: DataFrame, current: DataFrame) -> DataFrame:

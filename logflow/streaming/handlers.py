@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.parsing import json_members, json_value
+from logflow.functions.parsing import json_integer, json_members, json_string
 from logflow.functions.payloads import message, printed_line
 from logflow.sources.sinks import appender
 from logflow.streaming.consumer import Handler
@@ -48,7 +48,7 @@ def parse_readings(records: DataFrame) -> DataFrame:
     A reading is valid if it is one JSON object with a string ``device`` and an integer ``wh``.
     """
     members = F.col("members")
-    device, wh = json_value(members["device"], "string"), json_value(members["wh"], "bigint")
+    device, wh = json_string(members, "device"), json_integer(members, "wh")
     valid = device.isNotNull() & wh.isNotNull()
     return (
         records.withColumn("members", json_members(message(), ["device", "wh"]))
