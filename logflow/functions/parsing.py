@@ -25,23 +25,22 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
 
     The struct is null unless the text is exactly one well-formed object. Two things are added to
     the text, because Spark's reader gives ``5`` and ``"5"`` as the same string and overlooks what
-    follows the first value. Every string gets a mark. And the text becomes the only item of an
-    array, followed by a seal that the reader reaches only if nothing else came in between.
+    follows the first value. Every string gets a mark. And the text becomes the first item of an
+    array whose second and last item must be one of ours; being unmarked, it cannot be imitated.
 
     This is a generator column, which keeps the optimizer from parsing again for every use.
     """
     marked = F.regexp_replace(text, _STRING_REST, f'"{_MARK}$1')
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit('],"seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"ours":true}]}'))
     members = ", ".join(f"`{_MARK}{name}` STRING" for name in names)
-    schema = f"items ARRAY<STRUCT<{members}>>, seal STRING, corrupt STRING"
+    schema = f"items ARRAY<STRUCT<{members}, ours BOOLEAN>>, corrupt STRING"
 
-    def only_item(parsed: Column) -> Column:
+    def first_item(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = parsed["corrupt"].isNull() & (parsed["seal"] == seal) & (F.size(items) == 1)
+        whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)["ours"]
         return F.when(whole, F.get(items, 0))
 
-    return F.explode(F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), only_item))
+    return F.explode(F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), first_item))
 
 
 def json_string(members: Column, name: str) -> Column:

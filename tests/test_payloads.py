@@ -26,12 +26,14 @@ _MESSAGES = [
     '{"device":1,"wh":7,"device":"last"}',
     '{"device":{"a":1,"a":2},"wh":7,"device":"last"}',
     '{"device":"d","wh":7,"other":{"a":1,"a":2}}',
-    '{"d\\u0065vice":"d","wh":7,"corrupt":"x","seal":"y"}',
+    '{"d\\u0065vice":"d","wh":7,"corrupt":"x","ours":"y"}',
     '{"device":5,"wh":5}',
     '{"device":"d","WH":5}',
     *(f'{{"device":"d","wh":{wh}}}' for wh in ('"5"', "5.0", "5e0", "05", "+5", "true", "NaN", "[5]")),
     *(f'{{"device":"d","wh":5,"x":{x}}}' for x in ("NaN", "'a'", '"\t"', '"\\x"', "1.", "[1,]", "tru")),
     *(f'{{"device":"d","wh":5}}{tail}' for tail in ("x", "{}", ",{}", ",1", "]", "}", "]}", '],"a":[')),
+    '{"device":"d","wh":5},{"ours":true}]}',
+    '{"device":"~5","wh":5,"long":"' + '\\"x' * 50_000 + '"}',
     '[{"device":"d","wh":5}]',
     "{'device':'d','wh':5}",
     '{"device":"d","wh":5,}',
