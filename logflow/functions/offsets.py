@@ -32,8 +32,9 @@ def offset_status() -> Column:
 
 def reset_offset(policy: Column) -> Column:
     """The bound that a reset policy selects, in any letter case; null for any other policy."""
-    choices = [F.when(F.lower(policy) == name, F.col(end)) for name, end in RESET_POLICIES.items()]
-    return F.coalesce(*choices)
+    return F.coalesce(
+        *(F.when(policy.rlike(rf"(?i)\A{name}\z"), F.col(end)) for name, end in RESET_POLICIES.items())
+    )
 
 
 def width(low: Column | str, high: Column | str) -> Column:

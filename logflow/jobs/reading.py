@@ -13,7 +13,7 @@ from logflow.operators import archive, ranges, records, seek, traffic
 from logflow.operators.audits import RANGE
 from logflow.sources.sinks import write_table
 from logflow.sources.tables import read_table, read_tables
-from logflow.streaming.triggers import BATCH_INTERVAL
+from logflow.streaming.batches import BATCH_INTERVAL
 
 
 def decode_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from logflow.functions.times import DAY, interval_number, shifted
 from logflow.model import ENTRY, PARTITION, SCOPE
 from logflow.operators.ranges import count_in_ranges
 from logflow.operators.subscriptions import job_scopes
-from logflow.plans.joins import join_ranges
+from logflow.plans.joins import join_ranges, join_summary
 from logflow.plans.ordered import counter_blocks, running, sum_of, time_blocks, with_previous
 from logflow.plans.workspace import materialize
 
@@ -74,7 +74,7 @@ def unsaved_ranges(
         .agg(F.bool_or(in_window.eqNullSafe(True)).alias("saved"))
     )
     batches = checked.groupBy(*BATCH).agg(F.bool_or("saved").alias("partly_saved"))
-    return checked.where(~F.col("saved")).join(batches, BATCH).select(*RANGE, "partly_saved")
+    return join_summary(checked, batches, BATCH).where(~F.col("saved")).select(*RANGE, "partly_saved")
 
 
 def delivery_counts(ranges: DataFrame, log: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def conflicting_runs(ranges: DataFrame, jobs: DataFrame) -> DataFrame:
     shared = scopes.groupBy(*SCOPE).agg(F.count("*").alias("jobs")).where(F.col("jobs") > 1)
     run = ["job_id", "run_no"]
     held = (
-        ranges.join(scopes.join(shared, SCOPE, "left_semi"), "job_id")
+        ranges.join(join_summary(scopes, shared, SCOPE, "left_semi"), "job_id")
         .groupBy(*run, *ENTRY)
         .agg(F.min("batch_time").alias("first_at"), F.max("batch_time").alias("last_at"))
     )
@@ -137,7 +137,7 @@ def conflicting_runs(ranges: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     # Runs compare by these fields, so of two overlapping runs exactly one is the later.
     fields = F.struct("first_at", *run, "last_at")
-    holders = materialize(held.drop("first_at", "last_at").join(durations, run))
+    holders = materialize(join_summary(held.drop("first_at", "last_at"), durations, run))
     pairs = join_ranges(
         holders.select(*ENTRY, fields.alias("later")),
         holders.select(*ENTRY, fields.alias("earlier")),

@@ -7,17 +7,18 @@ whatever the store's clock says.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions.times import HOUR
 from logflow.model import ENTRY, PARTITION, SCOPE, Scope
 from logflow.operators.records import subscribe
 from logflow.operators.subscriptions import job_scopes, subscriptions
+from logflow.plans.joins import join_summary
 from logflow.plans.ordered import max_of, running, time_blocks
 
 
-def newest(column: str):
+def newest(column: str) -> Column:
     """The aggregate that takes ``column`` from a group's newest commit."""
     return F.max_by(column, "commit_seq").alias(column)
 
@@ -138,7 +139,7 @@ def judge_seek_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame:
         .otherwise("applied")
     )
     return (
-        requests.join(newest_requests, ENTRY)
+        join_summary(requests, newest_requests, ENTRY)
         .join(bounds, PARTITION, "left")
         .select(*requests.columns, outcome.alias("outcome"))
     )
@@ -158,7 +159,7 @@ def unused_entries(commits: DataFrame, jobs: DataFrame, bounds: DataFrame) -> Da
     }
     for reason, known in checks.items():
         found = known.distinct().withColumn(f"not_{reason}", F.lit(True))
-        entries = entries.join(found, known.columns, "left")
+        entries = join_summary(entries, found, known.columns, "left")
     reason = F.coalesce(*(F.when(F.col(f"not_{name}").isNull(), name) for name in checks))
     return entries.select(
         *ENTRY, reason.alias("reason"), "committed_offset", "committed_at", "commits"

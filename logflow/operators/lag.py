@@ -100,7 +100,7 @@ def shrinking_polls(polls: DataFrame) -> DataFrame:
 
 def with_scopes_ahead(truncations: DataFrame, commits: DataFrame) -> DataFrame:
     """Add how many scopes had saved an offset beyond the new end at each of ``shrinking_polls``."""
-    affected = commits.join(truncations.select(*PARTITION).distinct(), PARTITION)
+    affected = lookup(commits, truncations.select(*PARTITION), PARTITION, "left_semi")
     ahead = (
         offsets_at_polls(affected, truncations)
         .where(F.col("committed_offset") > F.col("latest_offset"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logflow.functions.parsing import strict_integer
 from logflow.functions.payloads import utf8_text
 from logflow.model import ENTRY
+from logflow.plans.joins import join_summary
 
 
 def to_nodes(offsets: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def importable_offsets(leaves: DataFrame) -> DataFrame:
     """The offsets of the groups without a faulty leaf. Half a group would resume wrongly."""
     rejected = faulty_leaves(leaves).select("group_id").distinct()
     offsets = leaf_offsets(leaves)
-    return offsets.join(rejected, "group_id", "left_anti").select(*offsets.columns)
+    return join_summary(offsets, rejected, ["group_id"], "left_anti").select(*offsets.columns)
 
 
 def newer_than_table(node_offsets: DataFrame, current: DataFrame) -> DataFrame:

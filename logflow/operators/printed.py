@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from logflow.functions.payloads import printed_line
 from logflow.operators.audits import finished
 from logflow.operators.ranges import records_in_ranges
-from logflow.plans.joins import lookup
+from logflow.plans.joins import join_summary, lookup
 from logflow.plans.ordered import counter_blocks, max_of, min_of, running
+from logflow.plans.workspace import materialize
 
 
 def lost_lines(printed: DataFrame, ranges: DataFrame, log: DataFrame) -> DataFrame:
     """The lines that a job printed less often than its finished ranges should have."""
-    due = finished(ranges.join(printed.select("job_id").distinct(), "job_id", "left_semi"))
-    relevant = log.join(due.select("topic").distinct(), "topic", "left_semi")
+    printing = printed.select("job_id").distinct()
+    due = materialize(finished(join_summary(ranges, printing, ["job_id"], "left_semi")))
+    relevant = lookup(log, due.select("topic").distinct(), ["topic"], "left_semi")
     expected = records_in_ranges(relevant, due, "msg_value").select(
         "job_id", F.explode(F.split(printed_line(), "\n")).alias("line"), F.lit(True).alias("due")
     )

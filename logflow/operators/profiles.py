@@ -11,7 +11,7 @@ from logflow.functions.times import MINUTE, utc_day
 from logflow.model import ADDRESS
 from logflow.operators.archive import coverage
 from logflow.operators.records import distinct_records, offset_words, record_count, word_offsets
-from logflow.plans.joins import lookup
+from logflow.plans.joins import join_summary, lookup
 from logflow.plans.ordered import time_blocks, with_previous
 from logflow.plans.workspace import materialize
 
@@ -135,7 +135,7 @@ def heavy_keys(log: DataFrame, min_percent: int) -> DataFrame:
     counts = offset_words(keyed, "key_text").groupBy(*_KEY).agg(record_count())
     totals = counts.groupBy("topic").agg(F.sum("records").alias("keyed_records"))
     return (
-        counts.join(totals, "topic")
+        join_summary(counts, totals, ["topic"])
         .where(F.col("records") * 100 >= F.col("keyed_records") * min_percent)
         .withColumnRenamed("records", "estimated_records")
     )

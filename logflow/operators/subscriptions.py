@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logflow.model import SCOPE
 from logflow.plans.components import least_connected
+from logflow.plans.joins import join_summary
 
 # Settings that a job cannot start without, and the problem reported for each.
 REQUIRED_SETTINGS = {"brokers": "no_brokers", "store_address": "no_store", "group_id": "no_group"}
@@ -43,11 +44,11 @@ def startup_problems(jobs: DataFrame, bounds: DataFrame) -> DataFrame:
     ]
     problems = F.array_compact(F.array(*missing, F.when(listed == "", "no_topics")))
     unset = jobs.select("job_id", F.explode(problems).alias("problem"), F.lit("").alias("detail"))
-    unknown = (
-        jobs.where(listed != "")
-        .select("job_id", F.explode(F.array_distinct(F.split(listed, ","))).alias("topic"))
-        .join(bounds.select("topic").distinct(), "topic", "left_anti")
-        .select("job_id", F.lit("unknown_topic").alias("problem"), F.col("topic").alias("detail"))
+    items = jobs.where(listed != "").select(
+        "job_id", F.explode(F.array_distinct(F.split(listed, ","))).alias("topic")
+    )
+    unknown = join_summary(items, bounds.select("topic").distinct(), ["topic"], "left_anti").select(
+        "job_id", F.lit("unknown_topic").alias("problem"), F.col("topic").alias("detail")
     )
     return unset.unionByName(unknown)
 
@@ -59,9 +60,10 @@ def topic_units(jobs: DataFrame, bounds: DataFrame) -> DataFrame:
     pairs. A unit is named after its least topic.
     """
     topics = bounds.groupBy("topic").agg(F.count("*").alias("partitions"))
-    read = subscriptions(with_group(jobs)).join(topics, "topic", "left_semi").select(*SCOPE, "topic")
+    listed = subscriptions(with_group(jobs)).select(*SCOPE, "topic")
+    read = join_summary(listed, topics, ["topic"], "left_semi")
     anchors = read.groupBy(*SCOPE).agg(F.min("topic").alias("anchor"))
-    roots = least_connected(read.join(anchors, SCOPE).select("topic", "anchor"))
+    roots = least_connected(join_summary(read, anchors, SCOPE).select("topic", "anchor"))
     anchored = anchors.groupBy(F.col("anchor").alias("topic")).agg(F.count("*").alias("scopes"))
     members = (
         topics.join(roots.withColumnRenamed("node", "topic"), "topic", "left")
@@ -73,4 +75,4 @@ def topic_units(jobs: DataFrame, bounds: DataFrame) -> DataFrame:
         F.sum("partitions").alias("unit_partitions"),
         F.coalesce(F.sum("scopes"), F.lit(0)).alias("unit_scopes"),
     )
-    return members.join(units, "unit").select("topic", *units.columns)
+    return join_summary(members, units, ["unit"]).select("topic", *units.columns)

@@ -7,6 +7,7 @@ of steps grows with the logarithm of a component's size, not with the length of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.plans.joins import join_summary
 from logflow.plans.workspace import materialize
 
 
@@ -27,14 +28,14 @@ def least_connected(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end down to that end's own least neighbour."""
     parents = _parents(edges).withColumnRenamed("node", "least")
-    moved = edges.join(parents, "least", "left")
+    moved = join_summary(edges, parents, ["least"], "left")
     return moved.select("node", F.coalesce("parent", "least").alias("least")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the least of those neighbours."""
     return _without_loops(
-        edges.join(_parents(edges), "node").select(
+        join_summary(edges, _parents(edges), ["node"]).select(
             F.explode(F.array("node", "least")).alias("node"), F.col("parent").alias("least")
         )
     )

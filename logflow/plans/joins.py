@@ -31,6 +31,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed ``rows`` to an aggregate on the same keys, without computing anything yet.
+
+    Adaptive execution broadcasts the aggregate if it turns out small, and otherwise splits the hot
+    keys of ``rows``. It can split only if both sides come straight from a shuffle of the join's
+    own, so the aggregate is first made to give up the partitioning that it already has.
+    """
+    return rows.join(summary.hint("rebalance"), list(on), how)
+
+
 def join_ranges(
     points: DataFrame,
     ranges: DataFrame,

@@ -21,9 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="logflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="logflow-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -33,9 +32,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for a plan that uses them several times."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, for a plan that uses them several times.
+
+    Unlike a checkpoint, a table tells the optimizer its true size, and can be counted or read in
+    part without going through all of it.
+    """
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -29,18 +29,18 @@ class LogSource(Protocol):
 
 @dataclass(frozen=True)
 class ParquetLog:
-    """A log archived as Parquet files, in which rows may be repeated and may arrive late.
+    """A log archived as Parquet files.
 
     ``bounds_path`` names a table of what the brokers hold. Without it the bounds are taken from the
-    files, which cannot show an empty partition.
+    files, which cannot show an empty partition. Set ``ordered`` if rows are never repeated and never
+    late: a consumer then shuffles no records.
     """
 
     spark: SparkSession
     path: str
     bounds_path: str | None = None
     files_per_batch: int | None = None
-
-    ordered = False
+    ordered: bool = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "ParquetLog":

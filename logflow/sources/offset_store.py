@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logflow.model import ENTRY, Scope
+from logflow.model import ENTRY, SCOPE, Scope
 from logflow.operators.commits import commits_to_keep, current_offsets, saved_offsets
 from logflow.sources.parts import PartFolder
 from logflow.sources.tables import COMMITS_SCHEMA
@@ -16,7 +16,6 @@ _TABLE = "commits"
 _HISTORY = "history"
 # The rows of one write are numbered in this many interleaved lanes, which can run in parallel.
 _LANES = 1024
-_NUMBERS = ["partition_id", "committed_offset"]
 
 
 class OffsetStore:
@@ -32,6 +31,7 @@ class OffsetStore:
         self.parts = PartFolder(spark, path)
         self._history = history
         self._highest_seq: int | None = None
+        self._own_parts: list[str] = []
 
     def commits(self) -> DataFrame:
         """All commits as of this call. Later writes do not change the returned rows."""
@@ -51,40 +51,50 @@ class OffsetStore:
 
     def write(self, offsets: DataFrame) -> None:
         """Make each row's ``committed_offset`` the current one of its scope and partition."""
-        # Starting no lower than the clock also outranks what other processes wrote meanwhile.
-        first_seq = max(self._last_seq() + 1, time.time_ns())
+        first_seq = self._next_seq()
         lane = F.pmod(F.xxhash64(*ENTRY), F.lit(_LANES))
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(*ENTRY)).cast("long")
         commits = offsets.select(
             (first_seq + turn * _LANES + lane).alias("commit_seq"),
-            *ENTRY,
-            "committed_offset",
+            *SCOPE,
+            "topic",
+            F.col("partition_id").cast("long"),
+            F.col("committed_offset").cast("long"),
             F.current_timestamp().alias("committed_at"),
-        ).withColumns({name: F.col(name).cast("long") for name in _NUMBERS})
+        )
         written = Observation()
-        with self.parts.publish("write") as part:
-            observed = commits.observe(written, F.max("commit_seq").alias("highest"))
-            observed.write.parquet(self.parts.table_path(part, _TABLE))
+        commits = commits.observe(written, F.max("commit_seq").alias("highest"))
+        self._own_parts.append(self.parts.publish({_TABLE: commits}, first_seq))
         self._highest_seq = written.get["highest"] or first_seq
+        # A consumer saves every few seconds. It merges its own small parts, dropping no commit.
+        self._own_parts = self.parts.fold(
+            self._own_parts, lambda parts: {_TABLE: self._read(parts).hint("rebalance")}
+        )
 
     def compact(self, keep_since: datetime) -> None:
-        """Fold all parts into one, keeping current offsets and the commits since ``keep_since``."""
+        """Replace all parts by one that has the current offsets and the commits since a moment."""
         parts = self._live_parts()
         kept = commits_to_keep(self._read(parts), keep_since)
-        with self.parts.publish("compacted", replaces=parts) as part:
-            kept.write.parquet(self.parts.table_path(part, _TABLE))
+        self.parts.publish({_TABLE: kept}, time.time_ns(), replaces=parts)
 
     def _live_parts(self) -> list[str]:
         adopted = self._history is not None and _HISTORY not in self.parts.retired()
         return [_HISTORY] * adopted + self.parts.live()
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
-        own = self.parts.read([p for p in parts if p != _HISTORY], _TABLE, COMMITS_SCHEMA)
-        if _HISTORY not in parts:
-            return own
-        return own.unionByName(self.spark.read.schema(COMMITS_SCHEMA).parquet(self._history))
-
-    def _last_seq(self) -> int:
-        if self._highest_seq is None:
+        written = [part for part in parts if part != _HISTORY]
+        if written == list(parts):
+            return self.parts.read(written, _TABLE, COMMITS_SCHEMA)
+        history = self.spark.read.schema(COMMITS_SCHEMA).parquet(self._history)
+        return self._read(written).unionByName(history) if written else history
+
+    def _next_seq(self) -> int:
+        """A number above all in the store.
+
+        Writers number from the clock, so the time alone outranks what others have written since
+        the last look. Only a store that is ahead of the clock must be read for every write.
+        """
+        now = time.time_ns()
+        if self._highest_seq is None or self._highest_seq >= now:
             self._highest_seq = self.commits().agg(F.max("commit_seq")).first()[0] or 0
-        return self._highest_seq
+        return max(self._highest_seq + 1, now)

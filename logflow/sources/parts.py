@@ -4,26 +4,29 @@ Every write goes to a folder of its own, a part, and counts only once its marker
 that stops midway leaves a part without a marker, which readers never see.
 """
 
-import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.sources.files import Location
 from logflow.sources.tables import empty_table
 
+# This many parts of one size are folded into a larger one, so a reader opens only a few dozen.
+FOLD_AT = 16
+
+Tables = Mapping[str, DataFrame]
+
 
 class PartFolder:
-    """A folder of parts. Each part holds one or more tables that appear together."""
+    """A folder of parts. Each part holds one or more named tables that appear together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def live(self) -> list[str]:
-        """The parts that make up the current content, oldest first."""
+        """The parts that make up the current content."""
         # A part retires after its successor is published, so listing in this order misses nothing.
         retired = set(self.retired())
         return sorted(set(Location(self.spark, f"{self.path}/_published").children()) - retired)
@@ -36,20 +39,42 @@ class PartFolder:
         """The rows that these parts hold in ``table``."""
         if not parts:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(self.table_path(p, table) for p in parts))
-
-    def table_path(self, part: str, table: str) -> str:
-        """Where a part keeps one of its tables."""
-        return f"{self.path}/{part}/{table}"
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p}/{table}" for p in parts))
 
-    @contextmanager
-    def publish(self, label: str, replaces: Sequence[str] = ()) -> Iterator[str]:
-        """Name a new part to write, and publish it if the block succeeds.
+    def publish(
+        self, tables: Tables, number: int, replaces: Sequence[str] = (), level: int = 0
+    ) -> str:
+        """Write a part, and return its name, from which ``number_of`` reads ``number`` back.
 
         Replaced parts retire one by one afterwards, so readers must tolerate repeated rows.
         """
-        part = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{label}"
-        yield part
+        part = f"{number:020d}-{level}-{uuid.uuid4().hex[:12]}"
+        for name, rows in tables.items():
+            rows.write.parquet(f"{self.path}/{part}/{name}")
         Location(self.spark, f"{self.path}/_published/{part}").touch()
         for old in replaces:
             Location(self.spark, f"{self.path}/_retired/{old}").touch()
+        return part
+
+    def fold(self, parts: Sequence[str], combine: Callable[[list[str]], Tables]) -> list[str]:
+        """Replace any ``FOLD_AT`` of ``parts`` that have one level; returns the parts left.
+
+        A folded part is one level higher, so a row is rewritten only a logarithmic number of times.
+        """
+        parts, level = list(parts), 0
+        while len(peers := [part for part in parts if _level_of(part) == level]) >= FOLD_AT:
+            level += 1
+            parts = [part for part in parts if part not in peers]
+            # Another process may have replaced some of them in the meantime.
+            if peers := sorted(set(peers) & set(self.live())):
+                parts.append(self.publish(combine(peers), number_of(peers[-1]), peers, level))
+        return parts
+
+
+def number_of(part: str) -> int:
+    """The number that a part was published under; for a folded part, the highest of its sources."""
+    return int(part.split("-")[0])
+
+
+def _level_of(part: str) -> int:
+    return int(part.split("-")[1])

@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logflow.sources.parts import PartFolder
+from logflow.sources.parts import PartFolder, Tables, number_of
 
 # The boolean column with which a change deletes its key.
 DELETED = "_deleted"
-# This many parts of one size are folded into a larger one, so a reader opens only a few dozen.
-FOLD_AT = 16
 
 _VERSION = "_version"
 
@@ -61,7 +59,7 @@ class StateStore:
             wanted = among.distinct().toDF(*(f"_{name}" for name in among.columns))
             matches = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in among.columns]
             rows = rows.join(wanted, matches, "left_semi")
-        if len(self._parts) > 1:
+        if table.keys and len(self._parts) > 1:
             rows = _newest(table, rows)
         return rows.where(~F.col(DELETED)).select(*table.columns)
 
@@ -76,47 +74,28 @@ class StateStore:
 
     def commit(self, changes: Mapping[StateTable, DataFrame]) -> None:
         """Upsert rows, at most one per key, into every table."""
-        version = 1 + max(map(_version, self._parts), default=0)
-        stamped = {
-            table: rows.select(
-                *table.columns,
-                F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED),
-                F.lit(version).cast("long").alias(_VERSION),
-            )
-            for table, rows in changes.items()
-        }
-        self._publish(stamped, version, level=0, replaces=[])
-        level = 0
-        while len(peers := [part for part in self._parts if _level(part) == level]) >= FOLD_AT:
-            level += 1
-            folded = {table: _newest(table, self._versions(table, peers)) for table in self._tables}
-            self._publish(folded, version, level, replaces=peers)
+        version = 1 + max(map(number_of, self._parts), default=0)
+        stamped = {table.name: _stamped(table, changes[table], version) for table in self._tables}
+        self._parts.append(self._folder.publish(stamped, version))
+        self._parts = self._folder.fold(self._parts, self._combined)
 
     def _versions(self, table: StateTable, parts: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, {DELETED} BOOLEAN, {_VERSION} BIGINT"
         return self._folder.read(parts, table.name, schema)
 
-    def _publish(
-        self, rows: Mapping[StateTable, DataFrame], version: int, level: int, replaces: list[str]
-    ) -> None:
-        with self._folder.publish(f"{version}-{level}", replaces) as part:
-            for table in self._tables:
-                rows[table].write.parquet(self._folder.table_path(part, table.name))
-        self._parts = [old for old in self._parts if old not in replaces] + [part]
+    def _combined(self, parts: Sequence[str]) -> Tables:
+        return {table.name: _newest(table, self._versions(table, parts)) for table in self._tables}
+
+
+def _stamped(table: StateTable, rows: DataFrame, version: int) -> DataFrame:
+    deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
+    return rows.select(*table.columns, deleted, F.lit(version).cast("long").alias(_VERSION))
 
 
 def _newest(table: StateTable, versions: DataFrame) -> DataFrame:
     """The last version of each key. Deletions stay, as they must go on hiding older parts."""
     if not table.keys:
-        return versions
+        return versions.hint("rebalance")
     values = [name for name in versions.columns if name not in table.keys]
     newest = F.max_by(F.struct(*values), _VERSION).alias("_newest")
     return versions.groupBy(*table.keys).agg(newest).select(*table.keys, "_newest.*")
-
-
-def _version(part: str) -> int:
-    return int(part.split("-")[-2])
-
-
-def _level(part: str) -> int:
-    return int(part.split("-")[-1])

@@ -62,11 +62,12 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read Parquet files as a stream, oldest first; by default all new files form one batch."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so one file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(path).select(*StructType.fromDDL(schema).names)

@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,7 +27,7 @@ from logflow.sources.sinks import read_output, write_table
 from logflow.sources.state import StateStore
 from logflow.sources.tables import LOG_SCHEMA, PARTITION_SCHEMA, empty_table
 from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
-from logflow.streaming.triggers import BATCH_INTERVAL, trigger
+from logflow.streaming.batches import BATCH_INTERVAL, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -108,8 +109,9 @@ class Consumer:
         self._stopping.set()
 
     def ranges(self) -> DataFrame:
-        """The offset ranges of the batches begun so far, with ``batch_no`` from 1."""
-        return read_output(self._spark, f"{self.run_dir}/ranges", RANGES_SCHEMA)
+        """The offset ranges of the batches saved so far, with ``batch_no`` from 1."""
+        reported = read_output(self._spark, f"{self.run_dir}/ranges", RANGES_SCHEMA)
+        return reported.where(F.col("batch_no") <= self._batches)
 
     def summary(self) -> DataFrame:
         """``starts``, with the records ``delivered`` in those batches and their bytes."""
@@ -127,12 +129,8 @@ class Consumer:
         needs_ledger = several_batches and not self._source.ordered
         ledger = StateStore(self._spark, f"{folder}/seen", [LEDGER]) if needs_ledger else None
         records = stream.where(step).drop(*(set(self.starts.columns) - set(PARTITION)))
-        query = (
-            records.writeStream.foreachBatch(lambda batch, _: self._guarded(batch, ledger))
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(**trigger(interval))
-            .start()
-        )
+        deliver = partial(self._guarded, ledger=ledger)
+        query = start_batches(records, deliver, f"{folder}/checkpoint", interval)
         try:
             while not query.awaitTermination(1) and not self._stopping.is_set():
                 if interval is not None and query.lastProgress is not None:
@@ -162,24 +160,25 @@ class Consumer:
         next run would skip the records in between.
         """
         with self._in_batch:
-            if self._batches == 0:
+            if self._batches == 0 and self._failure is None:
                 self._deliver(empty_table(self._spark, LOG_SCHEMA), ledger=None)
 
     def _deliver(self, batch: DataFrame, ledger: StateStore | None) -> None:
-        self._batches += 1
+        batch_no = self._batches + 1
         if ledger is not None:
             batch = unseen(ledger, batch)
         with cached(batch if self._source.ordered else batch.distinct()) as records:
             total = Observation()
             ranges = write_table(
                 next_ranges(self._positions, records).observe(total, F.sum("records").alias("n")),
-                f"{self.run_dir}/ranges/batch_no={self._batches}",
+                f"{self.run_dir}/ranges/batch_no={batch_no}",
             )
             count = total.get["n"] or 0
-            logger.info("batch %d: %d records, ranges in %s", self._batches, count, self.run_dir)
+            logger.info("batch %d: %d records, ranges in %s", batch_no, count, self.run_dir)
             if count:
                 self._handler(self._mapper(records), ranges)
             self._store.save(self._scope, ranges)
             if ledger is not None and count:
                 ledger.commit({LEDGER: ledger_entries(records)})
+        self._batches = batch_no
         self._positions = ranges.select(*PARTITION, F.col("until_offset").alias("from_offset"))

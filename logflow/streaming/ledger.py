@@ -11,14 +11,16 @@ from logflow.operators.records import offset_words, time_span, without_records
 from logflow.sources.state import StateStore, StateTable
 from logflow.sources.tables import PARTITION_SCHEMA
 
+# Times are microseconds, because Parquet files always keep statistics for plain numbers.
 LEDGER = StateTable(
-    "ledger", f"{PARTITION_SCHEMA}, word BIGINT, mask BIGINT, first_at TIMESTAMP, last_at TIMESTAMP"
+    "ledger", f"{PARTITION_SCHEMA}, word BIGINT, mask BIGINT, first_us BIGINT, last_us BIGINT"
 )
 
 
 def ledger_entries(records: DataFrame) -> DataFrame:
     """The rows to commit to ``LEDGER`` once these records have been dealt with."""
-    return offset_words(records, first_at=F.min("appended_at"), last_at=F.max("appended_at"))
+    time = F.unix_micros("appended_at")
+    return offset_words(records, first_us=F.min(time), last_us=F.max(time))
 
 
 def unseen(state: StateStore, records: DataFrame) -> DataFrame:
@@ -28,6 +30,6 @@ def unseen(state: StateStore, records: DataFrame) -> DataFrame:
     """
     if state.is_empty:
         return records
-    first, last = time_span(records, "appended_at")
-    overlaps = (F.col("last_at") >= first) & (F.col("first_at") <= last)
+    first, last = map(F.unix_micros, time_span(records, "appended_at"))
+    overlaps = (F.col("last_us") >= first) & (F.col("first_us") <= last)
     return without_records(records, state.read(LEDGER, where=overlaps))

@@ -1,7 +1,7 @@
 """A consumer job's settings, as given with ``spark-submit --conf``."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -12,7 +12,7 @@ from logflow.sources.logs import LogSource, ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.streaming.consumer import Consumer, Handler, resume_points
 from logflow.streaming.handlers import line_writer
-from logflow.streaming.triggers import BATCH_INTERVAL
+from logflow.streaming.batches import BATCH_INTERVAL
 
 PREFIX = "spark.app."
 _KAFKA_PREFIX = "kafka."
@@ -40,7 +40,8 @@ class JobSettings:
     history: str | None = None
     interval: timedelta = BATCH_INTERVAL
     batch_limit: int | None = None
-    kafka_options: Mapping[str, str] | None = None
+    ordered: bool = False
+    kafka_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if bool(self.brokers) == bool(self.log):
@@ -67,6 +68,7 @@ class JobSettings:
             history=own.get("offsetHistory"),
             interval=timedelta(seconds=float(own.get("batchSeconds", BATCH_INTERVAL.seconds))),
             batch_limit=int(own["batchLimit"]) if "batchLimit" in own else None,
+            ordered=own.get("ordered", "false").lower() == "true",
             kafka_options={
                 name.removeprefix(_KAFKA_PREFIX): value
                 for name, value in own.items()
@@ -82,8 +84,8 @@ class JobSettings:
     def source(self, spark: SparkSession) -> LogSource:
         """The brokers or the Parquet log. ``batch_limit`` counts records or files respectively."""
         if self.brokers:
-            return KafkaLog(spark, self.brokers, self.batch_limit, self.kafka_options or {})
-        return ParquetLog(spark, self.log, self.bounds, self.batch_limit)
+            return KafkaLog(spark, self.brokers, self.batch_limit, self.kafka_options)
+        return ParquetLog(spark, self.log, self.bounds, self.batch_limit, self.ordered)
 
     def open_store(self, spark: SparkSession) -> OffsetStore:
         """The offset store."""

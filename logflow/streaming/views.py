@@ -27,7 +27,7 @@ from logflow.sources.record_table import RecordTable
 from logflow.sources.state import DELETED, StateStore, StateTable
 from logflow.sources.tables import COMMITS_SCHEMA, LOG_SCHEMA, PARTITION_SCHEMA, SCOPE_SCHEMA
 from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
-from logflow.streaming.triggers import BATCH_INTERVAL, trigger
+from logflow.streaming.batches import BATCH_INTERVAL, start_batches
 
 Changes = dict[StateTable, DataFrame]
 
@@ -54,14 +54,8 @@ class View(ABC):
 
     def start(self, stream: DataFrame, interval: timedelta | None = BATCH_INTERVAL) -> StreamingQuery:
         """Follow the stream in the background."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(**trigger(interval))
-            .start()
-        )
+        checkpoint = f"{self.path}/checkpoint"
+        return start_batches(self.prepare(stream), self.apply, checkpoint, interval, self.output_mode)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what the stream holds now, and return the content."""

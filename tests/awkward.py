@@ -17,6 +17,7 @@ SCOPES = [
     ("mykafka", "/consumers/offsets", "Billing"),
     ("mykafka", "/consumers/offsets", "007"),
     ("mykafka", "/consumers/offsets", ""),
+    ("mykafka", "/consumers/offsets", " a:b/* "),
     ("mykafka", "/replay/offsets", "billing"),
     ("staging", "/consumers/offsets", "billing"),
 ]

@@ -37,7 +37,7 @@ def record(offset, topic="a", partition=0, key=b"k", value=..., at=None, created
     return (topic, partition, offset, key, value, created, at or minute(offset % 10_000))
 
 
-def add_file(data_dir, table, rows):
+def add_file(data_dir, table, rows, age=timedelta(0)):
     """Add rows to a table as one file, newer than all before it and visible all at once."""
     columns = (column.split() for column in SCHEMAS[table].split(","))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
@@ -46,7 +46,7 @@ def add_file(data_dir, table, rows):
     number = next(_file_numbers)
     hidden = folder / f".{number}"
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), hidden)
-    os.utime(hidden, (time.time(), time.time() + number))
+    os.utime(hidden, (time.time(), time.time() + number - age.total_seconds()))
     hidden.rename(folder / f"part-{number}.parquet")
 
 

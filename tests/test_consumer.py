@@ -14,6 +14,7 @@ from logflow.operators.records import topic_and_message
 from logflow.plans.workspace import materialize
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
+from logflow.sources.record_table import APPEND_DAY, RecordTable
 from logflow.sources.tables import read_table, table_path
 from logflow.streaming.consumer import Consumer, UnknownTopicError, resume_points
 from logflow.streaming.drain import drain
@@ -223,6 +224,26 @@ def test_an_interrupted_drain_continues_from_its_last_save(rig):
     assert rig.saved() == {0: 2**40 + 1}
 
 
+def test_an_archive_laid_out_by_topic_and_day_can_be_consumed(rig):
+    rig.append([0, 1, 1440])
+    path = str(rig.folder / "archive")
+    log = read_table(rig.spark, str(rig.folder), "log_records")
+    RecordTable(rig.spark, path, ["topic", APPEND_DAY]).merge(log)
+    source, seen = ParquetLog(rig.spark, path, ordered=True), []
+    starts = resume_points(source, rig.store(), GROUP, ["a"])
+    Consumer(source, rig.store(), GROUP, starts, lambda batch, _: seen.extend(rows(batch))).catch_up()
+    assert seen == rows(log)
+
+
+def test_a_file_that_is_copied_in_with_an_old_date_is_not_ignored(rig):
+    rig.append([0])
+    with following(rig.consumer()):
+        wait_for(lambda: rig.batches)
+        add_file(rig.folder, "log_records", [record(1)], age=timedelta(days=30))
+        wait_for(lambda: len(rig.batches) == 2)
+    assert rig.batches == [[0], [1]]
+
+
 def test_steps_are_separate_batches(rig):
     rig.append(range(5))
     offset = F.col("msg_offset")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logflow.jobs.catalog import all_jobs
 from logflow.jobs.sql import statements
-from logflow.sources import state
+from logflow.sources import parts
 from logflow.sources.parts import PartFolder
 from logflow.sources.state import DELETED, StateStore, StateTable
 from logflow.sources.tables import LOG_SCHEMA, stream_files, table_path
@@ -21,7 +21,7 @@ STREAMED = ("log_records.parquet", "offset_commits.parquet")
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_restarts_late_rows_and_a_replayed_batch(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(state, "FOLD_AT", 3)
+    monkeypatch.setattr(parts, "FOLD_AT", 3)
     data, out = tmp_path / "data", tmp_path / "out"
     shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(*STREAMED))
     job = all_jobs()[name]
@@ -70,7 +70,7 @@ def test_a_reply_can_come_before_its_command(spark, tmp_path):
 
 
 def test_folding_keeps_few_parts_and_keeps_deletions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "FOLD_AT", 2)
+    monkeypatch.setattr(parts, "FOLD_AT", 2)
     table = StateTable("t", "k BIGINT, v INT", ("k",))
     for version in range(7):
         changes = spark.range(version, version + 2).select(

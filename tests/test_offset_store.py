@@ -1,5 +1,6 @@
 """Saving, reading, compacting and migrating offsets."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,6 +11,7 @@ from logflow.functions.times import utc
 from logflow.jobs import store as jobs
 from logflow.model import ENTRY, Scope
 from logflow.operators import nodes
+from logflow.sources import parts
 from logflow.sources.files import Location
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.tables import read_table, table_path
@@ -62,11 +64,28 @@ def test_saves_outrank_all_history_and_touch_nothing_else(spark, open_store):
     assert len(set(numbers)) == len(numbers)
 
 
-def test_two_writers_take_turns(spark, tmp_path):
-    consumer, operator = (OffsetStore(spark, str(tmp_path)) for _ in range(2))
+@pytest.mark.parametrize("ahead_of_the_clock", [False, True])
+def test_two_writers_take_turns(spark, tmp_path, open_store, ahead_of_the_clock):
+    consumer, operator = (
+        open_store() if ahead_of_the_clock else OffsetStore(spark, str(tmp_path / "new"))
+        for _ in range(2)
+    )
     for writer, offset in ((consumer, 10), (operator, 4), (consumer, 12), (operator, 5)):
         writer.save(G1, ends(spark, ("a", 0, offset)))
-        assert rows(consumer.saved(G1)) == [("a", 0, offset)]
+        assert ("a", 0, offset) in rows(consumer.saved(G1))
+
+
+def test_a_writer_merges_its_parts_even_while_the_store_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "FOLD_AT", 3)
+    writer, upkeep = (OffsetStore(spark, str(tmp_path)) for _ in range(2))
+    for offset in range(6):
+        writer.save(G1, ends(spark, ("a", 0, offset)))
+        if offset == 1:
+            upkeep.compact(keep_since=utc(2999, 1, 1))
+            for retired in upkeep.parts.retired():
+                shutil.rmtree(tmp_path / retired)
+    assert len(upkeep.parts.live()) == 3
+    assert rows(upkeep.commits().select("committed_offset")) == [(n,) for n in range(1, 6)]
 
 
 def test_scopes_can_save_at_the_same_time(spark, tmp_path):

@@ -12,7 +12,7 @@ from logflow.jobs.catalog import all_jobs
 from logflow.operators.seek import MAX_SEEK_TERMS, unread_records
 from logflow.plans import ordered
 from logflow.plans.components import least_connected
-from logflow.plans.joins import BROADCAST_ROWS, SALTS, join_ranges, lookup
+from logflow.plans.joins import BROADCAST_ROWS, SALTS, join_ranges, join_summary, lookup
 from logflow.plans.workspace import CHECKPOINT_DIR, new_folder, shared_dir
 from logflow.sources.tables import read_table
 from tests.support import add_tables, record, rows, session_settings
@@ -107,6 +107,18 @@ def test_salting_spreads_even_identical_rows(spark, without_broadcasts):
     assert max(count for _, count in per_task) < 6400 / 3
 
 
+def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, without_broadcasts):
+    skewed = spark.range(0, 30_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(20_000)))
+    joined = join_summary(skewed, skewed.groupBy("key").count(), ["key"])
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, tiny):
+        assert joined.toArrow().num_rows == 30_000
+    assert "SortMergeJoin(skew=true)" in plan(joined)
+
+
 @pytest.mark.parametrize(
     ("partitions", "pushed"),
     [(2, "EqualTo(partition_id,1)"), (MAX_SEEK_TERMS + 1, "GreaterThanOrEqual(msg_offset,5)")],
