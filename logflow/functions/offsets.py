@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
+
 # Each reset policy, and the bound that it selects.
 RESET_POLICIES = {"smallest": "earliest_offset", "largest": "latest_offset"}
 
@@ -13,7 +15,7 @@ def start_offset() -> Column:
     The two bounds are separate lookups and can be inverted. The lower one then takes precedence,
     which ``greatest`` and ``least`` would not reproduce.
     """
-    saved = F.coalesce("committed_offset", F.lit(0))
+    saved = or_zero("committed_offset")
     earliest, latest = F.col("earliest_offset"), F.col("latest_offset")
     return F.when(saved < earliest, earliest).when(saved > latest, latest).otherwise(saved)
 
@@ -32,9 +34,11 @@ def offset_status() -> Column:
 
 def reset_offset(policy: Column) -> Column:
     """The bound that a reset policy selects, in any letter case; null for any other policy."""
-    return F.coalesce(
-        *(F.when(policy.rlike(rf"(?i)\A{name}\z"), F.col(end)) for name, end in RESET_POLICIES.items())
+    choices = (
+        F.when(policy.rlike(rf"(?i)\A{name}\z"), F.col(bound))
+        for name, bound in RESET_POLICIES.items()
     )
+    return F.coalesce(*choices)
 
 
 def width(low: Column | str, high: Column | str) -> Column:

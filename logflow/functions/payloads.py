@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
+
 
 def utf8_text(raw: str) -> Column:
     """Read a binary column as UTF-8. Each ill-formed sequence becomes U+FFFD; null stays null."""
@@ -27,9 +29,9 @@ def printed_line() -> Column:
 
 def payload_bytes() -> Column:
     """The length of the value in bytes, 0 if it is null."""
-    return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long").alias("payload_bytes")
+    return or_zero(F.octet_length("msg_value")).cast("long").alias("payload_bytes")
 
 
 def checksum() -> Column:
     """The unsigned CRC-32 of the value, 0 if it is null. Sums of it do not depend on row order."""
-    return F.coalesce(F.crc32("msg_value"), F.lit(0)).alias("checksum")
+    return or_zero(F.crc32("msg_value")).alias("checksum")

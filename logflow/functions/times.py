@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import floor_divide
+
 MILLISECOND = timedelta(milliseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -21,11 +23,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -84,7 +84,8 @@ def compact_keyed_topics(
 ) -> DataFrame:
     """Write the newest record of each live key of the compacted topics; quarantine keyless ones."""
     out = output_dir(spark, out_dir, "compact_keyed_topics")
-    log = archive.in_compacted_topics(*read_tables(spark, data_dir, "log_records", "topic_settings"))
+    tables = read_tables(spark, data_dir, "log_records", "topic_settings")
+    log = archive.in_compacted_topics(*tables)
     write_table(log.where(F.col("msg_key").isNull()).distinct(), f"{out}/quarantine")
     compacted = write_table(archive.compact_by_key(log), f"{out}/log")
     return compacted.select(*ADDRESS, "versions", message())
@@ -101,7 +102,9 @@ def repartition_by_key(
     out = output_dir(spark, out_dir, "repartition_by_key")
     log = subscribe(read_table(spark, data_dir, "log_records"), [topic])
     moved = archive.spread_by_key(log, partitions)
-    new_address = {"partition_id": F.col("new_partition").cast("long"), "msg_offset": F.col("new_offset")}
-    write_table(moved.withColumns(new_address).select(*log.columns), f"{out}/log")
+    new_log = moved.withColumns(
+        {"partition_id": F.col("new_partition").cast("long"), "msg_offset": F.col("new_offset")}
+    )
+    write_table(new_log.select(*log.columns), f"{out}/log")
     address_map = moved.select("partition_id", "msg_offset", "new_partition", "new_offset")
     return write_table(address_map, f"{out}/address_map")

@@ -35,10 +35,10 @@ MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that the job modules define, in the order in which they are written."""
+    """The public functions that the job modules define."""
     return {
         name: job
         for module in MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
     }

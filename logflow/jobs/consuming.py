@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.payloads import message, printed_line
 from logflow.jobs.common import BILLING, BILLING_TOPICS, NAMESPACE, open_store, output_dir
-from logflow.model import ADDRESS, ENTRY, PARTITION, Scope
+from logflow.model import ADDRESS, ENTRY, PARTITION, PARTITION_SCHEMA, Scope
 from logflow.operators.commits import judge_seek_requests
 from logflow.operators.records import addressed_messages
 from logflow.operators.starts import resolve_starts
@@ -19,12 +19,17 @@ from logflow.plans.workspace import materialize
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import appender, read_output, write_report
-from logflow.sources.tables import MESSAGES_SCHEMA, PARTITION_SCHEMA, read_table, table_path
+from logflow.sources.tables import MESSAGES_SCHEMA, read_table, table_path
 from logflow.streaming.consumer import Consumer, resume_points
 from logflow.streaming.drain import drain
-from logflow.streaming.handlers import in_turn, line_writer, parse_readings, table_writer
+from logflow.streaming.handlers import (
+    PartitionTotals,
+    in_turn,
+    line_writer,
+    parse_readings,
+    table_writer,
+)
 from logflow.streaming.settings import JobSettings
-from logflow.streaming.views import PartitionTotals
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +57,8 @@ def consume_topics(
     """
     settings = _settings(data_dir, output_dir(spark, out_dir, "consume_topics"), scope, topics)
     table = f"{settings.output}/records"
-    handler = in_turn(line_writer(settings.lines_dir), table_writer(table, ["topic", printed_line()]))
-    settings.consumer(spark, handler).catch_up()
+    to_table = table_writer(table, ["topic", printed_line()])
+    settings.consumer(spark, in_turn(line_writer(settings.lines_dir), to_table)).catch_up()
     return read_output(spark, table, "topic STRING, line STRING")
 
 
@@ -120,7 +125,7 @@ def consume_isolated_scopes(
     scopes: Sequence[Scope] = BILLING_APPLICATIONS,
     topics: Sequence[str] = ("meter.readings", "gateway.access"),
 ) -> DataFrame:
-    """Run several applications side by side on one log and one store, each with its own progress."""
+    """Run several applications side by side on one log and store, each with its own progress."""
     out = output_dir(spark, out_dir, "consume_isolated_scopes")
     source = ParquetLog.in_folder(spark, data_dir)
 
@@ -135,13 +140,9 @@ def consume_isolated_scopes(
         runs = pool.map(inheritable_thread_target(spark)(run), range(len(scopes)), scopes)
         summaries = reduce(lambda a, b: a.unionByName(b), runs)
     saved = open_store(spark, data_dir, out).current()
-    return summaries.drop("committed_offset").join(saved, ENTRY).select(
-        "namespace",
-        "root_path",
-        *PARTITION,
-        "start_offset",
-        "delivered",
-        F.col("committed_offset").alias("saved_after"),
+    saved = saved.select(*ENTRY, F.col("committed_offset").alias("saved_after"))
+    return summaries.join(saved, ENTRY).select(
+        "namespace", "root_path", *PARTITION, "start_offset", "delivered", "saved_after"
     )
 
 
@@ -167,8 +168,8 @@ def map_messages(
     )
     Consumer(source, store, scope, starts, handler, f"{out}/runs", parse_readings).catch_up()
     schema = f"{PARTITION_SCHEMA}, msg_offset BIGINT, valid BOOLEAN, device STRING, wh BIGINT"
-    readings, refused = (read_output(spark, f"{out}/{n}", schema) for n in ("readings", "quarantine"))
-    return readings.unionByName(refused)
+    readings = read_output(spark, f"{out}/readings", schema)
+    return readings.unionByName(read_output(spark, f"{out}/quarantine", schema))
 
 
 def batch_handler(

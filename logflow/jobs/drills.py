@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
 from logflow.functions.payloads import message
 from logflow.functions.times import utc
 from logflow.jobs.common import BILLING, BILLING_TOPICS, open_store, output_dir
@@ -107,7 +108,7 @@ def consume_replay_after_crash(
     saved_until: datetime = utc(2025, 3, 10),
     crash_at: datetime = utc(2025, 3, 12),
 ) -> DataFrame:
-    """Crash between a batch's output and its save, and count each record's deliveries afterwards."""
+    """Crash between a batch's output and its save, restart, and count the deliveries."""
     drill = _Drill(spark, data_dir, output_dir(spark, out_dir, "crash_drill"), scope, topics)
     doomed = drill.run(drill.output(1), drill.crashing_store(saves=1))
     with suppress(InjectedFailure):
@@ -124,7 +125,7 @@ def consume_failed_output(
     topics: Sequence[str] = BILLING_TOPICS,
     outage_at: datetime = utc(2025, 3, 11),
 ) -> DataFrame:
-    """Let the output fail from a moment on: the run stops, saves no more, and a restart recovers."""
+    """Let the output fail at a moment: the run stops, saves no more, and a restart recovers."""
     drill = _Drill(spark, data_dir, output_dir(spark, out_dir, "outage_drill"), scope, topics)
     write = drill.output(1)
 
@@ -169,7 +170,7 @@ def consume_added_partitions(
     return second.summary().join(first_run, PARTITION, "left").select(
         *PARTITION,
         F.col("first_run").isNotNull().alias("known_at_first"),
-        F.coalesce("first_run", F.lit(0)).alias("first_run"),
+        or_zero("first_run").alias("first_run"),
         F.col("delivered").alias("second_run"),
     )
 

@@ -14,7 +14,14 @@ from logflow.jobs.common import output_dir
 from logflow.model import ADDRESS
 from logflow.operators.records import subscribe
 from logflow.sources.tables import SCHEMAS, read_table, stream_files, table_path
-from logflow.streaming import views
+from logflow.streaming.counting_views import (
+    CommandReplies,
+    HourlyVolume,
+    KeySessions,
+    UniqueMessages,
+)
+from logflow.streaming.latest_views import LagMonitor, LatestByKey
+from logflow.streaming.routing import TopicRouter
 
 
 def stream_route_by_topic(
@@ -22,7 +29,7 @@ def stream_route_by_topic(
 ) -> DataFrame:
     """Fan the log out into a folder per known topic and a quarantine; returns what each holds."""
     settings = partial(read_table, spark, data_dir, "topic_settings")
-    router = views.TopicRouter(spark, output_dir(spark, out_dir, "route_by_topic"), settings)
+    router = TopicRouter(spark, output_dir(spark, out_dir, "route_by_topic"), settings)
     return (
         router.catch_up(_stream(spark, data_dir))
         .groupBy("topic", "destination")
@@ -38,7 +45,7 @@ def stream_latest_by_key(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = "device.state"
 ) -> DataFrame:
     """Keep each device's current state by upserting and deleting from a keyed topic."""
-    latest = views.LatestByKey(spark, output_dir(spark, out_dir, "latest_by_key"))
+    latest = LatestByKey(spark, output_dir(spark, out_dir, "latest_by_key"))
     return latest.catch_up(subscribe(_stream(spark, data_dir), [topic]))
 
 
@@ -46,7 +53,7 @@ def stream_drop_producer_retries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep one record of each message that a producer resent under new offsets."""
-    messages = views.UniqueMessages(spark, output_dir(spark, out_dir, "drop_producer_retries"))
+    messages = UniqueMessages(spark, output_dir(spark, out_dir, "drop_producer_retries"))
     return messages.catch_up(_stream(spark, data_dir)).select(*ADDRESS, "copies")
 
 
@@ -54,7 +61,7 @@ def stream_window_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count each topic's records by the hour of their production, and those that came late."""
-    volume = views.HourlyVolume(spark, output_dir(spark, out_dir, "window_volume"))
+    volume = HourlyVolume(spark, output_dir(spark, out_dir, "window_volume"))
     return volume.catch_up(_stream(spark, data_dir))
 
 
@@ -62,7 +69,7 @@ def stream_key_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = "gateway.access"
 ) -> DataFrame:
     """Group each key's records into sessions that end after half an hour of silence."""
-    sessions = views.KeySessions(spark, output_dir(spark, out_dir, "key_sessions"))
+    sessions = KeySessions(spark, output_dir(spark, out_dir, "key_sessions"))
     return sessions.catch_up(subscribe(_stream(spark, data_dir), [topic]))
 
 
@@ -75,14 +82,14 @@ def stream_match_replies(
 ) -> DataFrame:
     """Match each command with its replies of the next ten minutes, showing those that got none."""
     out = output_dir(spark, out_dir, "match_replies")
-    matches = views.CommandReplies(spark, out, command_topic, reply_topic)
+    matches = CommandReplies(spark, out, command_topic, reply_topic)
     return matches.catch_up(_stream(spark, data_dir)).drop("msg_key", "appended_at")
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the commits and keep a table of every group's lag by topic."""
     bounds = partial(read_table, spark, data_dir, "partition_bounds")
-    monitor = views.LagMonitor(spark, output_dir(spark, out_dir, "lag_monitor"), bounds)
+    monitor = LagMonitor(spark, output_dir(spark, out_dir, "lag_monitor"), bounds)
     return monitor.catch_up(_stream(spark, data_dir, "offset_commits"))
 
 

@@ -31,8 +31,8 @@ def split_backlog(
 
 def balance_partitions(spark: SparkSession, data_dir: str, consumers: int = 16) -> DataFrame:
     """Spread the live partitions over consumers so that each gets about as many bytes."""
-    sizes = capacity.retained_bytes(*read_tables(spark, data_dir, "log_records", "partition_bounds"))
-    return capacity.assign_consumers(materialize(sizes), consumers)
+    log, bounds = read_tables(spark, data_dir, "log_records", "partition_bounds")
+    return capacity.assign_consumers(materialize(capacity.retained_bytes(log, bounds)), consumers)
 
 
 def task_time_model(
@@ -51,7 +51,8 @@ def task_time_model(
     is_past = F.col("batch_time") < F.lit(train_before)
     training = ranges.where(is_past & F.col("task_ms").isNotNull())
     model = write_table(capacity.fit_task_time(training), f"{out}/model")
-    predicted = write_table(capacity.predict_task_time(ranges.where(~is_past), model), f"{out}/held_out")
+    held_out = capacity.predict_task_time(ranges.where(~is_past), model)
+    predicted = write_table(held_out, f"{out}/held_out")
     write_table(capacity.prediction_error(predicted, "task_ms", "predicted_ms"), f"{out}/error")
     return predicted.select(*BATCH, *PARTITION, "records", "predicted_ms")
 

@@ -25,7 +25,7 @@ records AS (
         '(' || topic || ',' || coalesce(message, 'null') || ')' AS line,
         DATE '1970-01-01' + floor(epoch(appended_at) / 86400)::INT AS append_day
     FROM decoded_rows),
--- CRC-32, a byte at a time. The eight constants are its table entries for the bytes 1, 2, 4, ... 128.
+-- CRC-32, a byte at a time. The constants are its table entries for the bytes 1, 2, 4, ... 128.
 crc AS (
     SELECT raw, xor(4294967295, list_reduce(
         list_transform(regexp_extract_all(hex(raw), '..'), lambda b: ('0x' || b)::BIGINT),

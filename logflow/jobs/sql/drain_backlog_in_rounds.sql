@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, (row_number() OVER (own ORDER BY msg_offset) - 1) // ((count(*) OVER own + 3) // 4) + 1
+    SELECT *,
+        (row_number() OVER (own ORDER BY msg_offset) - 1) // ((count(*) OVER own + 3) // 4) + 1
         AS round_no
     FROM billing_unread WHERE msg_offset < latest_offset
     WINDOW own AS (PARTITION BY topic, partition_id)),

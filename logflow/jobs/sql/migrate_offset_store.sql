@@ -3,7 +3,8 @@ WITH compared AS (
         c.committed_offset AS table_offset,
         coalesce(committed_at IS NULL OR modified_at > committed_at, false) AS node_wins
     FROM node_offsets n
-    FULL JOIN (FROM current_commits WHERE namespace = 'mykafka' AND root_path = '/consumers/offsets') c
+    FULL JOIN (FROM current_commits
+        WHERE namespace = 'mykafka' AND root_path = '/consumers/offsets') c
         USING (group_id, topic, partition_id))
 SELECT group_id, topic, partition_id, if(node_wins, node_offset, table_offset) AS committed_offset,
     if(node_wins, 'node', 'table') AS origin

@@ -8,7 +8,8 @@ opened AS (
     FROM lines),
 closed AS (
     SELECT * FROM opened WHERE opened_at IS NOT NULL
-    QUALIFY line_no <= min(line_no) FILTER (suffix(line, ')')) OVER (PARTITION BY log_file, opened_at))
+    QUALIFY line_no <= min(line_no) FILTER (suffix(line, ')'))
+        OVER (PARTITION BY log_file, opened_at))
 SELECT log_file, opened_at AS line_no, arg_min(job_id, closed.line_no) AS job_id,
     max(topic) AS topic, count(*) AS lines,
     string_agg(line, chr(10) ORDER BY closed.line_no)[length(max(topic)) + 3:-2] AS message

@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(appended_at > lag(appended_at) OVER (PARTITION BY key_text ORDER BY appended_at)
-        + INTERVAL 30 MINUTE, false) AS opens
+    SELECT *, lag(appended_at) OVER (PARTITION BY key_text ORDER BY appended_at) AS previous_at,
+        coalesce(appended_at > previous_at + INTERVAL 30 MINUTE, false) AS opens
     FROM records WHERE topic = 'gateway.access' AND key_text IS NOT NULL),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY key_text ORDER BY appended_at) AS session_no

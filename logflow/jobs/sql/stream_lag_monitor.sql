@@ -1,5 +1,6 @@
 SELECT namespace, root_path, group_id, topic, count(*) AS partitions,
-    sum(greatest(0, latest_offset - CASE WHEN committed_offset < earliest_offset THEN earliest_offset
+    sum(greatest(0, latest_offset - CASE
+        WHEN committed_offset < earliest_offset THEN earliest_offset
         WHEN committed_offset > latest_offset THEN latest_offset ELSE committed_offset END))::BIGINT
         AS total_lag,
     count(*) FILTER (committed_offset < earliest_offset OR committed_offset > latest_offset)

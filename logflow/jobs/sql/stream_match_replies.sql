@@ -1,4 +1,5 @@
-SELECT c.partition_id, c.msg_offset, count(r.msg_offset) AS replies, min(r.appended_at) AS replied_at
+SELECT c.partition_id, c.msg_offset, count(r.msg_offset) AS replies,
+    min(r.appended_at) AS replied_at
 FROM (FROM records WHERE topic = 'device.commands') c
 LEFT JOIN (FROM records WHERE topic = 'device.replies' AND octet_length(msg_key) > 0) r
     ON r.msg_key = c.msg_key

@@ -8,5 +8,6 @@ hours AS (
     FROM (SELECT topic, unnest(range(336)) AS hour_no FROM (SELECT DISTINCT topic FROM log_records))
     LEFT JOIN counted USING (topic, hour_no))
 SELECT topic, to_timestamp(epoch(DATE '2025-03-01') + hour_no * 3600) AS hour_start, records, usual,
-    CASE WHEN records > 3 * usual + 5 THEN 'burst' WHEN usual > 3 * records + 5 THEN 'drop' END AS kind
+    CASE WHEN records > 3 * usual + 5 THEN 'burst'
+        WHEN usual > 3 * records + 5 THEN 'drop' END AS kind
 FROM hours WHERE kind IS NOT NULL

@@ -121,7 +121,7 @@ def migrate_offset_store(
     namespace: str = NAMESPACE,
     root_path: str = ROOT_PATH,
 ) -> DataFrame:
-    """Merge a tree store that is still in use into the table: the newer write of each entry wins."""
+    """Merge a tree store that is still in use into the table. The newer write wins."""
     out = output_dir(spark, out_dir, "migrate_offset_store")
     leaves = _leaves(spark, data_dir, namespace, root_path)
     write_report(nodes.faulty_leaves(leaves), f"{out}/quarantine")

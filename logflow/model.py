@@ -7,7 +7,7 @@ A record is addressed by topic, partition and offset. Lower bounds (``earliest_o
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTITION = ["topic", "partition_id"]
@@ -16,6 +16,9 @@ SCOPE = ["namespace", "root_path", "group_id"]
 # One saved offset: what a scope remembers about one partition.
 ENTRY = [*SCOPE, *PARTITION]
 
+PARTITION_SCHEMA = "topic STRING, partition_id BIGINT"
+SCOPE_SCHEMA = "namespace STRING, root_path STRING, group_id STRING"
+
 DEFAULT_NAMESPACE = "default"
 DEFAULT_ROOT_PATH = "/consumers/offsets"
 
@@ -42,5 +45,4 @@ class Scope:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Mark every row as belonging to this scope."""
-        columns: dict[str, Column] = {name: F.lit(getattr(self, name)) for name in SCOPE}
-        return rows.withColumns(columns)
+        return rows.withColumns({name: F.lit(getattr(self, name)) for name in SCOPE})

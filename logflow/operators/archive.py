@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
-from logflow.functions.offsets import offset_within, width
+from logflow.functions.offsets import width
 from logflow.functions.payloads import checksum, payload_bytes
 from logflow.functions.times import HOUR, micros
 from logflow.model import PARTITION
 from logflow.operators.ranges import word_blocks
 from logflow.operators.records import distinct_records, offset_words, record_count, word_offsets
+from logflow.operators.seek import records_between
 from logflow.plans.joins import lookup
 from logflow.plans.ordered import max_of, numbered, running
 
@@ -46,9 +47,9 @@ def offset_bounds(log: DataFrame) -> DataFrame:
 
 def offsets_since(log: DataFrame, bounds: DataFrame, moment: datetime) -> DataFrame:
     """The lowest retained offset appended at or after ``moment``, else the partition's end."""
+    recent = log.where(F.col("appended_at") >= F.lit(moment))
     found = (
-        lookup(log.where(F.col("appended_at") >= F.lit(moment)), bounds, PARTITION)
-        .where(offset_within("earliest_offset", "latest_offset"))
+        records_between(recent, bounds, "earliest_offset", "latest_offset")
         .groupBy(*PARTITION)
         .agg(_earliest().alias("found"), F.min_by("appended_at", "msg_offset").alias("found_at"))
     )
@@ -105,6 +106,12 @@ def coverage(log: DataFrame, bounds: DataFrame) -> DataFrame:
         )
     )
     live = F.col("earliest_offset").isNotNull()
+    against_bounds = {
+        "expired": F.col("expired"),
+        "retained": F.col("retained"),
+        "ahead": F.col("archived") - F.col("expired") - F.col("retained"),
+        "missing": width("earliest_offset", "latest_offset") - F.col("retained"),
+    }
     return (
         counts.join(bounds, PARTITION, "full")
         .fillna(0, ["archived", "expired", "retained"])
@@ -112,12 +119,7 @@ def coverage(log: DataFrame, bounds: DataFrame) -> DataFrame:
             *PARTITION,
             live.alias("live"),
             "archived",
-            F.when(live, F.col("expired")).alias("expired"),
-            F.when(live, F.col("retained")).alias("retained"),
-            F.when(live, F.col("archived") - F.col("expired") - F.col("retained")).alias("ahead"),
-            F.when(live, width("earliest_offset", "latest_offset") - F.col("retained")).alias(
-                "missing"
-            ),
+            *(F.when(live, count).alias(name) for name, count in against_bounds.items()),
         )
     )
 
@@ -133,9 +135,9 @@ def content_totals(records: DataFrame, *by: str) -> DataFrame:
 
 def retention_times(settings: DataFrame) -> DataFrame:
     """``retention_micros`` of the topics whose records expire."""
-    return settings.where(
-        (F.col("cleanup_policy") == "delete") & F.col("retention_hours").isNotNull()
-    ).select("topic", (F.col("retention_hours").cast("long") * micros(HOUR)).alias("retention_micros"))
+    hours = F.col("retention_hours").cast("long")
+    expiring = settings.where((F.col("cleanup_policy") == "delete") & hours.isNotNull())
+    return expiring.select("topic", (hours * micros(HOUR)).alias("retention_micros"))
 
 
 def bounds_after_retention(log: DataFrame, settings: DataFrame, now: datetime) -> DataFrame:

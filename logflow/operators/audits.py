@@ -74,7 +74,8 @@ def unsaved_ranges(
         .agg(F.bool_or(in_window.eqNullSafe(True)).alias("saved"))
     )
     batches = checked.groupBy(*BATCH).agg(F.bool_or("saved").alias("partly_saved"))
-    return join_summary(checked, batches, BATCH).where(~F.col("saved")).select(*RANGE, "partly_saved")
+    unsaved = checked.where(~F.col("saved"))
+    return join_summary(unsaved, batches, BATCH).select(*RANGE, "partly_saved")
 
 
 def delivery_counts(ranges: DataFrame, log: DataFrame) -> DataFrame:
@@ -128,9 +129,9 @@ def conflicting_runs(ranges: DataFrame, jobs: DataFrame) -> DataFrame:
     shared = scopes.groupBy(*SCOPE).agg(F.count("*").alias("jobs")).where(F.col("jobs") > 1)
     run = ["job_id", "run_no"]
     held = (
-        ranges.join(join_summary(scopes, shared, SCOPE, "left_semi"), "job_id")
-        .groupBy(*run, *ENTRY)
+        ranges.groupBy(*run, *PARTITION)
         .agg(F.min("batch_time").alias("first_at"), F.max("batch_time").alias("last_at"))
+        .join(join_summary(scopes, shared, SCOPE, "left_semi"), "job_id")
     )
     durations = held.groupBy(*run).agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
@@ -145,7 +146,7 @@ def conflicting_runs(ranges: DataFrame, jobs: DataFrame) -> DataFrame:
         F.unix_micros("later.first_at"),
         F.unix_micros("earlier.first_at"),
         F.unix_micros("earlier.last_at"),
-    ).where((F.col("later") > F.col("earlier")) & (F.col("later.job_id") != F.col("earlier.job_id")))
+    ).where("later > earlier AND later.job_id != earlier.job_id")
     ids = [F.struct(f"{side}.job_id", f"{side}.run_no") for side in ("earlier", "later")]
     a, b = F.least(*ids), F.greatest(*ids)
     return (

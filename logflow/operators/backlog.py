@@ -6,17 +6,16 @@ Every ``starts`` argument is materialized, because it is used more than once.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.offsets import offset_within
+from logflow.functions.numbers import explode_numbers, floor_divide
 from logflow.functions.payloads import payload_bytes
-from logflow.functions.times import floor_divide
 from logflow.model import ENTRY, PARTITION
 from logflow.operators.archive import retention_times
 from logflow.operators.ranges import ranked_offsets, records_in_ranges
 from logflow.operators.records import distinct_records, offset_words, record_count
-from logflow.operators.seek import pending_records
+from logflow.operators.seek import pending_records, records_between
 from logflow.plans.joins import lookup
 from logflow.plans.ordered import counter_blocks, min_of, running, sum_of
 
@@ -28,7 +27,7 @@ def pending_totals(log: DataFrame, starts: DataFrame) -> DataFrame:
     partition is thus read once, however many jobs subscribe to it.
     """
     widest = starts.groupBy(*PARTITION, "latest_offset").agg(F.min("start_offset").alias("lowest"))
-    needed = lookup(log, widest, PARTITION).where(offset_within("lowest", "latest_offset"))
+    needed = records_between(log, widest, "lowest", "latest_offset")
     records = distinct_records(needed, payload_bytes(), "appended_at").withColumn("count", F.lit(1))
     marks = starts.select(*PARTITION, F.col("start_offset").alias("msg_offset")).distinct()
     totals = running(
@@ -40,8 +39,10 @@ def pending_totals(log: DataFrame, starts: DataFrame) -> DataFrame:
         payload_bytes=sum_of("payload_bytes", after=True),
         oldest_at=min_of("appended_at", after=True),
     )
-    at_starts = totals.where(F.col("count") == 0).select(
-        *PARTITION, F.col("msg_offset").alias("start_offset"), "records", "payload_bytes", "oldest_at"
+    at_starts = (
+        totals.where(F.col("count") == 0)
+        .withColumnRenamed("msg_offset", "start_offset")
+        .drop("appended_at", "count")
     )
     return starts.join(at_starts, [*PARTITION, "start_offset"])
 
@@ -65,7 +66,7 @@ def expiring_backlog(
     """The pending records of each job and topic that retention deletes before ``horizon``."""
     retention = retention_times(settings)
 
-    def expiry(appended_at: str):
+    def expiry(appended_at: str) -> Column:
         return F.timestamp_micros(F.unix_micros(appended_at) + F.col("retention_micros"))
 
     expiring = lookup(log, retention, ["topic"]).where(expiry("appended_at") < F.lit(horizon))
@@ -100,7 +101,7 @@ def slowest_readers(starts: DataFrame) -> DataFrame:
 
 def freed_by_trimming(log: DataFrame, trims: DataFrame) -> DataFrame:
     """Add what each partition holds from ``earliest_offset`` to below ``trim_offset``."""
-    read_by_all = lookup(log, trims, PARTITION).where(offset_within("earliest_offset", "trim_offset"))
+    read_by_all = records_between(log, trims, "earliest_offset", "trim_offset")
     freed = (
         distinct_records(read_by_all, payload_bytes())
         .groupBy(*PARTITION)
@@ -131,7 +132,7 @@ def expired_records(log: DataFrame, ranges: DataFrame) -> DataFrame:
     lost = ranges.groupBy(*PARTITION).agg(
         F.min("from_offset").alias("lowest"), F.max("until_offset").alias("highest")
     )
-    needed = lookup(log, lost, PARTITION).where(offset_within("lowest", "highest"))
+    needed = records_between(log, lost, "lowest", "highest")
     content = ["msg_key", "msg_value", "created_at", "appended_at"]
     return records_in_ranges(needed, ranges, *content).select(*ENTRY, "msg_offset", *content)
 
@@ -147,7 +148,7 @@ def equal_chunks(log: DataFrame, starts: DataFrame, size: int) -> DataFrame:
     # A chunk's first offset also ends the chunk before it.
     own = F.col("step") == 0
     joined = (
-        chunks.withColumn("step", F.explode(F.lit([0, 1])))
+        chunks.withColumn("step", explode_numbers(range(2)))
         .groupBy(*PARTITION, (F.col("chunk_no") - F.col("step")).alias("chunk_no"))
         .agg(
             F.max(F.when(own, F.col("first_offset"))).alias("first_offset"),
@@ -156,11 +157,11 @@ def equal_chunks(log: DataFrame, starts: DataFrame, size: int) -> DataFrame:
         )
         .where(F.col("chunk_no") >= 0)
     )
-    is_first = F.col("chunk_no") == 0
+    begin = F.when(F.col("chunk_no") == 0, F.col("start_offset")).otherwise(F.col("first_offset"))
     return lookup(joined, starts, PARTITION).select(
         *PARTITION,
         "chunk_no",
-        F.when(is_first, F.col("start_offset")).otherwise(F.col("first_offset")).alias("from_offset"),
+        begin.alias("from_offset"),
         F.coalesce("next_offset", "latest_offset").alias("until_offset"),
         "records",
     )

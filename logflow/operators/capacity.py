@@ -5,14 +5,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.offsets import offset_within
 from logflow.functions.payloads import payload_bytes
-from logflow.model import PARTITION
+from logflow.model import PARTITION, PARTITION_SCHEMA
 from logflow.operators.records import distinct_records
-from logflow.plans.joins import lookup
+from logflow.operators.seek import records_between
 from logflow.plans.ordered import running, sum_of
 from logflow.plans.workspace import materialize
-from logflow.sources.tables import PARTITION_SCHEMA
 
 # How many of the largest partitions, per consumer, are placed one at a time.
 LARGE_PER_CONSUMER = 8
@@ -22,7 +20,7 @@ MIN_RANGES = 3
 
 def retained_bytes(log: DataFrame, bounds: DataFrame) -> DataFrame:
     """The ``payload_bytes`` that each live partition retains."""
-    retained = lookup(log, bounds, PARTITION).where(offset_within("earliest_offset", "latest_offset"))
+    retained = records_between(log, bounds, "earliest_offset", "latest_offset")
     sizes = distinct_records(retained, payload_bytes()).groupBy(*PARTITION)
     return (
         bounds.select(*PARTITION)
@@ -46,7 +44,7 @@ def assign_consumers(sizes: DataFrame, consumers: int) -> DataFrame:
         loads[consumer_no] += row.payload_bytes
         placed.append((row.topic, row.partition_id, consumer_no))
     total = sizes.agg(F.sum(size)).first()[0] or 0
-    cuts = list(accumulate(_room(loads, total - sum(loads))))
+    cuts = accumulate(_room(loads, total - sum(loads)))
 
     placements = sizes.sparkSession.createDataFrame(placed, f"{PARTITION_SCHEMA}, placed INT")
     lined_up = running(
@@ -58,9 +56,9 @@ def assign_consumers(sizes: DataFrame, consumers: int) -> DataFrame:
         [F.shiftright("draw", 54)],
         bytes_before=sum_of(F.when(F.col("placed").isNull(), size)),
     )
-    filling = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.col("bytes_before")))
-    anywhere = F.pmod("draw", F.lit(consumers)).cast("int")
-    consumer_no = F.coalesce("placed", F.when(size > 0, filling), anywhere)
+    filling = F.array_position(F.array(*(F.col("bytes_before") < cut for cut in cuts)), True) - 1
+    anywhere = F.pmod("draw", F.lit(consumers))
+    consumer_no = F.coalesce("placed", F.when(size > 0, filling), anywhere).cast("int")
     return lined_up.select(*sizes.columns, consumer_no.alias("consumer_no"))
 
 
@@ -109,7 +107,8 @@ def _medians(ranges: DataFrame, term: str, value: Column, weight: Column) -> Dat
         ranges.rollup("job_id", "topic")
         .agg(F.percentile(value, 0.5, weight).alias("ms"), F.count("*").alias("ranges"))
         .where((F.col("ranges") >= MIN_RANGES) | F.col("job_id").isNull())
-        .select(F.lit(term).alias("term"), "job_id", "topic", F.greatest("ms", F.lit(0.0)).alias("ms"))
+        .withColumn("ms", F.greatest("ms", F.lit(0.0)))
+        .select(F.lit(term).alias("term"), "job_id", "topic", "ms")
     )
 
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logflow.functions.times import HOUR
+from logflow.functions.times import DAY
 from logflow.model import ENTRY, PARTITION, SCOPE, Scope
 from logflow.operators.records import subscribe
 from logflow.operators.subscriptions import job_scopes, subscriptions
@@ -63,7 +63,7 @@ def offsets_at_polls(commits: DataFrame, polls: DataFrame) -> DataFrame:
         )
     )
     commit = F.struct("commit_seq", "committed_offset")
-    timeline = running(instants, ENTRY, ["at"], time_blocks("at", HOUR), earlier=max_of(commit))
+    timeline = running(instants, ENTRY, ["at"], time_blocks("at", DAY), earlier=max_of(commit))
     return timeline.where(F.col("latest_offset").isNotNull()).select(
         *ENTRY,
         F.col("at").alias("polled_at"),

@@ -6,16 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import floor_divide
 from logflow.functions.offsets import offset_status, start_offset, width
 from logflow.functions.sketches import quantiles
-from logflow.functions.times import (
-    DAY,
-    MILLISECOND,
-    floor_divide,
-    micros,
-    micros_between,
-    shifted,
-)
+from logflow.functions.times import DAY, MILLISECOND, micros, micros_between, shifted
 from logflow.model import ENTRY, PARTITION, SCOPE
 from logflow.operators.commits import offsets_at_polls
 from logflow.operators.ranges import count_in_ranges, records_in_ranges

@@ -6,6 +6,7 @@ The tree keeps an offset as decimal text at ``/namespace/root/group/topic/partit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
 from logflow.functions.parsing import strict_integer
 from logflow.functions.payloads import utf8_text
 from logflow.model import ENTRY
@@ -28,7 +29,7 @@ def parse_leaves(nodes: DataFrame, namespace: str, root_path: str) -> DataFrame:
     group, topic, partition = (F.get(segments, position) for position in range(3))
     problem = (
         F.when(F.col("partition_id").isNull(), "bad_partition")
-        .when(F.coalesce(F.octet_length("node_data"), F.lit(0)) == 0, "no_offset")
+        .when(or_zero(F.octet_length("node_data")) == 0, "no_offset")
         .when(F.col("committed_offset").isNull(), "bad_offset")
     )
     return (

@@ -14,7 +14,7 @@ from logflow.plans.workspace import materialize
 def lost_lines(printed: DataFrame, ranges: DataFrame, log: DataFrame) -> DataFrame:
     """The lines that a job printed less often than its finished ranges should have."""
     printing = printed.select("job_id").distinct()
-    due = materialize(finished(join_summary(ranges, printing, ["job_id"], "left_semi")))
+    due = materialize(join_summary(finished(ranges), printing, ["job_id"], "left_semi"))
     relevant = lookup(log, due.select("topic").distinct(), ["topic"], "left_semi")
     expected = records_in_ranges(relevant, due, "msg_value").select(
         "job_id", F.explode(F.split(printed_line(), "\n")).alias("line"), F.lit(True).alias("due")
@@ -36,9 +36,8 @@ def assign_lines(printed: DataFrame, settings: DataFrame) -> DataFrame:
     closing lines on both sides, so a record that never ends is not gathered anywhere.
     """
     line, line_no = F.col("line"), F.col("line_no")
-    named = F.when(
-        line.startswith("(") & line.contains(","), F.substr(F.substring_index(line, ",", 1), F.lit(2))
-    )
+    before_comma = F.substr(F.substring_index(line, ",", 1), F.lit(2))
+    named = F.when(line.startswith("(") & line.contains(","), before_comma)
     known = settings.select("topic", F.lit(True).alias("opens"))
     lines = lookup(printed.withColumn("topic", named), known, ["topic"], "left").distinct()
     opening, closing = F.when(F.col("opens"), line_no), F.when(line.endswith(")"), line_no)

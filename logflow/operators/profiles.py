@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import explode_numbers
 from logflow.functions.payloads import key_text, payload_bytes
 from logflow.functions.sketches import distinct_sketch, quantiles
 from logflow.functions.times import MINUTE, utc_day
@@ -115,7 +116,7 @@ def distinct_keys(log: DataFrame) -> DataFrame:
     )
     own_day = F.when(F.col("days_later") == 0, F.hll_sketch_estimate("sketch"))
     return (
-        daily.withColumn("days_later", F.explode(F.lit(list(range(_WEEK)))))
+        daily.withColumn("days_later", explode_numbers(range(_WEEK)))
         .groupBy("topic", F.date_add("day", "days_later").alias("append_day"))
         .agg(
             F.max(own_day).alias("day_keys"),

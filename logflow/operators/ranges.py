@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
+from logflow.functions.numbers import or_zero
 from logflow.functions.offsets import offset_within, width
 from logflow.functions.payloads import payload_bytes
 from logflow.functions.times import utc_day
@@ -38,7 +39,9 @@ def records_in_ranges(log: DataFrame, ranges: DataFrame, *columns: Column | str)
         F.min("msg_offset").alias("_lowest"), F.max("msg_offset").alias("_highest")
     )
     filled = ranges.where(F.col("from_offset") < F.col("until_offset"))
-    pieces = join_ranges(stretches, filled, PARTITION, F.col("_stretch"), *map(_stretch, (first, last)))
+    pieces = join_ranges(
+        stretches, filled, PARTITION, F.col("_stretch"), _stretch(first), _stretch(last)
+    )
     low, high = F.greatest(first, "_lowest"), F.least(last, "_highest")
     blocks = pieces.where(low <= high).select(
         *ranges.columns, F.explode(F.sequence(_block(low), _block(high))).alias("_block")
@@ -81,7 +84,9 @@ def count_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     # The word of each end must be ranked even if it holds no record.
     blanks = ends.select(*PARTITION, "word", F.lit(0).cast("long").alias("mask"))
-    words = marks.unionByName(blanks).groupBy(*PARTITION, "word").agg(F.bit_or("mask").alias("mask"))
+    words = (
+        marks.unionByName(blanks).groupBy(*PARTITION, "word").agg(F.bit_or("mask").alias("mask"))
+    )
     rank = F.col("records_before") + bitmaps.count_below("_offset")
     return (
         ends.join(ranked_words(words), [*PARTITION, "word"])
@@ -124,8 +129,8 @@ def next_ranges(positions: DataFrame, records: DataFrame) -> DataFrame:
         *PARTITION,
         "from_offset",
         F.greatest("from_offset", "end_offset").alias("until_offset"),
-        F.coalesce("records", F.lit(0)).alias("records"),
-        F.coalesce("payload_bytes", F.lit(0)).alias("payload_bytes"),
+        or_zero("records").alias("records"),
+        or_zero("payload_bytes").alias("payload_bytes"),
     )
 
 
@@ -138,9 +143,8 @@ def daily_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     )
     # The list of days and each partition's window are as long as the calendar, not the log.
     days = seen.agg(F.collect_set("batch_day")).scalar()
-    earlier_days = (
-        Window.partitionBy(*PARTITION).orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy(*PARTITION).orderBy("batch_day")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     from_offset = F.greatest("start_offset", F.max("end_offset").over(earlier_days))
     return (
         starts.withColumn("days", days)
@@ -152,7 +156,7 @@ def daily_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
             *PARTITION,
             "from_offset",
             F.greatest("from_offset", "end_offset").alias("until_offset"),
-            F.coalesce("records", F.lit(0)).alias("records"),
+            or_zero("records").alias("records"),
         )
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
+from logflow.functions.numbers import explode_numbers
 from logflow.functions.payloads import key_text, message
 from logflow.model import ADDRESS, PARTITION
 
@@ -59,9 +60,8 @@ def record_count() -> Column:
 
 def word_offsets(words: DataFrame, mask: Column | str = "mask") -> DataFrame:
     """Unpack bitmaps into one row for each ``msg_offset`` in ``mask``, keeping all columns."""
-    bit = F.explode(F.lit(list(range(bitmaps.WORD_SIZE))))
     return (
-        words.withColumn("_bit", bit)
+        words.withColumn("_bit", explode_numbers(range(bitmaps.WORD_SIZE)))
         .where(F.getbit(mask, "_bit") == 1)
         .withColumn("msg_offset", F.col("word") * bitmaps.WORD_SIZE + F.col("_bit"))
         .drop("_bit")
@@ -82,5 +82,6 @@ def without_records(records: DataFrame, words: DataFrame) -> DataFrame:
 
 def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     """The first and last ``time`` as literals, which lets a filter on them skip whole files."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long"))
+    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    return first, last

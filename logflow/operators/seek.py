@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.offsets import offset_within
 from logflow.model import PARTITION
 from logflow.plans.joins import lookup
 
@@ -42,6 +43,11 @@ def seek_filter(starts: DataFrame) -> Column:
     return reduce(operator.or_, terms, F.lit(False))
 
 
+def records_between(log: DataFrame, table: DataFrame, low: str, high: str) -> DataFrame:
+    """The log rows from ``low`` to below ``high``, two columns of a table of partitions."""
+    return lookup(log, table, PARTITION).where(offset_within(low, high))
+
+
 def records_from(log: DataFrame, starts: DataFrame) -> DataFrame:
     """The log rows at or above their partition's ``start_offset``, with the columns of ``starts``.
 
@@ -61,7 +67,7 @@ def pending_records(log: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def read_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The log rows in materialized ``ranges``, one per partition, with the columns of their range."""
+    """The log rows in materialized ``ranges``, one per partition, with their range's columns."""
     unread = unread_records(log, ranges.withColumnRenamed("from_offset", "start_offset"))
     inside = unread.where(F.col("msg_offset") < F.col("until_offset"))
     return inside.withColumnRenamed("start_offset", "from_offset")

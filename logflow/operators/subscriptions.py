@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
 from logflow.model import SCOPE
 from logflow.plans.components import least_connected
 from logflow.plans.joins import join_summary
@@ -73,6 +74,6 @@ def topic_units(jobs: DataFrame, bounds: DataFrame) -> DataFrame:
     units = members.groupBy("unit").agg(
         F.count("*").alias("unit_topics"),
         F.sum("partitions").alias("unit_partitions"),
-        F.coalesce(F.sum("scopes"), F.lit(0)).alias("unit_scopes"),
+        or_zero(F.sum("scopes")).alias("unit_scopes"),
     )
     return join_summary(members, units, ["unit"]).select("topic", *units.columns)

@@ -5,16 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import explode_numbers, floor_divide, or_zero
 from logflow.functions.payloads import payload_bytes
-from logflow.functions.times import (
-    DAY,
-    HOUR,
-    floor_divide,
-    interval_start,
-    micros,
-    micros_between,
-    shifted,
-)
+from logflow.functions.times import DAY, HOUR, interval_start, micros, micros_between, shifted
 from logflow.model import PARTITION
 from logflow.operators.records import distinct_records, offset_words, record_count
 
@@ -64,8 +57,8 @@ def unusual_hours(counts: DataFrame, start: datetime, days: int) -> DataFrame:
     return (
         counts.groupBy("topic", "hour")
         .agg(median.alias("usual"), by_day.alias("by_day"))
-        .withColumn("day", F.explode(F.lit(list(range(days)))))
-        .withColumn("records", F.coalesce(F.try_element_at("by_day", F.col("day")), F.lit(0)))
+        .withColumn("day", explode_numbers(range(days)))
+        .withColumn("records", or_zero(F.try_element_at("by_day", F.col("day"))))
         .select("topic", _hour_start(start), "records", "usual", kind.alias("kind"))
         .where(F.col("kind").isNotNull())
     )
@@ -81,7 +74,8 @@ def forecast_hours(
     """
     if training_days < 7:
         raise ValueError("a forecast needs a full week to learn from")
-    weekend = [(start + d * DAY).weekday() >= _SATURDAY for d in range(training_days + forecast_days)]
+    ahead = range(training_days, training_days + forecast_days)
+    weekend = [(start + day * DAY).weekday() >= _SATURDAY for day in range(ahead.stop)]
     is_weekend = F.lit(weekend)[F.col("day")].alias("weekend")
     weekend_days = sum(weekend[:training_days])
     days = F.when(F.col("weekend"), weekend_days).otherwise(training_days - weekend_days)
@@ -94,18 +88,17 @@ def forecast_hours(
         .groupBy("topic", "weekend", "hour")
         .agg(typical.alias("typical"))
     )
-    ahead = list(range(training_days, training_days + forecast_days))
     return (
         training.select("topic")
         .distinct()
-        .withColumn("day", F.explode(F.lit(ahead)))
-        .select("*", is_weekend, F.explode(F.lit(list(range(HOURS_PER_DAY)))).alias("hour"))
+        .withColumn("day", explode_numbers(ahead))
+        .select("*", is_weekend, explode_numbers(range(HOURS_PER_DAY)).alias("hour"))
         .join(profile, ["topic", "weekend", "hour"], "left")
         .join(counts, ["topic", "day", "hour"], "left")
         .select(
             "topic",
             _hour_start(start),
-            F.coalesce("records", F.lit(0)).alias("actual_records"),
+            or_zero("records").alias("actual_records"),
             F.coalesce("typical", F.lit(0.0)).alias("predicted_records"),
         )
     )
@@ -119,4 +112,5 @@ def _sorted_counts(days: Column) -> Column:
 
 def _hour_start(start: datetime) -> Column:
     hour_no = F.col("day").cast("long") * HOURS_PER_DAY + F.col("hour")
-    return F.timestamp_micros(F.unix_micros(F.lit(start)) + hour_no * micros(HOUR)).alias("hour_start")
+    since_epoch = F.unix_micros(F.lit(start)) + hour_no * micros(HOUR)
+    return F.timestamp_micros(since_epoch).alias("hour_start")

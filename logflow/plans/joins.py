@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import explode_numbers
+
 BROADCAST_ROWS = "spark.logflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
-SALTS = 64
+# A table is repeated under as many salts as keep it below this many rows, within these limits.
+SALTED_ROWS = 32_000_000
+MIN_SALTS, MAX_SALTS = 2, 64
 
 # A range is cut into at most 2 ** _CELL_BITS cells, so cell sizes grow by that factor.
 _CELL_BITS = 6
@@ -19,15 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     The table is counted first, so materialize it if it is costly. Up to
     ``spark.logflow.broadcastRows`` it is broadcast and ``rows`` do not move. A larger table is
-    repeated under ``SALTS`` salts, which spreads each key of ``rows`` over as many tasks.
+    repeated under several salts, which spreads each key of ``rows`` over as many tasks. As no later
+    step can build on a salted partitioning, adaptive execution is free to split those further.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
-    if table.count() <= limit:
+    size = table.count()
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(table), list(on), how)
+    salts = max(MIN_SALTS, min(MAX_SALTS, SALTED_ROWS // max(size, 1)))
     # The input task is the salt: it also separates identical rows, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", explode_numbers(range(salts)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -64,9 +70,8 @@ def join_ranges(
         .withColumn("_shift", finest)
         .withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
     )
-    point_cells = points.withColumn("_shift", F.explode(F.lit(list(_CELL_SHIFTS)))).withColumn(
-        "_cell", _cell(position)
-    )
+    on_every_grid = points.withColumn("_shift", explode_numbers(_CELL_SHIFTS))
+    point_cells = on_every_grid.withColumn("_cell", _cell(position))
     return (
         point_cells.join(range_cells, [*on, "_shift", "_cell"])
         .where(position.between(first, last))

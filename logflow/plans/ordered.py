@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
 from logflow.functions.times import interval_number
 from logflow.plans.joins import lookup
 from logflow.plans.workspace import materialize
@@ -29,7 +30,7 @@ class Total:
 
 def sum_of(value: Column | str, after: bool = False) -> Total:
     """A running sum, 0 where there are no rows."""
-    return Total(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), after)
+    return Total(value, F.sum, lambda a, b: or_zero(a) + or_zero(b), after)
 
 
 def min_of(value: Column | str, after: bool = False) -> Total:
@@ -80,7 +81,7 @@ def with_previous(
     blocks: Sequence[Column],
     *columns: str,
 ) -> DataFrame:
-    """Add the struct ``previous``: the order and ``columns`` of the row before, null in the first."""
+    """Add the struct ``previous``: the order and ``columns`` of the row before, if any."""
     return running(rows, keys, order, blocks, previous=max_of(F.struct(*order, *columns)))
 
 
@@ -99,7 +100,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     bases = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-        .select(*keys, "_slice", (F.coalesce(rows_before, F.lit(0)) - F.col("_first")).alias("_base"))
+        .select(*keys, "_slice", (or_zero(rows_before) - F.col("_first")).alias("_base"))
     )
     return (
         lookup(sliced, materialize(bases), [*keys, "_slice"])
@@ -116,22 +117,22 @@ def _scan(
     totals: dict[str, Total],
 ) -> DataFrame:
     group = [*keys, *blocks]
-    within = rows.withColumns(
-        {name: t.fold(t.value).over(_frame(group, order, t.after)) for name, t in totals.items()}
-    )
+    windows = {n: t.fold(t.value).over(_frame(group, order, t.after)) for n, t in totals.items()}
     if not blocks:
-        return within
+        return rows.withColumns(windows)
+    # Left to itself, Spark would make do with rows that are partitioned by the keys alone.
+    within = rows.repartition(*group).withColumns(windows)
     summaries = rows.groupBy(*group).agg(*(t.fold(t.value).alias(n) for n, t in totals.items()))
     carried = {f"_{name}": replace(t, value=name) for name, t in totals.items()}
-    other_blocks = _scan(summaries, keys, blocks[:-1], blocks[-1:], carried).select(*group, *carried)
+    other_blocks = _scan(summaries, keys, blocks[:-1], blocks[-1:], carried)
     return (
-        within.join(other_blocks, group)
+        within.join(other_blocks.select(*group, *carried), group)
         .withColumns({name: t.merge(F.col(f"_{name}"), F.col(name)) for name, t in totals.items()})
         .drop(*carried)
     )
 
 
-def _frame(group: Sequence[str], order: Sequence[str], after: bool):
+def _frame(group: Sequence[str], order: Sequence[str], after: bool) -> WindowSpec:
     # Looking ahead sorts backwards: Spark recomputes a frame with an open end for every row.
     direction = F.desc if after else F.asc
     window = Window.partitionBy(*group).orderBy(*map(direction, order))

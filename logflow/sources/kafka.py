@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,10 @@ class KafkaLog:
 
     def bounds(self, topics: Sequence[str] | None) -> DataFrame:
         """Ask the brokers, which also know their empty partitions."""
-        client = self._client()
-        try:
-            rows = broker_bounds(client, topics, self.spark._jvm.org.apache.kafka.common.TopicPartition)
-        finally:
-            client.close()
+        kafka = self.spark._jvm.org.apache.kafka
+        decoding = {"key.deserializer": _BYTES, "value.deserializer": _BYTES}
+        with closing(kafka.clients.consumer.KafkaConsumer(self._properties() | decoding)) as client:
+            rows = broker_bounds(client, topics, kafka.common.TopicPartition)
         return self.spark.createDataFrame(rows, SCHEMAS["partition_bounds"])
 
     def stream(self, starts: DataFrame) -> DataFrame:
@@ -67,16 +67,12 @@ class KafkaLog:
             "startingOffsets": json.dumps(offsets),
         }
 
-    def _client(self):
-        properties = {**self._properties(), "key.deserializer": _BYTES, "value.deserializer": _BYTES}
-        return self.spark._jvm.org.apache.kafka.clients.consumer.KafkaConsumer(properties)
-
 
 def broker_bounds(client, topics: Sequence[str] | None, topic_partition) -> list[tuple]:
     """Look up the partitions of ``topics`` and their bounds with a Kafka consumer client."""
     listed = client.listTopics()
     names = [name for name in (listed if topics is None else topics) if name in listed]
-    partitions = [topic_partition(name, info.partition()) for name in names for info in listed[name]]
+    partitions = [topic_partition(name, p.partition()) for name in names for p in listed[name]]
     earliest, latest = client.beginningOffsets(partitions), client.endOffsets(partitions)
     return [(p.topic(), p.partition(), earliest[p], latest[p]) for p in partitions]
 

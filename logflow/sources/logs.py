@@ -32,7 +32,7 @@ class ParquetLog:
     """A log archived as Parquet files.
 
     ``bounds_path`` names a table of what the brokers hold. Without it the bounds are taken from the
-    files, which cannot show an empty partition. Set ``ordered`` if rows are never repeated and never
+    files, which cannot show an empty partition. Set ``ordered`` if rows are never repeated or
     late: a consumer then shuffles no records.
     """
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logflow.functions.times import utc_day
 from logflow.model import ADDRESS
 from logflow.operators.records import offset_words, time_span, without_records
+from logflow.plans.workspace import materialize
 from logflow.sources.files import Location
 from logflow.sources.sinks import appender, read_output
 from logflow.sources.tables import LOG_SCHEMA
@@ -40,7 +41,9 @@ class RecordTable:
         A merge that stopped midway is repaired by running it again: whatever it stored is skipped.
         """
         if Location(self.spark, self.path).exists():
-            records = without_records(records, offset_words(self._appended_alongside(records)))
+            # Once written, a small overlap is known to be small, and is broadcast.
+            stored = materialize(offset_words(self._appended_alongside(records)))
+            records = without_records(records, stored)
         if APPEND_DAY in self._folders:
             records = records.withColumn(APPEND_DAY, utc_day("appended_at"))
         # Sorted files let a reader that starts from an offset skip row groups.

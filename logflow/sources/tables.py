@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logflow.model import PARTITION_SCHEMA, SCOPE_SCHEMA
 from logflow.sources.files import Location
 
-PARTITION_SCHEMA = "topic STRING, partition_id BIGINT"
-SCOPE_SCHEMA = "namespace STRING, root_path STRING, group_id STRING"
-
 SCHEMAS = {
     # The log as archived from the brokers. A record can be archived more than once.
     "log_records": f"{PARTITION_SCHEMA}, msg_offset BIGINT, msg_key BINARY, msg_value BINARY,"

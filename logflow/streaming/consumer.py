@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logflow.model import PARTITION, Scope
+from logflow.model import PARTITION, PARTITION_SCHEMA, Scope
 from logflow.operators.ranges import next_ranges
 from logflow.operators.seek import records_from
 from logflow.operators.starts import resolve_starts
@@ -25,7 +25,7 @@ from logflow.sources.logs import LogSource
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import read_output, write_table
 from logflow.sources.state import StateStore
-from logflow.sources.tables import LOG_SCHEMA, PARTITION_SCHEMA, empty_table
+from logflow.sources.tables import LOG_SCHEMA, empty_table
 from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
 from logflow.streaming.batches import BATCH_INTERVAL, start_batches
 

@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import sums
 from logflow.functions.parsing import json_integer, json_members, json_string
 from logflow.functions.payloads import message, printed_line
+from logflow.model import PARTITION, PARTITION_SCHEMA
+from logflow.operators.archive import content_totals
 from logflow.sources.sinks import appender
+from logflow.sources.state import StateStore, StateTable
 from logflow.streaming.consumer import Handler
+from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
 
 
 def line_writer(path: str) -> Handler:
@@ -42,6 +47,37 @@ def in_turn(*handlers: Handler) -> Handler:
     return run
 
 
+class PartitionTotals:
+    """A handler that keeps each partition's count, size and checksum in a table."""
+
+    TOTALS = StateTable(
+        "totals",
+        f"{PARTITION_SCHEMA}, from_offset BIGINT, until_offset BIGINT, records BIGINT,"
+        " payload_bytes BIGINT, checksum BIGINT",
+        tuple(PARTITION),
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._state = StateStore(spark, path, [self.TOTALS, LEDGER])
+
+    def __call__(self, records: DataFrame, ranges: DataFrame) -> None:
+        # After a crash the consumer delivers a batch again, which must not be added twice.
+        fresh = unseen(self._state, records)
+        extents = ranges.select(*PARTITION, "from_offset", "until_offset")
+        totals = self._state.add_to(
+            self.TOTALS,
+            content_totals(fresh, *PARTITION).join(extents, PARTITION),
+            F.min("from_offset").alias("from_offset"),
+            F.max("until_offset").alias("until_offset"),
+            *sums("records", "payload_bytes", "checksum"),
+        )
+        self._state.commit({self.TOTALS: totals, LEDGER: ledger_entries(fresh)})
+
+    def read(self) -> DataFrame:
+        """The totals so far."""
+        return self._state.read(self.TOTALS)
+
+
 def parse_readings(records: DataFrame) -> DataFrame:
     """A mapper that adds ``valid``, ``device`` and ``wh`` to meter readings.
 

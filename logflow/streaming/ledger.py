@@ -7,9 +7,9 @@ its state holds a row for every record. The ledger keeps offsets as bitmaps in a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logflow.model import PARTITION_SCHEMA
 from logflow.operators.records import offset_words, time_span, without_records
 from logflow.sources.state import StateStore, StateTable
-from logflow.sources.tables import PARTITION_SCHEMA
 
 # Times are microseconds, because Parquet files always keep statistics for plain numbers.
 LEDGER = StateTable(

@@ -6,28 +6,15 @@ nothing, so a crash between a table's update and the checkpoint's is harmless.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logflow.functions.payloads import key_text, message, payload_bytes
-from logflow.functions.times import HOUR, MINUTE, interval_start, micros, micros_between, shifted
-from logflow.model import ADDRESS, ENTRY, PARTITION, SCOPE
-from logflow.operators.activity import match_replies, session_pieces, with_session_start
-from logflow.operators.archive import content_totals
-from logflow.operators.commits import current_offsets
-from logflow.operators.lag import topic_lag
-from logflow.operators.records import subscribe, time_span
-from logflow.plans.joins import lookup
 from logflow.plans.workspace import cached
-from logflow.sources.record_table import RecordTable
-from logflow.sources.state import DELETED, StateStore, StateTable
-from logflow.sources.tables import COMMITS_SCHEMA, LOG_SCHEMA, PARTITION_SCHEMA, SCOPE_SCHEMA
-from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
+from logflow.sources.state import StateStore, StateTable
 from logflow.streaming.batches import BATCH_INTERVAL, start_batches
+from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
 
 Changes = dict[StateTable, DataFrame]
 
@@ -52,10 +39,12 @@ class View(ABC):
     def read(self) -> DataFrame:
         """The current content."""
 
-    def start(self, stream: DataFrame, interval: timedelta | None = BATCH_INTERVAL) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: timedelta | None = BATCH_INTERVAL
+    ) -> StreamingQuery:
         """Follow the stream in the background."""
-        checkpoint = f"{self.path}/checkpoint"
-        return start_batches(self.prepare(stream), self.apply, checkpoint, interval, self.output_mode)
+        prepared, checkpoint = self.prepare(stream), f"{self.path}/checkpoint"
+        return start_batches(prepared, self.apply, checkpoint, interval, self.output_mode)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what the stream holds now, and return the content."""
@@ -86,266 +75,3 @@ class CountingView(TableView):
     def apply(self, batch: DataFrame) -> None:
         with cached(unseen(self.state, batch).distinct()) as records:
             self.state.commit({LEDGER: ledger_entries(records), **self.changes(records)})
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
-class HourlyVolume(CountingView):
-    """Records and bytes by topic and hour of production, and how many reached the log late."""
-
-    VOLUME = StateTable(
-        "volume",
-        "topic STRING, window_start TIMESTAMP, records BIGINT, payload_bytes BIGINT,"
-        " late_records BIGINT",
-        ("topic", "window_start"),
-    )
-    tables = (VOLUME, LEDGER)
-
-    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = 10 * MINUTE):
-        super().__init__(spark, path)
-        self._late_after = late_after
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*ADDRESS, "created_at", "appended_at", payload_bytes())
-
-    def changes(self, records: DataFrame) -> Changes:
-        hour = interval_start(F.coalesce("created_at", "appended_at"), HOUR).alias("window_start")
-        is_late = micros_between("created_at", "appended_at") > micros(self._late_after)
-        counts = records.groupBy("topic", hour).agg(
-            F.count("*").alias("records"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-            F.count_if(is_late).alias("late_records"),
-        )
-        folds = _sums("records", "payload_bytes", "late_records")
-        return {self.VOLUME: self.state.add_to(self.VOLUME, counts, *folds)}
-
-
-class UniqueMessages(CountingView):
-    """The first record of each message, with the number of ``copies`` that its producer sent.
-
-    A resend has the same partition, creation time, key and value. Without a creation time it cannot
-    be told from a new message, so such a record's offset becomes part of its identity.
-    """
-
-    MESSAGES = StateTable(
-        "messages",
-        f"{LOG_SCHEMA}, own_offset BIGINT, copies BIGINT",
-        (*PARTITION, "created_at", "msg_key", "msg_value", "own_offset"),
-    )
-    tables = (MESSAGES, LEDGER)
-
-    def changes(self, records: DataFrame) -> Changes:
-        created_at = F.col("created_at")
-        folds = [
-            F.min("msg_offset").alias("msg_offset"),
-            F.min_by("appended_at", "msg_offset").alias("appended_at"),
-            *_sums("copies"),
-        ]
-        messages = (
-            records.withColumn("own_offset", F.when(created_at.isNull(), F.col("msg_offset")))
-            .withColumn("copies", F.lit(1))
-            .groupBy(*self.MESSAGES.keys)
-            .agg(*folds)
-        )
-        if self.state.is_empty:
-            return {self.MESSAGES: messages}
-        same_time = created_at.between(*time_span(records, "created_at"))
-        return {self.MESSAGES: self.state.add_to(self.MESSAGES, messages, *folds, where=same_time)}
-
-
-class KeySessions(CountingView):
-    """Each key's sessions of activity, open ones included. A late record can join two of them."""
-
-    SESSIONS = StateTable(
-        "sessions",
-        "key_text STRING, first_at TIMESTAMP, last_at TIMESTAMP, records BIGINT,"
-        " payload_bytes BIGINT",
-        ("key_text", "first_at"),
-    )
-    tables = (SESSIONS, LEDGER)
-
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = 30 * MINUTE):
-        super().__init__(spark, path)
-        self._gap = gap
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        keyed = stream.where(F.col("msg_key").isNotNull())
-        return keyed.select(*ADDRESS, key_text(), "appended_at", payload_bytes())
-
-    def changes(self, records: DataFrame) -> Changes:
-        pieces = session_pieces(records, self._gap).withColumn("new", F.lit(True))
-        if not self.state.is_empty:
-            pieces = pieces.unionByName(self._within_reach(records).withColumn("new", F.lit(False)))
-        placed = with_session_start(pieces, self._gap)
-        grown = (
-            placed.groupBy("key_text", F.col("session_start").alias("first_at"))
-            .agg(
-                F.max("last_at").alias("last_at"),
-                *_sums("records", "payload_bytes"),
-                F.bool_or("new").alias("new"),
-            )
-            .where("new")
-        )
-        absorbed = placed.where(~F.col("new") & (F.col("first_at") > F.col("session_start")))
-        changed = grown.unionByName(absorbed.drop("session_start"))
-        return {self.SESSIONS: changed.withColumn(DELETED, ~F.col("new"))}
-
-    def _within_reach(self, records: DataFrame) -> DataFrame:
-        first, last = time_span(records, "appended_at")
-        near = (F.col("last_at") >= shifted(first, -self._gap)) & (
-            F.col("first_at") <= shifted(last, self._gap)
-        )
-        return self.state.read(self.SESSIONS, near, among=records.select("key_text"))
-
-
-class CommandReplies(CountingView):
-    """Each command with the replies that it got in time, whichever of the two arrives first."""
-
-    _RECORD = "partition_id BIGINT, msg_offset BIGINT, msg_key BINARY, appended_at TIMESTAMP"
-    _ID = ("partition_id", "msg_offset")
-    COMMANDS = StateTable("commands", f"{_RECORD}, replies BIGINT, replied_at TIMESTAMP", _ID)
-    REPLIES = StateTable("replies", _RECORD, _ID)
-    tables = (COMMANDS, REPLIES, LEDGER)
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        command_topic: str,
-        reply_topic: str,
-        wait: timedelta = 10 * MINUTE,
-    ):
-        super().__init__(spark, path)
-        self._command_topic, self._reply_topic, self._wait = command_topic, reply_topic, wait
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        both = subscribe(stream, [self._command_topic, self._reply_topic])
-        return both.select(*ADDRESS, "msg_key", "appended_at")
-
-    def changes(self, records: DataFrame) -> Changes:
-        has_key = F.coalesce(F.octet_length("msg_key"), F.lit(0)) > 0
-        commands = subscribe(records, [self._command_topic]).drop("topic")
-        replies = subscribe(records, [self._reply_topic]).where(has_key).drop("topic")
-        asking, answering = commands.where(has_key), replies
-        if not self.state.is_empty:
-            first, last = time_span(records, "appended_at")
-            near = F.col("appended_at").between(shifted(first, -self._wait), shifted(last, self._wait))
-            waiting = self.state.read(
-                self.COMMANDS, near & (F.col("appended_at") <= last), replies.select("msg_key")
-            )
-            asking = asking.unionByName(waiting.select(*commands.columns))
-            earlier = self.state.read(self.REPLIES, near, among=records.select("msg_key"))
-            answering = answering.unionByName(earlier)
-        unanswerable = commands.where(~has_key).withColumn("replies", F.lit(0))
-        matched = match_replies(asking, answering, self._wait)
-        return {
-            self.COMMANDS: matched.unionByName(unanswerable, allowMissingColumns=True),
-            self.REPLIES: replies,
-        }
-
-
-class PartitionTotals:
-    """A consumer handler that keeps each partition's count, size and checksum in a table."""
-
-    TOTALS = StateTable(
-        "totals",
-        f"{PARTITION_SCHEMA}, from_offset BIGINT, until_offset BIGINT, records BIGINT,"
-        " payload_bytes BIGINT, checksum BIGINT",
-        tuple(PARTITION),
-    )
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._state = StateStore(spark, path, [self.TOTALS, LEDGER])
-
-    def __call__(self, records: DataFrame, ranges: DataFrame) -> None:
-        # After a crash the consumer delivers a batch again, which must not be added twice.
-        fresh = unseen(self._state, records)
-        extents = ranges.select(*PARTITION, "from_offset", "until_offset")
-        totals = self._state.add_to(
-            self.TOTALS,
-            content_totals(fresh, *PARTITION).join(extents, PARTITION),
-            F.min("from_offset").alias("from_offset"),
-            F.max("until_offset").alias("until_offset"),
-            *_sums("records", "payload_bytes", "checksum"),
-        )
-        self._state.commit({self.TOTALS: totals, LEDGER: ledger_entries(fresh)})
-
-    def read(self) -> DataFrame:
-        """The totals so far."""
-        return self._state.read(self.TOTALS)
-
-
-class LatestByKey(TableView):
-    """The newest record of each key. A null value deletes the key.
-
-    Spark's state store remembers each key's winner, deletions included, so an older record that
-    arrives late can neither overwrite a newer one nor revive a key.
-    """
-
-    LATEST = StateTable(
-        "latest",
-        "key_text STRING, partition_id BIGINT, msg_offset BIGINT, appended_at TIMESTAMP,"
-        " message STRING",
-        ("key_text",),
-    )
-    tables = (LATEST,)
-    output_mode = "update"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("appended_at", "partition_id", "msg_offset", message()))
-        keyed = stream.where(F.col("msg_key").isNotNull())
-        return keyed.groupBy(key_text()).agg(newest.alias("newest")).select("key_text", "newest.*")
-
-    def apply(self, batch: DataFrame) -> None:
-        self.state.commit({self.LATEST: batch.withColumn(DELETED, F.col("message").isNull())})
-
-
-class LagMonitor(TableView):
-    """Each scope's lag by topic, from a stream of commits.
-
-    ``bounds`` is called for each batch, and a row is refreshed when its scope commits in its topic.
-    """
-
-    LAG = StateTable(
-        "lag",
-        f"{SCOPE_SCHEMA}, topic STRING, partitions BIGINT, total_lag BIGINT, out_of_range BIGINT,"
-        " last_commit_seq BIGINT",
-        (*SCOPE, "topic"),
-    )
-    OFFSETS = StateTable("offsets", COMMITS_SCHEMA, tuple(ENTRY))
-    tables = (LAG, OFFSETS)
-
-    def __init__(self, spark: SparkSession, path: str, bounds: Callable[[], DataFrame]):
-        super().__init__(spark, path)
-        self._bounds = bounds
-
-    def apply(self, batch: DataFrame) -> None:
-        stored = self.state.read(self.OFFSETS, among=batch.select(*self.LAG.keys))
-        with cached(current_offsets(stored.unionByName(batch))) as current:
-            self.state.commit({self.OFFSETS: current, self.LAG: topic_lag(current, self._bounds())})
-
-
-class TopicRouter(View):
-    """A folder for each known topic, and a quarantine for the records of all others.
-
-    ``known_topics`` is called for each batch, so a new topic is routed without a restart.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, known_topics: Callable[[], DataFrame]):
-        super().__init__(path)
-        self._known_topics = known_topics
-        self._folders = RecordTable(spark, f"{path}/topics", ["topic"])
-        self._quarantine = RecordTable(spark, f"{path}/quarantine")
-
-    def apply(self, batch: DataFrame) -> None:
-        known = self._known_topics().select("topic", F.lit(True).alias("known"))
-        is_known = F.col("known").isNotNull()
-        with cached(lookup(batch.distinct(), known, ["topic"], "left")) as records:
-            self._folders.merge(records.where(is_known).drop("known"))
-            self._quarantine.merge(records.where(~is_known).drop("known"))
-
-    def read(self) -> DataFrame:
-        routed = self._folders.read().withColumn("destination", F.lit("folder"))
-        return routed.unionByName(self._quarantine.read().withColumn("destination", F.lit("quarantine")))

@@ -38,7 +38,8 @@ VALUES = [
     "�😀".encode(),
     b'{"device":"d","wh":5}',
 ]
-LINES = ["(001,a)", "(001,open", "(,x)", "(001,", "(001)", "(nope,x)", "mid", "end)", ")", "", "(é/=%,😀)"]
+OPENING_LINES = ["(001,a)", "(001,open", "(,x)", "(001,", "(é/=%,😀)"]
+LINES = [*OPENING_LINES, "(001)", "(nope,x)", "mid", "end)", ")", ""]
 NUMBERS = ["0", "1", "01", "+1", "-1", "-0", "2147483647", "0" * 25 + "2"]
 NOT_NUMBERS = ["", " 1", "1\n", "1.0", "x", "+", "٣", "2147483648", "9223372036854775808"]
 
@@ -107,7 +108,8 @@ class _Tables:
     def consumer_jobs(self):
         for job_id in range(24):
             scope = self.some([*SCOPES, ("team", "/r", None), ("team", "/r", f"own-{job_id}")])
-            items = self.random.choices([*TOPICS, "", " 001", "gone", "empty"], k=self.some(range(4)))
+            names = [*TOPICS, "", " 001", "gone", "empty"]
+            items = self.random.choices(names, k=self.some(range(4)))
             topic_list = self.some([None, *[",".join(items)] * 8])
             policy = self.some([None, "", "smallest", "LARGEST", " largest", "earliest"])
             addresses = [self.some([None, "", " ", "host.invalid"]) for _ in range(2)]
@@ -174,7 +176,8 @@ def write_awkward_tables(folder, seed):
     once = ["partition_bounds", "topic_settings", "consumer_jobs", "store_nodes", "seek_requests"]
     repeated = ["log_records", "offset_polls", "offset_commits", "printed_lines"]
     tables = {name: list(getattr(made, name)()) for name in once + repeated}
-    tables["batch_ranges"] = list(made.batch_ranges(tables["consumer_jobs"], tables["offset_commits"]))
+    jobs, commits = tables["consumer_jobs"], tables["offset_commits"]
+    tables["batch_ranges"] = list(made.batch_ranges(jobs, commits))
     for name, rows in tables.items():
         if name not in once:
             rows = rows + made.random.choices(rows, k=len(rows) // 5)

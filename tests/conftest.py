@@ -46,5 +46,6 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it would take on tables too large to broadcast."""
-    with session_settings(spark, {BROADCAST_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {BROADCAST_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
         yield

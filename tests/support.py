@@ -32,7 +32,7 @@ def minute(n):
 
 
 def record(offset, topic="a", partition=0, key=b"k", value=..., at=None, created=None):
-    """A row of ``log_records``. By default its value is its offset, appended that many minutes in."""
+    """A row of ``log_records``. By default its offset is also its value and its minute."""
     value = str(offset).encode() if value is ... else value
     return (topic, partition, offset, key, value, created, at or minute(offset % 10_000))
 

@@ -58,7 +58,8 @@ def test_retention_writes_the_kept_records_and_the_bounds_of_emptied_partitions(
 
 def test_compaction_keeps_bytes_and_quarantines_keyless_records(spark, tmp_path):
     kept, keyless = record(2, value=b"\xff"), record(3, key=None)
-    log = [record(0), record(1, key=b"gone"), kept, keyless, keyless, record(4, key=b"gone", value=None)]
+    deleted = [record(1, key=b"gone"), record(4, key=b"gone", value=None)]
+    log = [record(0), kept, keyless, keyless, *deleted]
     data = add_tables(tmp_path, log_records=log, topic_settings=[("a", "compact", None)])
     archiving.compact_keyed_topics(spark, data, str(tmp_path / "out"))
     assert rows(written(spark, tmp_path / "out" / "log")) == [kept]

@@ -18,8 +18,7 @@ from logflow.sources.record_table import APPEND_DAY, RecordTable
 from logflow.sources.tables import read_table, table_path
 from logflow.streaming.consumer import Consumer, UnknownTopicError, resume_points
 from logflow.streaming.drain import drain
-from logflow.streaming.handlers import line_writer
-from logflow.streaming.views import PartitionTotals
+from logflow.streaming.handlers import PartitionTotals, line_writer
 from tests.support import add_file, record, rows
 
 GROUP = Scope("g")
@@ -55,7 +54,8 @@ class Rig:
     def consumer(self, handler=None, store=None, scope=GROUP, topics=("a",), files=None, **options):
         source = self.source(files)
         starts = resume_points(source, self.store(), scope, topics)
-        return Consumer(source, store or self.store(), scope, starts, handler or self.remember, **options)
+        store, handler = store or self.store(), handler or self.remember
+        return Consumer(source, store, scope, starts, handler, **options)
 
 
 @pytest.fixture
@@ -146,8 +146,8 @@ def test_late_rows_are_delivered_and_repeated_rows_are_not(rig):
     consumer = rig.consumer(files=1)
     consumer.catch_up()
     assert rig.batches == [[0, 5], [3, 70], [4], [9]]
-    ranges = consumer.ranges().select("partition_id", "batch_no", "from_offset", "until_offset", "records")
-    assert rows(ranges) == [
+    columns = ["partition_id", "batch_no", "from_offset", "until_offset", "records"]
+    assert rows(consumer.ranges().select(*columns)) == [
         *[(0, 1, 0, 6, 2), (0, 2, 6, 6, 0), (0, 3, 6, 71, 2), (0, 4, 71, 71, 1), (0, 5, 71, 71, 0)],
         *[(1, batch_no, 9, 9, 0) for batch_no in range(1, 5)],
         (1, 5, 9, 10, 1),
@@ -231,7 +231,8 @@ def test_an_archive_laid_out_by_topic_and_day_can_be_consumed(rig):
     RecordTable(rig.spark, path, ["topic", APPEND_DAY]).merge(log)
     source, seen = ParquetLog(rig.spark, path, ordered=True), []
     starts = resume_points(source, rig.store(), GROUP, ["a"])
-    Consumer(source, rig.store(), GROUP, starts, lambda batch, _: seen.extend(rows(batch))).catch_up()
+    consumer = Consumer(source, rig.store(), GROUP, starts, lambda got, _: seen.extend(rows(got)))
+    consumer.catch_up()
     assert seen == rows(log)
 
 

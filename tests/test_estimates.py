@@ -13,7 +13,7 @@ from logflow.functions.times import utc
 from logflow.jobs import monitoring, planning, profiling
 from logflow.operators.capacity import assign_consumers
 from logflow.sources.tables import read_table
-from tests.support import START, add_tables, query, record, rows
+from tests.support import START, add_tables, minute, query, record, rows
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir"])
@@ -154,12 +154,13 @@ def test_task_time_beats_a_straight_line_on_held_out_ranges(spark, request, tmp_
 
 def test_task_time_ignores_held_out_outcomes_and_covers_new_jobs(spark, tmp_path):
     def predictions(folder, held_out_ms):
-        past = [(1, 1, START + timedelta(hours=n), "a", 0, 0, n % 4, 10 + 2 * (n % 4)) for n in range(12)]
+        past = [(1, 1, minute(n), "a", 0, 0, n % 4, 10 + 2 * (n % 4)) for n in range(12)]
         later = [(job, 1, _CUTOFF, "a", 0, 0, 5, held_out_ms) for job in (1, 2)]
         data = add_tables(folder, batch_ranges=past + later, log_records=map(record, range(9)))
         return rows(planning.task_time_model(spark, data).select("job_id", "predicted_ms"))
 
-    assert predictions(tmp_path / "a", None) == predictions(tmp_path / "b", 9999) == [(1, 20), (2, 20)]
+    assert predictions(tmp_path / "unfinished", None) == [(1, 20), (2, 20)]
+    assert predictions(tmp_path / "slow", 9999) == [(1, 20), (2, 20)]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_sample_dir"])

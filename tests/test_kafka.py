@@ -41,9 +41,8 @@ def connector(spark, tmp_path, monkeypatch):
 
 
 def test_a_consumer_assigns_and_seeks_each_partition(spark, connector, tmp_path):
-    starts = spark.createDataFrame(
-        [("b", 1, 2**33), ("a", 0, 25), ("a", 3, 7)], "topic STRING, partition_id LONG, start_offset LONG"
-    )
+    schema = "topic STRING, partition_id LONG, start_offset LONG"
+    starts = spark.createDataFrame([("b", 1, 2**33), ("a", 0, 25), ("a", 3, 7)], schema)
     source = KafkaLog(spark, "broker.invalid:9092", 1000, {"security.protocol": "SSL"})
     store, scope, seen = OffsetStore(spark, str(tmp_path / "store")), Scope("g"), []
     Consumer(source, store, scope, starts, lambda records, _: seen.extend(rows(records))).catch_up()
@@ -51,7 +50,8 @@ def test_a_consumer_assigns_and_seeks_each_partition(spark, connector, tmp_path)
     assert seen == LOG
     assert rows(store.saved(scope)) == [("a", 0, 26), ("a", 3, 7), ("b", 1, 2**33 + 1)]
     assert json.loads(connector.pop("assign")) == {"a": [0, 3], "b": [1]}
-    assert json.loads(connector.pop("startingOffsets")) == {"a": {"0": 25, "3": 7}, "b": {"1": 2**33}}
+    offsets = json.loads(connector.pop("startingOffsets"))
+    assert offsets == {"a": {"0": 25, "3": 7}, "b": {"1": 2**33}}
     assert connector == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.invalid:9092",

@@ -12,7 +12,8 @@ from logflow.sources import parts
 from logflow.sources.parts import PartFolder
 from logflow.sources.state import DELETED, StateStore, StateTable
 from logflow.sources.tables import LOG_SCHEMA, stream_files, table_path
-from logflow.streaming import views
+from logflow.streaming.counting_views import CommandReplies, KeySessions
+from logflow.streaming.latest_views import LatestByKey
 from tests.support import add_file, assert_same, minute, query, record, rows
 
 LIVE_TABLES = [name for name, job in all_jobs().items() if job.__module__.endswith("live_tables")]
@@ -46,15 +47,18 @@ def one_batch_per_file(spark, folder, *files):
 
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     stream = one_batch_per_file(spark, tmp_path, [record(0), record(60), record(91)], [record(30)])
-    sessions = views.KeySessions(spark, str(tmp_path / "view")).catch_up(stream)
-    assert rows(sessions) == [("k", minute(0), minute(60), 3, 5), ("k", minute(91), minute(91), 1, 2)]
+    sessions = KeySessions(spark, str(tmp_path / "view")).catch_up(stream)
+    assert rows(sessions) == [
+        ("k", minute(0), minute(60), 3, 5),
+        ("k", minute(91), minute(91), 1, 2),
+    ]
 
 
 def test_a_late_record_does_not_revive_a_deleted_key(spark, tmp_path):
     stream = one_batch_per_file(
         spark, tmp_path, [record(1), record(2, key=b"j")], [record(9, value=None)], [record(5)]
     )
-    latest = views.LatestByKey(spark, str(tmp_path / "view")).catch_up(stream)
+    latest = LatestByKey(spark, str(tmp_path / "view")).catch_up(stream)
     assert rows(latest) == [("j", 0, 2, minute(2), "2")]
 
 
@@ -62,7 +66,7 @@ def test_a_reply_can_come_before_its_command(spark, tmp_path):
     stream = one_batch_per_file(
         spark, tmp_path, [record(20, "r")], [record(10, "c"), record(9, "c")], [record(15, "r")]
     )
-    matches = views.CommandReplies(spark, str(tmp_path / "view"), "c", "r").catch_up(stream)
+    matches = CommandReplies(spark, str(tmp_path / "view"), "c", "r").catch_up(stream)
     assert rows(matches.select("msg_offset", "replies", "replied_at")) == [
         (9, 1, minute(15)),
         (10, 2, minute(15)),
@@ -80,7 +84,8 @@ def test_folding_keeps_few_parts_and_keeps_deletions(spark, tmp_path, monkeypatc
         )
         StateStore(spark, str(tmp_path), [table]).commit({table: changes})
     assert len(PartFolder(spark, str(tmp_path)).live()) == 3
-    assert rows(StateStore(spark, str(tmp_path), [table]).read(table)) == [(1, 1), (3, 3), (5, 5), (7, 6)]
+    reopened = StateStore(spark, str(tmp_path), [table])
+    assert rows(reopened.read(table)) == [(1, 1), (3, 3), (5, 5), (7, 6)]
 
 
 def test_a_commit_reaches_all_tables_or_none(spark, tmp_path):

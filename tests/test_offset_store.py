@@ -100,8 +100,9 @@ def test_scopes_can_save_at_the_same_time(spark, tmp_path):
 
 def test_a_failed_save_leaves_no_trace(spark, open_store):
     failing = F.when(F.col("partition_id") == 1, F.raise_error("disk full")).otherwise(0)
+    ranges = ends(spark, ("a", 0, 0), ("a", 1, 0)).withColumn("until_offset", failing)
     with pytest.raises(PySparkException):
-        open_store().save(G1, ends(spark, ("a", 0, 0), ("a", 1, 0)).withColumn("until_offset", failing))
+        open_store().save(G1, ranges)
     assert rows(open_store().commits()) == HISTORY
 
 
@@ -148,8 +149,9 @@ def test_committing_twice_leaves_the_same_offsets(spark, awkward_dir, tmp_path):
 
 def test_rejected_seek_requests_are_written_with_their_reason(spark, awkward_dir, tmp_path):
     outcomes = jobs.apply_seek_requests(spark, awkward_dir, str(tmp_path))
-    written = spark.read.parquet(str(tmp_path / "rejected_requests")).select("request_id", "outcome")
-    assert rows(written) == rows(outcomes.where("outcome != 'applied'").select(*written.columns))
+    rejected = outcomes.where("outcome != 'applied'").select("request_id", "outcome")
+    written = spark.read.parquet(str(tmp_path / "rejected_requests"))
+    assert rows(written.select(*rejected.columns)) == rows(rejected)
 
 
 def test_import_reverses_export(spark, open_store):

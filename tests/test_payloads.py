@@ -14,6 +14,9 @@ from tests.support import add_tables, record, rows
 
 _EDGE_BYTES = b"\x00A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc1\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
 
+_NOT_INTEGERS = ['"5"', "5.0", "5e0", "05", "+5", "true", "NaN", "[5]"]
+_NOT_JSON = ["NaN", "'a'", '"\t"', '"\\x"', "1.", "[1,]", "tru"]
+_TAILS = ["x", "{}", ",{}", ",1", "]", "}", "]}", '],"a":[']
 _MESSAGES = [
     '{"device":"d","wh":5}',
     ' {"wh" : -5 , "x":[1,{"wh":2}], "device":"\\u00e9\\n"}\n',
@@ -29,15 +32,15 @@ _MESSAGES = [
     '{"d\\u0065vice":"d","wh":7,"corrupt":"x","ours":"y"}',
     '{"device":5,"wh":5}',
     '{"device":"d","WH":5}',
-    *(f'{{"device":"d","wh":{wh}}}' for wh in ('"5"', "5.0", "5e0", "05", "+5", "true", "NaN", "[5]")),
-    *(f'{{"device":"d","wh":5,"x":{x}}}' for x in ("NaN", "'a'", '"\t"', '"\\x"', "1.", "[1,]", "tru")),
-    *(f'{{"device":"d","wh":5}}{tail}' for tail in ("x", "{}", ",{}", ",1", "]", "}", "]}", '],"a":[')),
+    *(f'{{"device":"d","wh":{wh}}}' for wh in _NOT_INTEGERS),
+    *(f'{{"device":"d","wh":5,"x":{x}}}' for x in _NOT_JSON),
+    *(f'{{"device":"d","wh":5}}{tail}' for tail in _TAILS),
     '{"device":"d","wh":5},{"ours":true}]}',
     '{"device":"~5","wh":5,"long":"' + '\\"x' * 50_000 + '"}',
     '[{"device":"d","wh":5}]',
     "{'device':'d','wh':5}",
     '{"device":"d","wh":5,}',
-    '﻿{"device":"d","wh":5}',
+    '\ufeff{"device":"d","wh":5}',
     "null",
     "5",
     "",

@@ -12,7 +12,7 @@ from logflow.jobs.catalog import all_jobs
 from logflow.operators.seek import MAX_SEEK_TERMS, unread_records
 from logflow.plans import ordered
 from logflow.plans.components import least_connected
-from logflow.plans.joins import BROADCAST_ROWS, SALTS, join_ranges, join_summary, lookup
+from logflow.plans.joins import BROADCAST_ROWS, MAX_SALTS, join_ranges, join_summary, lookup
 from logflow.plans.workspace import CHECKPOINT_DIR, new_folder, shared_dir
 from logflow.sources.tables import read_table
 from tests.support import add_tables, record, rows, session_settings
@@ -24,7 +24,8 @@ def plan(frame):
 
 
 def wide_numbers(draw, count):
-    return [draw.randrange(-(2**bits), 2**bits) for bits in draw.choices([3, 9, 19, 41, 63], k=count)]
+    widths = draw.choices([3, 9, 19, 41, 63], k=count)
+    return [draw.randrange(-(2**bits), 2**bits) for bits in widths]
 
 
 @pytest.mark.parametrize("blocks", [ordered.counter_blocks, ordered.sequence_blocks])
@@ -73,7 +74,7 @@ def test_range_join_at_any_width(spark):
         F.col("low"),
         F.col("high"),
     )
-    expected = [("a", p, low, high) for p, (low, high) in product(points, spans) if low <= p <= high]
+    expected = [("a", p, a, b) for p, (a, b) in product(points, spans) if a <= p <= b]
     assert rows(result) == sorted(expected)
 
 
@@ -100,7 +101,7 @@ def test_lookup_broadcasts_only_below_its_limit(spark, how):
 
 
 def test_salting_spreads_even_identical_rows(spark, without_broadcasts):
-    hot = spark.range(0, 6400, numPartitions=SALTS).select(F.lit(0).cast("long").alias("id"))
+    hot = spark.range(0, 6400, numPartitions=MAX_SALTS).select(F.lit(0).cast("long").alias("id"))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup(hot, spark.range(2), ["id"])
         per_task = rows(joined.groupBy(F.spark_partition_id()).count())
@@ -108,7 +109,8 @@ def test_salting_spreads_even_identical_rows(spark, without_broadcasts):
 
 
 def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, without_broadcasts):
-    skewed = spark.range(0, 30_000, numPartitions=8).withColumn("key", F.greatest("id", F.lit(20_000)))
+    key = F.greatest("id", F.lit(20_000))
+    skewed = spark.range(0, 30_000, numPartitions=8).withColumn("key", key)
     joined = join_summary(skewed, skewed.groupBy("key").count(), ["key"])
     tiny = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -123,12 +125,11 @@ def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, without_broa
     ("partitions", "pushed"),
     [(2, "EqualTo(partition_id,1)"), (MAX_SEEK_TERMS + 1, "GreaterThanOrEqual(msg_offset,5)")],
 )
-def test_start_offsets_reach_the_scan_and_records_are_not_shuffled(spark, tmp_path, partitions, pushed):
+def test_starts_reach_the_scan_and_nothing_is_shuffled(spark, tmp_path, partitions, pushed):
     log = [record(n, partition=p) for p in range(partitions) for n in (5, 5 + p)]
     data = add_tables(tmp_path, log_records=log)
-    starts = spark.createDataFrame(
-        [("a", p, 5 + p) for p in range(partitions)], "topic STRING, partition_id LONG, start_offset LONG"
-    )
+    schema = "topic STRING, partition_id LONG, start_offset LONG"
+    starts = spark.createDataFrame([("a", p, 5 + p) for p in range(partitions)], schema)
     unread = unread_records(read_table(spark, data, "log_records"), starts)
     assert pushed in plan(unread)
     assert "Exchange hashpartitioning" not in plan(unread)
@@ -136,7 +137,8 @@ def test_start_offsets_reach_the_scan_and_records_are_not_shuffled(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "name", ["archive_offset_bounds", "batch_counts", "delivery_audit", "offset_gaps", "split_backlog"]
+    "name",
+    ["archive_offset_bounds", "batch_counts", "delivery_audit", "offset_gaps", "split_backlog"],
 )
 def test_jobs_about_offsets_read_no_payloads(spark, sample_dir, name):
     read = re.findall(r"ReadSchema: struct<(.*)>", plan(all_jobs()[name](spark, sample_dir)))

@@ -42,7 +42,7 @@ def test_every_relation_of_a_saved_offset_to_the_bounds(spark, tmp_path):
         tmp_path,
         consumer_jobs=[job(1, policy="largest")],
         partition_bounds=[("a", p, *case[:2]) for p, case in cases if case[0] is not None],
-        offset_commits=[(p, *SCOPE, "a", p, case[2], START) for p, case in cases if case[2] is not None],
+        offset_commits=[(p, *SCOPE, "a", p, c[2], START) for p, c in cases if c[2] is not None],
     )
     report = offsets.offset_report(spark, data).select("partition_id", "start_offset", "status")
     assert rows(report) == [(p, *case[3:]) for p, case in cases]
@@ -70,7 +70,8 @@ def test_only_the_two_exact_policies_select_offsets(spark, tmp_path):
         consumer_jobs=[job(n, policy=policy) for n, policy in enumerate(policies)],
         partition_bounds=[("a", 0, 5, 10)],
     )
-    assert rows(offsets.reset_offsets(spark, data)) == [(0, "a", 0, 5), (1, "a", 0, 5), (2, "a", 0, 10)]
+    selected = offsets.reset_offsets(spark, data)
+    assert rows(selected) == [(0, "a", 0, 5), (1, "a", 0, 5), (2, "a", 0, 10)]
 
 
 def test_topic_lists_are_split_but_not_trimmed(spark, tmp_path):
@@ -98,9 +99,10 @@ def test_a_missing_store_reads_as_empty(spark, tmp_path):
 def test_topics_are_one_unit_through_a_long_chain_of_groups(spark, tmp_path):
     names = [f"t{n * 37 % 101:03d}" for n in range(101)]
     chain = [job(n, f"{a},{b}", group=f"g{n}") for n, (a, b) in enumerate(zip(names, names[1:]))]
+    no_bridge = [job(200, "t000,unknown", group="x"), job(201, "unknown,z", group="y")]
     data = add_tables(
         tmp_path,
-        consumer_jobs=[*chain, job(200, "t000,unknown", group="x"), job(201, "unknown,z", group="y")],
+        consumer_jobs=chain + no_bridge,
         partition_bounds=[(topic, 0, 0, 0) for topic in [*names, "z"]],
     )
     units = offsets.migration_units(spark, data).groupBy("unit", "unit_topics", "unit_scopes")
