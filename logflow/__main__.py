@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import signal
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
@@ -43,6 +44,7 @@ def _consume(spark: SparkSession, conf: list[str], once: bool, report: bool) ->
     consumer = settings.consumer(spark)
     if report:
         consumer.starts.show(PREVIEW_ROWS, truncate=False)
+        sys.stdout.flush()
     if once:
         consumer.catch_up()
         return

@@ -160,7 +160,7 @@ def with_waiting_records(stuck: DataFrame, log: DataFrame, grace: timedelta) ->
     first_block = F.shiftright("stuck_offset", _BLOCK_BITS)
     lowest = stuck.groupBy(*PARTITION).agg(F.min("stuck_offset").alias("lowest"))
     unread = lookup(log, lowest, PARTITION).where(F.col("msg_offset") >= F.col("lowest"))
-    blocks = (
+    blocks = materialize(
         offset_words(unread, oldest=F.min("appended_at"), newest=F.max("appended_at"))
         .groupBy(*PARTITION, F.shiftright("word", _BLOCK_WORD_BITS).alias("block"))
         .agg(record_count(), F.min("oldest").alias("oldest"), F.max("newest").alias("newest"))

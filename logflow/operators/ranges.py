@@ -17,6 +17,7 @@ from logflow.operators.records import distinct_records, offset_words, record_cou
 from logflow.operators.seek import unread_records
 from logflow.plans.joins import join_ranges
 from logflow.plans.ordered import running, sum_of
+from logflow.plans.workspace import materialize
 
 # Records meet ranges in blocks of 2 ** 8 offsets. Occupancy is tracked in stretches of 2 ** 16.
 _BLOCK_BITS = 8
@@ -138,9 +139,8 @@ def daily_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Cut the unread records into one batch per UTC day, with a range for every partition."""
     day = utc_day("appended_at").alias("batch_day")
     words = offset_words(unread_records(log, starts), day, end_offset=F.max("msg_offset") + 1)
-    seen = words.groupBy(*PARTITION, "batch_day").agg(
-        F.max("end_offset").alias("end_offset"), record_count()
-    )
+    end_offset = F.max("end_offset").alias("end_offset")
+    seen = materialize(words.groupBy(*PARTITION, "batch_day").agg(end_offset, record_count()))
     # The list of days and each partition's window are as long as the calendar, not the log.
     days = seen.agg(F.collect_set("batch_day")).scalar()
     by_day = Window.partitionBy(*PARTITION).orderBy("batch_day")

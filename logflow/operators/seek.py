@@ -12,25 +12,30 @@ from logflow.plans.joins import lookup
 
 # A longer filter makes the generated scan loop too large for the JVM to compile.
 MAX_SEEK_TERMS = 32
+# A list of topics is a single term, but every task carries it.
+MAX_LISTED_TOPICS = 2000
 
 
 def seek_filter(starts: DataFrame) -> Column:
     """A literal condition that holds for every record at or above its partition's start.
 
     Spark pushes literals down to Parquet, where they skip folders and row groups; it cannot do that
-    with bounds that come from a join. The condition names each partition if there are few, else
-    each topic with its lowest start, else nothing. It only spares reading: the join stays exact.
+    with bounds that come from a join. The longer the assignment, the coarser the condition: it
+    names partitions, then topics with their lowest start, then just topics, then nothing. It only
+    spares reading, and the join that follows stays exact.
     """
     topics = (
         starts.groupBy("topic")
         .agg(F.min("start_offset").alias("start_offset"), F.count("*").alias("partitions"))
-        .limit(MAX_SEEK_TERMS + 1)
+        .limit(MAX_LISTED_TOPICS + 1)
         .collect()
     )
-    if len(topics) > MAX_SEEK_TERMS:
+    if len(topics) > MAX_LISTED_TOPICS:
         return F.lit(True)
+    if len(topics) > MAX_SEEK_TERMS:
+        return F.col("topic").isin([row.topic for row in topics])
     keys, floors = ["topic"], topics
-    if sum(topic.partitions for topic in topics) <= MAX_SEEK_TERMS:
+    if sum(row.partitions for row in topics) <= MAX_SEEK_TERMS:
         keys, floors = PARTITION, starts.limit(MAX_SEEK_TERMS).collect()
     terms = (
         reduce(

@@ -70,7 +70,9 @@ def running(
     ``blocks`` go from coarse to fine and must never decrease along the order. Keys are not null.
     """
     names = [f"_block{level}" for level in range(len(blocks))]
-    blocked = rows.withColumns(dict(zip(names, blocks)))
+    # The rows feed both the windows and the block totals. Spark computes them once only if the two
+    # plans are alike, and for a nullable block it would add a null check to just one of them.
+    blocked = rows.withColumns(dict(zip(names, map(or_zero, blocks))))
     return _scan(blocked, list(keys), names, order, totals).drop(*names)
 
 

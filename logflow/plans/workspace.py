@@ -45,6 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost pieces are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -10,6 +10,7 @@ from logflow.functions.parsing import json_integer, json_members, json_string
 from logflow.functions.payloads import message, printed_line
 from logflow.model import PARTITION, PARTITION_SCHEMA
 from logflow.operators.archive import content_totals
+from logflow.plans.workspace import cached
 from logflow.sources.sinks import appender
 from logflow.sources.state import StateStore, StateTable
 from logflow.streaming.consumer import Handler
@@ -41,8 +42,9 @@ def in_turn(*handlers: Handler) -> Handler:
     """Run several handlers on each batch. Its offsets are saved only if all of them succeed."""
 
     def run(records: DataFrame, ranges: DataFrame) -> None:
-        for handler in handlers:
-            handler(records, ranges)
+        with cached(records):
+            for handler in handlers:
+                handler(records, ranges)
 
     return run
 

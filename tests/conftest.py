@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from logflow.plans.joins import BROADCAST_ROWS
 from logflow.session import session_builder
 from tests.awkward import write_awkward_tables
-from tests.support import session_settings
+from tests.support import NO_BROADCASTS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +45,5 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it would take on tables too large to broadcast."""
-    limits = {BROADCAST_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, NO_BROADCASTS):
         yield

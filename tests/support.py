@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from logflow.functions.times import utc
+from logflow.plans.joins import BROADCAST_ROWS
 from logflow.sources.tables import SCHEMAS, table_path
 
 START = utc(2025, 3, 1)
+NO_BROADCASTS = {BROADCAST_ROWS: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "STRING": pa.string(),
@@ -69,12 +71,15 @@ def query(data_dir, sql):
         return database.sql(sql).to_arrow_table()
 
 
+def as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def bag(table):
     """The rows of a DataFrame or Arrow table as a multiset of tuples. Times are in UTC."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
     columns = (
         column.cast(_ARROW_TYPES["TIMESTAMP"]) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in as_arrow(table).columns
     )
     return Counter(zip(*(column.to_pylist() for column in columns)))
 
@@ -86,7 +91,8 @@ def rows(table):
 
 def assert_same(result, expected):
     """The same columns and the same rows, in any order."""
-    assert result.columns == expected.column_names
+    result = as_arrow(result)
+    assert result.column_names == expected.column_names
     actual, wanted = bag(result), bag(expected)
     assert (actual - wanted, wanted - actual) == (Counter(), Counter())
 

@@ -1,22 +1,39 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logflow.jobs.catalog import all_jobs
 from logflow.jobs.sql import statements
-from tests.support import assert_same, query, session_settings
+from tests.support import NO_BROADCASTS, assert_same, query
 
 JOBS, STATEMENTS = all_jobs(), statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same(JOBS[name](spark, sample_dir), query(sample_dir, STATEMENTS[name]))
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir):
+    """Each selected case's result and expectation. Small jobs leave cores idle, so they overlap."""
+    # The awkward tables also get an odd time zone, and the joins meant for very large tables.
+    strict = spark.newSession()
+    for name, value in {**NO_BROADCASTS, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+        strict.conf.set(name, value)
+    setups = {"sample": (spark, sample_dir), "awkward": (strict, awkward_dir)}
+
+    def run(tables, name):
+        session, data_dir = setups[tables]
+        return JOBS[name](session, data_dir).toArrow(), query(data_dir, STATEMENTS[name])
+
+    selected = (item for item in request.session.items if item.path == request.path)
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, without_broadcasts, name):
-    expected = query(awkward_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same(JOBS[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_statement(outcomes, tables, name):
+    result, expected = outcomes[tables, name].result()
+    assert_same(result, expected)
+    assert expected.num_rows > 0 or tables == "sample"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logflow.jobs.catalog import all_jobs
+from logflow.model import ADDRESS
 from logflow.operators.seek import MAX_SEEK_TERMS, unread_records
 from logflow.plans import ordered
 from logflow.plans.components import least_connected
@@ -122,28 +123,35 @@ def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, without_broa
 
 
 @pytest.mark.parametrize(
-    ("partitions", "pushed"),
-    [(2, "EqualTo(partition_id,1)"), (MAX_SEEK_TERMS + 1, "GreaterThanOrEqual(msg_offset,5)")],
+    ("topics", "partitions", "pushed"),
+    [
+        (1, 2, "EqualTo(partition_id,1)"),
+        (2, MAX_SEEK_TERMS, "GreaterThanOrEqual(msg_offset,5)"),
+        (MAX_SEEK_TERMS + 1, 2, "In(topic, [t0,"),
+    ],
 )
-def test_starts_reach_the_scan_and_nothing_is_shuffled(spark, tmp_path, partitions, pushed):
-    log = [record(n, partition=p) for p in range(partitions) for n in (5, 5 + p)]
-    data = add_tables(tmp_path, log_records=log)
-    schema = "topic STRING, partition_id LONG, start_offset LONG"
-    starts = spark.createDataFrame([("a", p, 5 + p) for p in range(partitions)], schema)
-    unread = unread_records(read_table(spark, data, "log_records"), starts)
+def test_starts_reach_the_scan_and_nothing_is_shuffled(spark, tmp_path, topics, partitions, pushed):
+    starts = [(f"t{t}", p, 5 + p) for t in range(topics) for p in range(partitions)]
+    log = [record(start + step, topic, p) for topic, p, start in starts for step in (-1, 0)]
+    unread = unread_records(
+        read_table(spark, add_tables(tmp_path, log_records=log), "log_records"),
+        spark.createDataFrame(starts, "topic STRING, partition_id LONG, start_offset LONG"),
+    )
     assert pushed in plan(unread)
     assert "Exchange hashpartitioning" not in plan(unread)
-    assert unread.count() == partitions + 1
+    assert rows(unread.select(*ADDRESS)) == sorted(starts)
 
 
 @pytest.mark.parametrize(
     "name",
     ["archive_offset_bounds", "batch_counts", "delivery_audit", "offset_gaps", "split_backlog"],
 )
-def test_jobs_about_offsets_read_no_payloads(spark, sample_dir, name):
-    read = re.findall(r"ReadSchema: struct<(.*)>", plan(all_jobs()[name](spark, sample_dir)))
-    assert any("msg_offset" in columns for columns in read)
-    assert not any("msg_value" in columns or "msg_key" in columns for columns in read)
+def test_jobs_about_offsets_read_the_log_once_and_no_payloads(spark, larger_sample_dir, name):
+    result = all_jobs()[name](spark, larger_sample_dir)
+    result.collect()
+    executed = plan(result).split("== Initial Plan ==")[0]
+    read = re.findall(r"ReadSchema: struct<(.*msg_offset.*)>", executed)
+    assert read == ["topic:string,partition_id:bigint,msg_offset:bigint"]
 
 
 @pytest.mark.parametrize(
