@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logflow.functions.payloads import message, printed_line
 from logflow.jobs.common import BILLING, BILLING_TOPICS, NAMESPACE, open_store, output_dir
 from logflow.model import ADDRESS, ENTRY, PARTITION, PARTITION_SCHEMA, Scope
-from logflow.operators.commits import judge_seek_requests
+from logflow.operators.commits import check_seek_requests
 from logflow.operators.records import addressed_messages
 from logflow.operators.starts import resolve_starts
 from logflow.plans.workspace import materialize
@@ -109,10 +109,10 @@ def consume_from_explicit_offsets(
     out = output_dir(spark, out_dir, "consume_from_explicit_offsets")
     source, store = ParquetLog.in_folder(spark, data_dir), open_store(spark, data_dir, out)
     requests = scope.select(read_table(spark, data_dir, "seek_requests"))
-    judged = judge_seek_requests(requests, source.bounds(None))
+    checked = check_seek_requests(requests, source.bounds(None))
     accepted = F.col("outcome") == "applied"
-    write_report(judged.where(~accepted), f"{out}/rejected")
-    starts = judged.where(accepted).select(*PARTITION, F.col("target_offset").alias("start_offset"))
+    write_report(checked.where(~accepted), f"{out}/rejected")
+    starts = checked.where(accepted).select(*PARTITION, F.col("target_offset").alias("start_offset"))
     handler = table_writer(f"{out}/records")
     Consumer(source, store, scope, starts, handler, f"{out}/runs", addressed_messages).catch_up()
     return read_output(spark, f"{out}/records", MESSAGES_SCHEMA)

@@ -86,7 +86,7 @@ node_offsets AS (
     SELECT * FROM leaves WHERE partition_id IS NOT NULL AND committed_offset IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY group_id, topic, partition_id ORDER BY modified_at DESC, path DESC) = 1),
-judged_requests AS (
+checked_requests AS (
     SELECT r.*, CASE
         WHEN request_id < max(request_id) OVER (
             PARTITION BY namespace, root_path, group_id, topic, partition_id) THEN 'superseded'

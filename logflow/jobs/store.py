@@ -36,11 +36,11 @@ def apply_seek_requests(
     store = open_store(spark, data_dir, out)
     before = store.current()
     requests, bounds = read_tables(spark, data_dir, "seek_requests", "partition_bounds")
-    judged = materialize(commits.judge_seek_requests(requests, bounds))
+    checked = materialize(commits.check_seek_requests(requests, bounds))
     applied = F.col("outcome") == "applied"
-    write_report(judged.where(~applied), f"{out}/rejected_requests")
-    store.write(judged.where(applied).withColumnRenamed("target_offset", "committed_offset"))
-    return judged.join(commits.offset_changes(before, store.current()), ENTRY, "left").select(
+    write_report(checked.where(~applied), f"{out}/rejected_requests")
+    store.write(checked.where(applied).withColumnRenamed("target_offset", "committed_offset"))
+    return checked.join(commits.offset_changes(before, store.current()), ENTRY, "left").select(
         "request_id",
         "outcome",
         F.col("previous_offset").alias("offset_before"),

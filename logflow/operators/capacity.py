@@ -78,6 +78,11 @@ def fit_task_time(ranges: DataFrame) -> DataFrame:
     """
     records, task_ms = F.col("records"), F.col("task_ms")
     overheads = materialize(_medians(ranges.where(records == 0), "overhead_ms", task_ms, F.lit(1)))
+    if overheads.isEmpty():
+        # With no idle range to go by, the overhead is where a least-squares line meets zero.
+        intercept = F.greatest(F.round(F.regr_intercept(task_ms, records), 3), F.lit(0.0))
+        fleet = ranges.agg(F.lit("overhead_ms").alias("term"), intercept.alias("ms"))
+        overheads = materialize(overheads.unionByName(fleet, allowMissingColumns=True))
     busy = _with_term(ranges.where(records > 0), overheads, "overhead_ms")
     # Rounding keeps the number of distinct values, and so the state of an exact median, small.
     pace = F.round(F.greatest(task_ms - F.col("overhead_ms"), F.lit(0)) / records, 3)

@@ -127,7 +127,7 @@ def offset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def judge_seek_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame:
+def check_seek_requests(requests: DataFrame, bounds: DataFrame) -> DataFrame:
     """Add each request's ``outcome``. Only the newest request for an entry can be ``applied``."""
     newest_requests = requests.groupBy(*ENTRY).agg(F.max("request_id").alias("newest_id"))
     target = F.col("target_offset")

@@ -23,13 +23,11 @@ class RecordTable:
     writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, folders: Sequence[str] = (), schema: str = LOG_SCHEMA
-    ):
+    def __init__(self, spark: SparkSession, path: str, folders: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self._folders = list(folders)
-        self._schema = f"{schema}, {APPEND_DAY} DATE" if APPEND_DAY in folders else schema
+        self._schema = f"{LOG_SCHEMA}, {APPEND_DAY} DATE" if APPEND_DAY in folders else LOG_SCHEMA
 
     def read(self) -> DataFrame:
         """The table's rows, none if it does not exist yet."""

@@ -16,18 +16,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import sums
 from logflow.model import PARTITION, PARTITION_SCHEMA, Scope
 from logflow.operators.ranges import next_ranges
 from logflow.operators.seek import records_from
 from logflow.operators.starts import resolve_starts
-from logflow.plans.workspace import cached, new_folder
+from logflow.plans.workspace import cached, materialize, new_folder
 from logflow.sources.logs import LogSource
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import read_output, write_table
 from logflow.sources.state import StateStore
 from logflow.sources.tables import LOG_SCHEMA, empty_table
-from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
 from logflow.streaming.batches import BATCH_INTERVAL, start_batches
+from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
 
 logger = logging.getLogger(__name__)
 
@@ -61,8 +62,9 @@ def resume_points(
 class Consumer:
     """One run of a consumer over the partitions in ``starts``, each from its ``start_offset``.
 
-    The assignment is fixed for the run. Its starts and each batch's ranges are reported as tables
-    in a new folder under ``runs_dir``.
+    The assignment is fixed for the run, and each call of ``catch_up`` or ``follow`` continues where
+    the last one ended. The starts and each batch's ranges are reported as tables in a new folder
+    under ``runs_dir``. ``handler`` is not called for an empty batch.
     """
 
     def __init__(
@@ -97,7 +99,8 @@ class Consumer:
         """Deliver what the log holds now, then return.
 
         ``steps`` are conditions on a record and its partition's row of ``starts``. If any are
-        given, only records that meet one are delivered, a step at a time. They must not overlap.
+        given, only records that meet one are delivered, a step at a time. They must not overlap,
+        and should go from low offsets to high, since a saved offset vouches for all below it.
         """
         stream = self._stream()
         for step in steps or [F.lit(True)]:
@@ -115,13 +118,16 @@ class Consumer:
 
     def summary(self) -> DataFrame:
         """``starts``, with the records ``delivered`` in those batches and their bytes."""
-        totals = self.ranges().groupBy(*PARTITION).agg(
-            F.sum("records").alias("delivered"), F.sum("payload_bytes").alias("payload_bytes")
-        )
+        batches = self.ranges().withColumnRenamed("records", "delivered")
+        totals = batches.groupBy(*PARTITION).agg(*sums("delivered", "payload_bytes"))
         return self.starts.join(totals, PARTITION, "left").fillna(0, ["delivered", "payload_bytes"])
 
     def _stream(self) -> DataFrame:
-        return records_from(self._source.stream(self.starts), self.starts)
+        starts = self.starts
+        if self._batches:
+            reached = self._positions.withColumnRenamed("from_offset", "start_offset")
+            starts = materialize(starts.drop("start_offset").join(reached, PARTITION))
+        return records_from(self._source.stream(starts), starts)
 
     def _run(self, stream: DataFrame, step: Column, interval: timedelta | None) -> None:
         folder = f"{self.run_dir}/stream-{uuid.uuid4().hex}"

@@ -31,7 +31,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    """Sample tables with enough rows to judge estimates and models."""
+    """Sample tables with enough rows to test estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

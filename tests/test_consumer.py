@@ -245,6 +245,16 @@ def test_a_file_that_is_copied_in_with_an_old_date_is_not_ignored(rig):
     assert rig.batches == [[0], [1]]
 
 
+def test_a_run_can_catch_up_and_then_follow(rig):
+    rig.append([0, 1])
+    consumer = rig.consumer()
+    consumer.catch_up()
+    rig.append([2])
+    with following(consumer):
+        wait_for(lambda: len(rig.batches) == 2)
+    assert (rig.batches, rig.saved()) == ([[0, 1], [2]], {0: 3})
+
+
 def test_steps_are_separate_batches(rig):
     rig.append(range(5))
     offset = F.col("msg_offset")

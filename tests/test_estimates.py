@@ -152,9 +152,10 @@ def test_task_time_beats_a_straight_line_on_held_out_ranges(spark, request, tmp_
     assert not spark.read.parquet(str(tmp_path / "model")).isEmpty()
 
 
-def test_task_time_ignores_held_out_outcomes_and_covers_new_jobs(spark, tmp_path):
+@pytest.mark.parametrize("sizes", [(0, 1, 2, 3), (1, 2, 3, 4)], ids=["some idle", "none idle"])
+def test_task_time_ignores_held_out_outcomes_and_covers_new_jobs(spark, tmp_path, sizes):
     def predictions(folder, held_out_ms):
-        past = [(1, 1, minute(n), "a", 0, 0, n % 4, 10 + 2 * (n % 4)) for n in range(12)]
+        past = [(1, 1, minute(i), "a", 0, 0, n, 10 + 2 * n) for i, n in enumerate(sizes * 3)]
         later = [(job, 1, _CUTOFF, "a", 0, 0, 5, held_out_ms) for job in (1, 2)]
         data = add_tables(folder, batch_ranges=past + later, log_records=map(record, range(9)))
         return rows(planning.task_time_model(spark, data).select("job_id", "predicted_ms"))
@@ -163,7 +164,14 @@ def test_task_time_ignores_held_out_outcomes_and_covers_new_jobs(spark, tmp_path
     assert predictions(tmp_path / "slow", 9999) == [(1, 20), (2, 20)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "larger_sample_dir"])
+def test_task_time_has_a_prediction_for_every_awkward_range(spark, awkward_dir):
+    held_out = [row for row in rows(query(awkward_dir, _RANGE_SIZES)) if row[1] >= _CUTOFF]
+    result = rows(planning.task_time_model(spark, awkward_dir))
+    assert [row[:5] for row in result] == [(*row[:4], row[5]) for row in held_out]
+    assert all(0 <= row[5] < math.inf for row in result)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "larger_sample_dir", "awkward_dir"])
 def test_the_forecast_beats_the_hourly_mean_and_does_not_peek(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     log, counts = records(spark, data_dir), defaultdict(lambda: np.zeros(14 * 24))
