@@ -68,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             parse, form = _value_parser(parameter.default)
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, type=parse, default=parameter.default, metavar=form)
+            default = parameter.default
+            about = "default: a new shared folder" if default is None else f"default: {default}"
+            command.add_argument(option, type=parse, default=default, metavar=form, help=about)
     return parser
 
 

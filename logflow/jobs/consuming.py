@@ -112,7 +112,8 @@ def consume_from_explicit_offsets(
     checked = check_seek_requests(requests, source.bounds(None))
     accepted = F.col("outcome") == "applied"
     write_report(checked.where(~accepted), f"{out}/rejected")
-    starts = checked.where(accepted).select(*PARTITION, F.col("target_offset").alias("start_offset"))
+    start_offset = F.col("target_offset").alias("start_offset")
+    starts = checked.where(accepted).select(*PARTITION, start_offset)
     handler = table_writer(f"{out}/records")
     Consumer(source, store, scope, starts, handler, f"{out}/runs", addressed_messages).catch_up()
     return read_output(spark, f"{out}/records", MESSAGES_SCHEMA)

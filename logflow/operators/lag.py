@@ -169,10 +169,9 @@ def with_waiting_records(stuck: DataFrame, log: DataFrame, grace: timedelta) ->
         (F.col("block") >= first_block) & (F.col("oldest") <= deadline)
     )
     is_whole = (F.col("block") > first_block) & (F.col("newest") <= deadline)
-    cut = (
-        unread.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
-        .join(touched.where(~is_whole), [*PARTITION, "block"])
-        .where((F.col("msg_offset") >= F.col("stuck_offset")) & (F.col("appended_at") <= deadline))
+    by_block = unread.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+    cut = lookup(by_block, touched.where(~is_whole), [*PARTITION, "block"]).where(
+        (F.col("msg_offset") >= F.col("stuck_offset")) & (F.col("appended_at") <= deadline)
     )
     details = [name for name in stuck.columns if name not in PARTITION]
     counted = offset_words(cut, *details).withColumn("records", F.bit_count("mask"))

@@ -74,7 +74,8 @@ class OffsetStore:
     def compact(self, keep_since: datetime) -> None:
         """Replace all parts by one that has the current offsets and the commits since a moment."""
         parts = self._live_parts()
-        kept = commits_to_keep(self._read(parts), keep_since)
+        # Sorted by scope, the table lets a starting consumer skip the rows of all other groups.
+        kept = commits_to_keep(self._read(parts), keep_since).orderBy(*ENTRY, "commit_seq")
         self.parts.publish({_TABLE: kept}, time.time_ns(), replaces=parts)
 
     def _live_parts(self) -> list[str]:
