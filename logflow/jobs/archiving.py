@@ -23,12 +23,12 @@ def topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets from which to read all of an archive."""
-    return archive.first_offsets(read_table(spark, data_dir, "log_records"))
+    return archive.extents(read_table(spark, data_dir, "log_records")).drop("latest_offset")
 
 
 def latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets from which to read only what the archive does not hold yet."""
-    return archive.next_offsets(read_table(spark, data_dir, "log_records"))
+    return archive.extents(read_table(spark, data_dir, "log_records")).drop("earliest_offset")
 
 
 def archive_offset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,11 @@ def partitions(log: DataFrame) -> DataFrame:
     return log.select(*PARTITION).distinct()
 
 
-def first_offsets(log: DataFrame) -> DataFrame:
-    """The offset of each partition's first record."""
-    return log.groupBy(*PARTITION).agg(_earliest().alias("earliest_offset"))
-
-
-def next_offsets(log: DataFrame) -> DataFrame:
-    """The offset that each partition's next record will get."""
-    return log.groupBy(*PARTITION).agg(_latest().alias("latest_offset"))
+def extents(log: DataFrame) -> DataFrame:
+    """The offset of each partition's first record, and the one that its next record will get."""
+    return log.groupBy(*PARTITION).agg(
+        _earliest().alias("earliest_offset"), _latest().alias("latest_offset")
+    )
 
 
 def offset_bounds(log: DataFrame) -> DataFrame:
@@ -61,11 +58,7 @@ def offsets_since(log: DataFrame, bounds: DataFrame, moment: datetime) -> DataFr
 def window_ranges(log: DataFrame, since: datetime, before: datetime) -> DataFrame:
     """The narrowest range of each partition that holds all records appended in a time window."""
     inside = (F.col("appended_at") >= F.lit(since)) & (F.col("appended_at") < F.lit(before))
-    return (
-        log.where(inside)
-        .groupBy(*PARTITION)
-        .agg(_earliest().alias("from_offset"), _latest().alias("until_offset"))
-    )
+    return extents(log.where(inside)).toDF(*PARTITION, "from_offset", "until_offset")
 
 
 def gaps(log: DataFrame, settings: DataFrame) -> DataFrame:

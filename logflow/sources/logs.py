@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logflow.operators.archive import offset_bounds
+from logflow.operators.archive import extents
 from logflow.operators.records import subscribe
 from logflow.operators.seek import seek_filter
 from logflow.sources.tables import LOG_SCHEMA, SCHEMAS, stream_files, table_path
@@ -55,7 +55,7 @@ class ParquetLog:
     def bounds(self, topics: Sequence[str] | None) -> DataFrame:
         if self.bounds_path is None:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-            return offset_bounds(subscribe(log, topics)).drop("records")
+            return extents(subscribe(log, topics))
         table = self.spark.read.schema(SCHEMAS["partition_bounds"]).parquet(self.bounds_path)
         return subscribe(table, topics)
 

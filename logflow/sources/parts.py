@@ -17,6 +17,8 @@ FOLD_AT = 16
 
 Tables = Mapping[str, DataFrame]
 
+_PUBLISHED, _RETIRED = "_published", "_retired"
+
 
 class PartFolder:
     """A folder of parts. Each part holds one or more named tables that appear together."""
@@ -29,11 +31,11 @@ class PartFolder:
         """The parts that make up the current content."""
         # A part retires after its successor is published, so listing in this order misses nothing.
         retired = set(self.retired())
-        return sorted(set(Location(self.spark, f"{self.path}/_published").children()) - retired)
+        return sorted(set(self._marker(_PUBLISHED).children()) - retired)
 
     def retired(self) -> list[str]:
         """The parts that later ones replace. They are not read again and may be removed."""
-        return sorted(Location(self.spark, f"{self.path}/_retired").children())
+        return sorted(self._marker(_RETIRED).children())
 
     def read(self, parts: Sequence[str], table: str, schema: str) -> DataFrame:
         """The rows that these parts hold in ``table``."""
@@ -51,9 +53,9 @@ class PartFolder:
         part = f"{number:020d}-{level}-{uuid.uuid4().hex[:12]}"
         for name, rows in tables.items():
             rows.write.parquet(f"{self.path}/{part}/{name}")
-        Location(self.spark, f"{self.path}/_published/{part}").touch()
+        self._marker(_PUBLISHED, part).touch()
         for old in replaces:
-            Location(self.spark, f"{self.path}/_retired/{old}").touch()
+            self._marker(_RETIRED, old).touch()
         return part
 
     def fold(self, parts: Sequence[str], combine: Callable[[list[str]], Tables]) -> list[str]:
@@ -66,10 +68,17 @@ class PartFolder:
             level += 1
             parts = [part for part in parts if part not in peers]
             # Another process may have replaced some of them in the meantime.
-            if peers := sorted(set(peers) & set(self.live())):
+            if peers := sorted(filter(self._is_live, peers)):
                 parts.append(self.publish(combine(peers), number_of(peers[-1]), peers, level))
         return parts
 
+    def _is_live(self, part: str) -> bool:
+        published, retired = (self._marker(kind, part).exists() for kind in (_PUBLISHED, _RETIRED))
+        return published and not retired
+
+    def _marker(self, kind: str, part: str = "") -> Location:
+        return Location(self.spark, f"{self.path}/{kind}/{part}")
+
 
 def number_of(part: str) -> int:
     """The number that a part was published under; for a folded part, the highest of its sources."""

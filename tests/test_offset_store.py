@@ -84,6 +84,7 @@ def test_a_writer_merges_its_parts_even_while_the_store_is_compacted(spark, tmp_
             upkeep.compact(keep_since=utc(2999, 1, 1))
             for retired in upkeep.parts.retired():
                 shutil.rmtree(tmp_path / retired)
+                (tmp_path / "_published" / retired).unlink()
     assert len(upkeep.parts.live()) == 3
     assert rows(upkeep.commits().select("committed_offset")) == [(n,) for n in range(1, 6)]
 
