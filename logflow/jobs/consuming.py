@@ -138,8 +138,8 @@ def consume_isolated_scopes(
         return scope.label(consumer.summary())
 
     with ThreadPoolExecutor(len(scopes)) as pool:
-        runs = pool.map(inheritable_thread_target(spark)(run), range(len(scopes)), scopes)
-        summaries = reduce(lambda a, b: a.unionByName(b), runs)
+        runs = [pool.submit(inheritable_thread_target(spark)(run), *n) for n in enumerate(scopes)]
+        summaries = reduce(lambda a, b: a.unionByName(b), (done.result() for done in runs))
     saved = open_store(spark, data_dir, out).current()
     saved = saved.select(*ENTRY, F.col("committed_offset").alias("saved_after"))
     return summaries.join(saved, ENTRY).select(

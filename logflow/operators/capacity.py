@@ -84,8 +84,9 @@ def fit_task_time(ranges: DataFrame) -> DataFrame:
         fleet = ranges.agg(F.lit("overhead_ms").alias("term"), intercept.alias("ms"))
         overheads = materialize(overheads.unionByName(fleet, allowMissingColumns=True))
     busy = _with_term(ranges.where(records > 0), overheads, "overhead_ms")
-    # Rounding keeps the number of distinct values, and so the state of an exact median, small.
-    pace = F.round(F.greatest(task_ms - F.col("overhead_ms"), F.lit(0)) / records, 3)
+    pace = F.greatest(task_ms - F.col("overhead_ms"), F.lit(0)) / records
+    # Three significant digits leave few distinct values, which is all that an exact median keeps.
+    pace = F.format_string("%.2e", pace).cast("double")
     return overheads.unionByName(_medians(busy, "per_record_ms", pace, records))
 
 

@@ -56,7 +56,8 @@ class StateStore:
         if where is not None:
             rows = rows.where(where)
         if among is not None:
-            wanted = among.distinct().toDF(*(f"_{name}" for name in among.columns))
+            # Rebalanced for the reason given in join_summary: a hot key can then be split.
+            wanted = among.distinct().hint("rebalance").toDF(*(f"_{n}" for n in among.columns))
             matches = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in among.columns]
             rows = rows.join(wanted, matches, "left_semi")
         if table.keys and len(self._parts) > 1:

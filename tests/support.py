@@ -97,6 +97,14 @@ def assert_same(result, expected):
     assert (actual - wanted, wanted - actual) == (Counter(), Counter())
 
 
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as the loss of the only executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached_id)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change Spark settings for the length of a block."""

@@ -19,7 +19,7 @@ from logflow.sources.tables import read_table, table_path
 from logflow.streaming.consumer import Consumer, UnknownTopicError, resume_points
 from logflow.streaming.drain import drain
 from logflow.streaming.handlers import PartitionTotals, line_writer
-from tests.support import add_file, record, rows
+from tests.support import add_file, lose_executor_data, record, rows
 
 GROUP = Scope("g")
 
@@ -245,6 +245,18 @@ def test_a_file_that_is_copied_in_with_an_old_date_is_not_ignored(rig):
     assert rig.batches == [[0], [1]]
 
 
+def test_a_batch_is_recomputed_when_its_executor_is_lost(rig):
+    def remember_after_loss(records, ranges):
+        lose_executor_data(rig.spark)
+        rig.remember(records, ranges)
+        lose_executor_data(rig.spark)
+
+    rig.append([0, 0, 1])
+    rig.append([1, 2])
+    rig.consumer(remember_after_loss, files=1).catch_up()
+    assert (rig.batches, rig.saved()) == ([[0, 1], [2]], {0: 3})
+
+
 def test_a_run_can_catch_up_and_then_follow(rig):
     rig.append([0, 1])
     consumer = rig.consumer()

@@ -11,7 +11,7 @@ import pytest
 
 from logflow.functions.times import utc
 from logflow.jobs import monitoring, planning, profiling
-from logflow.operators.capacity import assign_consumers
+from logflow.operators.capacity import assign_consumers, fit_task_time, predict_task_time
 from logflow.sources.tables import read_table
 from tests.support import START, add_tables, minute, query, record, rows
 
@@ -164,6 +164,13 @@ def test_task_time_ignores_held_out_outcomes_and_covers_new_jobs(spark, tmp_path
     assert predictions(tmp_path / "slow", 9999) == [(1, 20), (2, 20)]
 
 
+def test_task_time_resolves_records_that_take_far_less_than_a_millisecond(spark):
+    past = [(1, "a", n * 10**7, 5 + n * 2000) for n in (0, 1, 2)]
+    ranges = spark.createDataFrame(past, "job_id LONG, topic STRING, records LONG, task_ms LONG")
+    predicted = predict_task_time(ranges, fit_task_time(ranges)).select("task_ms", "predicted_ms")
+    assert all(predicted_ms == pytest.approx(ms) for ms, predicted_ms in rows(predicted))
+
+
 def test_task_time_has_a_prediction_for_every_awkward_range(spark, awkward_dir):
     held_out = [row for row in rows(query(awkward_dir, _RANGE_SIZES)) if row[1] >= _CUTOFF]
     result = rows(planning.task_time_model(spark, awkward_dir))
