@@ -10,8 +10,8 @@ from logflow.functions.offsets import offset_within
 from logflow.model import PARTITION
 from logflow.plans.joins import lookup
 
-# A longer filter makes the generated scan loop too large for the JVM to compile.
-MAX_SEEK_TERMS = 32
+# At around 100 terms the generated scan loop gets too large for the JVM to compile.
+MAX_SEEK_TERMS = 48
 # A list of topics is a single term, but every task carries it.
 MAX_LISTED_TOPICS = 2000
 

@@ -155,6 +155,22 @@ def test_rejected_seek_requests_are_written_with_their_reason(spark, awkward_dir
     assert rows(written.select(*rejected.columns)) == rows(rejected)
 
 
+def test_migration_quarantines_single_leaves_and_stays_under_its_root(spark, tmp_path):
+    root = "/app1/consumers/offsets"
+    dump = [
+        (f"{root}/g1/a/0", b"8", minute(1)),
+        (f"{root}/g1/a/1", b"9", START),
+        (f"{root}/g1/b/0", b"broken", minute(1)),
+        ("/app2/consumers/offsets/g1/a/0", b"1", minute(1)),
+    ]
+    data, out = add_tables(tmp_path, offset_commits=HISTORY, store_nodes=dump), tmp_path / "out"
+    jobs.migrate_offset_store(spark, data, str(out), "app1")
+    store = OffsetStore(spark, str(out / "store"), table_path(data, "offset_commits"))
+    added = [row[1:7] for row in bag(store.commits()) if row not in HISTORY]
+    assert added == [("app1", "/consumers/offsets", "g1", "a", 0, 8)]
+    assert rows(spark.read.parquet(str(out / "quarantine")).select("path")) == [dump[2][:1]]
+
+
 def test_import_reverses_export(spark, open_store):
     current = open_store().current().where("namespace = 'app1' AND root_path != '/other'")
     dump = nodes.to_nodes(open_store().current()).withColumns(
