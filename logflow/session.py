@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Merge small partitions of cached batches, too, or each becomes a small output file.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Spark's default encoding of times has no statistics, so filters on them could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # State per key lives on the executors' disks rather than on their heaps.

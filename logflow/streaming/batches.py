@@ -11,6 +11,10 @@ from logflow.functions.times import MILLISECOND
 
 BATCH_INTERVAL = timedelta(seconds=5)
 
+# Without this, a small cached batch keeps all its shuffle partitions and is written as that many
+# tiny files.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 # PySpark sets up its callbacks with the first foreachBatch, which two threads must not do at once.
 _setting_up = threading.Lock()
 
@@ -28,6 +32,12 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval // MILLISECOND} milliseconds")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # A stream has its own copy of the session, so this does not change the caller's settings.
+        batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
+        apply(batch)
+
     with _setting_up:
-        writer = writer.foreachBatch(lambda batch, _: apply(batch))
+        writer = writer.foreachBatch(run)
     return writer.start()

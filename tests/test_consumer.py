@@ -19,7 +19,7 @@ from logflow.sources.tables import read_table, table_path
 from logflow.streaming.consumer import Consumer, UnknownTopicError, resume_points
 from logflow.streaming.drain import drain
 from logflow.streaming.handlers import PartitionTotals, line_writer
-from tests.support import add_file, lose_executor_data, record, rows
+from tests.support import add_file, lose_executor_data, record, rows, session_settings
 
 GROUP = Scope("g")
 
@@ -196,6 +196,13 @@ def test_lines_accumulate_in_a_text_folder(rig):
     assert sorted(text.splitlines()) == ["(a,0)", "(a,1)", "(a,2)"]
 
 
+def test_a_small_batch_is_one_file_however_many_shuffle_partitions_there_are(rig):
+    rig.append(range(100))
+    with session_settings(rig.spark, {"spark.sql.shuffle.partitions": "200"}):
+        rig.consumer(line_writer(str(rig.folder / "lines"))).catch_up()
+    assert len(list((rig.folder / "lines").glob("*.txt"))) == 1
+
+
 def test_totals_count_a_replayed_batch_once(rig):
     path = str(rig.folder / "totals")
     rig.append([5, 6])
