@@ -19,6 +19,8 @@ from logflow.streaming.settings import JobSettings, parse_topics
 
 # How many rows of a result or report are printed.
 PREVIEW_ROWS = 50
+# What it means to leave out a folder.
+_UNSET = {"out_dir": "a new shared folder", "store_dir": "a trial store in the output folder"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
             parse, form = _value_parser(parameter.default)
             option = f"--{parameter.name.replace('_', '-')}"
             default = parameter.default
-            about = "default: a new shared folder" if default is None else f"default: {default}"
+            about = f"default: {_UNSET.get(parameter.name, default)}"
             command.add_argument(option, type=parse, default=default, metavar=form, help=about)
     return parser
 

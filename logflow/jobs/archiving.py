@@ -11,9 +11,9 @@ from logflow.jobs.common import output_dir
 from logflow.model import ADDRESS
 from logflow.operators import archive
 from logflow.operators.records import subscribe
+from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.record_table import APPEND_DAY, RecordTable
 from logflow.sources.sinks import write_table
-from logflow.sources.tables import read_table, read_tables
 
 
 def topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

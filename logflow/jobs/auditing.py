@@ -9,8 +9,8 @@ from logflow.functions.times import MINUTE
 from logflow.jobs.common import output_dir
 from logflow.operators import audits, printed
 from logflow.plans.workspace import cached
+from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.sinks import write_table
-from logflow.sources.tables import read_table, read_tables
 
 
 def range_continuity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from logflow.operators.commits import saved_offsets
 from logflow.operators.records import subscribe
 from logflow.operators.starts import job_starts, resolve_starts
 from logflow.plans.workspace import materialize, new_folder
-from logflow.sources.offset_store import OffsetStore
-from logflow.sources.tables import read_tables, table_path
+from logflow.sources.data_folder import read_tables
+from logflow.sources.files import Location
+from logflow.sources.offset_store import OffsetStore, is_store
+from logflow.sources.tables import table_path
 
 # The production namespace, and the consumer that jobs about a single group look at by default.
 NAMESPACE = "mykafka"
@@ -24,9 +26,18 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, job)
 
 
-def open_store(spark: SparkSession, data_dir: str, out: str) -> OffsetStore:
-    """A store in the output folder that starts from the data folder's commits."""
-    return OffsetStore(spark, f"{out}/store", history=table_path(data_dir, "offset_commits"))
+def open_store(
+    spark: SparkSession, data_dir: str, out: str, store_dir: str | None = None
+) -> OffsetStore:
+    """A trial store in the output folder that starts from the data folder's commits.
+
+    ``store_dir`` opens a real store instead. It, too, starts from those commits if they are a plain
+    table, as a consumer's store does that was given this table as its history.
+    """
+    history = table_path(data_dir, "offset_commits")
+    if store_dir and (is_store(spark, history) or not Location(spark, history).exists()):
+        return OffsetStore(spark, store_dir)
+    return OffsetStore(spark, store_dir or f"{out}/store", history)
 
 
 def group_starts(

@@ -16,10 +16,11 @@ from logflow.operators.commits import check_seek_requests
 from logflow.operators.records import addressed_messages
 from logflow.operators.starts import resolve_starts
 from logflow.plans.workspace import materialize
+from logflow.sources.data_folder import read_table
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import appender, read_output, write_report
-from logflow.sources.tables import MESSAGES_SCHEMA, read_table, table_path
+from logflow.sources.tables import MESSAGES_SCHEMA, table_path
 from logflow.streaming.consumer import Consumer, resume_points
 from logflow.streaming.drain import drain
 from logflow.streaming.handlers import (

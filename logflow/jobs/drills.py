@@ -17,11 +17,12 @@ from logflow.functions.payloads import message
 from logflow.functions.times import utc
 from logflow.jobs.common import BILLING, BILLING_TOPICS, open_store, output_dir
 from logflow.model import ADDRESS, PARTITION, Scope
+from logflow.sources.data_folder import read_table
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.record_table import APPEND_DAY, RecordTable
 from logflow.sources.sinks import read_output
-from logflow.sources.tables import MESSAGES_SCHEMA, read_table, table_path
+from logflow.sources.tables import MESSAGES_SCHEMA, table_path
 from logflow.streaming.consumer import Consumer, Handler, resume_points
 from logflow.streaming.handlers import table_writer
 

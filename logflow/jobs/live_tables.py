@@ -13,7 +13,7 @@ from logflow.functions.payloads import checksum
 from logflow.jobs.common import output_dir
 from logflow.model import ADDRESS
 from logflow.operators.records import subscribe
-from logflow.sources.tables import SCHEMAS, read_table, stream_files, table_path
+from logflow.sources.data_folder import read_table, stream_table
 from logflow.streaming.counting_views import (
     CommandReplies,
     HourlyVolume,
@@ -31,7 +31,7 @@ def stream_route_by_topic(
     settings = partial(read_table, spark, data_dir, "topic_settings")
     router = TopicRouter(spark, output_dir(spark, out_dir, "route_by_topic"), settings)
     return (
-        router.catch_up(_stream(spark, data_dir))
+        router.catch_up(_log(spark, data_dir))
         .groupBy("topic", "destination")
         .agg(
             F.count("*").alias("records"),
@@ -46,7 +46,7 @@ def stream_latest_by_key(
 ) -> DataFrame:
     """Keep each device's current state by upserting and deleting from a keyed topic."""
     latest = LatestByKey(spark, output_dir(spark, out_dir, "latest_by_key"))
-    return latest.catch_up(subscribe(_stream(spark, data_dir), [topic]))
+    return latest.catch_up(subscribe(_log(spark, data_dir), [topic]))
 
 
 def stream_drop_producer_retries(
@@ -54,7 +54,7 @@ def stream_drop_producer_retries(
 ) -> DataFrame:
     """Keep one record of each message that a producer resent under new offsets."""
     messages = UniqueMessages(spark, output_dir(spark, out_dir, "drop_producer_retries"))
-    return messages.catch_up(_stream(spark, data_dir)).select(*ADDRESS, "copies")
+    return messages.catch_up(_log(spark, data_dir)).select(*ADDRESS, "copies")
 
 
 def stream_window_volume(
@@ -62,7 +62,7 @@ def stream_window_volume(
 ) -> DataFrame:
     """Count each topic's records by the hour of their production, and those that came late."""
     volume = HourlyVolume(spark, output_dir(spark, out_dir, "window_volume"))
-    return volume.catch_up(_stream(spark, data_dir))
+    return volume.catch_up(_log(spark, data_dir))
 
 
 def stream_key_sessions(
@@ -70,7 +70,7 @@ def stream_key_sessions(
 ) -> DataFrame:
     """Group each key's records into sessions that end after half an hour of silence."""
     sessions = KeySessions(spark, output_dir(spark, out_dir, "key_sessions"))
-    return sessions.catch_up(subscribe(_stream(spark, data_dir), [topic]))
+    return sessions.catch_up(subscribe(_log(spark, data_dir), [topic]))
 
 
 def stream_match_replies(
@@ -83,15 +83,15 @@ def stream_match_replies(
     """Match each command with its replies of the next ten minutes, showing those that got none."""
     out = output_dir(spark, out_dir, "match_replies")
     matches = CommandReplies(spark, out, command_topic, reply_topic)
-    return matches.catch_up(_stream(spark, data_dir)).drop("msg_key", "appended_at")
+    return matches.catch_up(_log(spark, data_dir)).drop("msg_key", "appended_at")
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the commits and keep a table of every group's lag by topic."""
     bounds = partial(read_table, spark, data_dir, "partition_bounds")
     monitor = LagMonitor(spark, output_dir(spark, out_dir, "lag_monitor"), bounds)
-    return monitor.catch_up(_stream(spark, data_dir, "offset_commits"))
+    return monitor.catch_up(stream_table(spark, data_dir, "offset_commits"))
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str = "log_records") -> DataFrame:
-    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table])
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "log_records")

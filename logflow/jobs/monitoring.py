@@ -12,8 +12,8 @@ from logflow.model import ENTRY
 from logflow.operators import backlog, lag
 from logflow.operators.commits import current_offsets
 from logflow.plans.workspace import materialize
+from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.sinks import write_table
-from logflow.sources.tables import read_table, read_tables
 
 
 def group_lag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

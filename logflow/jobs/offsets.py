@@ -9,8 +9,9 @@ from logflow.functions.times import utc
 from logflow.jobs.common import BILLING, BILLING_TOPICS, fleet_starts
 from logflow.model import PARTITION, Scope
 from logflow.operators import archive, commits, starts, subscriptions
-from logflow.sources.sinks import read_output
-from logflow.sources.tables import COMMITS_SCHEMA, read_tables, table_path
+from logflow.sources.data_folder import read_table, read_tables
+from logflow.sources.files import Location
+from logflow.sources.tables import COMMITS_SCHEMA, empty_table, table_path
 
 
 def subscribed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +72,6 @@ def offsets_for_time(
 
 
 def _commits_if_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_output(spark, table_path(data_dir, "offset_commits"), COMMITS_SCHEMA)
+    if Location(spark, table_path(data_dir, "offset_commits")).exists():
+        return read_table(spark, data_dir, "offset_commits")
+    return empty_table(spark, COMMITS_SCHEMA)

@@ -13,8 +13,8 @@ from logflow.operators import backlog, capacity, traffic
 from logflow.operators.audits import BATCH, RANGE
 from logflow.operators.ranges import count_in_ranges
 from logflow.plans.workspace import materialize
+from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.sinks import write_table
-from logflow.sources.tables import read_table, read_tables
 
 
 def split_backlog(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logflow.functions.times import utc
 from logflow.operators import profiles, traffic
 from logflow.operators.records import addressed_messages, distinct_records
-from logflow.sources.tables import read_table, read_tables
+from logflow.sources.data_folder import read_table, read_tables
 
 
 def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:

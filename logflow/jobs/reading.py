@@ -11,8 +11,8 @@ from logflow.jobs.common import BILLING, BILLING_TOPICS, group_starts, output_di
 from logflow.model import ADDRESS, Scope
 from logflow.operators import archive, ranges, records, seek, traffic
 from logflow.operators.audits import RANGE
+from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.sinks import write_table
-from logflow.sources.tables import read_table, read_tables
 from logflow.streaming.batches import BATCH_INTERVAL
 
 

@@ -1,7 +1,7 @@
 """Maintaining the offset store.
 
-A job that writes uses the store in ``out_dir``, which starts from the data folder's commits. Giving
-several jobs the same ``out_dir`` applies them to one store in turn.
+A job that writes changes the store in ``store_dir``. Without one it is a trial: it writes to a
+store in ``out_dir`` that starts from the data folder's commits, and leaves those as they are.
 """
 
 from datetime import datetime
@@ -14,14 +14,16 @@ from logflow.jobs.common import NAMESPACE, ROOT_PATH, open_store, output_dir
 from logflow.model import ENTRY, PARTITION
 from logflow.operators import commits, nodes
 from logflow.plans.workspace import materialize
+from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import write_report, write_table
-from logflow.sources.tables import read_table, read_tables
 
 
-def commit_offsets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def commit_offsets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Save the end offsets of each job's last finished batch; returns the store afterwards."""
-    store = open_store(spark, data_dir, output_dir(spark, out_dir, "commit_offsets"))
+    store = open_store(spark, data_dir, output_dir(spark, out_dir, "commit_offsets"), store_dir)
     before = store.current()
     ranges, jobs = read_tables(spark, data_dir, "batch_ranges", "consumer_jobs")
     store.write(commits.last_finished_offsets(ranges, jobs))
@@ -29,11 +31,11 @@ def commit_offsets(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def apply_seek_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Save operators' valid seek requests as current offsets, and report the others."""
     out = output_dir(spark, out_dir, "apply_seek_requests")
-    store = open_store(spark, data_dir, out)
+    store = open_store(spark, data_dir, out, store_dir)
     before = store.current()
     requests, bounds = read_tables(spark, data_dir, "seek_requests", "partition_bounds")
     checked = materialize(commits.check_seek_requests(requests, bounds))
@@ -53,10 +55,11 @@ def restore_offsets_as_of(
     data_dir: str,
     out_dir: str | None = None,
     moment: datetime = utc(2025, 3, 7),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Roll all groups back to a past moment by saving the offsets of then as new commits."""
     out = output_dir(spark, out_dir, "restore_offsets")
-    store = open_store(spark, data_dir, out)
+    store = open_store(spark, data_dir, out, store_dir)
     restored = write_report(commits.offsets_to_restore(store.commits(), moment), f"{out}/restored")
     store.write(restored.withColumnRenamed("restored_offset", "committed_offset"))
     return restored
@@ -67,9 +70,10 @@ def compact_offset_store(
     data_dir: str,
     out_dir: str | None = None,
     keep_since: datetime = utc(2025, 3, 13),
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Drop superseded commits older than ``keep_since``; returns the commits that remain."""
-    store = open_store(spark, data_dir, output_dir(spark, out_dir, "compact_offset_store"))
+    store = open_store(spark, data_dir, output_dir(spark, out_dir, "compact_store"), store_dir)
     store.compact(keep_since)
     return store.commits()
 
@@ -120,12 +124,13 @@ def migrate_offset_store(
     out_dir: str | None = None,
     namespace: str = NAMESPACE,
     root_path: str = ROOT_PATH,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Merge a tree store that is still in use into the table. The newer write wins."""
     out = output_dir(spark, out_dir, "migrate_offset_store")
     leaves = _leaves(spark, data_dir, namespace, root_path)
     write_report(nodes.faulty_leaves(leaves), f"{out}/quarantine")
-    store = open_store(spark, data_dir, out)
+    store = open_store(spark, data_dir, out, store_dir)
     before = _under_root(store.current(), namespace, root_path)
     store.write(nodes.newer_than_table(nodes.leaf_offsets(leaves), before))
     after = _under_root(store.current(), namespace, root_path)

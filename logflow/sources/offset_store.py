@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logflow.model import ENTRY, SCOPE, Scope
 from logflow.operators.commits import commits_to_keep, current_offsets, saved_offsets
+from logflow.sources.files import Location
 from logflow.sources.parts import PartFolder
 from logflow.sources.tables import COMMITS_SCHEMA
 
@@ -21,14 +22,17 @@ _LANES = 1024
 class OffsetStore:
     """Saved offsets of any number of scopes, in one folder.
 
-    A folder that does not exist yet reads as empty. ``history`` names an existing table of commits
-    that the store starts from; it is read in place and never changed. Each write is atomic.
+    A folder that does not exist yet reads as empty. ``history`` names a table of commits, or
+    another store, to start from; it is read in place and never changed. Each write is atomic.
     Different scopes may write at the same time, but there is no lock between writers of one scope.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: str | None = None):
         self.spark = spark
         self.parts = PartFolder(spark, path)
+        # Saving into a plain table would hide its rows, and every group in it would start over.
+        if not self.parts.exists() and _holds_parquet(Location(spark, path)):
+            raise ValueError(f"{path} is a plain table; give it as the history of a new store")
         self._history = history
         self._highest_seq: int | None = None
         self._own_parts: list[str] = []
@@ -86,7 +90,7 @@ class OffsetStore:
         written = [part for part in parts if part != _HISTORY]
         if written == list(parts):
             return self.parts.read(written, _TABLE, COMMITS_SCHEMA)
-        history = self.spark.read.schema(COMMITS_SCHEMA).parquet(self._history)
+        history = read_commits(self.spark, self._history)
         return self._read(written).unionByName(history) if written else history
 
     def _next_seq(self) -> int:
@@ -99,3 +103,24 @@ class OffsetStore:
         if self._highest_seq is None or self._highest_seq >= now:
             self._highest_seq = self.commits().agg(F.max("commit_seq")).first()[0] or 0
         return max(self._highest_seq + 1, now)
+
+
+def is_store(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a store that has been written to, rather than a plain table."""
+    return PartFolder(spark, path).exists()
+
+
+def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The commits in a store or in a plain table."""
+    if is_store(spark, path):
+        return OffsetStore(spark, path).commits()
+    return spark.read.schema(COMMITS_SCHEMA).parquet(path)
+
+
+def commit_files(spark: SparkSession, path: str) -> str:
+    """What a file stream should watch to follow a store or a plain table. Rows can repeat."""
+    return f"{path}/*/{_TABLE}" if is_store(spark, path) else path
+
+
+def _holds_parquet(location: Location) -> bool:
+    return location.is_file() or any(name.endswith(".parquet") for name in location.children())

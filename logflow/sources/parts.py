@@ -27,6 +27,10 @@ class PartFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def exists(self) -> bool:
+        """Whether any part has been published."""
+        return not Location(self.spark, self.path).is_file() and self._marker(_PUBLISHED).exists()
+
     def live(self) -> list[str]:
         """The parts that make up the current content."""
         # A part retires after its successor is published, so listing in this order misses nothing.

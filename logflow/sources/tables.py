@@ -41,16 +41,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several of the input tables."""
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit tells the optimizer so, which then drops it from plans."""
     return spark.createDataFrame([], schema).limit(0)

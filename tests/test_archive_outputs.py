@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from logflow.jobs import archiving, auditing, live_tables, monitoring, reading
 from logflow.model import ADDRESS
+from logflow.sources.data_folder import read_table
 from logflow.sources.record_table import APPEND_DAY, RecordTable
 from logflow.sources.sinks import read_output
-from logflow.sources.tables import LOG_SCHEMA, read_table
+from logflow.sources.tables import LOG_SCHEMA
 from tests.support import START, add_tables, bag, record, rows
 
 

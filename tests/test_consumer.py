@@ -12,10 +12,11 @@ from logflow.jobs.drills import CrashingStore, InjectedFailure
 from logflow.model import Scope
 from logflow.operators.records import topic_and_message
 from logflow.plans.workspace import materialize
+from logflow.sources.data_folder import read_table
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.record_table import APPEND_DAY, RecordTable
-from logflow.sources.tables import read_table, table_path
+from logflow.sources.tables import table_path
 from logflow.streaming.consumer import Consumer, UnknownTopicError, resume_points
 from logflow.streaming.drain import drain
 from logflow.streaming.handlers import PartitionTotals, line_writer

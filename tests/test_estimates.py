@@ -12,7 +12,7 @@ import pytest
 from logflow.functions.times import utc
 from logflow.jobs import monitoring, planning, profiling
 from logflow.operators.capacity import assign_consumers, fit_task_time, predict_task_time
-from logflow.sources.tables import read_table
+from logflow.sources.data_folder import read_table
 from tests.support import START, add_tables, minute, query, record, rows
 
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from logflow.functions.times import utc
 from logflow.jobs import store as jobs
+from logflow.jobs.live_tables import stream_lag_monitor
+from logflow.jobs.offsets import scoped_offsets
 from logflow.model import ENTRY, Scope
 from logflow.operators import nodes
 from logflow.sources import parts
+from logflow.sources.data_folder import read_table
 from logflow.sources.files import Location
 from logflow.sources.offset_store import OffsetStore
-from logflow.sources.tables import read_table, table_path
+from logflow.sources.tables import table_path
 from tests.support import START, add_tables, bag, minute, rows
 
 G1 = Scope("g1", "app1")
@@ -52,6 +55,12 @@ def test_a_store_is_empty_until_its_first_save(spark, tmp_path):
     assert rows(store.saved(G1)) == [("001", 0, 3)]
 
 
+def test_a_plain_table_is_not_mistaken_for_an_empty_store(spark, tmp_path):
+    table = table_path(add_tables(tmp_path, offset_commits=HISTORY), "offset_commits")
+    with pytest.raises(ValueError, match="plain table"):
+        OffsetStore(spark, table)
+
+
 def test_saves_outrank_all_history_and_touch_nothing_else(spark, open_store):
     store, other = open_store(), Scope("g1", "app2")
     before = bag(store.current().select(*ENTRY, "committed_offset"))
@@ -171,6 +180,23 @@ def test_migration_quarantines_single_leaves_and_stays_under_its_root(spark, tmp
     assert rows(spark.read.parquet(str(out / "quarantine")).select("path")) == [dump[2][:1]]
 
 
+def test_jobs_see_a_live_store_and_change_it_only_when_it_is_named(spark, tmp_path):
+    seek = (1, G1.namespace, G1.root_path, G1.group_id, "a", 0, 2, START)
+    data = add_tables(tmp_path, partition_bounds=[("a", 0, 0, 9)], seek_requests=[seek])
+    live, monitor = table_path(data, "offset_commits"), str(tmp_path / "monitor")
+    for offset in (5, 6):
+        OffsetStore(spark, live).save(G1, ends(spark, ("a", 0, offset)))
+    assert rows(stream_lag_monitor(spark, data, monitor).select("total_lag")) == [(3,)]
+
+    assert rows(jobs.apply_seek_requests(spark, data)) == [(1, "applied", 6, 2)]
+    assert rows(scoped_offsets(spark, data, G1, ["a"])) == [("a", 0, 6)]
+    assert rows(jobs.apply_seek_requests(spark, data, store_dir=live)) == [(1, "applied", 6, 2)]
+    kept = jobs.compact_offset_store(spark, data, keep_since=utc(2999, 1, 1), store_dir=live)
+    assert kept.count() == 1
+    assert rows(scoped_offsets(spark, data, G1, ["a"])) == [("a", 0, 2)]
+    assert rows(stream_lag_monitor(spark, data, monitor).select("total_lag")) == [(7,)]
+
+
 def test_import_reverses_export(spark, open_store):
     current = open_store().current().where("namespace = 'app1' AND root_path != '/other'")
     dump = nodes.to_nodes(open_store().current()).withColumns(

@@ -9,7 +9,7 @@ import zlib
 
 from logflow.functions.payloads import checksum, message, printed_line
 from logflow.jobs.consuming import map_messages
-from logflow.sources.tables import read_table
+from logflow.sources.data_folder import read_table
 from tests.support import add_tables, record, rows
 
 _EDGE_BYTES = b"\x00A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc1\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"

@@ -15,7 +15,7 @@ from logflow.plans import ordered
 from logflow.plans.components import least_connected
 from logflow.plans.joins import BROADCAST_ROWS, MAX_SALTS, join_ranges, join_summary, lookup
 from logflow.plans.workspace import CHECKPOINT_DIR, new_folder, shared_dir
-from logflow.sources.tables import read_table
+from logflow.sources.data_folder import read_table
 from tests.support import add_tables, record, rows, session_settings
 
 
