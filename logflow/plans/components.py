@@ -4,6 +4,8 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 of steps grows with the logarithm of a component's size, not with the length of its chains.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,19 @@ from logflow.plans.joins import join_summary
 from logflow.plans.workspace import materialize
 
 
-def least_connected(links: DataFrame) -> DataFrame:
+def least_connected(
+    links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Map nodes to the least node of their component.
 
     ``links`` has two columns of nodes. The result is ``(node, least)`` for every node that is not
-    itself the least of its component.
+    itself the least of its component. ``keep`` writes the edges after each step.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("least"))
-    edges = materialize(_without_loops(edges))
+    edges = keep(_without_loops(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges)))
     return edges
 
 

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logflow.sources.files import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,7 +40,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the optimizer its true size, and can be counted or read in
     part without going through all of it.
     """
-    path = new_folder(rows.sparkSession, "table")
+    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """Working tables that end with a ``with`` block, in a folder that is made for them alone.
+
+    Inside the block, shuffle files go as soon as the table that needed them is written. Whatever
+    must outlive the block is passed to ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        Location(self._spark, self._folder).remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for the length of the block."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

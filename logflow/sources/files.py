@@ -27,3 +27,15 @@ class Location:
     def touch(self) -> None:
         """Create an empty file, unless there is one."""
         self._files.createNewFile(self._path)
+
+    def write(self, content: bytes) -> None:
+        """Create a small file. It is an error if there is one already."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def remove(self) -> None:
+        """Remove a working folder that this run has made, with all that is in it."""
+        self._files.delete(self._path, True)
