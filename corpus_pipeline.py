@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
-the last return the columns of ``docs``, whichever those are. The classifiers learn from the labelled
-documents in ``data_dir``. An empty table passes through every stage.
+the last return the columns of ``docs``, whichever those are. The classifiers learn from the
+labelled documents in ``data_dir``. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -48,7 +48,7 @@ def whole_text(text: Column | str) -> Column:
 def apply_to_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str, text: Column | str
 ) -> Column:
-    """A column of type ``kind`` that ``compute`` derives from a few megabytes of texts at a time."""
+    """A column of type ``kind`` that ``compute`` makes from a few megabytes of text at once."""
     ship_library(spark)
 
     @F.arrow_udf(kind)

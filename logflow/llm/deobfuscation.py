@@ -24,7 +24,9 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
     "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou", "€": "e",
 }
-LOOK_ALIKES = {"а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y"}
+LOOK_ALIKES = {
+    "а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y",
+}
 SPACERS = " .-_*/~"
 
 # Costs are negative natural logarithms of the channel's probabilities.
@@ -39,8 +41,8 @@ _SPAN_CHARACTERS = 200
 _REMEMBERED_SPANS = 100_000
 
 _READINGS = LEET | LOOK_ALIKES
-_INVISIBLE = re.compile("[­​-‏⁠﻿]")
-_WIDE_PUNCTUATION = re.compile("[\u0080-¿ -⁯€　-〿]")
+_INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
+_WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u20ac\u3000-\u303f]")
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
@@ -134,7 +136,8 @@ class Restorer:
                     if state not in extended or path < extended[state]:
                         extended[state] = path
             paths = extended
-        return min((cost + self._step(state, " ")[1], read) for state, (cost, read) in paths.items())[1]
+        ended = ((cost + self._step(state, " ")[1], read) for state, (cost, read) in paths.items())
+        return min(ended)[1]
 
     def _step(self, context: str, output: str) -> tuple[str, float]:
         if output.isalpha():
@@ -170,7 +173,7 @@ def _readings(span: str, place: int) -> list[tuple[str, float]]:
 
 
 def _suspicious_spans(text: str) -> list[tuple[int, int]]:
-    """The runs of words with a stand-in beside a letter, a tripled letter, or letters spaced out."""
+    """The words with a stand-in beside a letter or a tripled letter, and letters spaced out."""
     codes = np.frombuffer(f"  {text}      ".encode("utf-32-le"), np.uint32)
     kinds = _KINDS.take(codes, mode="clip")
     letter = (kinds == _LATIN) | (kinds == _LETTER)

@@ -95,7 +95,7 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) ->
 
 
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The starts of texts, and the spaces and line feeds behind a character that is surely visible."""
+    """The starts of texts, and the spaces and line feeds behind a surely visible character."""
     gaps = np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A)) + 1
     last, lead = data[gaps - 1], data[gaps - 2]
     # Unicode has no white space among the two-byte characters from U+00C0 on.

@@ -30,15 +30,18 @@ def fingerprint(text: Column | str) -> Column:
     digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
 
     def add(lanes: Column, digest: Column) -> Column:
+        unused_bits = 64 - _PARAGRAPH_BITS
         return F.transform(
-            lanes, lambda sum_, lane: sum_ + F.shiftright(F.xxhash64(lane, digest), 64 - _PARAGRAPH_BITS)
+            lanes, lambda total, lane: total + F.shiftright(F.xxhash64(lane, digest), unused_bits)
         )
 
     zeros = F.array_repeat(F.lit(0).cast("long"), LANES)
     return F.aggregate(digests, zeros, add, lambda lanes: F.transform(lanes, _wrap))
 
 
-def with_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprint") -> DataFrame:
+def with_fingerprint(
+    docs: DataFrame, text_col: str = "text", name: str = "fingerprint"
+) -> DataFrame:
     """Add each row's fingerprint, replacing a column of that name. Equal texts get equal ones."""
     return docs.withColumn(name, fingerprint(text_col))
 
@@ -54,7 +57,7 @@ def delete_paragraphs(lanes: Column | str, text: Column | str) -> Column:
 
 
 def combined(lanes: Column | str) -> Column:
-    """An aggregate: the fingerprint of all of a group's paragraphs, such as a source's or a release's.
+    """An aggregate: the fingerprint of all paragraphs of a group, such as a source or a release.
 
     It is summed before the shuffle, so a group may have any size. No rows give all zeros.
     """
@@ -80,7 +83,9 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 
 def to_hex(lanes: Column | str) -> Column:
     """The fingerprint as 512 hexadecimal digits."""
-    digits = F.transform(lanes, lambda lane: F.lpad(F.hex(lane.bitwiseAND((1 << _LANE_BITS) - 1)), _LANE_DIGITS, "0"))
+    digits = F.transform(
+        lanes, lambda lane: F.lpad(F.hex(lane.bitwiseAND((1 << _LANE_BITS) - 1)), _LANE_DIGITS, "0")
+    )
     return F.lower(F.array_join(digits, ""))
 
 

@@ -89,7 +89,9 @@ def similar_pairs(
         index = _Index.build(_texts(docs, id_col, text_col), width, percent, scratch)
         links = index.links(scratch.table(index.pairs_between(index.entries, index.entries)))
         for side in ("left", "right"):
-            ids = index.sets.select(F.col("set_id").alias(side), F.col("doc_id").alias(f"{side}_doc"))
+            ids = index.sets.select(
+                F.col("set_id").alias(side), F.col("doc_id").alias(f"{side}_doc")
+            )
             links = links.join(ids, side)
         pairs = links.select(
             F.least("left_doc", "right_doc").alias("left_id"),
@@ -106,9 +108,10 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id
 
     Of several rows with one such id, the least in the order of their columns stays.
     """
+    names_group = F.col("doc_id") == F.col("component_id")
     ids = materialize(
         groups.groupBy(F.col("doc_id").alias(id_col))
-        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_stays"), F.count("*").alias("_rows"))
+        .agg(F.bool_or(names_group).alias("_stays"), F.count("*").alias("_rows"))
         .where(F.col(id_col).isNotNull() & (~F.col("_stays") | (F.col("_rows") > 1)))
     )
     rows = docs.select(id_col, F.struct("*").alias("_row"))
@@ -139,7 +142,9 @@ class _Index:
     def build(cls, texts: DataFrame, width: int, percent: int, scratch: Scratch) -> "_Index":
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100")
-        rows = _shingled(texts, width, percent).withColumn("set_id", F.monotonically_increasing_id())
+        rows = _shingled(texts, width, percent).withColumn(
+            "set_id", F.monotonically_increasing_id()
+        )
         rows = scratch.table(rows)
         sets = scratch.table(
             rows.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
@@ -176,7 +181,9 @@ class _Index:
         entries = scratch.table(_with_root(self.entries, roots))
         contested = (
             entries.groupBy("shingle", "root")
-            .agg(F.count("*").alias("sets"), F.min("size").alias("size"), F.max("rest").alias("rest"))
+            .agg(
+                F.count("*").alias("sets"), F.min("size").alias("size"), F.max("rest").alias("rest")
+            )
             .groupBy("shingle")
             .agg(
                 F.max_by("root", F.struct("sets", "root")).alias("largest"),
@@ -186,7 +193,9 @@ class _Index:
             .where(F.col("roots") > 1)
         )
         entries = join_summary(entries, contested, ["shingle"])
-        entries = scratch.table(entries.where(self._may_link(F.struct("size", "rest"), F.col("best"))))
+        entries = scratch.table(
+            entries.where(self._may_link(F.struct("size", "rest"), F.col("best")))
+        )
         return self.pairs_between(entries.where(F.col("root") != F.col("largest")), entries, "root")
 
     def pairs_between(self, some: DataFrame, others: DataFrame, apart: str = "set_id") -> DataFrame:
@@ -218,9 +227,8 @@ class _Index:
         """Each document with the ``label`` of its set, or else its own id."""
         rows = self.rows.select("doc_id", "size", "digest")
         label = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
-        return join_summary(rows, labelled_sets.select("digest", "label"), ["digest"], "left").select(
-            "doc_id", F.col("size").alias("n_shingles"), label.alias(name)
-        )
+        labelled = join_summary(rows, labelled_sets.select("digest", "label"), ["digest"], "left")
+        return labelled.select("doc_id", F.col("size").alias("n_shingles"), label.alias(name))
 
     def _pairs(self, met: DataFrame) -> DataFrame:
         a, b = F.col("a"), F.col("b")
@@ -306,11 +314,12 @@ def _segments(whole_sets: DataFrame) -> DataFrame:
     shingles = whole_sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequency_class = F.floor(F.log2("count")).cast("int")
     leading_bits = F.shiftright("shingle", 64 - _FRAGMENT_BITS).cast("int")
+    fragment = F.shiftleft(frequency_class, _FRAGMENT_BITS) + leading_bits
     fragments = (
         shingles.groupBy("shingle")
         .count()
         .where(F.col("count") > 1)
-        .select("shingle", (F.shiftleft(frequency_class, _FRAGMENT_BITS) + leading_bits).alias("fragment"))
+        .select("shingle", fragment.alias("fragment"))
     )
     return (
         join_summary(shingles, fragments, ["shingle"])

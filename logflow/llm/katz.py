@@ -1,8 +1,9 @@
 """An n-gram language model with Katz backoff, trained and evaluated on partitioned tables.
 
-From Katz, "Estimation of Probabilities from Sparse Data for the Language Model Component of a Speech
-Recognizer" (1987). Small counts are discounted by the Good-Turing rule, and each context's backoff
-weight hands exactly the freed mass to the words that it has not been seen with. No n-gram is pruned.
+From Katz, "Estimation of Probabilities from Sparse Data for the Language Model Component of a
+Speech Recognizer" (1987). Small counts are discounted by the Good-Turing rule, and each context's
+backoff weight hands exactly the freed mass to the words that it has not been seen with. No n-gram
+is pruned.
 
 The corpus is kept in blocks of about two million tokens. A block counts and asks for each of its
 n-grams once, so that frequent words make no hot key, and no table is broadcast or collected.
@@ -140,7 +141,9 @@ def score_corpus(model: KatzModel, corpus: Corpus, additive: float = 0.1) -> Dat
         counts = model.corpus_counts
         if corpus is not model.corpus:
             counts = _look_up(blocks, model.counts, model.order, model.shard_count, np.int64(0))
-        weights = _look_up(blocks, model.backoffs, model.order - 1, model.shard_count, np.float64(1))
+        weights = _look_up(
+            blocks, model.backoffs, model.order - 1, model.shard_count, np.float64(1)
+        )
         # Backoff weights are told from counts by the sign of their order.
         answers = counts.union(weights.withColumn("part", -F.col("part")))
         scores = shards.with_answers(
@@ -227,7 +230,9 @@ def _count(order: int, shard_count: int, batches: Iterator[pa.RecordBatch]) -> I
     for block in _blocks(batches):
         for n, distinct, index in block.ngrams(order):
             counts = np.bincount(index[block.learns], minlength=len(distinct) + 1)[:-1]
-            yield shards.deal(block.number, n, shard_count, distinct[counts > 0], counts[counts > 0])
+            yield shards.deal(
+                block.number, n, shard_count, distinct[counts > 0], counts[counts > 0]
+            )
 
 
 def _look_up(
@@ -251,7 +256,9 @@ def _discounts(counts: DataFrame, order: int) -> Discounts:
                 columns = [np.full(len(types), n), np.arange(len(types)), types, tokens]
                 yield pa.record_batch(columns, ["n", "c", "types", "tokens"])
 
-    tallies = counts.select("part", "values").mapInArrow(tally, "n long, c long, types long, tokens long")
+    tallies = counts.select("part", "values").mapInArrow(
+        tally, "n long, c long, types long, tokens long"
+    )
     spectra, tokens = np.zeros((order, RELIABLE_ABOVE + 3)), 0
     for n, count, types, total in tallies.groupBy("n", "c").sum("types", "tokens").collect():
         spectra[n - 1, count] = types
@@ -312,6 +319,7 @@ def _score(discounts: Discounts, additive: float, row: pa.Table, answers: pa.Tab
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values * (block.depth > 0), block.starts)
 
+    probabilities = _probability(order, discounts, counts, weights)
     smoothed = (counts[1] + additive) / (discounts.tokens + additive * (discounts.words + 1))
     return pa.table(
         {
@@ -319,7 +327,7 @@ def _score(discounts: Discounts, additive: float, row: pa.Table, answers: pa.Tab
             "training": block.training,
             "n_tokens": np.diff(block.starts, append=len(block.depth)) - 1,
             "n_known": per_document(np.minimum(counts[1], 1)),
-            "log10_probability": per_document(np.log10(_probability(order, discounts, counts, weights))),
+            "log10_probability": per_document(np.log10(probabilities)),
             "unigram_log10_probability": per_document(np.log10(smoothed)),
         }
     )

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logflow.llm.batches import apply_to_texts, bytes_of, ship_library, slices
+from logflow.llm.batches import apply_to_texts, bytes_of, ship_library
 from logflow.llm.samples import labelled_sample
 from logflow.plans.workspace import Scratch
 
@@ -54,7 +54,9 @@ class LanguageModel:
             known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             labels[known] = np.array(self.languages, object)[outputs.argmax(axis=1)[known]]
             scores[known] = 1 / beliefs.sum(axis=1, dtype=float)[known]
-        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores], ["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(labels, pa.string()), scores], ["lang", "score"]
+        )
 
 
 def train_language_model(
@@ -74,7 +76,9 @@ def train_language_model(
     """
     spark = labelled.sparkSession
     ship_library(spark)
-    labelled = labelled.select(F.nullif(F.col(label_col), F.lit("")).alias("label"), F.col(text_col).alias("text"))
+    labelled = labelled.select(
+        F.nullif(F.col(label_col), F.lit("")).alias("label"), F.col(text_col).alias("text")
+    )
     sample, shares = labelled_sample(labelled, "label", "text", texts_per_language)
     languages = tuple(shares)
     with Scratch(spark) as scratch:
@@ -104,7 +108,9 @@ def identify_language(
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = "struct<lang: string, score: double>"
-    predicted = apply_to_texts(docs.sparkSession, lambda texts: shared.value.predict(texts), kind, text_col)
+    predicted = apply_to_texts(
+        docs.sparkSession, lambda texts: shared.value.predict(texts), kind, text_col
+    )
     return docs.withColumn(name, predicted)
 
 
@@ -148,16 +154,21 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _landmarks(sample: DataFrame, count: int) -> np.ndarray:
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = sample.select("label", "draw", turn.alias("turn")).orderBy("turn", "label").limit(count)
-    bitmap = apply_to_texts(
-        sample.sparkSession, lambda texts: pa.array(map(bytes, _bitmaps(texts)), pa.binary()), "binary", "text"
-    )
+    turns = sample.select("label", "draw", turn.alias("turn"))
+    chosen = turns.orderBy("turn", "label").limit(count)
+
+    def as_bitmaps(texts: pa.Array) -> pa.Array:
+        return pa.array(map(bytes, _bitmaps(texts)), pa.binary())
+
+    bitmap = apply_to_texts(sample.sparkSession, as_bitmaps, "binary", "text")
     marks = sample.join(F.broadcast(chosen), ["label", "draw"], "left_semi").select(bitmap)
     rows = sorted(bytes(row[0]) for row in marks.collect())
     return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, _SLOTS // 8)
 
 
-def _normal_equations(sample: DataFrame, marks: np.ndarray, languages: tuple[str, ...]) -> np.ndarray:
+def _normal_equations(
+    sample: DataFrame, marks: np.ndarray, languages: tuple[str, ...]
+) -> np.ndarray:
     """K'K beside K'Y, for the kernel values K against the landmarks and the targets Y."""
     shared = sample.sparkSession.sparkContext.broadcast(marks)
     shape = len(marks), len(marks) + len(languages)
@@ -167,9 +178,9 @@ def _normal_equations(sample: DataFrame, marks: np.ndarray, languages: tuple[str
         for batch in batches:
             for first in range(0, len(batch), 8 * _TILE_TEXTS):
                 rows = batch.slice(first, 8 * _TILE_TEXTS)
-                bitmaps = np.concatenate([_bitmaps(rows["text"][part]) for part in slices(rows["text"])])
-                kernel = _kernel(bitmaps, shared.value)
-                own = rows["label"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
+                kernel = _kernel(_bitmaps(rows["text"]), shared.value)
+                labels = rows["label"].to_numpy(zero_copy_only=False)
+                own = labels[:, None] == np.array(languages, object)
                 sums += kernel.T @ np.hstack([kernel, np.where(own, 1.0, -1.0)])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 

@@ -33,6 +33,9 @@ to do so, subject to the following conditions: The above copyright notice and th
 {_optional("(including the next paragraph)")} shall be included in all copies or substantial
 portions of the {_one_of("Software", "Materials")}"""
 
+_MIT_NOTICE = f"""{_one_of("Licensed", "Released", "Distributed")} under {_optional("the terms of")}
+{_optional("the")} MIT {_LICENSE}"""
+
 _ISC = f"""Permission to use, copy, modify, and{_optional("/or")} distribute this software for any
 purpose with or without fee is hereby granted, provided that the above copyright notice and this
 permission notice appear in all copies."""
@@ -61,7 +64,9 @@ def _gnu(label: str, title: str, version: str) -> Template:
 
 def _creative_commons(code: str, title: str) -> Template:
     names = _one_of(code, f"Creative Commons {title}")
-    return Template(code, code, _optional("Licensed under" + _optional("a")) + names + _VERSION_NUMBER)
+    return Template(
+        code, code, _optional("Licensed under" + _optional("a")) + names + _VERSION_NUMBER
+    )
 
 
 def _identifier(label: str, identifier: str) -> Template:
@@ -71,13 +76,17 @@ def _identifier(label: str, identifier: str) -> Template:
 TEMPLATES = (
     *KEY_PHRASES,
     Template("mit", "mit", _MIT),
-    Template("mit-notice", "mit", f"{_one_of('licensed', 'released')} under {_optional('the terms of')} {_optional('the')} MIT {_LICENSE}"),
+    Template("mit-notice", "mit", _MIT_NOTICE),
     Template("isc", "isc", _ISC),
     Template("bsd-2", "bsd-2", f"{_BSD_CLAUSES} THIS SOFTWARE IS PROVIDED BY"),
     Template("bsd-3", "bsd-3", _BSD_CLAUSES + _BSD_ENDORSEMENT),
     Template("apache-2", "apache-2", _APACHE),
-    Template("mpl-2", "mpl-2", f"Mozilla Public {_LICENSE}{_optional(_one_of('v', 'version'))} 2.0"),
-    Template("unlicense", "unlicense", "free and unencumbered software released into the public domain"),
+    Template(
+        "mpl-2", "mpl-2", f"Mozilla Public {_LICENSE}{_optional(_one_of('v', 'version'))} 2.0"
+    ),
+    Template(
+        "unlicense", "unlicense", "free and unencumbered software released into the public domain"
+    ),
     Template("cc0", "cc0", f"CC0 1.0 {_optional('Universal')}"),
     Template("all-rights-reserved", "all-rights-reserved", "All rights reserved"),
     _gnu("gpl-2", "General", "2"),

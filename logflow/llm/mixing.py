@@ -15,7 +15,7 @@ import statistics
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.numbers import floor_divide
@@ -88,7 +88,9 @@ def mix_sources(
         (slot * block_size + F.col("rank") % block_size).alias("position"),
         (slot.isNotNull() & wanted).alias("selected"),
     )
-    placed = ranked.withColumn("turn", block % weight).join(F.broadcast(schedule), ["number", "turn"], "left")
+    placed = ranked.withColumn("turn", block % weight).join(
+        F.broadcast(schedule), ["number", "turn"], "left"
+    )
     own_columns = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "mix"]
     return placed.select(*own_columns, mix.alias("mix"))
 
@@ -105,17 +107,25 @@ def tempered_quotas(
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"{source_col} has more than {MAX_SOURCES} values; group them first")
     median = statistics.median_high([size for _, size in sizes] or [1])
-    return {name: min(size, math.ceil(median * (size / median) ** exponent)) for name, size in sizes}
+    return {
+        name: min(size, math.ceil(median * (size / median) ** exponent)) for name, size in sizes
+    }
 
 
 def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     """Each source's slots in one period, in the order of their names, which also breaks ties."""
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(f"weights must be finite and not negative, for {MAX_SOURCES} sources at most")
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is not None, name))
+        raise ValueError(
+            f"weights must be finite and not negative, for {MAX_SOURCES} sources at most"
+        )
+    names = sorted(
+        (name for name in weights if weights[name]), key=lambda name: (name is not None, name)
+    )
     total = sum(weights.values())
     exact = total <= PERIOD and all(weight == int(weight) for weight in weights.values())
-    slots = [int(weights[n]) if exact else max(round(weights[n] / total * PERIOD), 1) for n in names]
+    slots = [
+        int(weights[n]) if exact else max(round(weights[n] / total * PERIOD), 1) for n in names
+    ]
     divisor = math.gcd(*slots)
     return {name: count // divisor for name, count in zip(names, slots)}
 
@@ -134,5 +144,5 @@ def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
     return order
 
 
-def _small_table(spark, **columns: pa.Array) -> DataFrame:
+def _small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))

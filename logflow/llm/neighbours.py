@@ -56,7 +56,9 @@ def nearest_neighbours(
     ship_library(spark)
     queries, candidates = (_usable(rows, id_col, vector_col) for rows in (queries, candidates))
     blocks = _block_count(queries, block_numbers)
-    stripes = max(_block_count(candidates, block_numbers), 2 * spark.sparkContext.defaultParallelism)
+    stripes = max(
+        _block_count(candidates, block_numbers), 2 * spark.sparkContext.defaultParallelism
+    )
     asked = _one_per_id(queries).withColumn("block", _spread(blocks))
     offered = _one_per_id(candidates).withColumn("stripe", _spread(stripes))
     cell = ["dimensions", "block", "stripe"]
@@ -149,7 +151,9 @@ def _search(asked: pa.Table, offered: pa.Table, k: int, exclude_self: bool) -> p
         {
             "query_id": query_ids,
             "ids": pa.ListArray.from_arrays(offsets, pa.array([-i for _, i in found], pa.int64())),
-            "scores": pa.ListArray.from_arrays(offsets, pa.array([s for s, _ in found], pa.float64())),
+            "scores": pa.ListArray.from_arrays(
+                offsets, pa.array([s for s, _ in found], pa.float64())
+            ),
         }
     )
 
@@ -183,7 +187,9 @@ def _search_tiles(
     return heaps
 
 
-def _inner_products(a: np.ndarray, rows: np.ndarray, b: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _inner_products(
+    a: np.ndarray, rows: np.ndarray, b: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """Summed from the first component to the last, so that equal vectors tie exactly."""
     scores = np.empty(len(rows))
     step = max(_RECOMPUTED_NUMBERS // a.shape[1], 1)

@@ -21,7 +21,7 @@ _WINDOW_BYTES = 8 << 20
 
 
 class OpenBins:
-    """At most ``limit`` open bins. Bit ``n`` of a bitset tells whether one has ``n`` free places."""
+    """At most ``limit`` open bins. Bit ``n`` of a bitset is set if one has ``n`` free places."""
 
     def __init__(self, capacity: int, limit: int):
         self._capacity, self._limit = capacity, limit
@@ -107,12 +107,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence, with its ``token_ids``, ``length`` and ``doc_ids`` in order."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            token_ids.alias("token_ids"),
             "length",
             F.col("pieces.doc_id").alias("doc_ids"),
         )

@@ -20,7 +20,8 @@ def labelled_sample(
     rows = labelled.select(F.col(label_col).alias("label"), whole_text(text_col).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & (F.col("text") != ""))
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
-    sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw")).limit(MAX_LABELS + 1).collect()
+    distinct_texts = rows.groupBy("label").agg(F.approx_count_distinct("draw"))
+    sizes = distinct_texts.limit(MAX_LABELS + 1).collect()
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"{label_col} has more than {MAX_LABELS} values")
     shares = {label: min(1.0, per_label / size) for label, size in sorted(sizes)}

@@ -58,7 +58,7 @@ def deal(
 def add_up(
     slices: DataFrame, kind: type, finish: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> DataFrame:
-    """A table with a row per part and shard: each key with the sum of its values, or its ``finish``."""
+    """A table with a row per part and shard: each key with its sum, or that sum's ``finish``."""
 
     def add_shard(rows: pa.Table) -> pa.Table:
         keys = np.concatenate([_unpack_keys(packed) for packed in rows["keys"]])
@@ -68,7 +68,7 @@ def add_up(
         firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         sums = np.add.reduceat(values.reshape(len(keys), -1)[order], firsts)
         summed = [[_pack_keys(keys[firsts])], [pack(finish(sums) if finish else sums)]]
-        return pa.table([[None], rows["part"][:1], rows["shard"][:1], *summed], SLICE_SCHEMA.names).cast(SLICE_SCHEMA)
+        return pa.table([[None], rows["part"][:1], rows["shard"][:1], *summed], schema=SLICE_SCHEMA)
 
     return slices.groupBy("part", "shard").applyInArrow(add_shard, SLICES)
 
@@ -79,7 +79,8 @@ def answer(questions: DataFrame, table: DataFrame, default: np.generic) -> DataF
     def answer_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
         keys, values = np.zeros(1, np.uint64), np.array([default])
         if len(stored):
-            keys, values = _unpack_keys(stored["keys"][0]), unpack(stored["values"][0], type(default))
+            keys = _unpack_keys(stored["keys"][0])
+            values = unpack(stored["values"][0], type(default))
         found = []
         for packed in asked["keys"]:
             wanted = _unpack_keys(packed)
@@ -93,7 +94,9 @@ def answer(questions: DataFrame, table: DataFrame, default: np.generic) -> DataF
 
 
 def with_answers(
-    blocks: DataFrame, answers: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: DataFrame, answers: DataFrame, compute: Callable[
+        [pa.Table, pa.Table], pa.Table
+    ], schema: str
 ) -> DataFrame:
     """Call ``compute`` with each row of ``blocks`` and the answers to it."""
     by_block = blocks.groupBy("block").cogroup(_renewed(answers).groupBy("block"))

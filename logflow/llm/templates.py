@@ -141,7 +141,8 @@ class Automaton:
     def _wording(self, text: str) -> _Region:
         region = _Region()
         for word in split_words(pa.array([text]), SEPARATORS)[0].to_pylist():
-            region = self._then(region, self._state(self._symbols.setdefault(word, len(self._symbols))))
+            symbol = self._symbols.setdefault(word, len(self._symbols))
+            region = self._then(region, self._state(symbol))
         return region
 
     def _state(self, symbol: int) -> _Region:
@@ -172,7 +173,8 @@ class _Table:
     def expand(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All states of all ``keys``, each with the index of its key."""
         sizes = self._sizes[keys]
-        return np.repeat(np.arange(len(keys)), sizes), self._states[ranges(self._starts[keys], sizes)]
+        states = self._states[ranges(self._starts[keys], sizes)]
+        return np.repeat(np.arange(len(keys)), sizes), states
 
 
 def _either(choices: Sequence[_Region]) -> _Region:

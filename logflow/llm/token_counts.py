@@ -37,9 +37,9 @@ def count_tokens(
 
     The result has a row per section: ``doc_id``, ``section_no`` (its place in the array),
     ``section`` (its name), ``start``, ``end``, ``tokens``, ``crossing_tokens`` (those that lie only
-    partly in it) and the whole text's ``doc_tokens``. What lies in no section is counted in one more
-    row without number, name or span, so that ``tokens`` always adds up to ``doc_tokens``. A document
-    without sections has that row even if it is empty.
+    partly in it) and the whole text's ``doc_tokens``. What lies in no section is counted in one
+    more row without number, name or span, so that ``tokens`` always adds up to ``doc_tokens``. A
+    document without sections has that row even if it is empty.
 
     Spans are clipped to the text, and where two overlap the one that starts first keeps the shared
     part. A span that is null or has a null end is empty. A null text is empty. Repeated rows and
@@ -71,7 +71,9 @@ def join_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, C
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(
+            F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end"))
+        )
         start = end + len(separator)
     return F.concat_ws(separator, *values), F.array(*sections)
 
@@ -86,8 +88,10 @@ def _attribute(batch: pa.RecordBatch, encoder: Encoder, rule: str) -> pa.RecordB
     # A token with only some bytes of a character spans that whole character.
     token_spans = characters_before[token_starts[:-1] + 1] - 1, characters_before[token_starts[1:]]
 
-    given = "sections" in batch.schema.names
-    doc, name, start, end = _clip(batch["sections"], doc_starts) if given else _lines(data, characters_before, doc_starts)
+    if "sections" in batch.schema.names:
+        doc, name, start, end = _clip(batch["sections"], doc_starts)
+    else:
+        doc, name, start, end = _lines(data, characters_before, doc_starts)
     per_doc = np.bincount(doc, minlength=len(batch))
     borders, owners = _segments(doc_starts, start, end)
     tokens, crossing = _allocate(token_spans, borders, owners, len(doc) + len(batch), rule)
@@ -96,10 +100,11 @@ def _attribute(batch: pa.RecordBatch, encoder: Encoder, rule: str) -> pa.RecordB
     rows = np.concatenate([np.arange(len(doc)), len(doc) + np.flatnonzero(has_rest)])
     row_doc = np.concatenate([doc, np.flatnonzero(has_rest)])
     section = pa.array(rows, mask=rows >= len(doc))
+    numbers = pa.array(ranges(np.zeros_like(per_doc), per_doc), pa.int32())
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(row_doc),
-            "section_no": pa.array(ranges(np.zeros_like(per_doc), per_doc), pa.int32()).take(section),
+            "section_no": numbers.take(section),
             "section": name.take(section),
             "start": pa.array(start - doc_starts[doc]).take(section),
             "end": pa.array(end - doc_starts[doc]).take(section),
