@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 import signal
-import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
@@ -13,14 +12,21 @@ from pyspark.sql import SparkSession
 
 from logflow.jobs.catalog import all_jobs
 from logflow.model import Scope
+from logflow.plans.workspace import new_folder
 from logflow.session import session_builder
 from logflow.sources.sinks import write_table
+from logflow.streaming.report import RunReport
 from logflow.streaming.settings import JobSettings, parse_topics
 
-# How many rows of a result or report are printed.
+# How many rows of a result are shown. The whole of it is always written.
 PREVIEW_ROWS = 50
-# What it means to leave out a folder.
-_UNSET = {"out_dir": "a new shared folder", "store_dir": "a trial store in the output folder"}
+# What it means to leave out an option that has no default.
+_UNSET = {
+    "out_dir": "a new shared folder",
+    "store_dir": "a trial store in the output folder",
+    "moment": "a sample date, in a trial only",
+    "keep_since": "a sample date, in a trial only",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,20 +39,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "consume":
         _consume(spark, **options)
         return
-    result_dir = options.pop("save_result")
-    result = all_jobs()[command](spark, **options)
-    if result_dir:
-        result = write_table(result, result_dir)
+    result_dir = options.pop("save_result") or new_folder(spark, command)
+    result = write_table(all_jobs()[command](spark, **options), result_dir)
     result.show(PREVIEW_ROWS, truncate=60)
+    print(f"{result.count()} rows in {result_dir}")
 
 
 def _consume(spark: SparkSession, conf: list[str], once: bool, report: bool) -> None:
     overrides = dict(setting.split("=", 1) for setting in conf)
     settings = JobSettings.from_conf({**spark.conf.getAll, **overrides})
-    consumer = settings.consumer(spark)
-    if report:
-        consumer.starts.show(PREVIEW_ROWS, truncate=False)
-        sys.stdout.flush()
+    consumer = settings.consumer(spark, report=RunReport() if report else None)
     if once:
         consumer.catch_up()
         return
@@ -61,17 +63,18 @@ def _parser() -> argparse.ArgumentParser:
     consume = commands.add_parser("consume", help="Run the consumer that spark.app.* describes.")
     consume.add_argument("--conf", action="append", default=[], metavar="spark.app.NAME=VALUE")
     consume.add_argument("--once", action="store_true", help="stop when caught up")
-    consume.add_argument("--report", action="store_true", help="print the offsets before reading")
+    consume.add_argument("--report", action="store_true", help="print all offsets and ranges")
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--save-result", metavar="DIR", help="write the result as Parquet")
+        command.add_argument("--save-result", metavar="DIR", help="where to write the result")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            parse, form = _value_parser(parameter.default)
+            is_time = parameter.annotation == datetime | None
+            parse, form = _value_parser(datetime.min if is_time else parameter.default)
             option = f"--{parameter.name.replace('_', '-')}"
             default = parameter.default
-            about = f"default: {_UNSET.get(parameter.name, default)}"
+            about = f"default: {_UNSET[parameter.name] if default is None else default}"
             command.add_argument(option, type=parse, default=default, metavar=form, help=about)
     return parser
 

@@ -5,15 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.payloads import message
+from logflow.functions.payloads import checksum, message
 from logflow.functions.times import utc
 from logflow.jobs.common import output_dir
-from logflow.model import ADDRESS
-from logflow.operators import archive
+from logflow.model import ADDRESS, ENTRY, PARTITION
+from logflow.operators import archive, copies
+from logflow.operators.commits import current_offsets
+from logflow.operators.ranges import ranked_records
 from logflow.operators.records import subscribe
+from logflow.operators.seek import records_between
+from logflow.plans.workspace import Scratch, materialize
 from logflow.sources.data_folder import read_table, read_tables
+from logflow.sources.offset_store import OffsetStore
 from logflow.sources.record_table import APPEND_DAY, RecordTable
-from logflow.sources.sinks import write_table
+from logflow.sources.sinks import read_output, write_table
+from logflow.sources.spans import SpanIndex
+from logflow.sources.tables import table_path
 
 
 def topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +115,66 @@ def repartition_by_key(
     write_table(new_log.select(*log.columns), f"{out}/log")
     address_map = moved.select("partition_id", "msg_offset", "new_partition", "new_offset")
     return write_table(address_map, f"{out}/address_map")
+
+
+def rewrite_seekable_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int = 32
+) -> DataFrame:
+    """Rewrite the log into a few even files with an index, so that readers open only some.
+
+    The new archive is ``log`` in the output folder. Returns what each file holds of each partition.
+    """
+    path = f"{output_dir(spark, out_dir, 'seekable_archive')}/log"
+    log = read_table(spark, data_dir, "log_records")
+    filed = copies.in_even_files(log, max_files)
+    filed.write.partitionBy("file_no").parquet(path)
+    SpanIndex(spark, path).update()
+    return (
+        read_output(spark, path, filed.schema)
+        .groupBy(*PARTITION, "file_no")
+        .agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count("*").alias("records"),
+            F.sum(checksum()).alias("checksum"),
+        )
+        .select(*PARTITION, "first_offset", "last_offset", "file_no", "records", "checksum")
+    )
+
+
+def mirror_log_with_offsets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Copy the retained log under new offsets, and translate every group's saved offsets to them.
+
+    The output folder is a data folder for the new cluster: log, bounds and offset store. Beside
+    them lie the ``address_map`` and the ``orphaned`` offsets, whose partitions are gone.
+    """
+    out = output_dir(spark, out_dir, "mirror_log")
+    log, bounds, commits = read_tables(
+        spark, data_dir, "log_records", "partition_bounds", "offset_commits"
+    )
+    with Scratch(spark) as scratch:
+        retained = records_between(log, bounds, "earliest_offset", "latest_offset")
+        ranked = scratch.table(ranked_records(retained.select(*log.columns)))
+        renumbered = ranked.withColumn("msg_offset", F.col("rank")).drop("rank")
+        copy = write_table(renumbered, table_path(out, "log_records"))
+        addresses = ranked.select(*ADDRESS, F.col("rank").alias("new_offset"))
+        address_map = write_table(addresses, f"{out}/address_map")
+    new_bounds = write_table(
+        copies.bounds_of_copy(copy, bounds), table_path(out, "partition_bounds")
+    )
+    old = materialize(current_offsets(commits).select(*ENTRY, "committed_offset"))
+    write_table(old.join(bounds, PARTITION, "left_anti"), f"{out}/orphaned")
+    store = OffsetStore(spark, table_path(out, "offset_commits"))
+    store.write(copies.translate_offsets(old.join(bounds, PARTITION, "left_semi"), address_map))
+    next_records = address_map.withColumnRenamed("msg_offset", "next_old_offset")
+    return (
+        store.current()
+        .select(*ENTRY, F.col("committed_offset").alias("new_offset"))
+        .join(old.withColumnRenamed("committed_offset", "old_offset"), ENTRY)
+        .join(new_bounds, PARTITION)
+        .withColumn("unread", F.col("latest_offset") - F.col("new_offset"))
+        .join(next_records, [*PARTITION, "new_offset"], "left")
+        .select(*ENTRY, "old_offset", "new_offset", "unread", "next_old_offset")
+    )

@@ -1,22 +1,38 @@
 """The consumer at work. Each job takes in what the log holds now, then returns."""
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import datetime
 from functools import reduce
+from itertools import count, islice
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import or_zero
 from logflow.functions.payloads import message, printed_line
-from logflow.jobs.common import BILLING, BILLING_TOPICS, NAMESPACE, open_store, output_dir
+from logflow.functions.times import utc
+from logflow.jobs.common import (
+    BILLING,
+    BILLING_TOPICS,
+    NAMESPACE,
+    group_starts,
+    open_store,
+    output_dir,
+)
 from logflow.model import ADDRESS, ENTRY, PARTITION, PARTITION_SCHEMA, Scope
 from logflow.operators.commits import check_seek_requests
-from logflow.operators.records import addressed_messages
-from logflow.operators.starts import resolve_starts
+from logflow.operators.records import addressed_messages, offset_words, record_count
+from logflow.operators.seek import pending_records
+from logflow.operators.starts import resolve_starts, unsaved_from_earliest
+from logflow.plans.ordered import running, sum_of
 from logflow.plans.workspace import materialize
-from logflow.sources.data_folder import read_table
+from logflow.sources.data_folder import read_table, seek_log
+from logflow.sources.files import Location
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import appender, read_output, write_report
@@ -30,6 +46,7 @@ from logflow.streaming.handlers import (
     parse_readings,
     table_writer,
 )
+from logflow.streaming.report import RunReport, parse_report
 from logflow.streaming.settings import JobSettings
 
 logger = logging.getLogger(__name__)
@@ -42,6 +59,7 @@ BILLING_APPLICATIONS = (
     Scope("billing", "staging"),
     Scope("billing", NAMESPACE, "/replay/offsets"),
 )
+_LINES_PER_FILE = 100_000
 
 
 def consume_topics(
@@ -86,13 +104,105 @@ def consume_with_offset_report(
     )
 
 
+def consume_printed_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope = BILLING,
+    topics: Sequence[str] = BILLING_TOPICS,
+    second_batch_from: datetime = utc(2025, 3, 12),
+) -> DataFrame:
+    """Consume in two batches, keep the report that the consumer prints, and read it back."""
+    settings = _settings(data_dir, output_dir(spark, out_dir, "printed_report"), scope, topics)
+    folder, pages = f"{settings.output}/report-{time.time_ns()}", count()
+
+    def keep(lines: Iterable[str]) -> None:
+        while page := "".join(f"{line}\n" for line in islice(lines, _LINES_PER_FILE)):
+            Location(spark, f"{folder}/{next(pages):06d}.txt").write(page.encode())
+
+    is_early = F.col("appended_at") < F.lit(second_batch_from)
+    settings.consumer(spark, report=RunReport(keep)).catch_up(is_early, ~is_early)
+    return parse_report(spark.read.text(folder))
+
+
+def consume_from_start_position(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope = BILLING,
+    topics: Sequence[str] = BILLING_TOPICS,
+    positions: Sequence[str] = ("smallest", "largest", "given"),
+) -> DataFrame:
+    """Run the consumer from each of several start positions, each time on a store of its own."""
+    out = output_dir(spark, out_dir, "start_positions")
+
+    def run(position: str) -> DataFrame:
+        settings = replace(
+            _settings(data_dir, f"{out}/{position}", scope, topics),
+            start_at=position,
+            seek_requests=table_path(data_dir, "seek_requests"),
+        )
+        totals = PartitionTotals(spark, f"{settings.output}/totals")
+        consumer = settings.consumer(spark, in_turn(line_writer(settings.lines_dir), totals))
+        consumer.catch_up()
+        checksums = totals.read().select(*PARTITION, "checksum")
+        outcome = _outcome(consumer, settings.open_store(spark), scope)
+        return outcome.join(checksums, PARTITION, "left").select(
+            F.lit(position).alias("start_mode"),
+            *PARTITION,
+            "start_offset",
+            "delivered",
+            or_zero("checksum").alias("checksum"),
+            "saved_after",
+        )
+
+    return _side_by_side(spark, run, [(position,) for position in positions])
+
+
+def consume_in_offset_order(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope = BILLING,
+    topics: Sequence[str] = BILLING_TOPICS,
+    batch_limit: int = 1_000_000,
+    min_batches: int = 3,
+) -> DataFrame:
+    """Deliver a backlog in offset order, stop after the first batch, and restart for the rest.
+
+    Returns each record with its ``delivery_no``: its turn in its partition, as the handler saw it.
+    """
+    starts = group_starts(spark, data_dir, scope, topics)
+    pending = offset_words(pending_records(seek_log(spark, data_dir, starts), starts))
+    backlog = pending.agg(or_zero(record_count())).first()[0]
+    settings = replace(
+        _settings(data_dir, output_dir(spark, out_dir, "offset_order"), scope, topics),
+        batch_limit=max(min(batch_limit, -(-backlog // min_batches)), 1),
+        in_order=True,
+    )
+    table, batch_numbers = f"{settings.output}/records-{time.time_ns()}", count()
+
+    def write_with_turn(records: DataFrame, ranges: DataFrame) -> None:
+        batch, turn = F.lit(next(batch_numbers)), F.monotonically_increasing_id()
+        columns = [*ADDRESS, message(), batch.alias("batch"), turn.alias("turn")]
+        table_writer(table, columns)(records, ranges)
+
+    retained = F.col("msg_offset") < F.col("latest_offset")
+    first = settings.consumer(spark, in_turn(write_with_turn, lambda *_: first.stop()))
+    first.catch_up(retained)
+    settings.consumer(spark, write_with_turn).catch_up(retained)
+    delivered = read_output(spark, table, f"{MESSAGES_SCHEMA}, batch INT, turn BIGINT")
+    turns = running(delivered, PARTITION, ["turn"], [F.col("batch")], earlier=sum_of(F.lit(1)))
+    return turns.select(*ADDRESS, (F.col("earlier") + 1).alias("delivery_no"), "message")
+
+
 def consume_new_group(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope = FIRST_LOAD
 ) -> DataFrame:
     """Start a group that has no offset store yet on all topics: it loads all that is retained."""
     out = output_dir(spark, out_dir, "consume_new_group")
     source, store = ParquetLog.in_folder(spark, data_dir), OffsetStore(spark, f"{out}/store")
-    starts = resume_points(source, store, scope, topics=None)
+    starts = unsaved_from_earliest(resume_points(source, store, scope, topics=None))
     consumer = Consumer(source, store, scope, starts, line_writer(f"{out}/lines"), f"{out}/runs")
     consumer.catch_up()
     return _outcome(consumer, store, scope).select(
@@ -138,9 +248,7 @@ def consume_isolated_scopes(
         consumer.catch_up()
         return scope.label(consumer.summary())
 
-    with ThreadPoolExecutor(len(scopes)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run), *n) for n in enumerate(scopes)]
-        summaries = reduce(lambda a, b: a.unionByName(b), (done.result() for done in runs))
+    summaries = _side_by_side(spark, run, list(enumerate(scopes)))
     saved = open_store(spark, data_dir, out).current()
     saved = saved.select(*ENTRY, F.col("committed_offset").alias("saved_after"))
     return summaries.join(saved, ENTRY).select(
@@ -162,7 +270,7 @@ def map_messages(
     out = output_dir(spark, out_dir, "map_messages")
     source = ParquetLog(spark, table_path(data_dir, "log_records"))
     store = OffsetStore(spark, f"{out}/store")
-    starts = resolve_starts(source.bounds([topic]), store.saved(scope))
+    starts = unsaved_from_earliest(resolve_starts(source.bounds([topic]), store.saved(scope)))
     valid = F.col("valid")
     handler = in_turn(
         table_writer(f"{out}/readings", [*ADDRESS, "valid", "device", "wh"], where=valid),
@@ -205,7 +313,7 @@ def drain_backlog_in_rounds(
         rows = records.select(*ADDRESS, message(), "from_offset", F.lit(round_no).alias("round_no"))
         appender(rows).parquet(f"{out}/records")
 
-    drain(read_table(spark, data_dir, "log_records"), starts, store, scope, rounds, deliver)
+    drain(source, starts, store, scope, rounds, deliver)
     schema = f"{MESSAGES_SCHEMA}, from_offset BIGINT, round_no INT"
     return (
         read_output(spark, f"{out}/records", schema)
@@ -214,6 +322,14 @@ def drain_backlog_in_rounds(
     )
 
 
+def _side_by_side(
+    spark: SparkSession, run: Callable[..., DataFrame], arguments: Sequence[tuple]
+) -> DataFrame:
+    with ThreadPoolExecutor(len(arguments)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(run), *own) for own in arguments]
+        return reduce(lambda a, b: a.unionByName(b), (done.result() for done in runs))
+
+
 def _settings(data_dir: str, out: str, scope: Scope, topics: Sequence[str]) -> JobSettings:
     return JobSettings(
         topics=tuple(topics),

@@ -14,12 +14,15 @@ from logflow.jobs.common import output_dir
 from logflow.model import ADDRESS
 from logflow.operators.records import subscribe
 from logflow.sources.data_folder import read_table, stream_table
+from logflow.sources.offset_store import OffsetStore, is_store
+from logflow.sources.tables import table_path
 from logflow.streaming.counting_views import (
     CommandReplies,
     HourlyVolume,
     KeySessions,
     UniqueMessages,
 )
+from logflow.streaming.enrichment import EnrichedReadings
 from logflow.streaming.latest_views import LagMonitor, LatestByKey
 from logflow.streaming.routing import TopicRouter
 
@@ -90,8 +93,25 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Follow the commits and keep a table of every group's lag by topic."""
     bounds = partial(read_table, spark, data_dir, "partition_bounds")
     monitor = LagMonitor(spark, output_dir(spark, out_dir, "lag_monitor"), bounds)
+    commits = table_path(data_dir, "offset_commits")
+    if is_store(spark, commits):
+        return monitor.poll(OffsetStore(spark, commits))
     return monitor.catch_up(stream_table(spark, data_dir, "offset_commits"))
 
 
+def stream_enrich_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    reading_topic: str = "meter.readings",
+    state_topic: str = "device.state",
+) -> DataFrame:
+    """Attach to each reading the state that its device had then. Late updates correct it."""
+    out = output_dir(spark, out_dir, "enrich_as_of")
+    enriched = EnrichedReadings(spark, out, reading_topic, state_topic)
+    readings = enriched.catch_up(_log(spark, data_dir))
+    return readings.select("partition_id", "msg_offset", "status", "state_at", "state")
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "log_records")

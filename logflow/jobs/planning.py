@@ -13,7 +13,7 @@ from logflow.operators import backlog, capacity, traffic
 from logflow.operators.audits import BATCH, RANGE
 from logflow.operators.ranges import count_in_ranges
 from logflow.plans.workspace import materialize
-from logflow.sources.data_folder import read_table, read_tables
+from logflow.sources.data_folder import read_table, read_tables, seek_log
 from logflow.sources.sinks import write_table
 
 
@@ -26,7 +26,7 @@ def split_backlog(
 ) -> DataFrame:
     """Cut a group's backlog into ranges of equal size, so a hot partition is read in parallel."""
     starts = group_starts(spark, data_dir, scope, topics)
-    return backlog.equal_chunks(read_table(spark, data_dir, "log_records"), starts, chunk_records)
+    return backlog.equal_chunks(seek_log(spark, data_dir, starts), starts, chunk_records)
 
 
 def balance_partitions(spark: SparkSession, data_dir: str, consumers: int = 16) -> DataFrame:

@@ -11,7 +11,7 @@ from logflow.jobs.common import BILLING, BILLING_TOPICS, group_starts, output_di
 from logflow.model import ADDRESS, Scope
 from logflow.operators import archive, ranges, records, seek, traffic
 from logflow.operators.audits import RANGE
-from logflow.sources.data_folder import read_table, read_tables
+from logflow.sources.data_folder import read_table, read_tables, seek_log
 from logflow.sources.sinks import write_table
 from logflow.streaming.batches import BATCH_INTERVAL
 
@@ -52,7 +52,7 @@ def pending_messages(
 ) -> DataFrame:
     """The messages that a group would receive if it restarted now."""
     starts = group_starts(spark, data_dir, scope, topics)
-    pending = seek.pending_records(read_table(spark, data_dir, "log_records"), starts)
+    pending = seek.pending_records(seek_log(spark, data_dir, starts), starts)
     return records.topic_and_message(records.distinct_records(pending, "msg_value"))
 
 
@@ -71,7 +71,7 @@ def batch_offset_ranges(
 ) -> DataFrame:
     """Plan a group's unread records as daily batches, with a range for every partition in each."""
     starts = group_starts(spark, data_dir, scope, topics)
-    return ranges.daily_ranges(read_table(spark, data_dir, "log_records"), starts)
+    return ranges.daily_ranges(seek_log(spark, data_dir, starts), starts)
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

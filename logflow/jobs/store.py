@@ -1,7 +1,8 @@
 """Maintaining the offset store.
 
 A job that writes changes the store in ``store_dir``. Without one it is a trial: it writes to a
-store in ``out_dir`` that starts from the data folder's commits, and leaves those as they are.
+store in ``out_dir`` that starts from the data folder's commits, and leaves those as they are. Only
+a trial has default dates.
 """
 
 from datetime import datetime
@@ -18,6 +19,9 @@ from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import write_report, write_table
 
+_TRIAL_RESTORE = utc(2025, 3, 7)
+_TRIAL_COMPACTION = utc(2025, 3, 13)
+
 
 def commit_offsets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
@@ -54,10 +58,11 @@ def restore_offsets_as_of(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    moment: datetime = utc(2025, 3, 7),
+    moment: datetime | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Roll all groups back to a past moment by saving the offsets of then as new commits."""
+    moment = _required_for_real("moment", moment, store_dir, _TRIAL_RESTORE)
     out = output_dir(spark, out_dir, "restore_offsets")
     store = open_store(spark, data_dir, out, store_dir)
     restored = write_report(commits.offsets_to_restore(store.commits(), moment), f"{out}/restored")
@@ -69,10 +74,11 @@ def compact_offset_store(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    keep_since: datetime = utc(2025, 3, 13),
+    keep_since: datetime | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Drop superseded commits older than ``keep_since``; returns the commits that remain."""
+    keep_since = _required_for_real("keep_since", keep_since, store_dir, _TRIAL_COMPACTION)
     store = open_store(spark, data_dir, output_dir(spark, out_dir, "compact_store"), store_dir)
     store.compact(keep_since)
     return store.commits()
@@ -140,6 +146,14 @@ def migrate_offset_store(
     )
 
 
+def _required_for_real(
+    name: str, moment: datetime | None, store_dir: str | None, for_trials: datetime
+) -> datetime:
+    if moment is None and store_dir:
+        raise ValueError(f"{name} must be given to change a real store")
+    return moment or for_trials
+
+
 def _leaves(spark: SparkSession, data_dir: str, namespace: str, root_path: str) -> DataFrame:
     return nodes.parse_leaves(read_table(spark, data_dir, "store_nodes"), namespace, root_path)
 

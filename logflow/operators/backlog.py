@@ -13,11 +13,12 @@ from logflow.functions.numbers import explode_numbers, floor_divide
 from logflow.functions.payloads import payload_bytes
 from logflow.model import ENTRY, PARTITION
 from logflow.operators.archive import retention_times
-from logflow.operators.ranges import ranked_offsets, records_in_ranges
+from logflow.operators.ranges import ranked_offsets, ranked_records, records_in_ranges
 from logflow.operators.records import distinct_records, offset_words, record_count
 from logflow.operators.seek import pending_records, records_between
 from logflow.plans.joins import lookup
 from logflow.plans.ordered import counter_blocks, min_of, running, sum_of
+from logflow.plans.workspace import materialize
 
 
 def pending_totals(log: DataFrame, starts: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def pending_totals(log: DataFrame, starts: DataFrame) -> DataFrame:
     partition is thus read once, however many jobs subscribe to it.
     """
     widest = starts.groupBy(*PARTITION, "latest_offset").agg(F.min("start_offset").alias("lowest"))
-    needed = records_between(log, widest, "lowest", "latest_offset")
+    needed = records_between(log, materialize(widest), "lowest", "latest_offset")
     records = distinct_records(needed, payload_bytes(), "appended_at").withColumn("count", F.lit(1))
     marks = starts.select(*PARTITION, F.col("start_offset").alias("msg_offset")).distinct()
     totals = running(
@@ -132,11 +133,24 @@ def expired_records(log: DataFrame, ranges: DataFrame) -> DataFrame:
     lost = ranges.groupBy(*PARTITION).agg(
         F.min("from_offset").alias("lowest"), F.max("until_offset").alias("highest")
     )
-    needed = records_between(log, lost, "lowest", "highest")
+    needed = records_between(log, materialize(lost), "lowest", "highest")
     content = ["msg_key", "msg_value", "created_at", "appended_at"]
     return records_in_ranges(needed, ranges, *content).select(*ENTRY, "msg_offset", *content)
 
 
+def with_rounds(rows: DataFrame, sizes: DataFrame, rounds: int) -> DataFrame:
+    """Each record once, with the ``round`` from 0 in which it is due.
+
+    Each partition is cut along its offsets into at most ``rounds`` runs of equal size. ``sizes``
+    has each partition's number of ``records``, and is materialized.
+    """
+    quotas = sizes.select(
+        *PARTITION, floor_divide(F.col("records") + rounds - 1, rounds).alias("quota")
+    )
+    ranked = lookup(ranked_records(rows), quotas, PARTITION)
+    return ranked.select(*rows.columns, F.expr("rank div quota").alias("round"))
+
+
 def equal_chunks(log: DataFrame, starts: DataFrame, size: int) -> DataFrame:
     """Cut each partition's pending records into adjoining ranges of ``size`` records."""
     chunk_no = floor_divide(F.col("rank"), size)
@@ -167,11 +181,6 @@ def equal_chunks(log: DataFrame, starts: DataFrame, size: int) -> DataFrame:
     )
 
 
-def pending_words(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """The offsets of the pending records, as bitmaps."""
-    return offset_words(pending_records(log, starts))
-
-
 def equal_shares(words: DataFrame, shares: int) -> DataFrame:
     """The ``until_offset`` of each run, if a partition is cut into ``shares`` runs of equal size.
 
@@ -180,7 +189,7 @@ def equal_shares(words: DataFrame, shares: int) -> DataFrame:
     quota = floor_divide(record_count() + shares - 1, shares)
     quotas = words.groupBy(*PARTITION).agg(quota.alias("quota"))
     return (
-        lookup(ranked_offsets(words), quotas, PARTITION)
+        lookup(ranked_offsets(words), materialize(quotas), PARTITION)
         .groupBy(*PARTITION, F.expr("rank div quota").alias("share"))
         .agg((F.max("msg_offset") + 1).alias("until_offset"))
         .drop("share")

@@ -1,10 +1,9 @@
 """Planning consumer capacity: who reads which partition, and how long a range will take."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.numbers import floor_divide
 from logflow.functions.payloads import payload_bytes
 from logflow.model import PARTITION, PARTITION_SCHEMA
 from logflow.operators.records import distinct_records
@@ -12,8 +11,6 @@ from logflow.operators.seek import records_between
 from logflow.plans.ordered import running, sum_of
 from logflow.plans.workspace import materialize
 
-# How many of the largest partitions, per consumer, are placed one at a time.
-LARGE_PER_CONSUMER = 8
 # A job or topic gets a coefficient of its own from this many past ranges on.
 MIN_RANGES = 3
 
@@ -32,21 +29,20 @@ def retained_bytes(log: DataFrame, bounds: DataFrame) -> DataFrame:
 def assign_consumers(sizes: DataFrame, consumers: int) -> DataFrame:
     """Add a ``consumer_no`` to materialized partition sizes so that loads come out about equal.
 
-    The few largest partitions go, largest first, to whichever consumer has least. The rest are
-    lined up and cut where they fill each consumer to a common level. No consumer exceeds the mean
-    load by more than one of its partitions.
+    A partition that exceeds the mean of what is left for the consumers that are left gets one to
+    itself, which fewer than ``consumers`` can. All others are lined up and cut into equal loads. No
+    consumer exceeds the mean load by more than one of its partitions.
     """
     size = F.col("payload_bytes")
-    largest = sizes.where(size > 0).orderBy(size.desc(), *PARTITION)
-    loads, placed = [0] * consumers, []
-    for row in largest.limit(LARGE_PER_CONSUMER * consumers).collect():
-        consumer_no = loads.index(min(loads))
-        loads[consumer_no] += row.payload_bytes
-        placed.append((row.topic, row.partition_id, consumer_no))
-    total = sizes.agg(F.sum(size)).first()[0] or 0
-    cuts = accumulate(_room(loads, total - sum(loads)))
-
-    placements = sizes.sparkSession.createDataFrame(placed, f"{PARTITION_SCHEMA}, placed INT")
+    left, alone = sizes.agg(F.sum(size)).first()[0] or 0, []
+    for row in sizes.orderBy(size.desc(), *PARTITION).limit(consumers).collect():
+        if row.payload_bytes * (consumers - len(alone)) <= left:
+            break
+        alone.append((row.topic, row.partition_id, len(alone)))
+        left -= row.payload_bytes
+    sharing = consumers - len(alone)
+
+    placements = sizes.sparkSession.createDataFrame(alone, f"{PARTITION_SCHEMA}, placed INT")
     lined_up = running(
         sizes.join(F.broadcast(placements), PARTITION, "left").withColumns(
             {"line": F.lit(0), "draw": F.xxhash64(*PARTITION)}
@@ -56,19 +52,12 @@ def assign_consumers(sizes: DataFrame, consumers: int) -> DataFrame:
         [F.shiftright("draw", 54)],
         bytes_before=sum_of(F.when(F.col("placed").isNull(), size)),
     )
-    filling = F.array_position(F.array(*(F.col("bytes_before") < cut for cut in cuts)), True) - 1
+    filling = len(alone) + floor_divide(F.col("bytes_before"), max(-(-left // sharing), 1))
     anywhere = F.pmod("draw", F.lit(consumers))
     consumer_no = F.coalesce("placed", F.when(size > 0, filling), anywhere).cast("int")
     return lined_up.select(*sizes.columns, consumer_no.alias("consumer_no"))
 
 
-def _room(loads: list[int], amount: int) -> list[int]:
-    """How much each load can take when ``amount`` raises the lowest ones to one level."""
-    sums = accumulate(sorted(loads))
-    level = min(-(-(amount + lowest) // count) for count, lowest in enumerate(sums, start=1))
-    return [max(level - load, 0) for load in loads]
-
-
 def fit_task_time(ranges: DataFrame) -> DataFrame:
     """Learn ``task_ms = overhead_ms + per_record_ms * records`` from finished, materialized ranges.
 

@@ -13,7 +13,6 @@ from logflow.functions.times import DAY, MILLISECOND, micros, micros_between, sh
 from logflow.model import ENTRY, PARTITION, SCOPE
 from logflow.operators.commits import offsets_at_polls
 from logflow.operators.ranges import count_in_ranges, records_in_ranges
-from logflow.operators.records import offset_words, record_count
 from logflow.plans.joins import lookup
 from logflow.plans.ordered import (
     max_of,
@@ -29,8 +28,8 @@ from logflow.plans.workspace import materialize
 LAG_LEVELS = {"topic": [*SCOPE, "topic"], "group": SCOPE, "namespace": ["namespace"], "all": []}
 
 _LOWEST_OFFSET = -(2**63)
-# Waiting records are summed in blocks of 2 ** 12 offsets, which is 2 ** 6 bitmap words.
-_BLOCK_BITS, _BLOCK_WORD_BITS = 12, 6
+# Append times are summarised in blocks of 2 ** 8 offsets.
+_BLOCK_BITS = 8
 
 
 def lag_rollup(starts: DataFrame) -> DataFrame:
@@ -153,38 +152,60 @@ def with_waiting_records(stuck: DataFrame, log: DataFrame, grace: timedelta) ->
     """Keep the materialized ``standstills`` that ignored records, and count those records.
 
     A record was ignored if it lies at or above the offset and came at least ``grace`` before the
-    last commit. Blocks of the log that qualify as a whole are counted from a summary; only those
-    that the offset or the time cuts through are read record by record.
+    last commit. Append times mostly rise with the offsets. So below some offset all records are old
+    enough and are counted by their ranks, from another on none is, and only the stretch between the
+    two is read record by record.
     """
-    deadline = shifted("last_at", -grace)
-    first_block = F.shiftright("stuck_offset", _BLOCK_BITS)
-    lowest = stuck.groupBy(*PARTITION).agg(F.min("stuck_offset").alias("lowest"))
+    lowest = materialize(stuck.groupBy(*PARTITION).agg(F.min("stuck_offset").alias("lowest")))
     unread = lookup(log, lowest, PARTITION).where(F.col("msg_offset") >= F.col("lowest"))
-    blocks = materialize(
-        offset_words(unread, oldest=F.min("appended_at"), newest=F.max("appended_at"))
-        .groupBy(*PARTITION, F.shiftright("word", _BLOCK_WORD_BITS).alias("block"))
-        .agg(record_count(), F.min("oldest").alias("oldest"), F.max("newest").alias("newest"))
-    )
-    touched = lookup(blocks, stuck, PARTITION).where(
-        (F.col("block") >= first_block) & (F.col("oldest") <= deadline)
-    )
-    is_whole = (F.col("block") > first_block) & (F.col("newest") <= deadline)
-    by_block = unread.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
-    cut = lookup(by_block, touched.where(~is_whole), [*PARTITION, "block"]).where(
-        (F.col("msg_offset") >= F.col("stuck_offset")) & (F.col("appended_at") <= deadline)
-    )
-    details = [name for name in stuck.columns if name not in PARTITION]
-    counted = offset_words(cut, *details).withColumn("records", F.bit_count("mask"))
-    columns = [*stuck.columns, "records"]
+    zones = materialize(
+        _deadline_zones(stuck.withColumn("deadline", shifted("last_at", -grace)), unread)
+    )
+    border = F.greatest("stuck_offset", F.least("all_old_below", "none_old_from"))
+    certain = zones.withColumns({"from_offset": F.col("stuck_offset"), "until_offset": border})
+    doubtful = zones.withColumns({"from_offset": border, "until_offset": F.col("none_old_from")})
+    checked = records_in_ranges(unread, doubtful, "appended_at")
+    checked = checked.where(F.col("appended_at") <= F.col("deadline"))
     return (
-        touched.where(is_whole)
-        .select(*columns)
-        .unionByName(counted.select(*columns))
+        count_in_ranges(unread, certain)
+        .select(*stuck.columns, "records")
+        .unionByName(checked.select(*stuck.columns, F.lit(1).alias("records")))
         .groupBy(*stuck.columns)
         .agg(F.sum("records").alias("waiting_records"))
+        .where(F.col("waiting_records") > 0)
     )
 
 
+def _deadline_zones(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``all_old_below`` and ``none_old_from`` for each ``deadline`` that some record meets.
+
+    The deadlines are placed on a timeline among the oldest and newest times of the log's blocks.
+    """
+    blocks = log.groupBy(*PARTITION, F.shiftright("msg_offset", _BLOCK_BITS)).agg(
+        F.min("appended_at").alias("oldest"),
+        F.max("appended_at").alias("newest"),
+        F.min("msg_offset").alias("begin"),
+        (F.max("msg_offset") + 1).alias("end"),
+    )
+    both_ends = F.expr("stack(2, newest, begin, NULL, oldest, NULL, end) AS (at, begin, end)")
+    times = blocks.select(*PARTITION, both_ends, F.lit(False).alias("asks"))
+    deadlines = rows.select(*PARTITION, F.col("deadline").alias("at")).distinct()
+    deadlines = deadlines.withColumn("asks", F.lit(True))
+    timeline = running(
+        times.unionByName(deadlines, allowMissingColumns=True),
+        PARTITION,
+        ["at", "asks"],
+        time_blocks("at", DAY),
+        all_old_below=min_of("begin", after=True),
+        none_old_from=max_of("end"),
+    )
+    zones = timeline.where(F.col("asks") & F.col("none_old_from").isNotNull())
+    zones = zones.select(
+        *PARTITION, F.col("at").alias("deadline"), "all_old_below", "none_old_from"
+    )
+    return rows.join(zones, [*PARTITION, "deadline"])
+
+
 def commit_latency(commits: DataFrame, log: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Quantiles of the time from a record's append to the first commit past it, by scope and topic.
 

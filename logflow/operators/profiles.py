@@ -17,6 +17,7 @@ from logflow.plans.ordered import time_blocks, with_previous
 from logflow.plans.workspace import materialize
 
 _KEY = ["topic", "key_text"]
+_SAMPLE_SLICES = 256
 _WEEK = 7
 
 
@@ -145,13 +146,11 @@ def heavy_keys(log: DataFrame, min_percent: int) -> DataFrame:
 def sample_by_topic(log: DataFrame, size: int) -> DataFrame:
     """The rows of up to ``size`` records of each topic: those whose addresses hash lowest.
 
-    Only addresses are ranked, and Spark keeps each task's best before it shuffles.
+    Only addresses are ranked, first within a few hundred random slices of a topic, so that no task
+    sorts a whole one however large ``size`` is.
     """
-    draw = Window.partitionBy("topic").orderBy(F.xxhash64(*ADDRESS), *ADDRESS)
-    drawn = (
-        word_offsets(offset_words(log))
-        .withColumn("place", F.row_number().over(draw))
-        .where(F.col("place") <= size)
-        .select(*ADDRESS)
-    )
-    return lookup(log, materialize(drawn), ADDRESS, "left_semi")
+    drawn = word_offsets(offset_words(log)).select(*ADDRESS, F.xxhash64(*ADDRESS).alias("draw"))
+    for group in (["topic", F.pmod("draw", F.lit(_SAMPLE_SLICES))], ["topic"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", *ADDRESS))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= size)
+    return lookup(log, materialize(drawn.select(*ADDRESS)), ADDRESS, "left_semi")

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
-from logflow.functions.numbers import or_zero
+from logflow.functions.numbers import or_zero, sums
 from logflow.functions.offsets import offset_within, width
-from logflow.functions.payloads import payload_bytes
 from logflow.functions.times import utc_day
-from logflow.model import PARTITION
-from logflow.operators.records import distinct_records, offset_words, record_count, word_offsets
+from logflow.model import ADDRESS, PARTITION
+from logflow.operators.records import offset_words, record_count, word_offsets
 from logflow.operators.seek import unread_records
 from logflow.plans.joins import join_ranges
 from logflow.plans.ordered import running, sum_of
@@ -47,9 +46,11 @@ def records_in_ranges(log: DataFrame, ranges: DataFrame, *columns: Column | str)
     blocks = pieces.where(low <= high).select(
         *ranges.columns, F.explode(F.sequence(_block(low), _block(high))).alias("_block")
     )
+    # Copies of a record share its block, so the one shuffle serves both to drop them and to join.
     return (
-        distinct_records(log, *columns)
-        .withColumn("_block", _block("msg_offset"))
+        log.select(*ADDRESS, *columns, _block("msg_offset").alias("_block"))
+        .repartition(*PARTITION, "_block")
+        .distinct()
         .join(blocks, [*PARTITION, "_block"])
         .where(offset_within("from_offset", "until_offset"))
         .drop("_block")
@@ -69,6 +70,16 @@ def ranked_offsets(words: DataFrame) -> DataFrame:
     return word_offsets(ranked_words(words)).withColumn("rank", rank)
 
 
+def ranked_records(rows: DataFrame) -> DataFrame:
+    """Each record once, with its ``rank`` in its partition from 0. Payloads are shuffled once."""
+    ranks = ranked_words(offset_words(rows))
+    by_word = rows.withColumn("word", bitmaps.word_of("msg_offset")).repartition(*PARTITION, "word")
+    rank = F.col("records_before") + bitmaps.count_below("msg_offset")
+    return by_word.distinct().join(ranks, [*PARTITION, "word"]).select(
+        *rows.columns, rank.alias("rank")
+    )
+
+
 def count_in_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``records`` to each of the distinct ``ranges``, without listing those records.
 
@@ -116,15 +127,14 @@ def batch_sizes(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def next_ranges(positions: DataFrame, records: DataFrame) -> DataFrame:
-    """The ranges of a batch of distinct ``records``: one for each partition's ``from_offset``.
+def next_ranges(positions: DataFrame, census: DataFrame) -> DataFrame:
+    """The ranges of a batch, from its ``word_census``: one for each partition's ``from_offset``.
 
     An idle partition gets an empty range. Late records are counted but never move a range back.
     """
-    seen = records.groupBy(*PARTITION).agg(
-        (F.max("msg_offset") + 1).alias("end_offset"),
-        F.count("*").alias("records"),
-        F.sum(payload_bytes()).alias("payload_bytes"),
+    end_offset = F.max(bitmaps.highest_offset(F.col("mask"))) + 1
+    seen = census.groupBy(*PARTITION).agg(
+        end_offset.alias("end_offset"), record_count(), *sums("payload_bytes")
     )
     return positions.join(seen, PARTITION, "left").select(
         *PARTITION,

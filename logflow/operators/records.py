@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
-from logflow.functions.numbers import explode_numbers
-from logflow.functions.payloads import key_text, message
+from logflow.functions.numbers import explode_numbers, sums
+from logflow.functions.payloads import key_text, message, payload_bytes
+from logflow.functions.times import HOUR, interval_number
 from logflow.model import ADDRESS, PARTITION
+from logflow.plans.joins import measure
+
+MAX_LISTED_HOURS = 10_000
 
 
 def subscribe(rows: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -70,14 +74,61 @@ def word_offsets(words: DataFrame, mask: Column | str = "mask") -> DataFrame:
 
 def without_records(records: DataFrame, words: DataFrame) -> DataFrame:
     """Drop the records whose offsets are marked in ``words``."""
-    marked = words.select(*(F.col(name).alias(f"_{name}") for name in (*PARTITION, "word", "mask")))
-    is_marked = [
-        F.col("topic") == F.col("_topic"),
-        F.col("partition_id") == F.col("_partition_id"),
-        bitmaps.word_of("msg_offset") == F.col("_word"),
-        bitmaps.bit_of("msg_offset").bitwiseAND(F.col("_mask")) != 0,
-    ]
-    return records.join(marked, is_marked, "left_anti")
+    return _match_marks(records, words, "left_anti")
+
+
+def word_census(rows: DataFrame) -> DataFrame:
+    """What ``offset_words`` gives by ``hour`` of appending, with the records' ``payload_bytes``.
+
+    ``repeated`` marks the offsets that have several rows. No payload is shuffled.
+    """
+    word, bit = bitmaps.word_of("msg_offset").alias("word"), bitmaps.bit_of("msg_offset")
+    return (
+        rows.select(*ADDRESS, word, hour_of("appended_at"), payload_bytes())
+        .repartition(*PARTITION, "word")
+        .groupBy(*ADDRESS, "word", "hour", "payload_bytes")
+        .count()
+        .groupBy(*PARTITION, "word", "hour")
+        .agg(
+            F.bit_or(bit).alias("mask"),
+            F.bit_or(F.when(F.col("count") > 1, bit)).alias("repeated"),
+            *sums("payload_bytes"),
+        )
+    )
+
+
+def each_once(rows: DataFrame, census: DataFrame) -> DataFrame:
+    """One row per record. Only the records that the ``word_census`` found repeated are shuffled.
+
+    If those are too many to broadcast, all are.
+    """
+    repeated = census.where(F.col("repeated").isNotNull())
+    repeated = repeated.select(*PARTITION, "word", F.col("repeated").alias("mask"))
+    size, fits = measure(repeated)
+    if size == 0:
+        return rows
+    if not fits:
+        return rows.distinct()
+    copies = _match_marks(rows, F.broadcast(repeated), "left_semi")
+    return without_records(rows, F.broadcast(repeated)).union(copies.distinct())
+
+
+def hour_of(time: str) -> Column:
+    """The ``hour`` of a time, counted from the Unix epoch."""
+    return interval_number(time, HOUR).alias("hour")
+
+
+def in_hours_of(rows: DataFrame, time: str) -> Column:
+    """A literal condition on ``hour`` that holds for the hours in which ``rows`` have a ``time``.
+
+    Unlike their span, it stays narrow when a few rows are far off. Only if the hours are too many
+    to list is it their span.
+    """
+    hours = rows.where(F.col(time).isNotNull()).select(hour_of(time)).distinct()
+    listed = [row.hour for row in hours.limit(MAX_LISTED_HOURS + 1).collect()]
+    if len(listed) > MAX_LISTED_HOURS:
+        return F.col("hour").between(*hours.agg(F.min("hour"), F.max("hour")).first())
+    return F.expr(f"hour IN ({', '.join(map(str, listed))})") if listed else F.lit(False)
 
 
 def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
@@ -85,3 +136,14 @@ def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
     ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
     return first, last
+
+
+def _match_marks(records: DataFrame, words: DataFrame, how: str) -> DataFrame:
+    marked = words.select(*(F.col(name).alias(f"_{name}") for name in (*PARTITION, "word", "mask")))
+    is_marked = [
+        F.col("topic") == F.col("_topic"),
+        F.col("partition_id") == F.col("_partition_id"),
+        bitmaps.word_of("msg_offset") == F.col("_word"),
+        bitmaps.bit_of("msg_offset").bitwiseAND(F.col("_mask")) != 0,
+    ]
+    return records.join(marked, is_marked, how)

@@ -1,9 +1,10 @@
 """Reading each partition of a log from a position of its own."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logflow.functions.offsets import offset_within
@@ -12,40 +13,44 @@ from logflow.plans.joins import lookup
 
 # At around 100 terms the generated scan loop gets too large for the JVM to compile.
 MAX_SEEK_TERMS = 48
-# A list of topics is a single term, but every task carries it.
-MAX_LISTED_TOPICS = 2000
+# Every task carries the names in the condition, so only so many partitions are named.
+MAX_LISTED_PARTITIONS = 2000
 
 
-def seek_filter(starts: DataFrame) -> Column:
-    """A literal condition that holds for every record at or above its partition's start.
+def seek_filter(table: DataFrame, low: str, high: str | None = None) -> Column:
+    """A literal condition that holds for the records that a table of partitions asks for.
 
-    Spark pushes literals down to Parquet, where they skip folders and row groups; it cannot do that
-    with bounds that come from a join. The longer the assignment, the coarser the condition: it
-    names partitions, then topics with their lowest start, then just topics, then nothing. It only
-    spares reading, and the join that follows stays exact.
+    They run from column ``low`` to below column ``high``. Spark pushes literals down to Parquet,
+    where they skip folders and row groups; it cannot do that with bounds that come from a join.
+    The partitions that start highest, which hold most, get a term each. The others share terms with
+    those that start near them. This only spares reading, and the join that follows stays exact.
     """
-    topics = (
-        starts.groupBy("topic")
-        .agg(F.min("start_offset").alias("start_offset"), F.count("*").alias("partitions"))
-        .limit(MAX_LISTED_TOPICS + 1)
-        .collect()
-    )
-    if len(topics) > MAX_LISTED_TOPICS:
-        return F.lit(True)
-    if len(topics) > MAX_SEEK_TERMS:
-        return F.col("topic").isin([row.topic for row in topics])
-    keys, floors = ["topic"], topics
-    if sum(row.partitions for row in topics) <= MAX_SEEK_TERMS:
-        keys, floors = PARTITION, starts.limit(MAX_SEEK_TERMS).collect()
-    terms = (
-        reduce(
-            operator.and_,
-            (F.col(key) == floor[key] for key in keys),
-            F.col("msg_offset") >= floor.start_offset,
+    spans = table.select(*PARTITION, F.col(low).alias("low"), F.col(high or low).alias("high"))
+    listed = spans.orderBy(F.desc("low"), *PARTITION).limit(MAX_LISTED_PARTITIONS + 1).collect()
+    own = MAX_SEEK_TERMS if len(listed) <= MAX_SEEK_TERMS else MAX_SEEK_TERMS // 2
+    size = max(-(-len(listed[own:]) // (MAX_SEEK_TERMS // 2)), 1)
+    groups = [[row] for row in listed[:own]]
+    groups += [listed[first : first + size] for first in range(own, len(listed), size)]
+
+    def within(lowest: int, highest: int) -> Column:
+        offset = F.col("msg_offset")
+        return offset >= lowest if high is None else (offset >= lowest) & (offset < highest)
+
+    terms = [
+        _is_among(group, "topic")
+        & _is_among(group, "partition_id")
+        & within(group[-1].low, max(row.high for row in group))
+        for group in groups
+    ]
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        others = spans.where(F.col("low") <= listed[-1].low)
+        first, last, lowest, highest = others.agg(
+            F.min("topic"), F.max("topic"), F.min("low"), F.max("high")
+        ).first()
+        return reduce(
+            operator.or_, terms, F.col("topic").between(first, last) & within(lowest, highest)
         )
-        for floor in floors
-    )
-    return reduce(operator.or_, terms, F.lit(False))
+    return _is_among(listed, "topic") & reduce(operator.or_, terms) if terms else F.lit(False)
 
 
 def records_between(log: DataFrame, table: DataFrame, low: str, high: str) -> DataFrame:
@@ -63,16 +68,22 @@ def records_from(log: DataFrame, starts: DataFrame) -> DataFrame:
 
 def unread_records(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Like ``records_from``, for a stored log in which reading can skip ahead."""
-    return records_from(log.where(seek_filter(starts)), starts)
+    return records_from(log.where(seek_filter(starts, "start_offset")), starts)
 
 
 def pending_records(log: DataFrame, starts: DataFrame) -> DataFrame:
     """The unread rows that the brokers had when the bounds were taken."""
-    return unread_records(log, starts).where(F.col("msg_offset") < F.col("latest_offset"))
+    return _seek_between(log, starts, "start_offset", "latest_offset")
 
 
 def read_ranges(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """The log rows in materialized ``ranges``, one per partition, with their range's columns."""
-    unread = unread_records(log, ranges.withColumnRenamed("from_offset", "start_offset"))
-    inside = unread.where(F.col("msg_offset") < F.col("until_offset"))
-    return inside.withColumnRenamed("start_offset", "from_offset")
+    return _seek_between(log, ranges, "from_offset", "until_offset")
+
+
+def _seek_between(log: DataFrame, table: DataFrame, low: str, high: str) -> DataFrame:
+    return records_between(log.where(seek_filter(table, low, high)), table, low, high)
+
+
+def _is_among(rows: Sequence[Row], column: str) -> Column:
+    return F.col(column).isin(sorted({row[column] for row in rows}))

@@ -18,6 +18,13 @@ def resolve_starts(bounds: DataFrame, saved: DataFrame) -> DataFrame:
     return bounds.join(saved, PARTITION, "left").withColumn("start_offset", start_offset())
 
 
+def unsaved_from_earliest(starts: DataFrame) -> DataFrame:
+    """Start the partitions without a saved offset at their earliest record, even below 0."""
+    unsaved = F.col("committed_offset").isNull()
+    start = F.when(unsaved, F.col("earliest_offset")).otherwise(F.col("start_offset"))
+    return starts.withColumn("start_offset", start)
+
+
 def job_starts(jobs: DataFrame, bounds: DataFrame, commits: DataFrame) -> DataFrame:
     """What ``resolve_starts`` gives, for every job with a group at once."""
     assigned = assignments(with_group(jobs).select("job_id", *SCOPE, "topic_list"), bounds)

@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
 
-from logflow.functions.numbers import explode_numbers
+from logflow.functions.numbers import explode_numbers, or_zero
 
 BROADCAST_ROWS = "spark.logflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = "spark.logflow.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
 # A table is repeated under as many salts as keep it below this many rows, within these limits.
 SALTED_ROWS = 32_000_000
 MIN_SALTS, MAX_SALTS = 2, 64
@@ -21,14 +24,14 @@ _CELL_SHIFTS = range(0, 64, _CELL_BITS)
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join large, skewed ``rows`` to a narrow ``table``, such as one with a row per partition.
 
-    The table is counted first, so materialize it if it is costly. Up to
-    ``spark.logflow.broadcastRows`` it is broadcast and ``rows`` do not move. A larger table is
-    repeated under several salts, which spreads each key of ``rows`` over as many tasks. As no later
-    step can build on a salted partitioning, adaptive execution is free to split those further.
-    ``how`` is inner, left, left_semi or left_anti.
+    The table is measured first, so materialize it if it is costly. If it is small enough it is
+    broadcast and ``rows`` do not move. A larger table is repeated under several salts, which
+    spreads each key of ``rows`` over as many tasks. As no later step can build on a salted
+    partitioning, adaptive execution is free to split those further. ``how`` is inner, left,
+    left_semi or left_anti.
     """
-    size = table.count()
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS))):
+    size, fits = measure(table)
+    if fits:
         return rows.join(F.broadcast(table), list(on), how)
     salts = max(MIN_SALTS, min(MAX_SALTS, SALTED_ROWS // max(size, 1)))
     # The input task is the salt: it also separates identical rows, and a retried task repeats it.
@@ -37,6 +40,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def measure(table: DataFrame) -> tuple[int, bool]:
+    """A table's rows, and whether it may be broadcast.
+
+    The limits are ``spark.logflow.broadcastRows`` and ``spark.logflow.broadcastBytes``.
+    """
+    widths = (_width(F.col(field.name), field.dataType) for field in table.schema)
+    size, weight = table.agg(F.count("*"), or_zero(F.sum(sum(widths, F.lit(0))))).first()
+    setting = table.sparkSession.conf.get
+    most_rows = int(setting(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+    most_bytes = int(setting(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return size, size <= most_rows and weight <= most_bytes
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -81,3 +97,10 @@ def join_ranges(
 
 def _cell(position: Column) -> Column:
     return F.call_function("shiftright", position, F.col("_shift"))
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a row. A nested one is weighed by its text."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + or_zero(F.octet_length(value))
+    return F.lit(8) if isinstance(kind, AtomicType) else _width(value.cast("string"), StringType())

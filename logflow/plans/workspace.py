@@ -63,13 +63,13 @@ class Scratch:
         self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
         Location(self._spark, self._folder).remove()
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Like ``materialize``, for the length of the block."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+    def table(self, rows: DataFrame, *folders: str) -> DataFrame:
+        """Like ``materialize``, for the length of the block, in subfolders by some columns."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", *folders)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, *folders: str) -> DataFrame:
+    rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

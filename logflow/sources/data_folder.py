@@ -6,7 +6,8 @@ offsets that consumers are saving.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logflow.sources.offset_store import commit_files, read_commits
+from logflow.sources.offset_store import is_store, read_commits
+from logflow.sources.spans import SpanIndex
 from logflow.sources.tables import SCHEMAS, stream_files, table_path
 
 COMMITS = "offset_commits"
@@ -28,5 +29,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one of the input tables as files are added to it."""
     path = table_path(data_dir, name)
-    files = commit_files(spark, path) if name == COMMITS else path
-    return stream_files(spark, files, SCHEMAS[name])
+    if is_store(spark, path):
+        raise ValueError(f"{path} is a store, whose files count only once they are published")
+    return stream_files(spark, path, SCHEMAS[name])
+
+
+def seek_log(spark: SparkSession, data_dir: str, starts: DataFrame) -> DataFrame:
+    """The log without the files that its index shows to lie below ``starts``, if it has one."""
+    index = SpanIndex(spark, table_path(data_dir, "log_records"))
+    return index.skip_files(read_table(spark, data_dir, "log_records"), starts, "start_offset")

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,14 +30,29 @@ class Location:
         """Create an empty file, unless there is one."""
         self._files.createNewFile(self._path)
 
+    def qualified(self) -> str:
+        """The path in full, as it is valid from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, content: bytes) -> None:
-        """Create a small file. It is an error if there is one already."""
-        stream = self._files.create(self._path, False)
+        """Create a small file all at once, unless there is one."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            self._files.delete(draft, False)
 
     def remove(self) -> None:
-        """Remove a working folder that this run has made, with all that is in it."""
+        """Remove a file or folder that this run has made."""
         self._files.delete(self._path, True)

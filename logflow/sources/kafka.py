@@ -31,10 +31,6 @@ class KafkaLog:
 
     ordered = True
 
-    @property
-    def rate_limited(self) -> bool:
-        return self.records_per_batch is not None
-
     def bounds(self, topics: Sequence[str] | None) -> DataFrame:
         """Ask the brokers, which also know their empty partitions."""
         kafka = self.spark._jvm.org.apache.kafka
@@ -46,7 +42,7 @@ class KafkaLog:
     def stream(self, starts: DataFrame) -> DataFrame:
         """Read exactly the partitions in ``starts``; any added later wait for the next run."""
         options = self._options(starts, "start_offset")
-        if self.rate_limited:
+        if self.records_per_batch is not None:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return as_log_records(self.spark.readStream.format("kafka").options(**options).load())
 

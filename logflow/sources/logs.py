@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators.archive import extents
 from logflow.operators.records import subscribe
-from logflow.operators.seek import seek_filter
-from logflow.sources.tables import LOG_SCHEMA, SCHEMAS, stream_files, table_path
+from logflow.operators.seek import read_ranges, seek_filter
+from logflow.sources.spans import SpanIndex
+from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, SCHEMAS, stream_files, table_path
 
 
 class LogSource(Protocol):
@@ -17,8 +18,6 @@ class LogSource(Protocol):
 
     # Whether each partition's records come once and in offset order.
     ordered: bool
-    # Whether a backlog is cut into several batches.
-    rate_limited: bool
 
     def bounds(self, topics: Sequence[str] | None) -> DataFrame:
         """``earliest_offset`` and ``latest_offset`` of these topics' partitions; None means all."""
@@ -33,13 +32,13 @@ class ParquetLog:
 
     ``bounds_path`` names a table of what the brokers hold. Without it the bounds are taken from the
     files, which cannot show an empty partition. Set ``ordered`` if rows are never repeated or
-    late: a consumer then shuffles no records.
+    late: a consumer then need not look for repeats. If the archive has a ``SpanIndex``, only the
+    files that hold wanted offsets are opened.
     """
 
     spark: SparkSession
     path: str
     bounds_path: str | None = None
-    files_per_batch: int | None = None
     ordered: bool = False
 
     @classmethod
@@ -48,17 +47,25 @@ class ParquetLog:
         records, bounds = (table_path(data_dir, n) for n in ("log_records", "partition_bounds"))
         return cls(spark, records, bounds)
 
-    @property
-    def rate_limited(self) -> bool:
-        return self.files_per_batch is not None
-
     def bounds(self, topics: Sequence[str] | None) -> DataFrame:
         if self.bounds_path is None:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
-            return extents(subscribe(log, topics))
+            return extents(subscribe(self._scan(), topics))
         table = self.spark.read.schema(SCHEMAS["partition_bounds"]).parquet(self.bounds_path)
         return subscribe(table, topics)
 
     def stream(self, starts: DataFrame) -> DataFrame:
-        files = stream_files(self.spark, self.path, LOG_SCHEMA, self.files_per_batch)
-        return files.where(seek_filter(starts))
+        files = stream_files(self.spark, self.path, LOG_SCHEMA)
+        needed = self._index.skip_files(files, starts, "start_offset")
+        return needed.where(seek_filter(starts, "start_offset"))
+
+    def read(self, ranges: DataFrame) -> DataFrame:
+        """The rows in materialized ``ranges``, one per partition, with their range's columns."""
+        needed = self._index.skip_files(self._scan(), ranges, "from_offset", "until_offset")
+        return read_ranges(needed, ranges)
+
+    @property
+    def _index(self) -> SpanIndex:
+        return SpanIndex(self.spark, self.path)
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).select(*LOG_COLUMNS)

@@ -15,6 +15,7 @@ from logflow.sources.tables import COMMITS_SCHEMA
 
 _TABLE = "commits"
 _HISTORY = "history"
+_HISTORY_NOTE = "_history"
 # The rows of one write are numbered in this many interleaved lanes, which can run in parallel.
 _LANES = 1024
 
@@ -23,8 +24,9 @@ class OffsetStore:
     """Saved offsets of any number of scopes, in one folder.
 
     A folder that does not exist yet reads as empty. ``history`` names a table of commits, or
-    another store, to start from; it is read in place and never changed. Each write is atomic.
-    Different scopes may write at the same time, but there is no lock between writers of one scope.
+    another store, to start from; it is read in place and never changed. The first write notes it in
+    the store, which can then be opened by its folder alone. Each write is atomic. Different scopes
+    may write at the same time, but there is no lock between writers of one scope.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: str | None = None):
@@ -33,13 +35,20 @@ class OffsetStore:
         # Saving into a plain table would hide its rows, and every group in it would start over.
         if not self.parts.exists() and _holds_parquet(Location(spark, path)):
             raise ValueError(f"{path} is a plain table; give it as the history of a new store")
-        self._history = history
-        self._highest_seq: int | None = None
+        self._history_note = Location(spark, f"{self.parts.path}/{_HISTORY_NOTE}")
+        self._history = history and Location(spark, history).qualified()
+        if self._history_note.exists():
+            noted = self._history_note.read().decode()
+            if self._history not in (None, noted):
+                raise ValueError(f"{path} starts from {noted}, not from {history}")
+            self._history = noted
+        self._highest_seq = 0
+        self._numbered_parts: set[str] = set()
         self._own_parts: list[str] = []
 
     def commits(self) -> DataFrame:
         """All commits as of this call. Later writes do not change the returned rows."""
-        return self._read(self._live_parts())
+        return self.read_parts(self.live_parts())
 
     def current(self) -> DataFrame:
         """The newest commit of every scope and partition."""
@@ -68,41 +77,51 @@ class OffsetStore:
         )
         written = Observation()
         commits = commits.observe(written, F.max("commit_seq").alias("highest"))
-        self._own_parts.append(self.parts.publish({_TABLE: commits}, first_seq))
+        self._own_parts.append(self._publish(commits, first_seq))
         self._highest_seq = written.get["highest"] or first_seq
         # A consumer saves every few seconds. It merges its own small parts, dropping no commit.
         self._own_parts = self.parts.fold(
-            self._own_parts, lambda parts: {_TABLE: self._read(parts).hint("rebalance")}
+            self._own_parts, lambda parts: {_TABLE: self.read_parts(parts).hint("rebalance")}
         )
+        self._numbered_parts.update(self._own_parts)
 
     def compact(self, keep_since: datetime) -> None:
         """Replace all parts by one that has the current offsets and the commits since a moment."""
-        parts = self._live_parts()
+        parts = self.live_parts()
         # Sorted by scope, the table lets a starting consumer skip the rows of all other groups.
-        kept = commits_to_keep(self._read(parts), keep_since).orderBy(*ENTRY, "commit_seq")
-        self.parts.publish({_TABLE: kept}, time.time_ns(), replaces=parts)
+        kept = commits_to_keep(self.read_parts(parts), keep_since).orderBy(*ENTRY, "commit_seq")
+        self._publish(kept, time.time_ns(), replaces=parts)
 
-    def _live_parts(self) -> list[str]:
+    def live_parts(self) -> list[str]:
+        """The published parts that hold the commits, the history among them."""
         adopted = self._history is not None and _HISTORY not in self.parts.retired()
         return [_HISTORY] * adopted + self.parts.live()
 
-    def _read(self, parts: Sequence[str]) -> DataFrame:
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The commits in some of the ``live_parts``."""
         written = [part for part in parts if part != _HISTORY]
         if written == list(parts):
             return self.parts.read(written, _TABLE, COMMITS_SCHEMA)
         history = read_commits(self.spark, self._history)
-        return self._read(written).unionByName(history) if written else history
+        return self.read_parts(written).unionByName(history) if written else history
+
+    def _publish(self, commits: DataFrame, number: int, replaces: Sequence[str] = ()) -> str:
+        if self._history is not None and not self._history_note.exists():
+            self._history_note.write(self._history.encode())
+        return self.parts.publish({_TABLE: commits}, number, replaces)
 
     def _next_seq(self) -> int:
-        """A number above all in the store.
+        """A number above all that have been published, whatever their writers' clocks said.
 
-        Writers number from the clock, so the time alone outranks what others have written since
-        the last look. Only a store that is ahead of the clock must be read for every write.
+        Only parts that are new since the last look are read. The clock merely keeps apart the
+        numbers of writers that overlap.
         """
-        now = time.time_ns()
-        if self._highest_seq is None or self._highest_seq >= now:
-            self._highest_seq = self.commits().agg(F.max("commit_seq")).first()[0] or 0
-        return max(self._highest_seq + 1, now)
+        live = self.live_parts()
+        if new := [part for part in live if part not in self._numbered_parts]:
+            highest = self.read_parts(new).agg(F.max("commit_seq")).first()[0] or 0
+            self._highest_seq = max(self._highest_seq, highest)
+        self._numbered_parts = set(live)
+        return max(self._highest_seq + 1, time.time_ns())
 
 
 def is_store(spark: SparkSession, path: str) -> bool:
@@ -117,10 +136,5 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMITS_SCHEMA).parquet(path)
 
 
-def commit_files(spark: SparkSession, path: str) -> str:
-    """What a file stream should watch to follow a store or a plain table. Rows can repeat."""
-    return f"{path}/*/{_TABLE}" if is_store(spark, path) else path
-
-
 def _holds_parquet(location: Location) -> bool:
     return location.is_file() or any(name.endswith(".parquet") for name in location.children())

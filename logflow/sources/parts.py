@@ -1,7 +1,8 @@
 """All-or-nothing writes on plain Parquet.
 
 Every write goes to a folder of its own, a part, and counts only once its marker file exists. A job
-that stops midway leaves a part without a marker, which readers never see.
+that stops midway leaves a part without a marker, which readers never see. A writer takes back the
+markers of its own parts once it has folded them, so a reader lists only a few dozen names.
 """
 
 import uuid
@@ -26,6 +27,7 @@ class PartFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._own_parts: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any part has been published."""
@@ -38,7 +40,7 @@ class PartFolder:
         return sorted(set(self._marker(_PUBLISHED).children()) - retired)
 
     def retired(self) -> list[str]:
-        """The parts that later ones replace. They are not read again and may be removed."""
+        """The parts that another writer has replaced. They are not read again."""
         return sorted(self._marker(_RETIRED).children())
 
     def read(self, parts: Sequence[str], table: str, schema: str) -> DataFrame:
@@ -58,8 +60,13 @@ class PartFolder:
         for name, rows in tables.items():
             rows.write.parquet(f"{self.path}/{part}/{name}")
         self._marker(_PUBLISHED, part).touch()
+        self._own_parts.add(part)
         for old in replaces:
-            self._marker(_RETIRED, old).touch()
+            if old in self._own_parts:
+                self._marker(_PUBLISHED, old).remove()
+                self._own_parts.remove(old)
+            else:
+                self._marker(_RETIRED, old).touch()
         return part
 
     def fold(self, parts: Sequence[str], combine: Callable[[list[str]], Tables]) -> list[str]:

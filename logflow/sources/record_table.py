@@ -11,6 +11,7 @@ from logflow.operators.records import offset_words, time_span, without_records
 from logflow.plans.workspace import materialize
 from logflow.sources.files import Location
 from logflow.sources.sinks import appender, read_output
+from logflow.sources.spans import SpanIndex
 from logflow.sources.tables import LOG_SCHEMA
 
 APPEND_DAY = "append_day"
@@ -20,13 +21,17 @@ class RecordTable:
     """An ordinary partitioned table that is its own memory of what has been loaded.
 
     ``folders`` may hold ``topic`` and ``append_day``, the UTC date of ``appended_at``. There is one
-    writer at a time.
+    writer at a time. With ``indexed``, each load also notes which offsets its files hold, so that
+    consumers and range reads open only the files that they need.
     """
 
-    def __init__(self, spark: SparkSession, path: str, folders: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, folders: Sequence[str] = (), indexed: bool = True
+    ):
         self.spark = spark
         self.path = path
         self._folders = list(folders)
+        self._indexed = indexed
         self._schema = f"{LOG_SCHEMA}, {APPEND_DAY} DATE" if APPEND_DAY in folders else LOG_SCHEMA
 
     def read(self) -> DataFrame:
@@ -49,6 +54,8 @@ class RecordTable:
             *self._folders, *ADDRESS
         )
         appender(arranged).partitionBy(*self._folders).parquet(self.path)
+        if self._indexed:
+            SpanIndex(self.spark, self.path).update()
 
     def _appended_alongside(self, records: DataFrame) -> DataFrame:
         """Copies of a record share its append time, so only that stretch of the table is read."""

@@ -20,11 +20,15 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class StateTable:
-    """The declaration of a table. Without ``keys``, its rows just accumulate."""
+    """The declaration of a table. Without ``keys``, its rows just accumulate.
+
+    Files are sorted by ``layout``, so that a condition on that column skips most of their pages.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    layout: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -85,12 +89,18 @@ class StateStore:
         return self._folder.read(parts, table.name, schema)
 
     def _combined(self, parts: Sequence[str]) -> Tables:
-        return {table.name: _newest(table, self._versions(table, parts)) for table in self._tables}
+        return {table.name: _folded(table, self._versions(table, parts)) for table in self._tables}
 
 
 def _stamped(table: StateTable, rows: DataFrame, version: int) -> DataFrame:
     deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-    return rows.select(*table.columns, deleted, F.lit(version).cast("long").alias(_VERSION))
+    stamped = rows.select(*table.columns, deleted, F.lit(version).cast("long").alias(_VERSION))
+    return stamped.sortWithinPartitions(table.layout) if table.layout else stamped
+
+
+def _folded(table: StateTable, versions: DataFrame) -> DataFrame:
+    newest = _newest(table, versions)
+    return newest.orderBy(table.layout, F.xxhash64("*")) if table.layout else newest
 
 
 def _newest(table: StateTable, versions: DataFrame) -> DataFrame:

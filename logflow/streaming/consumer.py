@@ -9,26 +9,29 @@ import logging
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logflow.functions.numbers import sums
-from logflow.model import PARTITION, PARTITION_SCHEMA, Scope
+from logflow.model import ADDRESS, PARTITION, PARTITION_SCHEMA, Scope
+from logflow.operators.backlog import with_rounds
 from logflow.operators.ranges import next_ranges
+from logflow.operators.records import each_once, record_count, word_census
 from logflow.operators.seek import records_from
 from logflow.operators.starts import resolve_starts
-from logflow.plans.workspace import cached, materialize, new_folder
+from logflow.plans.workspace import Scratch, cached, new_folder
 from logflow.sources.logs import LogSource
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import read_output, write_table
 from logflow.sources.state import StateStore
 from logflow.sources.tables import LOG_SCHEMA, empty_table
 from logflow.streaming.batches import BATCH_INTERVAL, start_batches
-from logflow.streaming.ledger import LEDGER, ledger_entries, unseen
+from logflow.streaming.ledger import LEDGER, unseen
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +45,9 @@ RANGES_SCHEMA = (
     " payload_bytes BIGINT, batch_no INT"
 )
 
+_RECORDS_PER_TASK = 100_000
+_BYTES_PER_TASK = 16 << 20
+
 
 class UnknownTopicError(LookupError):
     """A subscribed topic has no partitions."""
@@ -64,7 +70,13 @@ class Consumer:
 
     The assignment is fixed for the run, and each call of ``catch_up`` or ``follow`` continues where
     the last one ended. The starts and each batch's ranges are reported as tables in a new folder
-    under ``runs_dir``. ``handler`` is not called for an empty batch.
+    under ``runs_dir``, and the ranges also to ``announce``, before the output. ``handler`` is not
+    called for an empty batch.
+
+    What arrives at once is cut into batches of about ``batch_limit`` records, each partition's
+    share being rounded up. The cuts follow the offsets, so no save passes a record that is still to
+    be delivered. With ``in_order``, the handler gets each partition's share in one task, by rising
+    offset. Only a record that reaches the log after higher ones were delivered comes out of turn.
     """
 
     def __init__(
@@ -76,15 +88,25 @@ class Consumer:
         handler: Handler,
         runs_dir: str | None = None,
         mapper: Mapper = lambda records: records,
+        *,
+        batch_limit: int | None = None,
+        in_order: bool = False,
+        announce: Callable[[int, DataFrame], None] | None = None,
     ):
+        if batch_limit is not None and batch_limit < 1:
+            raise ValueError("the batch limit must be positive")
+        if in_order and batch_limit is None:
+            raise ValueError("ordered delivery needs a batch limit, which bounds what a task sorts")
         self._spark = starts.sparkSession
         self._source, self._store, self._scope = source, store, scope
-        self._handler, self._mapper = handler, mapper
+        self._handler, self._mapper, self._announce = handler, mapper, announce
+        self._batch_limit, self._in_order = batch_limit, in_order
         self.run_dir = (
             f"{runs_dir}/{uuid.uuid4().hex}" if runs_dir else new_folder(self._spark, "run")
         )
         self.starts = write_table(starts, f"{self.run_dir}/starts")
         self._positions = self.starts.select(*PARTITION, F.col("start_offset").alias("from_offset"))
+        self._ledger = StateStore(self._spark, f"{self.run_dir}/seen", [LEDGER])
         self._batches = 0
         self._in_batch = threading.Lock()
         self._stopping = threading.Event()
@@ -92,20 +114,21 @@ class Consumer:
 
     def follow(self, interval: timedelta = BATCH_INTERVAL) -> None:
         """Run a batch every ``interval`` until ``stop`` is called or a batch fails."""
-        self._run(self._stream(), F.lit(True), interval)
-        self._save_starts_if_idle()
+        self._run(None, interval)
+        self._run_empty_batch_unless_past(0)
 
     def catch_up(self, *steps: Column) -> None:
         """Deliver what the log holds now, then return.
 
         ``steps`` are conditions on a record and its partition's row of ``starts``. If any are
-        given, only records that meet one are delivered, a step at a time. They must not overlap,
-        and should go from low offsets to high, since a saved offset vouches for all below it.
+        given, only records that meet one are delivered, in at least one batch per step. They must
+        not overlap, and should go from low offsets to high, since a saved offset vouches for all
+        below it.
         """
-        stream = self._stream()
-        for step in steps or [F.lit(True)]:
-            self._run(stream, step, interval=None)
-        self._save_starts_if_idle()
+        for step in steps or [None]:
+            before = 0 if step is None else self._batches
+            self._run(step, interval=None)
+            self._run_empty_batch_unless_past(before)
 
     def stop(self) -> None:
         """End the run after the batch in progress. Safe to call from a thread or signal handler."""
@@ -122,25 +145,25 @@ class Consumer:
         totals = batches.groupBy(*PARTITION).agg(*sums("delivered", "payload_bytes"))
         return self.starts.join(totals, PARTITION, "left").fillna(0, ["delivered", "payload_bytes"])
 
+    @cached_property
     def _stream(self) -> DataFrame:
-        starts = self.starts
-        if self._batches:
-            reached = self._positions.withColumnRenamed("from_offset", "start_offset")
-            starts = materialize(starts.drop("start_offset").join(reached, PARTITION))
-        return records_from(self._source.stream(starts), starts)
-
-    def _run(self, stream: DataFrame, step: Column, interval: timedelta | None) -> None:
-        folder = f"{self.run_dir}/stream-{uuid.uuid4().hex}"
-        several_batches = interval is not None or self._source.rate_limited
-        needs_ledger = several_batches and not self._source.ordered
-        ledger = StateStore(self._spark, f"{folder}/seen", [LEDGER]) if needs_ledger else None
-        records = stream.where(step).drop(*(set(self.starts.columns) - set(PARTITION)))
-        deliver = partial(self._guarded, ledger=ledger)
-        query = start_batches(records, deliver, f"{folder}/checkpoint", interval)
+        return records_from(self._source.stream(self.starts), self.starts)
+
+    def _run(self, step: Column | None, interval: timedelta | None) -> None:
+        if self._failure is not None:
+            raise self._failure
+        # Calls without steps share a checkpoint, so a later one reads only what has come since. A
+        # step reads from the starts again, and the ledger holds back what has been delivered.
+        stream, checkpoint = self._stream, f"{self.run_dir}/checkpoint"
+        if step is not None:
+            stream, checkpoint = stream.where(step), f"{checkpoint}-{uuid.uuid4().hex}"
+        records = stream.drop(*(set(self.starts.columns) - set(PARTITION)))
+        needs_ledger = step is not None or not self._source.ordered
+        query = start_batches(records, partial(self._guarded, needs_ledger), checkpoint, interval)
         try:
             while not query.awaitTermination(1) and not self._stopping.is_set():
                 if interval is not None and query.lastProgress is not None:
-                    self._save_starts_if_idle()
+                    self._run_empty_batch_unless_past(0)
             with self._in_batch:
                 if self._failure is not None:
                     raise self._failure
@@ -149,42 +172,76 @@ class Consumer:
         finally:
             query.stop()
 
-    def _guarded(self, batch: DataFrame, ledger: StateStore | None) -> None:
+    def _guarded(self, needs_ledger: bool, arrived: DataFrame) -> None:
         with self._in_batch:
             if self._stopping.is_set():
                 return
             try:
-                self._deliver(batch, ledger)
+                self._take_in(arrived, needs_ledger)
             except Exception as failure:
                 self._failure = failure
                 raise
 
-    def _save_starts_if_idle(self) -> None:
+    def _run_empty_batch_unless_past(self, batches: int) -> None:
         """Spark runs no batch on an idle log, but a corrected start must still be saved.
 
         Otherwise an offset beyond the end would survive until the log has grown past it, and the
         next run would skip the records in between.
         """
         with self._in_batch:
-            if self._batches == 0 and self._failure is None:
-                self._deliver(empty_table(self._spark, LOG_SCHEMA), ledger=None)
-
-    def _deliver(self, batch: DataFrame, ledger: StateStore | None) -> None:
-        batch_no = self._batches + 1
-        if ledger is not None:
-            batch = unseen(ledger, batch)
-        with cached(batch if self._source.ordered else batch.distinct()) as records:
-            total = Observation()
-            ranges = write_table(
-                next_ranges(self._positions, records).observe(total, F.sum("records").alias("n")),
-                f"{self.run_dir}/ranges/batch_no={batch_no}",
-            )
-            count = total.get["n"] or 0
-            logger.info("batch %d: %d records, ranges in %s", batch_no, count, self.run_dir)
-            if count:
-                self._handler(self._mapper(records), ranges)
-            self._store.save(self._scope, ranges)
-            if ledger is not None and count:
-                ledger.commit({LEDGER: ledger_entries(records)})
+            stopped_later = self._stopping.is_set() and self._batches > 0
+            if self._batches == batches and self._failure is None and not stopped_later:
+                nothing = empty_table(self._spark, LOG_SCHEMA)
+                self._deliver(nothing, word_census(nothing))
+
+    def _take_in(self, arrived: DataFrame, needs_ledger: bool) -> None:
+        with ExitStack() as held:
+            if not self._ledger.is_empty:
+                arrived = unseen(self._ledger, held.enter_context(cached(arrived)))
+            rows = held.enter_context(cached(arrived))
+            census = held.enter_context(cached(word_census(rows)))
+            rounds = 1
+            if self._batch_limit is not None:
+                rounds = -(-(census.agg(record_count()).first()[0] or 0) // self._batch_limit)
+            if rounds > 1:
+                self._deliver_in_rounds(rows, census, rounds)
+            else:
+                self._deliver(rows if self._source.ordered else each_once(rows, census), census)
+            if needs_ledger:
+                self._ledger.commit({LEDGER: census})
+
+    def _deliver_in_rounds(self, rows: DataFrame, census: DataFrame, rounds: int) -> None:
+        """The records are filed by round first, so that each batch reads only its own."""
+        with Scratch(rows.sparkSession) as scratch:
+            sizes = scratch.table(census.groupBy(*PARTITION).agg(record_count()))
+            filed = scratch.table(with_rounds(rows, sizes, rounds), "round")
+            for number in range(filed.agg(F.max("round")).first()[0] + 1):
+                if self._stopping.is_set():
+                    return
+                records = filed.where(F.col("round") == number).drop("round")
+                self._deliver(records, word_census(records))
+
+    def _deliver(self, records: DataFrame, census: DataFrame) -> None:
+        batch_no, observed = self._batches + 1, Observation()
+        ranges = write_table(
+            next_ranges(self._positions, census).observe(
+                observed, *sums("records", "payload_bytes")
+            ),
+            f"{self.run_dir}/ranges/batch_no={batch_no}",
+        )
+        count, size = (observed.get[total] or 0 for total in ("records", "payload_bytes"))
+        logger.info("batch %d: %d records, ranges in %s", batch_no, count, self.run_dir)
+        if self._announce is not None:
+            self._announce(batch_no, ranges)
+        if count:
+            tasks = 1 + count // _RECORDS_PER_TASK + size // _BYTES_PER_TASK
+            self._handler(self._mapper(self._arranged(records, tasks)), ranges)
+        self._store.save(self._scope, ranges)
         self._batches = batch_no
         self._positions = ranges.select(*PARTITION, F.col("until_offset").alias("from_offset"))
+
+    def _arranged(self, records: DataFrame, tasks: int) -> DataFrame:
+        """No more tasks than the batch is worth, so that a small one makes a single file."""
+        if self._in_order:
+            return records.repartition(tasks, *PARTITION).sortWithinPartitions(*ADDRESS)
+        return records.coalesce(tasks)

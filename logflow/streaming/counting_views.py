@@ -10,7 +10,7 @@ from logflow.functions.payloads import key_text, payload_bytes
 from logflow.functions.times import HOUR, MINUTE, interval_start, micros, micros_between, shifted
 from logflow.model import ADDRESS, PARTITION
 from logflow.operators.activity import match_replies, session_pieces, with_session_start
-from logflow.operators.records import subscribe, time_span
+from logflow.operators.records import hour_of, in_hours_of, subscribe, time_span
 from logflow.sources.state import DELETED, StateTable
 from logflow.sources.tables import LOG_SCHEMA
 from logflow.streaming.ledger import LEDGER
@@ -56,8 +56,9 @@ class UniqueMessages(CountingView):
 
     MESSAGES = StateTable(
         "messages",
-        f"{LOG_SCHEMA}, own_offset BIGINT, copies BIGINT",
-        (*PARTITION, "created_at", "msg_key", "msg_value", "own_offset"),
+        f"{LOG_SCHEMA}, own_offset BIGINT, copies BIGINT, hour BIGINT",
+        (*PARTITION, "hour", "created_at", "msg_key", "msg_value", "own_offset"),
+        layout="hour",
     )
     tables = (MESSAGES, LEDGER)
 
@@ -70,13 +71,13 @@ class UniqueMessages(CountingView):
         ]
         messages = (
             records.withColumn("own_offset", F.when(created_at.isNull(), F.col("msg_offset")))
-            .withColumn("copies", F.lit(1))
+            .withColumns({"copies": F.lit(1), "hour": hour_of("created_at")})
             .groupBy(*self.MESSAGES.keys)
             .agg(*folds)
         )
         if self.state.is_empty:
             return {self.MESSAGES: messages}
-        same_time = created_at.between(*time_span(records, "created_at"))
+        same_time = in_hours_of(records, "created_at")
         return {self.MESSAGES: self.state.add_to(self.MESSAGES, messages, *folds, where=same_time)}
 
 

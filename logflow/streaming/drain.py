@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logflow.model import PARTITION, Scope
-from logflow.operators.backlog import equal_shares, next_shares, pending_words
-from logflow.operators.seek import read_ranges
+from logflow.operators.backlog import equal_shares, next_shares
+from logflow.operators.records import offset_words
 from logflow.plans.workspace import materialize
+from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 
 
 def drain(
-    log: DataFrame,
+    log: ParquetLog,
     starts: DataFrame,
     store: OffsetStore,
     scope: Scope,
@@ -26,12 +27,16 @@ def drain(
     which carry the ``from_offset`` of their range. Offsets are saved after it returns, and the
     next round continues from the store, so an interrupted drain loses at most one round of work.
     """
-    shares = materialize(equal_shares(materialize(pending_words(log, starts)), rounds))
-    positions = starts.select(*PARTITION, F.col("start_offset").alias("from_offset"))
+    positions = starts.select(
+        *PARTITION,
+        F.col("start_offset").alias("from_offset"),
+        F.col("latest_offset").alias("until_offset"),
+    )
+    shares = materialize(equal_shares(materialize(offset_words(log.read(positions))), rounds))
     for round_no in range(1, rounds + 1):
-        ranges = materialize(next_shares(shares, positions))
+        ranges = materialize(next_shares(shares, positions.drop("until_offset")))
         if ranges.isEmpty():
             return
-        deliver(round_no, read_ranges(log, ranges).drop("until_offset").distinct())
+        deliver(round_no, log.read(ranges).drop("until_offset").distinct())
         store.save(scope, ranges)
         positions = store.saved(scope).withColumnRenamed("committed_offset", "from_offset")

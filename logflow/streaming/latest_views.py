@@ -1,17 +1,21 @@
 """Views in which the newest row wins, so that repeated rows do no harm and need no ledger."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logflow.functions.payloads import key_text, message
 from logflow.model import ENTRY, SCOPE, SCOPE_SCHEMA
 from logflow.operators.commits import current_offsets
 from logflow.operators.lag import topic_lag
-from logflow.plans.workspace import cached
+from logflow.plans.workspace import cached, new_folder
+from logflow.sources.offset_store import OffsetStore
 from logflow.sources.state import DELETED, StateTable
-from logflow.sources.tables import COMMITS_SCHEMA
+from logflow.sources.tables import COMMITS_SCHEMA, empty_table
+from logflow.streaming.batches import BATCH_INTERVAL, start_batches
 from logflow.streaming.views import TableView
 
 
@@ -41,9 +45,10 @@ class LatestByKey(TableView):
 
 
 class LagMonitor(TableView):
-    """Each scope's lag by topic, from a stream of commits.
+    """Each scope's lag by topic, from a stream of commits or from a live store.
 
-    ``bounds`` is called for each batch, and a row is refreshed when its scope commits in its topic.
+    ``bounds`` is called for each batch. If it has changed, every row is computed anew, so that the
+    lag of a silent group grows with the log. Otherwise only the rows with new commits are.
     """
 
     LAG = StateTable(
@@ -58,8 +63,43 @@ class LagMonitor(TableView):
     def __init__(self, spark: SparkSession, path: str, bounds: Callable[[], DataFrame]):
         super().__init__(spark, path)
         self._bounds = bounds
+        self._bounds_digest = None
+        self._seen_parts: set[str] = set()
 
     def apply(self, batch: DataFrame) -> None:
-        stored = self.state.read(self.OFFSETS, among=batch.select(*self.LAG.keys))
-        with cached(current_offsets(stored.unionByName(batch))) as current:
-            self.state.commit({self.OFFSETS: current, self.LAG: topic_lag(current, self._bounds())})
+        with cached(self._bounds()) as bounds:
+            digest = bounds.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+            among = batch.select(*self.LAG.keys) if digest == self._bounds_digest else None
+            stored = self.state.read(self.OFFSETS, among=among)
+            with cached(current_offsets(stored.unionByName(batch))) as current:
+                lag = topic_lag(current, bounds).withColumn(DELETED, F.lit(False))
+                if among is None and not self.state.is_empty:
+                    gone = self.read().join(lag, list(self.LAG.keys), "left_anti")
+                    lag = lag.unionByName(gone.withColumn(DELETED, F.lit(True)))
+                moved = current.join(batch, ENTRY, "left_semi")
+                self.state.commit({self.OFFSETS: moved, self.LAG: lag})
+        self._bounds_digest = digest
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in what the stream holds now. Without new commits, the bounds still count."""
+        self._bounds_digest = None
+        super().catch_up(stream)
+        if self._bounds_digest is None:
+            self.apply(empty_table(stream.sparkSession, COMMITS_SCHEMA))
+        return self.read()
+
+    def poll(self, store: OffsetStore) -> DataFrame:
+        """Take in what a store has published since the last poll, and return the content.
+
+        A file stream could not tell a save that was published from one that died before.
+        """
+        live = store.live_parts()
+        self.apply(store.read_parts([part for part in live if part not in self._seen_parts]))
+        self._seen_parts = set(live)
+        return self.read()
+
+    def watch(self, store: OffsetStore, interval: timedelta = BATCH_INTERVAL) -> StreamingQuery:
+        """Poll in the background, also while no group commits."""
+        ticks = store.spark.readStream.format("rate").load()
+        checkpoint = new_folder(store.spark, "ticks")
+        return start_batches(ticks, lambda _: self.poll(store), checkpoint, interval)

@@ -5,31 +5,26 @@ its state holds a row for every record. The ledger keeps offsets as bitmaps in a
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logflow.model import PARTITION_SCHEMA
-from logflow.operators.records import offset_words, time_span, without_records
+from logflow.operators.records import hour_of, in_hours_of, offset_words, without_records
 from logflow.sources.state import StateStore, StateTable
 
-# Times are microseconds, because Parquet files always keep statistics for plain numbers.
 LEDGER = StateTable(
-    "ledger", f"{PARTITION_SCHEMA}, word BIGINT, mask BIGINT, first_us BIGINT, last_us BIGINT"
+    "ledger", f"{PARTITION_SCHEMA}, word BIGINT, mask BIGINT, hour BIGINT", layout="hour"
 )
 
 
 def ledger_entries(records: DataFrame) -> DataFrame:
     """The rows to commit to ``LEDGER`` once these records have been dealt with."""
-    time = F.unix_micros("appended_at")
-    return offset_words(records, first_us=F.min(time), last_us=F.max(time))
+    return offset_words(records, hour_of("appended_at"))
 
 
 def unseen(state: StateStore, records: DataFrame) -> DataFrame:
     """The records that the ledger does not list.
 
-    Copies of a record share its append time, so only that stretch of the ledger is read.
+    Copies of a record share its append time, so only those hours of the ledger are read.
     """
     if state.is_empty:
         return records
-    first, last = map(F.unix_micros, time_span(records, "appended_at"))
-    overlaps = (F.col("last_us") >= first) & (F.col("first_us") <= last)
-    return without_records(records, state.read(LEDGER, where=overlaps))
+    return without_records(records, state.read(LEDGER, where=in_hours_of(records, "appended_at")))

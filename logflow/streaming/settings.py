@@ -4,19 +4,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logflow.model import DEFAULT_NAMESPACE, DEFAULT_ROOT_PATH, Scope
+from logflow.functions.offsets import RESET_POLICIES
+from logflow.model import DEFAULT_NAMESPACE, DEFAULT_ROOT_PATH, PARTITION, Scope
+from logflow.operators.commits import check_seek_requests
 from logflow.sources.kafka import KafkaLog
 from logflow.sources.logs import LogSource, ParquetLog
 from logflow.sources.offset_store import OffsetStore
+from logflow.sources.sinks import write_report
+from logflow.sources.tables import SCHEMAS
 from logflow.streaming.batches import BATCH_INTERVAL
 from logflow.streaming.consumer import Consumer, Handler, resume_points
 from logflow.streaming.handlers import line_writer
+from logflow.streaming.report import RunReport
 
 PREFIX = "spark.app."
 _KAFKA_PREFIX = "kafka."
 
+SAVED, GIVEN = "saved", "given"
+START_POSITIONS = (SAVED, *RESET_POLICIES, GIVEN)
+
 
 def parse_topics(topic_list: str) -> tuple[str, ...]:
     """Split at commas, dropping repeats and trailing empty items. Nothing is trimmed."""
@@ -41,11 +50,18 @@ class JobSettings:
     interval: timedelta = BATCH_INTERVAL
     batch_limit: int | None = None
     ordered: bool = False
+    in_order: bool = False
+    start_at: str = SAVED
+    seek_requests: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if bool(self.brokers) == bool(self.log):
             raise ValueError(f"set exactly one of {PREFIX}brokers and {PREFIX}log")
+        if self.start_at.lower() not in START_POSITIONS:
+            raise ValueError(f"{PREFIX}startAt must be one of {', '.join(START_POSITIONS)}")
+        if self.start_at.lower() == GIVEN and not self.seek_requests:
+            raise ValueError(f"a start at given offsets needs {PREFIX}seekRequests")
 
     @classmethod
     def from_conf(cls, conf: Mapping[str, str]) -> "JobSettings":
@@ -69,6 +85,9 @@ class JobSettings:
             interval=timedelta(seconds=float(own.get("batchSeconds", BATCH_INTERVAL.seconds))),
             batch_limit=int(own["batchLimit"]) if "batchLimit" in own else None,
             ordered=own.get("ordered", "false").lower() == "true",
+            in_order=own.get("inOrder", "false").lower() == "true",
+            start_at=own.get("startAt", SAVED),
+            seek_requests=own.get("seekRequests"),
             kafka_options={
                 name.removeprefix(_KAFKA_PREFIX): value
                 for name, value in own.items()
@@ -82,18 +101,49 @@ class JobSettings:
         return f"{self.output}/lines"
 
     def source(self, spark: SparkSession) -> LogSource:
-        """The brokers or the Parquet log. ``batch_limit`` counts records or files respectively."""
+        """The brokers or the Parquet log."""
         if self.brokers:
             return KafkaLog(spark, self.brokers, self.batch_limit, self.kafka_options)
-        return ParquetLog(spark, self.log, self.bounds, self.batch_limit, self.ordered)
+        return ParquetLog(spark, self.log, self.bounds, self.ordered)
 
     def open_store(self, spark: SparkSession) -> OffsetStore:
         """The offset store."""
         return OffsetStore(spark, self.store, self.history)
 
-    def consumer(self, spark: SparkSession, handler: Handler | None = None) -> Consumer:
-        """A new run that resumes from the store, and by default writes records as lines."""
+    def consumer(
+        self, spark: SparkSession, handler: Handler | None = None, report: RunReport | None = None
+    ) -> Consumer:
+        """A new run, which by default resumes from the store and writes records as lines."""
         source, store = self.source(spark), self.open_store(spark)
-        starts = resume_points(source, store, self.scope, self.topics)
-        handler = handler or line_writer(self.lines_dir)
-        return Consumer(source, store, self.scope, starts, handler, f"{self.output}/runs")
+        consumer = Consumer(
+            source,
+            store,
+            self.scope,
+            self._starts(resume_points(source, store, self.scope, self.topics)),
+            handler or line_writer(self.lines_dir),
+            f"{self.output}/runs",
+            batch_limit=self.batch_limit,
+            in_order=self.in_order,
+            announce=report.batch if report else None,
+        )
+        if report:
+            report.start_up(consumer.starts, store.saved(self.scope, self.topics))
+        return consumer
+
+    def _starts(self, resumed: DataFrame) -> DataFrame:
+        """Given offsets assign only their partitions. Those that are refused go to ``rejected``."""
+        position = self.start_at.lower()
+        if position == SAVED:
+            return resumed
+        if position in RESET_POLICIES:
+            return resumed.withColumn("start_offset", F.col(RESET_POLICIES[position]))
+        reader = resumed.sparkSession.read.schema(SCHEMAS["seek_requests"])
+        checked = check_seek_requests(
+            self.scope.select(reader.parquet(self.seek_requests)), resumed
+        )
+        accepted = F.col("outcome") == "applied"
+        write_report(checked.where(~accepted), f"{self.output}/rejected")
+        given = checked.where(accepted).select(
+            *PARTITION, F.col("target_offset").alias("start_offset")
+        )
+        return resumed.drop("start_offset").join(given.distinct(), PARTITION)

@@ -1,5 +1,6 @@
 """The command line, in the tests' own session."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -35,7 +36,12 @@ def test_consume_reports_writes_and_saves(spark, main, tmp_path, capsys):
         "output": tmp_path / "out",
     }
     main(["consume", "--once", "--report", *(f"--conf=spark.app.{k}={v}" for k, v in conf.items())])
-    assert "start_offset" in capsys.readouterr().out
+    assert capsys.readouterr().out.splitlines() == [
+        '1 start {"topic":"a","partition_id":0,"at_offset":4}',
+        '2 smallest {"topic":"a","partition_id":0,"at_offset":4}',
+        '3 largest {"topic":"a","partition_id":0,"at_offset":6}',
+        '4 batch1 {"topic":"a","partition_id":0,"at_offset":4,"until_offset":6}',
+    ]
     assert rows(spark.read.text(str(tmp_path / "out" / "lines"))) == [("(a,4)",), ("(a,5)",)]
     assert rows(OffsetStore(spark, str(tmp_path / "store")).saved(Scope("g"))) == [("a", 0, 6)]
 
@@ -53,3 +59,50 @@ def test_a_job_takes_its_parameters_as_options(spark, main, tmp_path):
     assert rows(spark.read.parquet(chunks)) == [("a", 0, 0, 1, 4, 3), ("a", 0, 1, 4, 5, 1)]
     main(["offsets_for_time", data, "--moment=2025-03-01T00:02", f"--save-result={seeks}"])
     assert rows(spark.read.parquet(seeks)) == [("a", 0, 2, minute(2))]
+
+
+def consume(main, folder, *flags, **settings):
+    conf = {
+        "log": table_path(str(folder), "log_records"),
+        "topic": "a",
+        "groupId": "g",
+        "offsetStore": folder / "store",
+        "output": folder / "out",
+    }
+    options = (f"--conf=spark.app.{name}={value}" for name, value in (conf | settings).items())
+    main(["consume", "--once", *flags, *options])
+
+
+def test_the_report_has_every_partition_in_order(main, tmp_path, capsys):
+    add_tables(tmp_path, log_records=[record(0, partition=n) for n in reversed(range(197))])
+    consume(main, tmp_path, "--report")
+    lines = [line.split(" ", 2) for line in capsys.readouterr().out.splitlines()]
+    for section in ("start", "smallest", "largest", "batch1"):
+        entries = [json.loads(entry) for _, name, entry in lines if name == section]
+        assert [entry["partition_id"] for entry in entries] == list(range(197))
+
+
+def test_a_start_position_counts_only_when_it_is_set(spark, main, tmp_path):
+    requests = [(n, "default", "/consumers/offsets", "g", "a", n, 2, START) for n in (0, 7)]
+    add_tables(tmp_path, log_records=map(record, range(3)), seek_requests=requests)
+    given = {"startAt": "given", "seekRequests": table_path(str(tmp_path), "seek_requests")}
+    for settings in ({"startAt": "LARGEST"}, {}, given, {"startAt": "Smallest"}, {}):
+        consume(main, tmp_path, **settings)
+    lines = rows(spark.read.text(str(tmp_path / "out" / "lines")))
+    assert lines == [("(a,0)",), ("(a,1)",), ("(a,2)",), ("(a,2)",)]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected"))
+    assert rows(rejected.select("request_id", "outcome")) == [(7, "unknown_partition")]
+    with pytest.raises(ValueError, match="startAt"):
+        consume(main, tmp_path, startAt="newest")
+
+
+def test_a_result_is_always_written_whole(spark, main, tmp_path, capsys):
+    main(["topic_message", add_tables(tmp_path, log_records=map(record, range(80)))])
+    count, path = capsys.readouterr().out.splitlines()[-1].split(" rows in ")
+    assert int(count) == spark.read.parquet(path).count() == 80
+
+
+@pytest.mark.parametrize("job", ["restore_offsets_as_of", "compact_offset_store"])
+def test_a_real_store_is_not_changed_by_a_sample_date(main, tmp_path, job):
+    with pytest.raises(ValueError, match="must be given"):
+        main([job, str(tmp_path), f"--store-dir={tmp_path}/store"])

@@ -1,5 +1,6 @@
 """The consumer across batches, stops, failures and restarts."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,15 +46,14 @@ class Rig:
     def saved(self, scope=GROUP):
         return {partition: offset for _, partition, offset in rows(self.store().saved(scope))}
 
-    def source(self, files_per_batch=None):
-        path = table_path(str(self.folder), "log_records")
-        return ParquetLog(self.spark, path, files_per_batch=files_per_batch)
+    def source(self):
+        return ParquetLog(self.spark, table_path(str(self.folder), "log_records"))
 
     def remember(self, records, ranges):
         self.batches.append([offset for (offset,) in rows(records.select("msg_offset"))])
 
-    def consumer(self, handler=None, store=None, scope=GROUP, topics=("a",), files=None, **options):
-        source = self.source(files)
+    def consumer(self, handler=None, store=None, scope=GROUP, topics=("a",), **options):
+        source = self.source()
         starts = resume_points(source, self.store(), scope, topics)
         store, handler = store or self.store(), handler or self.remember
         return Consumer(source, store, scope, starts, handler, **options)
@@ -128,7 +128,7 @@ def test_a_crash_before_the_save_repeats_only_that_batch(rig):
     rig.append([2, 3])
     crashing = CrashingStore(rig.spark, rig.store().parts.path, None, saves=1)
     with pytest.raises(InjectedFailure):
-        rig.consumer(store=crashing, files=1).catch_up()
+        rig.consumer(store=crashing, batch_limit=2).catch_up()
     assert rig.saved() == {0: 2}
     rig.consumer().catch_up()
     assert (rig.batches, rig.saved()) == ([[0, 1], [2, 3], [2, 3]], {0: 4})
@@ -141,11 +141,15 @@ def test_a_topic_without_partitions_stops_the_start(rig):
 
 
 def test_late_rows_are_delivered_and_repeated_rows_are_not(rig):
-    for offsets in ([0, 0, 5], [5], [3, 0, 70], [70, 3, 4]):
-        rig.append(offsets)
-    rig.append([9], partition=1)
-    consumer = rig.consumer(files=1)
-    consumer.catch_up()
+    (rig.folder / "log_records.parquet").mkdir()
+    schema = "topic STRING, partition_id LONG, start_offset LONG"
+    starts = rig.spark.createDataFrame([("a", 0, 0), ("a", 1, 9)], schema)
+    consumer = Consumer(rig.source(), rig.store(), GROUP, starts, rig.remember)
+    for offsets, partition in [
+        ([0, 0, 5], 0), ([5], 0), ([3, 0, 70], 0), ([70, 3, 4], 0), ([9], 1)
+    ]:
+        rig.append(offsets, partition)
+        consumer.catch_up()
     assert rig.batches == [[0, 5], [3, 70], [4], [9]]
     columns = ["partition_id", "batch_no", "from_offset", "until_offset", "records"]
     assert rows(consumer.ranges().select(*columns)) == [
@@ -192,7 +196,7 @@ def test_a_corrected_start_is_saved_while_the_log_is_idle(rig):
 def test_lines_accumulate_in_a_text_folder(rig):
     rig.append([0, 1])
     rig.append([2])
-    rig.consumer(line_writer(str(rig.folder / "lines")), files=1).catch_up()
+    rig.consumer(line_writer(str(rig.folder / "lines")), batch_limit=2).catch_up()
     text = "".join(path.read_text() for path in (rig.folder / "lines").glob("*.txt"))
     assert sorted(text.splitlines()) == ["(a,0)", "(a,1)", "(a,2)"]
 
@@ -210,7 +214,7 @@ def test_totals_count_a_replayed_batch_once(rig):
     rig.append([10])
     crashing = CrashingStore(rig.spark, rig.store().parts.path, None, saves=1)
     with pytest.raises(InjectedFailure):
-        rig.consumer(PartitionTotals(rig.spark, path), crashing, files=1).catch_up()
+        rig.consumer(PartitionTotals(rig.spark, path), crashing, batch_limit=2).catch_up()
     rig.append([11])
     totals = PartitionTotals(rig.spark, path)
     rig.consumer(totals).catch_up()
@@ -219,7 +223,7 @@ def test_totals_count_a_replayed_batch_once(rig):
 
 def test_an_interrupted_drain_continues_from_its_last_save(rig):
     rig.append([0, 1, 1, 2, 100, 101, 102, 2**40])
-    log = read_table(rig.spark, str(rig.folder), "log_records")
+    log = rig.source()
 
     def run(store):
         starts = materialize(resume_points(rig.source(), rig.store(), GROUP, ["a"]))
@@ -260,19 +264,23 @@ def test_a_batch_is_recomputed_when_its_executor_is_lost(rig):
         lose_executor_data(rig.spark)
 
     rig.append([0, 0, 1])
-    rig.append([1, 2])
-    rig.consumer(remember_after_loss, files=1).catch_up()
-    assert (rig.batches, rig.saved()) == ([[0, 1], [2]], {0: 3})
+    consumer = rig.consumer(remember_after_loss, batch_limit=2)
+    consumer.catch_up()
+    rig.append([1, 2, 3, 4])
+    consumer.catch_up()
+    assert (rig.batches, rig.saved()) == ([[0, 1], [2, 3], [4]], {0: 5})
 
 
 def test_a_run_can_catch_up_and_then_follow(rig):
-    rig.append([0, 1])
+    rig.append([0, 1, 5])
     consumer = rig.consumer()
     consumer.catch_up()
-    rig.append([2])
+    rig.append([1, 2, 5])
     with following(consumer):
         wait_for(lambda: len(rig.batches) == 2)
-    assert (rig.batches, rig.saved()) == ([[0, 1], [2]], {0: 3})
+        rig.append([3, 0, 6])
+        wait_for(lambda: len(rig.batches) == 3)
+    assert (rig.batches, rig.saved()) == ([[0, 1, 5], [2], [3, 6]], {0: 7})
 
 
 def test_steps_are_separate_batches(rig):
@@ -280,3 +288,48 @@ def test_steps_are_separate_batches(rig):
     offset = F.col("msg_offset")
     rig.consumer().catch_up(offset < 2, offset.between(2, 3))
     assert (rig.batches, rig.saved()) == ([[0, 1], [2, 3]], {0: 4})
+
+
+@pytest.mark.parametrize(("limit", "saves"), [(1, 3), (2, 1), (2, 2), (4, 1)])
+def test_limited_batches_lose_nothing_wherever_the_run_ends(rig, limit, saves):
+    rig.append([0, 5])
+    rig.append([4, 2, 3, 1, 2])
+    crashing = CrashingStore(rig.spark, rig.store().parts.path, None, saves)
+    with pytest.raises(InjectedFailure):
+        rig.consumer(store=crashing, batch_limit=limit).catch_up()
+    *saved_batches, _ = rig.batches
+    assert max(map(len, rig.batches)) <= limit
+    rig.batches.clear()
+    rig.consumer().catch_up()
+    assert sum(saved_batches + rig.batches, []) == [0, 1, 2, 3, 4, 5]
+
+
+def test_ordered_delivery_within_and_across_batches(rig):
+    for offsets in ([11, 0, 2, 4, 5, 10], [9, 1, 3, 7, 6, 8, 3]):
+        rig.append(offsets)
+        rig.append([offset * 1000 for offset in offsets], partition=1)
+    got = {0: [], 1: []}
+
+    def apply_in_turn(records, ranges):
+        for row in records.toLocalIterator():
+            got[row.partition_id].append(row.msg_offset)
+
+    rig.consumer(apply_in_turn, batch_limit=10, in_order=True).catch_up()
+    assert got == {0: list(range(12)), 1: list(range(0, 12_000, 1000))}
+    with pytest.raises(ValueError, match="batch limit"):
+        rig.consumer(in_order=True)
+
+
+@pytest.mark.parametrize(("offsets", "shuffled"), [([0, 1, 2], 0), ([0, 1, 1, 2], 1)])
+def test_only_repeated_rows_are_shuffled_with_their_payloads(rig, offsets, shuffled):
+    plans = []
+
+    def keep_plan(records, ranges):
+        plans.append(records._jdf.queryExecution().executedPlan().toString())
+        rig.remember(records, ranges)
+
+    rig.append(offsets)
+    rig.consumer(keep_plan).catch_up()
+    assert rig.batches == [[0, 1, 2]]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*msg_value", plans[0])) == shuffled
+    assert ("LeftAnti" in plans[0]) == bool(shuffled)

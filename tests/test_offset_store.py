@@ -1,7 +1,11 @@
 """Saving, reading, compacting and migrating offsets."""
 
 import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,14 +14,15 @@ from pyspark.sql import functions as F
 from logflow.functions.times import utc
 from logflow.jobs import store as jobs
 from logflow.jobs.live_tables import stream_lag_monitor
-from logflow.jobs.offsets import scoped_offsets
+from logflow.jobs.offsets import committed_offsets, scoped_offsets
 from logflow.model import ENTRY, Scope
 from logflow.operators import nodes
-from logflow.sources import parts
+from logflow.sources import offset_store, parts
 from logflow.sources.data_folder import read_table
 from logflow.sources.files import Location
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.tables import table_path
+from logflow.streaming.latest_views import LagMonitor
 from tests.support import START, add_tables, bag, minute, rows
 
 G1 = Scope("g1", "app1")
@@ -128,8 +133,8 @@ def test_compaction_keeps_current_offsets_and_can_be_repeated(spark, open_store)
 
 @pytest.mark.parametrize("markers", [0, 1, 2])
 def test_compaction_can_stop_at_any_marker(spark, open_store, monkeypatch, markers):
+    open_store().save(G1, ends(spark, ("b", 0, 6)))
     store = open_store()
-    store.save(G1, ends(spark, ("b", 0, 6)))
     current, touch, allowed = rows(store.current()), Location.touch, iter(range(markers))
 
     def touch_or_die(location):
@@ -221,3 +226,66 @@ def test_one_bad_leaf_rejects_its_whole_group(spark, tmp_path):
     assert rows(imported) == [("g", "a", 0, 25), ("g", "a", 1, -1)]
     rejected = spark.read.parquet(str(out / "rejected_groups")).select("path")
     assert rows(rejected) == [(f"/app/root/{path}",) for path in bad]
+
+
+def test_a_store_remembers_its_history(spark, tmp_path):
+    history = table_path(add_tables(tmp_path, offset_commits=HISTORY), "offset_commits")
+    data = str(tmp_path / "live")
+    path = table_path(data, "offset_commits")
+    OffsetStore(spark, path, history).save(Scope("new"), ends(spark, ("a", 0, 1)))
+    groups = committed_offsets(spark, data).select("group_id").distinct()
+    assert rows(groups) == [("G1",), ("g1",), ("new",)]
+    assert rows(OffsetStore(spark, path).saved(G1, ["a"])) == [("a", 0, 20), ("a", 1, 40)]
+    with pytest.raises(ValueError, match="starts from"):
+        OffsetStore(spark, path, str(tmp_path / "another"))
+
+
+def test_the_later_write_wins_whatever_the_clocks_say(spark, tmp_path, monkeypatch):
+    consumer, operator = (OffsetStore(spark, str(tmp_path)) for _ in range(2))
+    consumer.save(G1, ends(spark, ("a", 0, 10)))
+    with monkeypatch.context() as fast:
+        a_day_ahead = time.time_ns() + 86_400 * 10**9
+        fast.setattr(offset_store, "time", SimpleNamespace(time_ns=lambda: a_day_ahead))
+        operator.save(G1, ends(spark, ("a", 0, 4)))
+    consumer.save(G1, ends(spark, ("a", 0, 12)))
+    assert rows(operator.saved(G1)) == [("a", 0, 12)]
+
+
+def test_the_names_that_a_reader_lists_do_not_grow_with_the_saves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "FOLD_AT", 2)
+    store = OffsetStore(spark, str(tmp_path))
+    for offset in range(8):
+        store.save(G1, ends(spark, ("a", 0, offset)))
+    assert len(Location(spark, str(tmp_path / "_published")).children()) == 1
+    assert store.parts.retired() == []
+    assert rows(store.commits().select("committed_offset")) == [(n,) for n in range(8)]
+
+
+def test_the_lag_monitor_follows_the_bounds_and_only_published_saves(
+    spark, tmp_path, open_store, monkeypatch
+):
+    bounds = [("a", 0, 0, 25), ("b", 0, 0, 10)]
+    schema = "topic STRING, partition_id LONG, earliest_offset LONG, latest_offset LONG"
+    monitor = LagMonitor(
+        spark, str(tmp_path / "monitor"), lambda: spark.createDataFrame(bounds, schema)
+    )
+    store = open_store()
+
+    def lags(table):
+        return rows(G1.select(table).select("topic", "total_lag"))
+
+    assert lags(monitor.poll(store)) == [("a", 5), ("b", 3)]
+    with monkeypatch.context() as dying, pytest.raises(OSError, match="killed"):
+        dying.setattr(Location, "touch", Mock(side_effect=OSError("killed")))
+        store.save(G1, ends(spark, ("a", 0, 24)))
+    store.save(G1, ends(spark, ("b", 0, 9)))
+    assert lags(monitor.poll(store)) == [("a", 5), ("b", 1)]
+    bounds[:] = [("a", 0, 0, 1000)]
+    query = monitor.watch(store, timedelta(seconds=1))
+    try:
+        deadline = time.monotonic() + 90
+        while query.lastProgress is None and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert lags(monitor.read()) == [("a", 980)]
+    finally:
+        query.stop()
