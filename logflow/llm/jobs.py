@@ -12,7 +12,7 @@ from logflow.llm.katz import score_corpus, tokenize_corpus, train_katz
 from logflow.llm.language import LanguageModel, identify_language, train_language_model
 from logflow.llm.license_texts import KEY_PHRASES
 from logflow.llm.licenses import labels_of, scan_licenses
-from logflow.llm.mixing import mix_sources, tempered_quotas
+from logflow.llm.mixing import mix_to_quotas, tempered_quotas
 from logflow.llm.neighbours import nearest_neighbours
 from logflow.llm.packing import pack_documents
 from logflow.llm.token_counts import count_tokens
@@ -53,19 +53,14 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def temper_sources(docs: DataFrame) -> DataFrame:
     """Mix so that a source above the median size weighs by the square root of its size."""
-    quotas = tempered_quotas(docs)
-    return mix_sources(docs, quotas, total=sum(quotas.values()))
-
-
-def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their tokens."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return mix_to_quotas(docs, tempered_quotas(docs))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return describe_pieces(pack_documents(read_corpus_table(spark, data_dir)))
+    pieces = pack_documents(read_corpus_table(spark, data_dir))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from logflow.plans.ordered import numbered
 from logflow.plans.workspace import Scratch
 
 MAX_SOURCES = 10_000
-# Weights that are not small whole numbers are rounded to this many slots, and at least one each.
+# Weights that are not small whole numbers are scaled to this many slots, each rounded up.
 PERIOD = 100_000
 
 
@@ -95,13 +95,28 @@ def mix_sources(
     return placed.select(*own_columns, mix.alias("mix"))
 
 
+def mix_to_quotas(
+    docs: DataFrame, quotas: Mapping[str | None, int], *, block_size: int = 8, **options
+) -> DataFrame:
+    """``mix_sources`` in proportion to ``quotas`` of rows, selecting until every quota is met."""
+    blocks = {name: -(-quota // block_size) for name, quota in quotas.items()}
+    weights = whole_weights(blocks)
+    period = sum(weights.values())
+    last_deadline = max(
+        (-(-blocks[name] * period // own) for name, own in weights.items()), default=0
+    )
+    return mix_sources(
+        docs, blocks, block_size=block_size, total=last_deadline * block_size, **options
+    )
+
+
 def tempered_quotas(
     docs: DataFrame, exponent: float = 0.5, source_col: str = "source"
 ) -> dict[str | None, int]:
     """How many rows to take from each source so that the large ones do not drown the rest.
 
     A source up to the median size is taken whole. Above it, the quota grows only with the size to
-    the power ``exponent``. The quotas serve as ``weights``, and their sum as ``total``.
+    the power ``exponent``.
     """
     sizes = docs.groupBy(F.col(source_col).cast("string")).count().limit(MAX_SOURCES + 1).collect()
     if len(sizes) > MAX_SOURCES:
@@ -123,9 +138,8 @@ def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     )
     total = sum(weights.values())
     exact = total <= PERIOD and all(weight == int(weight) for weight in weights.values())
-    slots = [
-        int(weights[n]) if exact else max(round(weights[n] / total * PERIOD), 1) for n in names
-    ]
+    scale = 1 if exact else PERIOD / total
+    slots = [max(math.ceil(round(weights[name] * scale, 6)), 1) for name in names]
     divisor = math.gcd(*slots)
     return {name: count // divisor for name, count in zip(names, slots)}
 

@@ -5,7 +5,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from logflow.llm.mixing import mix_sources, pfair_period, tempered_quotas, whole_weights
+from logflow.llm.mixing import (
+    mix_sources,
+    mix_to_quotas,
+    pfair_period,
+    tempered_quotas,
+    whole_weights,
+)
 from tests.llm.corpora import with_clutter
 
 
@@ -68,9 +74,12 @@ def test_odd_rows_are_all_kept(spark):
 
 def test_quotas_temper_only_the_large_sources(spark):
     docs = corpus(spark, huge=1000, usual=10, unnamed=1)
-    assert tempered_quotas(docs) == {"huge": 100, "usual": 10, None: 1}
+    quotas = tempered_quotas(docs)
+    assert quotas == {"huge": 100, "usual": 10, None: 1}
+    selected = mix_to_quotas(docs, quotas).where("mix.selected")
+    assert dict(selected.groupBy("source").count().collect()) == {"huge": 104, "usual": 10, None: 1}
 
 
 def test_no_documents_give_no_rows(spark):
     docs = corpus(spark)
-    assert mix_sources(docs, tempered_quotas(docs)).count() == 0
+    assert mix_to_quotas(docs, tempered_quotas(docs)).count() == 0

@@ -51,7 +51,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
     assert sorted(kept["language"] - kept["toxicity"]) == [*range(100, 120), 202]
     assert sorted(kept["toxicity"] - kept["near_duplicates"]) == [3, 203, 204]
     thinned = kept["near_duplicates"] - kept["mixing"]
-    assert 40 <= len(thinned) <= 60 and len([n for n in thinned if n >= 80]) <= 4
+    assert len(thinned) == 80 - 32 and max(thinned) < 80
     assert {
         row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()
     } == set(kept["mixing"])
