@@ -3,7 +3,8 @@ WITH ends AS (
         greatest(s.start_offset,
             max(msg_offset + 1) FILTER (appended_at < TIMESTAMP '2025-03-12')) AS first_end,
         greatest(s.start_offset, max(msg_offset + 1)) AS second_end
-    FROM billing_starts s LEFT JOIN billing_unread USING (topic, partition_id) GROUP BY ALL),
+    FROM billing_starts s LEFT JOIN billing_unread USING (topic, partition_id)
+    GROUP BY 1, 2, 3, 4, 5),
 entries (place, section, topic, partition_id, at_offset, until_offset) AS (
     SELECT 1, 'start', topic, partition_id, start_offset, NULL FROM ends
     UNION ALL
