@@ -17,7 +17,7 @@ import numpy as np
 
 from logflow.llm.batches import WHITE_SPACE
 
-ORDER = 4
+ORDER = 5
 
 # The letters that a digit or sign commonly stands for, and those that Cyrillic letters look like.
 LEET = {
@@ -32,15 +32,19 @@ SPACERS = " .-_*/~"
 # Costs are negative natural logarithms of the channel's probabilities.
 _SUBSTITUTION_COST = 1.0
 _SPACER_COST = 0.2
+# A writer who spaces out letters seldom parts two words in the same way.
+_SPACED_WORD_END_COST = 3.0
 _REPETITION_COST = 0.7
 _DOUBLING_COST = 3.0
 _SYMBOL_COST = 7.0
-_BEAM = 12.0
+_BEAM = 10.0
 # A longer run of suspicious characters is decoded in pieces of this length.
 _SPAN_CHARACTERS = 200
-_REMEMBERED_SPANS = 100_000
+_REMEMBERED = 100_000
 
 _READINGS = LEET | LOOK_ALIKES
+# Unlike "!" or "*", these are no punctuation at the end of a word.
+_NEVER_CLOSING = "$@"
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 _WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u20ac\u3000-\u303f]")
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
@@ -70,6 +74,16 @@ class CharacterModel:
         for gram, count in self._counts.items():
             self._totals[gram[:-1]] += count
             self._kinds[gram[:-1]] += 1
+        doubles = "".join(gram for gram in self._counts if len(gram) == 4 and gram[1] == gram[2])
+        before, letter, _, after = _codes(doubles).reshape(-1, 4).T
+        self._doubles = np.unique(np.append(_double_keys(before, letter, after), -1))
+
+    def has_seen_doubled(
+        self, before: np.ndarray, letter: np.ndarray, after: np.ndarray
+    ) -> np.ndarray:
+        """Whether some word had each of these letters twice, between these characters."""
+        keys = _double_keys(before, letter, after)
+        return self._doubles[np.searchsorted(self._doubles, keys, "right") - 1] == keys
 
     def cost(self, context: str, character: str) -> float:
         """The negative logarithm of the character's probability after ``context``."""
@@ -109,12 +123,13 @@ class Restorer:
 
     model: CharacterModel
     _decoded: dict[str, str] = field(default_factory=dict)
+    _steps: dict[tuple[str, str], tuple[str, float]] = field(default_factory=dict)
 
     def restore(self, text: str) -> str:
         """The ``fold`` of a text with its disguised words restored."""
         text = fold(text)
         parts, done = [], 0
-        for start, end in _suspicious_spans(text):
+        for start, end in _suspicious_spans(text, self.model):
             parts.append(text[done:start])
             for first in range(start, end, _SPAN_CHARACTERS):
                 parts.append(self._remembered(text[first : min(first + _SPAN_CHARACTERS, end)]))
@@ -140,6 +155,13 @@ class Restorer:
         return min(ended)[1]
 
     def _step(self, context: str, output: str) -> tuple[str, float]:
+        if (step := self._steps.get((context, output))) is None:
+            step = self._transition(context, output)
+            if len(self._steps) < _REMEMBERED:
+                self._steps[context, output] = step
+        return step
+
+    def _transition(self, context: str, output: str) -> tuple[str, float]:
         if output.isalpha():
             return (context + output)[1 - ORDER :], self.model.cost(context, output)
         if not output or context == " ":
@@ -149,7 +171,7 @@ class Restorer:
     def _remembered(self, span: str) -> str:
         if (decoded := self._decoded.get(span)) is None:
             decoded = self.decode(span)
-            if len(self._decoded) < _REMEMBERED_SPANS:
+            if len(self._decoded) < _REMEMBERED:
                 self._decoded[span] = decoded
         return decoded
 
@@ -157,8 +179,8 @@ class Restorer:
 def _readings(span: str, place: int) -> list[tuple[str, float]]:
     """What the character at ``place`` may stand for, and at what cost."""
     character = span[place]
-    closes = not any(c.isalnum() for c in span[place:])
-    plain = character.isalpha() or character in SPACERS or closes and not character.isalnum()
+    closes = not any(c.isalnum() or c in _NEVER_CLOSING for c in span[place:])
+    plain = character.isalpha() or character in SPACERS or closes
     readings = [(character, 0.0 if plain else _SYMBOL_COST)]
     readings += [(letter, _SUBSTITUTION_COST) for letter in _READINGS.get(character, "")]
     if place and span[place - 1] == character:
@@ -168,18 +190,28 @@ def _readings(span: str, place: int) -> list[tuple[str, float]]:
         # Only characters that stand alone are joined.
         around = span[max(place - 2, 0) : place - 1] + span[place + 2 : place + 3]
         if not any(c.isalnum() for c in around):
-            readings.append(("", _SPACER_COST))
+            return [(character, _SPACED_WORD_END_COST), *readings[1:], ("", _SPACER_COST)]
     return readings
 
 
-def _suspicious_spans(text: str) -> list[tuple[int, int]]:
-    """The words with a stand-in beside a letter or a tripled letter, and letters spaced out."""
-    codes = np.frombuffer(f"  {text}      ".encode("utf-32-le"), np.uint32)
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _double_keys(before: np.ndarray, letter: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return before.astype(np.int64) << 42 | letter.astype(np.int64) << 21 | after
+
+
+def _suspicious_spans(text: str, model: CharacterModel) -> list[tuple[int, int]]:
+    """The words with a stand-in beside a letter or an odd repetition, and letters spaced out."""
+    codes = _codes(f"  {text}      ")
     kinds = _KINDS.take(codes, mode="clip")
     letter = (kinds == _LATIN) | (kinds == _LETTER)
     in_word = (kinds >= _LATIN) & (kinds <= _LOOK_ALIKE)
     marks = np.zeros(len(codes), bool)
-    marks[:-2] = letter[:-2] & (codes[:-2] == codes[1:-1]) & (codes[:-2] == codes[2:])
+    twice = np.flatnonzero(letter[:-1] & (codes[:-1] == codes[1:]))
+    before, after = (np.where(letter[at], codes[at], ord(" ")) for at in (twice - 1, twice + 2))
+    marks[twice] = (after == codes[twice]) | ~model.has_seen_doubled(before, codes[twice], after)
     marks[1:-1] |= (kinds[1:-1] == _STAND_IN) & (letter[:-2] | letter[2:])
     marks[1:-1] |= (kinds[1:-1] == _LOOK_ALIKE) & ((kinds[:-2] == _LATIN) | (kinds[2:] == _LATIN))
     alone = in_word[1:-1] & ~in_word[:-2] & ~in_word[2:]
