@@ -9,13 +9,14 @@ The corpus is kept in blocks of about two million tokens. A block counts and ask
 n-grams once, so that frequent words make no hot key, and no table is broadcast or collected.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.llm import shards
@@ -30,6 +31,7 @@ from logflow.llm.batches import (
     whole_text,
 )
 from logflow.plans.workspace import Scratch, materialize
+from logflow.sources.files import Location
 
 # Counts above this are reliable. They give up only RESERVE, so that no word is ever impossible.
 RELIABLE_ABOVE = 5
@@ -37,6 +39,7 @@ RESERVE = 0.05
 # Taken from a count for which the Good-Turing rule gives no discount between 0 and 1.
 FALLBACK_DISCOUNT = 0.5
 
+_SUMMARY = "summary.json"
 _BLOCK_BYTES = 10 << 20
 _TOKENS_PER_SHARD = 2_000_000
 # Ends a text, and is the context of its first word.
@@ -70,15 +73,38 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The sharded tables of ``counts`` and ``backoffs``, and the counts as its corpus saw them."""
+    """The sharded tables of ``counts`` and ``backoffs``.
+
+    Fresh from training, it also has the counts that its ``corpus`` looked up, and reuses them.
+    """
 
     order: int
     shard_count: int
     discounts: Discounts
     counts: DataFrame
     backoffs: DataFrame
-    corpus: Corpus
-    corpus_counts: DataFrame
+    corpus: Corpus | None = None
+    corpus_counts: DataFrame | None = None
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. Its summary comes last, and marks it as complete."""
+        for name, table in (("counts", self.counts), ("backoffs", self.backoffs)):
+            table.write.partitionBy("part").parquet(f"{path}/{name}")
+        summary = {"order": self.order, "shards": self.shard_count, **asdict(self.discounts)}
+        content = json.dumps(summary, default=np.ndarray.tolist).encode()
+        Location(self.counts.sparkSession, f"{path}/{_SUMMARY}").write(content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KatzModel":
+        """The model that ``save`` wrote."""
+        summary = json.loads(Location(spark, f"{path}/{_SUMMARY}").read())
+        order, shard_count = summary.pop("order"), summary.pop("shards")
+        discounts = Discounts(**summary | {"taken": tuple(map(np.array, summary["taken"]))})
+        counts, backoffs = (
+            spark.read.schema(shards.SLICES).parquet(f"{path}/{name}")
+            for name in ("counts", "backoffs")
+        )
+        return cls(order, shard_count, discounts, counts, backoffs)
 
 
 def tokenize_corpus(

@@ -94,9 +94,10 @@ def answer(questions: DataFrame, table: DataFrame, default: np.generic) -> DataF
 
 
 def with_answers(
-    blocks: DataFrame, answers: DataFrame, compute: Callable[
-        [pa.Table, pa.Table], pa.Table
-    ], schema: str
+    blocks: DataFrame,
+    answers: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Call ``compute`` with each row of ``blocks`` and the answers to it."""
     by_block = blocks.groupBy("block").cogroup(_renewed(answers).groupBy("block"))

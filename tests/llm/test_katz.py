@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from logflow.llm import jobs
-from logflow.llm.katz import RESERVE, good_turing, score_corpus, tokenize_corpus, train_katz
+from logflow.llm.katz import (
+    RESERVE,
+    KatzModel,
+    good_turing,
+    score_corpus,
+    tokenize_corpus,
+    train_katz,
+)
 from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, prose, with_clutter
 
 START, END = "<start of text>", "<end of text>"
@@ -99,9 +106,10 @@ def test_the_textbook_models_contexts_are_normalised():
         ) + unseen == pytest.approx(1)
 
 
-def test_a_model_scores_another_corpus_with_repeated_rows_and_null_ids(spark):
+def test_a_saved_model_scores_another_corpus_with_repeated_rows_and_null_ids(spark, tmp_path):
     learnt, others = sample_texts(3, 50) * 2, ["ka lo new", "ka lo new", None]
-    model = train_katz(tokenize_corpus(documents(spark, learnt, ids=[7] * 100)), order=3)
+    train_katz(tokenize_corpus(documents(spark, learnt, ids=[7] * 100)), 3).save(f"{tmp_path}/katz")
+    model = KatzModel.load(spark, f"{tmp_path}/katz")
     scores = score_corpus(model, tokenize_corpus(documents(spark, others, ids=[1, 1, None])))
     expected = sorted(map(TextbookKatz(learnt, 3).log10, others))
     assert sorted(row.log10_probability for row in scores.collect()) == pytest.approx(expected)
