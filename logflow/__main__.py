@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from logflow.jobs.catalog import all_jobs
 from logflow.model import Scope
-from logflow.plans.workspace import new_folder
+from logflow.plans.workspace import new_folder, working_tables
 from logflow.session import session_builder
 from logflow.sources.sinks import write_table
 from logflow.streaming.report import RunReport
@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _consume(spark, **options)
         return
     result_dir = options.pop("save_result") or new_folder(spark, command)
-    result = write_table(all_jobs()[command](spark, **options), result_dir)
+    with working_tables(spark):
+        result = write_table(all_jobs()[command](spark, **options), result_dir)
     result.show(PREVIEW_ROWS, truncate=60)
     print(f"{result.count()} rows in {result_dir}")
 

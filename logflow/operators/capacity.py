@@ -98,11 +98,14 @@ def prediction_error(rows: DataFrame, actual: str, predicted: str) -> DataFrame:
 
 
 def _medians(ranges: DataFrame, term: str, value: Column, weight: Column) -> DataFrame:
+    """An exact median holds all distinct values, so they are rounded to four digits first."""
+    scale = F.pow(10.0, 3 - F.floor(F.log10(value)))
+    rounded = F.when(value > 0, F.round(value * scale) / scale).when(value <= 0, 0.0)
     return (
         ranges.rollup("job_id", "topic")
-        .agg(F.percentile(value, 0.5, weight).alias("ms"), F.count("*").alias("ranges"))
+        .agg(F.percentile(rounded, 0.5, weight).alias("ms"), F.count("*").alias("ranges"))
         .where((F.col("ranges") >= MIN_RANGES) | F.col("job_id").isNull())
-        .withColumn("ms", F.greatest("ms", F.lit(0.0)))
+        .withColumn("ms", F.coalesce("ms", F.lit(0.0)))
         .select(F.lit(term).alias("term"), "job_id", "topic", "ms")
     )
 

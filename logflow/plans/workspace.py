@@ -11,6 +11,7 @@ from logflow.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OWNER = "spark.logflow.internal.workingTables"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,9 +39,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a plan that uses them several times.
 
     Unlike a checkpoint, a table tells the optimizer its true size, and can be counted or read in
-    part without going through all of it.
+    part without going through all of it. Inside ``working_tables`` it ends with that block.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    owner = spark.conf.get(_OWNER, None)
+    path = f"{owner}/{uuid.uuid4().hex}" if owner else new_folder(spark, "table")
+    return _write_and_read(rows, path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, all that ``materialize`` has written for this session in it.
+
+    Put it around a whole job, including the write of its result.
+    """
+    folder, outer = new_folder(spark, "job"), spark.conf.get(_OWNER, "")
+    spark.conf.set(_OWNER, folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OWNER, outer)
+        Location(spark, folder).remove()
 
 
 class Scratch:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logflow.functions.times import utc_day
 from logflow.model import ADDRESS
 from logflow.operators.records import offset_words, time_span, without_records
-from logflow.plans.workspace import materialize
+from logflow.plans.workspace import Scratch
 from logflow.sources.files import Location
 from logflow.sources.sinks import appender, read_output
 from logflow.sources.spans import SpanIndex
@@ -43,10 +43,16 @@ class RecordTable:
 
         A merge that stopped midway is repaired by running it again: whatever it stored is skipped.
         """
-        if Location(self.spark, self.path).exists():
-            # Once written, a small overlap is known to be small, and is broadcast.
-            stored = materialize(offset_words(self._appended_alongside(records)))
-            records = without_records(records, stored)
+        with Scratch(self.spark) as scratch:
+            if Location(self.spark, self.path).exists():
+                # Once written, a small overlap is known to be small, and is broadcast.
+                stored = scratch.table(offset_words(self._appended_alongside(records)))
+                records = without_records(records, stored)
+            self._append(records)
+        if self._indexed:
+            SpanIndex(self.spark, self.path).update()
+
+    def _append(self, records: DataFrame) -> None:
         if APPEND_DAY in self._folders:
             records = records.withColumn(APPEND_DAY, utc_day("appended_at"))
         # Sorted files let a reader that starts from an offset skip row groups.
@@ -54,8 +60,6 @@ class RecordTable:
             *self._folders, *ADDRESS
         )
         appender(arranged).partitionBy(*self._folders).parquet(self.path)
-        if self._indexed:
-            SpanIndex(self.spark, self.path).update()
 
     def _appended_alongside(self, records: DataFrame) -> DataFrame:
         """Copies of a record share its append time, so only that stretch of the table is read."""

@@ -16,13 +16,15 @@ from logflow.operators import seek
 from logflow.operators.profiles import sample_by_topic
 from logflow.operators.records import in_hours_of
 from logflow.plans.joins import BROADCAST_BYTES, lookup
-from logflow.plans.workspace import SHUFFLE_CLEANUP, Scratch
+from logflow.plans.workspace import SHUFFLE_CLEANUP, Scratch, materialize, working_tables
 from logflow.sources.data_folder import read_table, seek_log
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.record_table import RecordTable
+from logflow.sources.state import StateStore
 from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, table_path
 from logflow.streaming.consumer import Consumer
+from logflow.streaming.ledger import LEDGER
 from tests.support import START, add_file, add_tables, bag, record, rows, session_settings
 
 RANGES = "topic STRING, partition_id LONG, from_offset LONG, until_offset LONG"
@@ -145,6 +147,20 @@ def test_one_stray_clock_does_not_widen_the_hours_that_are_read(spark):
     assert rows(hours) == [(0,), (483_552,), (483_553,)]
 
 
+def test_a_late_row_does_not_make_a_batch_read_the_whole_ledger(spark, tmp_path):
+    state = StateStore(spark, str(tmp_path), [LEDGER])
+    for hour in range(1, 6):
+        words = spark.range(0, 100_000, numPartitions=1).selectExpr(
+            "'a' AS topic", "0L AS partition_id", "id AS word", "1L AS mask"
+        )
+        is_late = F.col("word") % 50_000 == 0
+        state.commit(
+            {LEDGER: words.withColumn("hour", F.when(is_late, 0).otherwise(hour).cast("long"))}
+        )
+    batch = spark.createDataFrame([(utc(1970, 1, 1),), (utc(1970, 1, 1, 5),)], "at TIMESTAMP")
+    assert rows_scanned(state.read(LEDGER, in_hours_of(batch, "at"))) <= 200_000
+
+
 def test_a_few_wide_rows_are_not_broadcast(spark):
     table = spark.range(3).select("id", F.repeat(F.lit("k"), 1000).alias("key"))
     for limit, broadcasts in (("4000", True), ("2000", False)):
@@ -169,3 +185,10 @@ def test_scratch_tables_end_with_their_block(spark):
         assert table.count() == 3 and file.exists()
     assert not file.parent.parent.exists()
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_a_job_owns_the_tables_that_it_materializes(spark):
+    with working_tables(spark):
+        owned = materialize(spark.range(3))
+    files = [table.inputFiles()[0] for table in (owned, materialize(spark.range(3)))]
+    assert [Path(file.removeprefix("file://")).exists() for file in files] == [False, True]
