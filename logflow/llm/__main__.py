@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from logflow.llm import jobs
+from logflow.plans.workspace import working_tables
 from logflow.session import session_builder
 from logflow.sources.sinks import write_table
 
@@ -33,7 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)
     spark = session_builder(f"logflow {options.job.__name__}").getOrCreate()
-    result = write_table(options.job(spark, options.data_dir), options.result_dir)
+    with working_tables(spark):
+        result = write_table(options.job(spark, options.data_dir), options.result_dir)
     print(f"{result.count()} rows in {options.result_dir}")
 
 
