@@ -12,6 +12,9 @@ from logflow.plans.joins import lookup
 from logflow.plans.ordered import running, sum_of
 from logflow.plans.workspace import materialize
 
+# A stretch has 2 ** 12 bitmap words.
+_STRETCH_BITS = 12
+
 
 def in_even_files(log: DataFrame, files: int) -> DataFrame:
     """Each record once, with a ``file_no`` below ``files``, sorted and ready to be written by it.
@@ -35,13 +38,15 @@ def in_even_files(log: DataFrame, files: int) -> DataFrame:
         ranked_words(words), materialize(lined_up.select(*PARTITION, "base")), PARTITION
     )
     file_no = floor_divide(F.col("base") + F.col("records_before"), max(-(-total // files), 1))
-    spans = placed.groupBy(*PARTITION, file_no.cast("int").alias("file_no")).agg(
+    # Spans are cut by stretch, so that a record meets only those near it.
+    stretch = F.shiftright("word", _STRETCH_BITS).alias("stretch")
+    spans = placed.groupBy(*PARTITION, stretch, file_no.cast("int").alias("file_no")).agg(
         F.min("word").alias("first_word"), F.max("word").alias("last_word")
     )
-    in_span = bitmaps.word_of("msg_offset").between(F.col("first_word"), F.col("last_word"))
+    located = log.withColumn("word", bitmaps.word_of("msg_offset")).select("*", stretch)
     return (
-        lookup(log, materialize(spans), PARTITION)
-        .where(in_span)
+        lookup(located, materialize(spans), [*PARTITION, "stretch"])
+        .where(F.col("word").between(F.col("first_word"), F.col("last_word")))
         .select(*log.columns, "file_no")
         .repartition(files, "file_no")
         .distinct()

@@ -77,10 +77,15 @@ def without_records(records: DataFrame, words: DataFrame) -> DataFrame:
     return _match_marks(records, words, "left_anti")
 
 
-def word_census(rows: DataFrame) -> DataFrame:
-    """What ``offset_words`` gives by ``hour`` of appending, with the records' ``payload_bytes``.
+def word_census(records: DataFrame) -> DataFrame:
+    """What ``offset_words`` gives by ``hour`` of appending, with distinct records' bytes."""
+    return offset_words(records, hour_of("appended_at"), payload_bytes=F.sum(payload_bytes()))
 
-    ``repeated`` marks the offsets that have several rows. No payload is shuffled.
+
+def census_with_repeats(rows: DataFrame) -> DataFrame:
+    """The ``word_census`` of rows that may repeat. ``repeated`` marks the offsets that do.
+
+    Addresses are shuffled for this, but no payload.
     """
     word, bit = bitmaps.word_of("msg_offset").alias("word"), bitmaps.bit_of("msg_offset")
     return (
@@ -98,7 +103,7 @@ def word_census(rows: DataFrame) -> DataFrame:
 
 
 def each_once(rows: DataFrame, census: DataFrame) -> DataFrame:
-    """One row per record. Only the records that the ``word_census`` found repeated are shuffled.
+    """One row per record. Only the records that ``census_with_repeats`` marks are shuffled.
 
     If those are too many to broadcast, all are.
     """

@@ -2,6 +2,7 @@
 
 It lies in the archive's ``_spans`` folder, which Spark's readers pass over. A file that the index
 does not list is always read, so an index that is missing or behind costs time but never a record.
+A file must not change once it is listed.
 """
 
 import time

@@ -21,7 +21,7 @@ from logflow.functions.numbers import sums
 from logflow.model import ADDRESS, PARTITION, PARTITION_SCHEMA, Scope
 from logflow.operators.backlog import with_rounds
 from logflow.operators.ranges import next_ranges
-from logflow.operators.records import each_once, record_count, word_census
+from logflow.operators.records import census_with_repeats, each_once, record_count, word_census
 from logflow.operators.seek import records_from
 from logflow.operators.starts import resolve_starts
 from logflow.plans.workspace import Scratch, cached, new_folder
@@ -199,7 +199,8 @@ class Consumer:
             if not self._ledger.is_empty:
                 arrived = unseen(self._ledger, held.enter_context(cached(arrived)))
             rows = held.enter_context(cached(arrived))
-            census = held.enter_context(cached(word_census(rows)))
+            take_census = word_census if self._source.ordered else census_with_repeats
+            census = held.enter_context(cached(take_census(rows)))
             rounds = 1
             if self._batch_limit is not None:
                 rounds = -(-(census.agg(record_count()).first()[0] or 0) // self._batch_limit)
@@ -223,12 +224,9 @@ class Consumer:
 
     def _deliver(self, records: DataFrame, census: DataFrame) -> None:
         batch_no, observed = self._batches + 1, Observation()
-        ranges = write_table(
-            next_ranges(self._positions, census).observe(
-                observed, *sums("records", "payload_bytes")
-            ),
-            f"{self.run_dir}/ranges/batch_no={batch_no}",
-        )
+        ranges = next_ranges(self._positions, census)
+        ranges = ranges.observe(observed, *sums("records", "payload_bytes"))
+        ranges = write_table(ranges, f"{self.run_dir}/ranges/batch_no={batch_no}")
         count, size = (observed.get[total] or 0 for total in ("records", "payload_bytes"))
         logger.info("batch %d: %d records, ranges in %s", batch_no, count, self.run_dir)
         if self._announce is not None:
