@@ -100,7 +100,10 @@ def _stamped(table: StateTable, rows: DataFrame, version: int) -> DataFrame:
 
 def _folded(table: StateTable, versions: DataFrame) -> DataFrame:
     newest = _newest(table, versions)
-    return newest.orderBy(table.layout, F.xxhash64("*")) if table.layout else newest
+    if table.layout is None:
+        return newest
+    # The hash lets the rows of one value spread over several files.
+    return newest.orderBy(table.layout, F.xxhash64(*table.columns))
 
 
 def _newest(table: StateTable, versions: DataFrame) -> DataFrame:

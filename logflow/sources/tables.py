@@ -47,10 +47,18 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet files as a stream. All files that are new form one batch."""
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read Parquet files as a stream, oldest first; by default all new files form one batch.
+
+    ``files_per_batch`` suits views, which take rows in any order, but not a reader that saves
+    offsets: a file left for later may hold lower ones.
+    """
     # By default Spark ignores a file that is a week older than the newest, as a late copy can be.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so one file is named by a pattern.
         folder, separator, name = path.rpartition("/")

@@ -31,7 +31,7 @@ def test_a_load_that_was_killed_midway_is_repaired_by_running_it_again(spark, tm
     records, path = log_of(spark, add_tables(tmp_path, log_records=log)), tmp_path / "table"
     table = RecordTable(spark, str(path), ["topic", APPEND_DAY])
     table.merge(records)
-    assert folders(path) == ["topic=001", "topic=A", "topic=a"]
+    assert folders(path) == ["_spans", "topic=001", "topic=A", "topic=a"]
     assert folders(path / "topic=a") == ["append_day=2025-03-01", "append_day=2025-03-02"]
 
     # The files of one topic never left the folder of their finished task.

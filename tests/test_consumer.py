@@ -13,6 +13,7 @@ from logflow.jobs.drills import CrashingStore, InjectedFailure
 from logflow.model import Scope
 from logflow.operators.records import topic_and_message
 from logflow.plans.workspace import materialize
+from logflow.sources import parts
 from logflow.sources.data_folder import read_table
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
@@ -140,7 +141,8 @@ def test_a_topic_without_partitions_stops_the_start(rig):
         rig.consumer(topics=["a", " b"])
 
 
-def test_late_rows_are_delivered_and_repeated_rows_are_not(rig):
+def test_late_rows_are_delivered_and_repeated_rows_are_not(rig, monkeypatch):
+    monkeypatch.setattr(parts, "FOLD_AT", 3)
     (rig.folder / "log_records.parquet").mkdir()
     schema = "topic STRING, partition_id LONG, start_offset LONG"
     starts = rig.spark.createDataFrame([("a", 0, 0), ("a", 1, 9)], schema)
