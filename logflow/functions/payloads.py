@@ -35,3 +35,8 @@ def payload_bytes() -> Column:
 def checksum() -> Column:
     """The unsigned CRC-32 of the value, 0 if it is null. Sums of it do not depend on row order."""
     return or_zero(F.crc32("msg_value")).alias("checksum")
+
+
+def sql_text(text: str) -> str:
+    """A SQL constant for any text, which no setting for quotes or escapes can misread."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"

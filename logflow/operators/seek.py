@@ -1,18 +1,19 @@
 """Reading each partition of a log from a position of its own."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logflow.functions.offsets import offset_within
+from logflow.functions.payloads import sql_text
 from logflow.model import PARTITION
 from logflow.plans.joins import lookup
 
 # At around 100 terms the generated scan loop gets too large for the JVM to compile.
 MAX_SEEK_TERMS = 48
+# Terms for several partitions are longer, so a larger assignment gets fewer.
+_OWN_TERMS, _SHARED_TERMS = 6, 6
 # Every task carries the names in the condition, so only so many partitions are named.
 MAX_LISTED_PARTITIONS = 2000
 
@@ -27,30 +28,28 @@ def seek_filter(table: DataFrame, low: str, high: str | None = None) -> Column:
     """
     spans = table.select(*PARTITION, F.col(low).alias("low"), F.col(high or low).alias("high"))
     listed = spans.orderBy(F.desc("low"), *PARTITION).limit(MAX_LISTED_PARTITIONS + 1).collect()
-    own = MAX_SEEK_TERMS if len(listed) <= MAX_SEEK_TERMS else MAX_SEEK_TERMS // 2
-    size = max(-(-len(listed[own:]) // (MAX_SEEK_TERMS // 2)), 1)
+    own = MAX_SEEK_TERMS if len(listed) <= MAX_SEEK_TERMS else _OWN_TERMS
+    size = max(-(-len(listed[own:]) // _SHARED_TERMS), 1)
     groups = [[row] for row in listed[:own]]
     groups += [listed[first : first + size] for first in range(own, len(listed), size)]
 
-    def within(lowest: int, highest: int) -> Column:
-        offset = F.col("msg_offset")
-        return offset >= lowest if high is None else (offset >= lowest) & (offset < highest)
+    def within(lowest: int, highest: int) -> str:
+        return f"msg_offset >= {lowest}L" + (f" AND msg_offset < {highest}L" if high else "")
 
+    # The condition is put together as text, because each literal would be a call into the JVM.
     terms = [
-        _is_among(group, "topic")
-        & _is_among(group, "partition_id")
-        & within(group[-1].low, max(row.high for row in group))
+        f"{_has_topic(group)} AND partition_id IN ({_listed(f'{r.partition_id}L' for r in group)})"
+        f" AND {within(group[-1].low, max(row.high for row in group))}"
         for group in groups
     ]
     if len(listed) > MAX_LISTED_PARTITIONS:
         others = spans.where(F.col("low") <= listed[-1].low)
-        first, last, lowest, highest = others.agg(
+        first, last, *ends = others.agg(
             F.min("topic"), F.max("topic"), F.min("low"), F.max("high")
         ).first()
-        return reduce(
-            operator.or_, terms, F.col("topic").between(first, last) & within(lowest, highest)
-        )
-    return _is_among(listed, "topic") & reduce(operator.or_, terms) if terms else F.lit(False)
+        topics = f"topic BETWEEN {sql_text(first)} AND {sql_text(last)}"
+        return F.expr(" OR ".join([*terms, f"{topics} AND {within(*ends)}"]))
+    return F.expr(f"{_has_topic(listed)} AND ({' OR '.join(terms)})") if terms else F.lit(False)
 
 
 def records_between(log: DataFrame, table: DataFrame, low: str, high: str) -> DataFrame:
@@ -85,5 +84,9 @@ def _seek_between(log: DataFrame, table: DataFrame, low: str, high: str) -> Data
     return records_between(log.where(seek_filter(table, low, high)), table, low, high)
 
 
-def _is_among(rows: Sequence[Row], column: str) -> Column:
-    return F.col(column).isin(sorted({row[column] for row in rows}))
+def _has_topic(rows: Sequence[Row]) -> str:
+    return f"topic IN ({_listed(sql_text(row.topic) for row in rows)})"
+
+
+def _listed(literals: Iterable[str]) -> str:
+    return ", ".join(sorted(set(literals)))

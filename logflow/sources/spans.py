@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.payloads import sql_text
 from logflow.model import PARTITION, PARTITION_SCHEMA
 from logflow.sources.files import Location
 from logflow.sources.parts import PartFolder
@@ -77,6 +78,5 @@ def _without_files(log: DataFrame, files: DataFrame) -> DataFrame:
     names = [row.file for row in files.select("file").distinct().collect()]
     if not names:
         return log
-    # One literal for all names, as each literal is a call into the JVM.
-    listed = ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in names)
-    return log.where(f"{_FILE} NOT IN ({listed})")
+    # One expression for all names, as each literal is a call into the JVM.
+    return log.where(f"{_FILE} NOT IN ({', '.join(map(sql_text, names))})")
