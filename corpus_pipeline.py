@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.llm import jobs
-from logflow.llm.jaccard import keep_one_per_group, near_duplicate_groups
+from logflow.llm.jaccard import without_near_duplicates
 from logflow.llm.language import identify_language
 from logflow.llm.packing import pack_documents
 from logflow.llm.toxicity import score_toxicity
@@ -31,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies, once. Rows without an id or words are in none."""
-    return keep_one_per_group(docs, near_duplicate_groups(docs))
+    """Keep the least id of each group of copies, once. Rows without an id or words are in none.
+
+    Different texts that share an id are judged each on its own.
+    """
+    return without_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ _SHINGLED = "struct<size: bigint, digest: binary, shingles: array<bigint>>"
 _FRAGMENT_BITS = 2
 # Screening reads one shingle in this many beyond those that a set may miss.
 _SCREEN_STEP = 10
+# Tells rows apart even where an id is repeated.
+_ROW_KEY = ("doc_id", "text_hash")
 
 
 def near_duplicate_groups(
@@ -58,15 +60,7 @@ def near_duplicate_groups(
     """
     with Scratch(docs.sparkSession) as scratch:
         index = _Index.build(_texts(docs, id_col, text_col), width, percent, scratch)
-        tried = scratch.table(index.central_pairs())
-        links = scratch.table(index.links(tried).select("left", "right"))
-        roots = least_connected(links, scratch.table)
-        others = index.unconnected_pairs(roots, scratch).join(tried, ["left", "right"], "left_anti")
-        others = scratch.table(others)
-        if not others.isEmpty():
-            more = scratch.table(index.links(others).select("left", "right"))
-            roots = least_connected(roots.union(more), scratch.table)
-        sets = scratch.table(_with_root(index.sets, roots))
+        sets = index.rooted_sets(scratch)
         least = sets.groupBy("root").agg(F.min("doc_id").alias("label"))
         return materialize(index.members(join_summary(sets, least, ["root"]), "component_id"))
 
@@ -103,31 +97,39 @@ def similar_pairs(
         return materialize(pairs), materialize(members)
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that name their group. Rows without an id stay.
+def without_near_duplicates(
+    docs: DataFrame,
+    *,
+    width: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row of each of the ``near_duplicate_groups``, that of the least id, with all its columns.
 
-    Of several rows with one such id, the least in the order of their columns stays.
+    Different texts under one id are judged each on its own. Of rows with the same id and text, the
+    one that is least when written out stays. Rows without an id all stay, and so does, once, every
+    row without words. Other columns may have any name and type.
     """
-    names_group = F.col("doc_id") == F.col("component_id")
-    ids = materialize(
-        groups.groupBy(F.col("doc_id").alias(id_col))
-        .agg(F.bool_or(names_group).alias("_stays"), F.count("*").alias("_rows"))
-        .where(F.col(id_col).isNotNull() & (~F.col("_stays") | (F.col("_rows") > 1)))
-    )
-    rows = docs.select(id_col, F.struct("*").alias("_row"))
-    kept = lookup(rows, ids.select(id_col), [id_col], "left_anti")
-    repeated = ids.where("_stays").select(id_col)
+    with Scratch(docs.sparkSession) as scratch:
+        index = _Index.build(_texts(docs, id_col, text_col), width, percent, scratch)
+        surplus = materialize(index.surplus(index.rooted_sets(scratch)))
+    rows = docs.select(id_col, F.xxhash64(text_col), F.struct("*")).toDF(*_ROW_KEY, "row")
+    kept = lookup(rows, surplus.select(*_ROW_KEY), _ROW_KEY, "left_anti")
+    repeated = surplus.where("stays").select(*_ROW_KEY)
     if not repeated.isEmpty():
-        once = lookup(rows, repeated, [id_col], "left_semi").groupBy(id_col).agg(F.min("_row"))
-        kept = kept.union(once)
-    return kept.select("_row.*")
+        copies = lookup(rows, repeated, _ROW_KEY, "left_semi")
+        # Rows that hold a map have no order of their own.
+        least = F.min_by("row", F.col("row").cast("string"))
+        kept = kept.union(copies.groupBy(*_ROW_KEY).agg(least))
+    return kept.select("row.*")
 
 
 @dataclass(frozen=True)
 class _Index:
     """The working tables of a join.
 
-    ``rows`` has each document's size and digest, and ``sets`` each distinct set with its least
+    ``rows`` has each document's key, size and digest, and ``sets`` each distinct set with its least
     document. ``segments`` holds the shared shingles of the sets that may link, by fragment.
     ``entries`` lists those that can be the first one shared, with the ``rest`` from there on.
     """
@@ -163,6 +165,18 @@ class _Index:
         segments = scratch.table(_segments(whole_sets))
         return cls(percent, rows, sets, segments, scratch.table(_entries(segments, percent)))
 
+    def rooted_sets(self, scratch: Scratch) -> DataFrame:
+        """The ``sets``, each with the ``root`` that it shares with all those connected to it."""
+        tried = scratch.table(self.central_pairs())
+        links = scratch.table(self.links(tried).select("left", "right"))
+        roots = least_connected(links, scratch.table)
+        others = self.unconnected_pairs(roots, scratch).join(tried, ["left", "right"], "left_anti")
+        others = scratch.table(others)
+        if not others.isEmpty():
+            more = scratch.table(self.links(others).select("left", "right"))
+            roots = least_connected(roots.union(more), scratch.table)
+        return scratch.table(_with_root(self.sets, roots))
+
     def central_pairs(self) -> DataFrame:
         """Pair each entry with the one of its shingle and size class that has most to share."""
         entries = self.entries.withColumn("band", F.floor(F.log2("size")))
@@ -230,6 +244,21 @@ class _Index:
         labelled = join_summary(rows, labelled_sets.select("digest", "label"), ["digest"], "left")
         return labelled.select("doc_id", F.col("size").alias("n_shingles"), label.alias(name))
 
+    def surplus(self, rooted_sets: DataFrame) -> DataFrame:
+        """The keys of which some rows must go, and whether one of them ``stays``."""
+        rows = self.rows.where(F.col("doc_id").isNotNull())
+        firsts = (
+            rows.groupBy("digest")
+            .agg(F.min(F.struct(*_ROW_KEY)).alias("key"))
+            .join(rooted_sets.select("digest", "root"), "digest")
+            .groupBy("root")
+            .agg(F.min("key").alias("key"))
+            .select("key.*", "root")
+        )
+        keys = rows.groupBy(*_ROW_KEY, "size").count().join(firsts, list(_ROW_KEY), "left")
+        stays = F.col("root").isNotNull() | (F.col("size") == 0)
+        return keys.where(~stays | (F.col("count") > 1)).select(*_ROW_KEY, stays.alias("stays"))
+
     def _pairs(self, met: DataFrame) -> DataFrame:
         a, b = F.col("a"), F.col("b")
         return (
@@ -256,7 +285,8 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _shingled(texts: DataFrame, width: int, screen_percent: int | None = None) -> DataFrame:
     compute = partial(_shingle_sets, width=width, screen_percent=screen_percent)
     shingled = apply_to_texts(texts.sparkSession, compute, _SHINGLED, "text")
-    return texts.select("doc_id", shingled.alias("set")).select("doc_id", "set.*")
+    keyed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), shingled.alias("set"))
+    return keyed.select(*_ROW_KEY, "set.*")
 
 
 def _shingle_sets(texts: pa.Array, width: int, screen_percent: int | None) -> pa.Array:

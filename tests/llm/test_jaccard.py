@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from logflow.llm.jaccard import keep_one_per_group, near_duplicate_groups, similar_pairs
+from logflow.llm.jaccard import near_duplicate_groups, similar_pairs, without_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, prose, with_clutter
 from tests.support import rows
 
@@ -81,15 +81,31 @@ def test_the_threshold_links_and_odd_ids_have_defined_results(spark):
     words = [f"w{n}" for n in range(14)]
     ten, eight, six = (" ".join(words[: size + 4]) for size in (10, 8, 6))
     docs = documents(spark, [ten, eight, six, ten, ten, "other"], ids=[-3, 5, 6, -3, None, 5])
-    docs = with_clutter(docs, "_row", "_stays")
+    docs = with_clutter(docs, "row", "stays", "text_hash")
     groups = near_duplicate_groups(docs)
     assert rows(groups) == [
         (None, 10, None), (-3, 10, -3), (-3, 10, -3), (5, 1, 5), (5, 8, -3), (6, 6, 6)
     ]
-    kept = keep_one_per_group(docs, groups)
+    kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept.select("doc_id", "text")) == [(None, ten), (-3, ten), (5, "other"), (6, six)]
 
 
+def test_no_text_is_lost_to_another_under_the_same_id(spark, without_broadcasts):
+    table = [
+        (1, "a copy"), (2, "A copy"), (2, "the only one"),
+        (3, "first"), (3, "second"), (3, "second"), (3, "SECOND"),
+        (4, ""), (4, ""), (5, None), (6, None),
+    ]
+    docs = spark.createDataFrame(table, "key long, body string")
+    docs = docs.selectExpr("*", "map('a', key) AS `meta.data`", "0 AS doc_id", "0 AS text")
+    kept = without_near_duplicates(docs, id_col="key", text_col="body")
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept.selectExpr("key", "lower(body)")) == [
+        (1, "a copy"), (2, "the only one"), (3, "first"), (3, "second"),
+        (4, ""), (5, None), (6, None),
+    ]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0

@@ -30,9 +30,8 @@ def data_dir(spark, tmp_path_factory):
         (205, prose(generator, 9_000), None, None),
     ]
     folder = tmp_path_factory.mktemp("corpus")
-    with_clutter(spark.createDataFrame(table, SCHEMA), *CLUTTER).write.parquet(
-        f"{folder}/documents.parquet"
-    )
+    docs = with_clutter(spark.createDataFrame(table, SCHEMA), *CLUTTER)
+    docs.selectExpr("*", "map('a', 1) AS `meta.data`").write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n >= 100)) for n in range(120)] + [(5, 0), (6, None), (None, 1)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
         f"{folder}/labels.parquet"
