@@ -3,7 +3,10 @@
 An archive can hold a record several times. Such rows are exactly alike and count as one record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,11 @@ from logflow.model import ADDRESS, PARTITION
 from logflow.plans.joins import measure
 
 MAX_LISTED_HOURS = 10_000
+# Each stretch is a term of a scan's filter.
+MAX_STRETCHES = 16
+
+# The first and last instant of a stretch of time, as literals.
+Stretch = tuple[Column, Column]
 
 
 def subscribe(rows: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -136,9 +144,33 @@ def in_hours_of(rows: DataFrame, time: str) -> Column:
     return F.expr(f"hour IN ({', '.join(map(str, listed))})") if listed else F.lit(False)
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+def time_span(rows: DataFrame, time: str) -> Stretch:
     """The first and last ``time`` as literals, which lets a filter on them skip whole files."""
-    ends = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return _stretch(*rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
+
+
+def time_stretches(rows: DataFrame, time: str) -> list[Stretch]:
+    """A few stretches that together hold every ``time``, parted at the longest pauses.
+
+    A row that is far off gets a stretch of its own, where it would widen the ``time_span``.
+    """
+    at = F.unix_micros(time)
+    hours = rows.where(at.isNotNull()).groupBy(hour_of(time))
+    hours = hours.agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    listed = sorted(hours.limit(MAX_LISTED_HOURS + 1).collect())
+    if not 0 < len(listed) <= MAX_LISTED_HOURS:
+        return [time_span(rows, time)]
+    by_pause = sorted(range(1, len(listed)), key=lambda n: listed[n - 1].last - listed[n].first)
+    cuts = [0, *sorted(by_pause[: MAX_STRETCHES - 1]), len(listed)]
+    return [_stretch(listed[begin].first, listed[end - 1].last) for begin, end in pairwise(cuts)]
+
+
+def for_any(stretches: Sequence[Stretch], holds: Callable[[Column, Column], Column]) -> Column:
+    """Whether a condition on a stretch's first and last instant holds for any of them."""
+    return reduce(or_, (holds(first, last) for first, last in stretches))
+
+
+def _stretch(*ends: int | None) -> Stretch:
     first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
     return first, last
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.numbers import or_zero, sums
@@ -10,7 +10,7 @@ from logflow.functions.payloads import key_text, payload_bytes
 from logflow.functions.times import HOUR, MINUTE, interval_start, micros, micros_between, shifted
 from logflow.model import ADDRESS, PARTITION
 from logflow.operators.activity import match_replies, session_pieces, with_session_start
-from logflow.operators.records import hour_of, in_hours_of, subscribe, time_span
+from logflow.operators.records import for_any, hour_of, in_hours_of, subscribe, time_stretches
 from logflow.sources.state import DELETED, StateTable
 from logflow.sources.tables import LOG_SCHEMA
 from logflow.streaming.ledger import LEDGER
@@ -89,6 +89,7 @@ class KeySessions(CountingView):
         "key_text STRING, first_at TIMESTAMP, last_at TIMESTAMP, records BIGINT,"
         " payload_bytes BIGINT",
         ("key_text", "first_at"),
+        layout="last_at",
     )
     tables = (SESSIONS, LEDGER)
 
@@ -119,10 +120,11 @@ class KeySessions(CountingView):
         return {self.SESSIONS: changed.withColumn(DELETED, ~F.col("new"))}
 
     def _within_reach(self, records: DataFrame) -> DataFrame:
-        first, last = time_span(records, "appended_at")
-        near = (F.col("last_at") >= shifted(first, -self._gap)) & (
-            F.col("first_at") <= shifted(last, self._gap)
-        )
+        def touches(first: Column, last: Column) -> Column:
+            ends_late = F.col("last_at") >= shifted(first, -self._gap)
+            return ends_late & (F.col("first_at") <= shifted(last, self._gap))
+
+        near = for_any(time_stretches(records, "appended_at"), touches)
         return self.state.read(self.SESSIONS, near, among=records.select("key_text"))
 
 
@@ -131,8 +133,10 @@ class CommandReplies(CountingView):
 
     _RECORD = "partition_id BIGINT, msg_offset BIGINT, msg_key BINARY, appended_at TIMESTAMP"
     _ID = ("partition_id", "msg_offset")
-    COMMANDS = StateTable("commands", f"{_RECORD}, replies BIGINT, replied_at TIMESTAMP", _ID)
-    REPLIES = StateTable("replies", _RECORD, _ID)
+    COMMANDS = StateTable(
+        "commands", f"{_RECORD}, replies BIGINT, replied_at TIMESTAMP", _ID, layout="appended_at"
+    )
+    REPLIES = StateTable("replies", _RECORD, _ID, layout="appended_at")
     tables = (COMMANDS, REPLIES, LEDGER)
 
     def __init__(
@@ -156,9 +160,11 @@ class CommandReplies(CountingView):
         replies = subscribe(records, [self._reply_topic]).where(has_key).drop("topic")
         asking, answering = commands.where(has_key), replies
         if not self.state.is_empty:
-            at, (first, last) = F.col("appended_at"), time_span(records, "appended_at")
-            near = at.between(shifted(first, -self._wait), shifted(last, self._wait))
-            waiting = self.state.read(self.COMMANDS, near & (at <= last), replies.select("msg_key"))
+            at, wait = F.col("appended_at"), self._wait
+            stretches = time_stretches(records, "appended_at")
+            before = for_any(stretches, lambda a, b: at.between(shifted(a, -wait), b))
+            near = for_any(stretches, lambda a, b: at.between(shifted(a, -wait), shifted(b, wait)))
+            waiting = self.state.read(self.COMMANDS, before, among=replies.select("msg_key"))
             asking = asking.unionByName(waiting.select(*commands.columns))
             earlier = self.state.read(self.REPLIES, near, among=records.select("msg_key"))
             answering = answering.unionByName(earlier)

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from logflow.jobs import archiving, reading
 from logflow.model import ADDRESS, Scope
 from logflow.operators import seek
 from logflow.operators.profiles import sample_by_topic
-from logflow.operators.records import in_hours_of
+from logflow.operators.records import MAX_STRETCHES, for_any, in_hours_of, time_stretches
 from logflow.plans.joins import BROADCAST_BYTES, lookup
 from logflow.plans.workspace import SHUFFLE_CLEANUP, Scratch, materialize, working_tables
 from logflow.sources.data_folder import read_table, seek_log
@@ -24,8 +25,9 @@ from logflow.sources.record_table import RecordTable
 from logflow.sources.state import StateStore
 from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, table_path
 from logflow.streaming.consumer import Consumer
+from logflow.streaming.counting_views import CommandReplies, KeySessions
 from logflow.streaming.ledger import LEDGER
-from tests.support import START, add_file, add_tables, bag, record, rows, session_settings
+from tests.support import START, add_file, add_tables, bag, minute, record, rows, session_settings
 
 RANGES = "topic STRING, partition_id LONG, from_offset LONG, until_offset LONG"
 
@@ -161,6 +163,33 @@ def test_a_late_row_does_not_make_a_batch_read_the_whole_ledger(spark, tmp_path)
     assert rows_scanned(state.read(LEDGER, in_hours_of(batch, "at"))) <= 200_000
 
 
+def test_stretches_hold_every_time_and_leave_out_the_longest_pauses(spark):
+    hours = [n * n for n in range(MAX_STRETCHES + 3)]
+    times = spark.createDataFrame([(minute(60 * n),) for n in hours] + [(None,)], "at TIMESTAMP")
+    inside = for_any(time_stretches(times, "at"), F.col("at").between)
+    calendar = [(n, minute(60 * n)) for n in range(-1, hours[-1] + 2)]
+    covered = spark.createDataFrame(calendar, "n INT, at TIMESTAMP").where(inside).select("n")
+    assert rows(covered) == [(n,) for n in sorted({*range(10), *hours})]
+
+
+@pytest.mark.parametrize(
+    "open_view", [KeySessions, lambda spark, path: CommandReplies(spark, path, "c", "r")]
+)
+def test_a_late_row_does_not_make_a_view_read_the_days_in_between(spark, tmp_path, open_view):
+    view = open_view(spark, str(tmp_path))
+
+    def batch(*offsets_and_days):
+        log = [record(n, t, at=minute(1440 * day)) for n, day in offsets_and_days for t in "cr"]
+        return view.prepare(spark.createDataFrame(log, LOG_SCHEMA))
+
+    view.apply(batch(*zip(range(30), range(30))))
+    read = view.state.read
+    view.state.read = Mock(wraps=read)
+    view.changes(batch((100, 0), (101, 29)))
+    tables_and_conditions = [call.args[:2] for call in view.state.read.call_args_list]
+    assert {read(*arguments).count() for arguments in tables_and_conditions} == {2}
+
+
 def test_a_few_wide_rows_are_not_broadcast(spark):
     table = spark.range(3).select("id", F.repeat(F.lit("k"), 1000).alias("key"))
     for limit, broadcasts in (("4000", True), ("2000", False)):
