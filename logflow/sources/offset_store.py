@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logflow.model import ENTRY, SCOPE, Scope
 from logflow.operators.commits import commits_to_keep, current_offsets, saved_offsets
 from logflow.sources.files import Location
-from logflow.sources.parts import PartFolder
+from logflow.sources.parts import PartFolder, number_of
 from logflow.sources.tables import COMMITS_SCHEMA
 
 _TABLE = "commits"
@@ -18,6 +18,8 @@ _HISTORY = "history"
 _HISTORY_NOTE = "_history"
 # The rows of one write are numbered in this many interleaved lanes, which can run in parallel.
 _LANES = 1024
+# No commit is numbered this far above its part: a write has fewer than a billion rows.
+_WRITE_SPAN = 1 << 32
 
 
 class OffsetStore:
@@ -90,7 +92,7 @@ class OffsetStore:
         parts = self.live_parts()
         # Sorted by scope, the table lets a starting consumer skip the rows of all other groups.
         kept = commits_to_keep(self.read_parts(parts), keep_since).orderBy(*ENTRY, "commit_seq")
-        self._publish(kept, time.time_ns(), replaces=parts)
+        self._publish(kept, self._next_seq(), replaces=parts)
 
     def live_parts(self) -> list[str]:
         """The published parts that hold the commits, the history among them."""
@@ -113,11 +115,16 @@ class OffsetStore:
     def _next_seq(self) -> int:
         """A number above all that have been published, whatever their writers' clocks said.
 
-        Only parts that are new since the last look are read. The clock merely keeps apart the
-        numbers of writers that overlap.
+        Every part is numbered above what its writer saw, so only the highest parts are read, each
+        once, and the history only before the first write. The clock merely keeps apart the numbers
+        of writers that overlap.
         """
         live = self.live_parts()
-        if new := [part for part in live if part not in self._numbered_parts]:
+        numbers = {part: number_of(part) for part in live if part != _HISTORY}
+        self._highest_seq = max([self._highest_seq, *numbers.values()])
+        floor = max(numbers.values(), default=0) - _WRITE_SPAN
+        highest_parts = [part for part, number in numbers.items() if number > floor] or live
+        if new := [part for part in highest_parts if part not in self._numbered_parts]:
             highest = self.read_parts(new).agg(F.max("commit_seq")).first()[0] or 0
             self._highest_seq = max(self._highest_seq, highest)
         self._numbered_parts = set(live)

@@ -1,5 +1,6 @@
 """Saving, reading, compacting and migrating offsets."""
 
+import itertools
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -251,6 +252,28 @@ def test_the_later_write_wins_whatever_the_clocks_say(spark, tmp_path, monkeypat
     assert rows(operator.saved(G1)) == [("a", 0, 12)]
 
 
+def test_a_first_save_reads_neither_the_history_nor_older_parts(spark, tmp_path, monkeypatch):
+    history = table_path(add_tables(tmp_path, offset_commits=HISTORY[:-1]), "offset_commits")
+    seconds = itertools.count(60, 60)
+    clock = SimpleNamespace(time_ns=lambda: next(seconds) * 10**9)
+    monkeypatch.setattr(offset_store, "time", clock)
+    for offset in range(3):
+        OffsetStore(spark, str(tmp_path / "store"), history).save(G1, ends(spark, ("a", 0, offset)))
+    store = OffsetStore(spark, str(tmp_path / "store"))
+    newest, store.read_parts = store.parts.live()[-1], Mock(wraps=store.read_parts)
+    clock.time_ns = lambda: 0
+    store.save(G1, ends(spark, ("a", 0, 1)))
+    store.read_parts.assert_called_once_with([newest])
+    assert ("a", 0, 1) in rows(store.saved(G1))
+
+
+def test_a_save_outranks_a_compacted_history_that_is_ahead_of_the_clock(spark, open_store):
+    open_store().compact(keep_since=START)
+    other = Scope("g1", "app2")
+    open_store().save(other, ends(spark, ("a", 0, 1)))
+    assert rows(open_store().saved(other)) == [("a", 0, 1)]
+
+
 def test_the_names_that_a_reader_lists_do_not_grow_with_the_saves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(parts, "FOLD_AT", 2)
     store = OffsetStore(spark, str(tmp_path))
