@@ -207,7 +207,7 @@ class Consumer:
             if rounds > 1:
                 self._deliver_in_rounds(rows, census, rounds)
             else:
-                self._deliver(rows if self._source.ordered else each_once(rows, census), census)
+                self._deliver(rows, census, may_repeat=not self._source.ordered)
             if needs_ledger:
                 self._ledger.commit({LEDGER: census})
 
@@ -222,7 +222,7 @@ class Consumer:
                 records = filed.where(F.col("round") == number).drop("round")
                 self._deliver(records, word_census(records))
 
-    def _deliver(self, records: DataFrame, census: DataFrame) -> None:
+    def _deliver(self, records: DataFrame, census: DataFrame, may_repeat: bool = False) -> None:
         batch_no, observed = self._batches + 1, Observation()
         ranges = next_ranges(self._positions, census)
         ranges = ranges.observe(observed, *sums("records", "payload_bytes"))
@@ -233,6 +233,10 @@ class Consumer:
             self._announce(batch_no, ranges)
         if count:
             tasks = 1 + count // _RECORDS_PER_TASK + size // _BYTES_PER_TASK
+            if may_repeat:
+                # Within a single task, copies meet without a shuffle or a broadcast.
+                alone = tasks == 1
+                records = records.coalesce(1).distinct() if alone else each_once(records, census)
             self._handler(self._mapper(self._arranged(records, tasks)), ranges)
         self._store.save(self._scope, ranges)
         self._batches = batch_no

@@ -19,6 +19,7 @@ from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.record_table import APPEND_DAY, RecordTable
 from logflow.sources.tables import table_path
+from logflow.streaming import consumer as consumer_module
 from logflow.streaming.consumer import Consumer, UnknownTopicError, resume_points
 from logflow.streaming.drain import drain
 from logflow.streaming.handlers import PartitionTotals, line_writer
@@ -322,8 +323,14 @@ def test_ordered_delivery_within_and_across_batches(rig):
         rig.consumer(in_order=True)
 
 
-@pytest.mark.parametrize(("offsets", "shuffled"), [([0, 1, 2], 0), ([0, 1, 1, 2], 1)])
-def test_only_repeated_rows_are_shuffled_with_their_payloads(rig, offsets, shuffled):
+@pytest.mark.parametrize(
+    ("offsets", "per_task", "shuffled"),
+    [([0, 1, 2], 2, 0), ([0, 1, 1, 2], 2, 1), ([0, 1, 1, 2], 4, 0)],
+)
+def test_only_repeated_rows_of_a_large_batch_are_shuffled_with_their_payloads(
+    rig, monkeypatch, offsets, per_task, shuffled
+):
+    monkeypatch.setattr(consumer_module, "_RECORDS_PER_TASK", per_task)
     plans = []
 
     def keep_plan(records, ranges):
