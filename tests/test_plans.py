@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import timedelta
 from itertools import product
 from types import SimpleNamespace
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from logflow.jobs.catalog import all_jobs
 from logflow.model import ADDRESS
+from logflow.operators import lag, profiles
 from logflow.operators.seek import MAX_SEEK_TERMS, unread_records
 from logflow.plans import ordered
 from logflow.plans.components import least_connected
 from logflow.plans.joins import BROADCAST_ROWS, MAX_SALTS, join_ranges, join_summary, lookup
-from logflow.plans.workspace import CHECKPOINT_DIR, new_folder, shared_dir
+from logflow.plans.workspace import CHECKPOINT_DIR, materialize, new_folder, shared_dir
 from logflow.sources.data_folder import read_table
 from tests.support import add_tables, record, rows, session_settings
 
@@ -24,6 +26,28 @@ def plan(frame):
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_from_a_join(frame):
+    """Of a plan that has run without adaptive execution."""
+    steps, most = [frame._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if "Join" in step.nodeName():
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return most
+
+
+def hot_partition(spark, records):
+    """A log of one partition, with a record a second. Stored, its keys are no constants."""
+    log = spark.range(records).selectExpr(
+        "'a' AS topic",
+        "0L AS partition_id",
+        "id AS msg_offset",
+        "timestamp_seconds(id) AS appended_at",
+    )
+    return materialize(log)
+
+
 def wide_numbers(draw, count):
     widths = draw.choices([3, 9, 19, 41, 63], k=count)
     return [draw.randrange(-(2**bits), 2**bits) for bits in widths]
@@ -162,6 +186,34 @@ def test_range_and_time_joins_are_equi_joins_in_the_jvm(spark, sample_dir, name)
     assert not re.search("Cartesian|NestedLoop|EvalPython", steps)
 
 
+def test_groups_stalled_on_one_partition_meet_neither_all_its_blocks_nor_records(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(lag, "materialize", lambda frame: frame)
+    records, groups = 25_600, 1_000
+    stuck = spark.range(groups).selectExpr(
+        "string(id) AS group_id",
+        "'a' AS topic",
+        "0L AS partition_id",
+        "id AS stuck_offset",
+        "timestamp_seconds(20479) AS last_at",
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = lag.with_waiting_records(stuck, hot_partition(spark, records), timedelta(0))
+        waiting = sorted((row.stuck_offset, row.waiting_records) for row in found.collect())
+    assert waiting == [(n, 20_480 - n) for n in range(groups)]
+    assert 0 < most_rows_from_a_join(found) <= records
+
+
+def test_a_sample_ranks_a_hot_topic_in_slices_before_it_meets_in_one_task(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(profiles, "materialize", lambda frame: plans.append(plan(frame)) or frame)
+    assert profiles.sample_by_topic(hot_partition(spark, 5_000), 2_000).count() == 2_000
+    last, before, *_ = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plans[0])
+    assert re.fullmatch(r"topic#\d+, _w\d+#\d+L", before) and "pmod(draw" in plans[0]
+    assert re.fullmatch(r"topic#\d+", last)
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_DIR) + "/x-")
 
