@@ -16,6 +16,9 @@ JOBS = (
     jobs.language_model_scores,
     jobs.near_duplicates,
     jobs.nearest_embeddings,
+    jobs.benchmark_contamination,
+    jobs.phrase_collocations,
+    jobs.spelling_variants,
     jobs.line_token_counts,
     jobs.source_schedule,
     jobs.packed_pieces,

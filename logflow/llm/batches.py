@@ -1,16 +1,19 @@
 """Running NumPy code on batches of texts inside Spark tasks."""
 
+import ctypes
+import gc
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.plans.workspace import new_folder
@@ -52,11 +55,43 @@ def apply_to_texts(
     ship_library(spark)
 
     @F.arrow_udf(kind)
-    def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        release_memory()
 
     # Spark would otherwise evaluate it again for every filter on its result.
-    return on_batch.asNondeterministic()(whole_text(text))
+    return on_batches.asNondeterministic()(whole_text(text))
+
+
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` for this library's code, in workers that keep no memory between tasks."""
+    ship_library(rows.sparkSession)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def release_memory() -> None:
+    """Give this process's free memory back to the system.
+
+    Spark reuses its Python workers, and allocators keep what they once had. An idle worker would
+    so hold the peak of one stage through all later ones, beside whatever those need.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

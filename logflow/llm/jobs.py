@@ -1,12 +1,14 @@
 """The corpus operators as jobs on a data folder, with the settings used in production.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and
-``embeddings`` (vec_id, embedding) as Parquet tables.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text) as Parquet tables.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.llm.collocations import find_collocations, top_collocations
+from logflow.llm.decontamination import find_contamination
 from logflow.llm.jaccard import near_duplicate_groups
 from logflow.llm.katz import score_corpus, tokenize_corpus, train_katz
 from logflow.llm.language import LanguageModel, identify_language, train_language_model
@@ -15,6 +17,7 @@ from logflow.llm.licenses import labels_of, scan_licenses
 from logflow.llm.mixing import mix_to_quotas, tempered_quotas
 from logflow.llm.neighbours import nearest_neighbours
 from logflow.llm.packing import pack_documents
+from logflow.llm.spelling import group_variants, letter_runs
 from logflow.llm.token_counts import count_tokens
 from logflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from logflow.plans.joins import lookup
@@ -141,3 +144,29 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a training stream in which large sources are tempered."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "source")
     return temper_sources(docs).select("doc_id", "source", "mix.*")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    return top_collocations(find_collocations(read_corpus_table(spark, data_dir)))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with its more usual spelling, if one is a single edit away."""
+    return group_variants(letter_runs(read_corpus_table(spark, data_dir).select("text")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in runs of ten words from the benchmark, and whose they are.
+
+    The items are given by their number and by a digest of their sorted ids.
+    """
+    docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
