@@ -6,11 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from logflow.llm.batches import bytes_of, cut_bytes, ship_library, starts_of
+from logflow.llm.batches import apply_to_texts, bytes_of, cut_bytes, ship_library, starts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
@@ -23,12 +24,14 @@ class Encoder:
     """Gives exactly the tokenizer's ids, without adding special tokens.
 
     A byte-level BPE token never continues from a visible character into white space. Texts are cut
-    at such places, and only the words that this worker has not met before go to the tokenizer.
+    at such places, and only the words that this worker has not met before go to the tokenizer. It
+    remembers them in two Arrow arrays, which take about 40 bytes a word.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,33 +55,40 @@ class Encoder:
         data, text_starts = bytes_of(texts)
         cuts = _word_starts(data, text_starts)
         words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_starts = bytes_of(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, word_starts = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         starts = word_starts[np.searchsorted(cuts, text_starts)] // TOKEN_ID.itemsize
         return ids.view(TOKEN_ID), starts
 
-    def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            has_room = len(self._known) < REMEMBERED_WORDS
-            for place, word, ids in zip(places, new_words, self._tokenize(new_words)):
-                found[place] = ids
-                if has_room and len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = ids
-        return found
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        places = pc.index_in(self._known, words)
+        old_places = places.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[old_places] = False
+        new_words, firsts = words.filter(is_new), range(0, is_new.sum(), _WORDS_PER_CALL)
+        calls = (self._tokenize(new_words.slice(first, _WORDS_PER_CALL)) for first in firsts)
+        found = pa.concat_arrays([self._known_ids.filter(places.is_valid()), *calls])
+        self._remember(new_words, found[len(old_places) :])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([old_places, np.flatnonzero(is_new)])] = np.arange(len(words))
+        return found.take(order)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        if room := REMEMBERED_WORDS - len(self._known):
+            short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)[:room]
+            self._known = pa.concat_arrays([self._known, words.take(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(short)])
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
         [encoding] = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
+            [words.to_numpy(zero_copy_only=False).tolist()],
+            is_pretokenized=True,
+            add_special_tokens=False,
         )
         ids = np.array(encoding.ids, TOKEN_ID)
         # The tokens spell out the words byte for byte, which tells where each word's ids end.
-        _, word_starts = bytes_of(pa.array(words, pa.large_string()))
-        starts = np.searchsorted(starts_of(self.token_bytes[ids]), word_starts) * ids.itemsize
-        return cut_bytes(ids, starts, pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        starts = np.searchsorted(starts_of(self.token_bytes[ids]), bytes_of(words)[1])
+        return cut_bytes(ids, starts * ids.itemsize, pa.large_binary())
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
@@ -94,6 +104,16 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) ->
     return spark.sparkContext.broadcast(Encoder(definition))
 
 
+def token_count(
+    spark: SparkSession, text: Column | str, tokenizer_file: str | None = None
+) -> Column:
+    """How many tokens a whole text has; none if it is null or empty."""
+    encoder = broadcast_encoder(spark, tokenizer_file)
+    return apply_to_texts(
+        spark, lambda texts: pa.array(np.diff(encoder.value.encode(texts)[1])), "long", text
+    )
+
+
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """The starts of texts, and the spaces and line feeds behind a surely visible character."""
     gaps = np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A)) + 1

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from logflow.llm.collocations import find_collocations, top_collocations
 from logflow.llm.decontamination import find_contamination
+from logflow.llm.encoding import token_count
 from logflow.llm.jaccard import near_duplicate_groups
 from logflow.llm.katz import score_corpus, tokenize_corpus, train_katz
 from logflow.llm.language import LanguageModel, identify_language, train_language_model
 from logflow.llm.license_texts import KEY_PHRASES
 from logflow.llm.licenses import labels_of, scan_licenses
-from logflow.llm.mixing import mix_to_quotas, tempered_quotas
+from logflow.llm.mixing import mix_tempered
 from logflow.llm.neighbours import nearest_neighbours
 from logflow.llm.packing import pack_documents
 from logflow.llm.spelling import group_variants, letter_runs
@@ -26,6 +27,7 @@ from logflow.sources.tables import table_path
 # One document in this many is held out from the classifiers, and from the language model.
 CLASSIFIER_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
+MIXING_BLOCK_TOKENS = 2048
 QUERY_EVERY = 20
 TOXIC_FROM = 0.5
 
@@ -54,9 +56,14 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(lookup(docs, labels, ["doc_id"]))
 
 
-def temper_sources(docs: DataFrame) -> DataFrame:
-    """Mix so that a source above the median size weighs by the square root of its size."""
-    return mix_to_quotas(docs, tempered_quotas(docs))
+def temper_sources(docs: DataFrame, *carried: str) -> DataFrame:
+    """Mix by tokens, end tokens included. A source above the median weighs by its square root.
+
+    The result has ``doc_id``, ``source``, ``tokens``, the ``carried`` columns and ``mix``.
+    """
+    tokens = (token_count(docs.sparkSession, "text") + 1).alias("tokens")
+    rows = docs.select("doc_id", "source", tokens, *carried)
+    return mix_tempered(rows, size="tokens", block_size=MIXING_BLOCK_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +148,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a training stream in which large sources are tempered."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "source")
-    return temper_sources(docs).select("doc_id", "source", "mix.*")
+    """Each document's place, in tokens, in a stream in which large sources are tempered."""
+    return temper_sources(read_corpus_table(spark, data_dir)).select("doc_id", "source", "mix.*")
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

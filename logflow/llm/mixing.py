@@ -1,162 +1,200 @@
-"""Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
+"""Interleaving sources to target weights.
 
-Block ``j`` of a source with the share ``w`` is released at slot ``floor(j / w)`` and is due by slot
-``ceil((j + 1) / w)``. Giving every slot to the released block with the earliest deadline meets all
-deadlines, so after any number of slots each source is less than one block away from its share
-(Baruah et al., "Proportionate Progress", 1996).
-
-With whole-number weights that order repeats after as many slots as they add up to. One such period
-is worked out once, and every block finds its slot by arithmetic and a join with it.
+Each source is shuffled and cut into blocks of equal size, in rows or in tokens, and the Pfair
+schedule gives every block its slot. Only narrow keys are ranked; the rows themselves are written
+once and then look their places up. Weights, quotas and the schedule are tables, so neither the
+number of sources nor that of blocks has a limit.
 """
 
-import heapq
 import math
-import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
+from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.numbers import floor_divide
-from logflow.plans.ordered import numbered
-from logflow.plans.workspace import Scratch
+from logflow.llm.pfair import pfair_schedule
+from logflow.plans.joins import lookup
+from logflow.plans.ordered import running, sum_of
+from logflow.plans.workspace import Scratch, materialize
+
+# A number for each source: a mapping, or a table of two columns, the source and a whole number.
+PerSource = Mapping[str | None, float] | DataFrame
 
-MAX_SOURCES = 10_000
-# Weights that are not small whole numbers are scaled to this many slots, each rounded up.
-PERIOD = 100_000
+_LONGEST_PERIOD = 1 << 60
+_ORDER = ("draw", "tie", "row_no")
 
 
 def mix_sources(
-    docs: DataFrame,
-    weights: Mapping[str | None, float],
-    *,
-    block_size: int = 8,
-    total: int | None = None,
-    seed: int = 0,
-    source_col: str = "source",
-    id_col: str = "doc_id",
+    docs: DataFrame, weights: PerSource, *, block_size: int = 8, total: int | None = None, **options
 ) -> DataFrame:
     """Give every row its place in a stream that draws from the sources by ``weights``.
 
-    Each source is shuffled by ``seed`` and cut into blocks of ``block_size`` rows. The added struct
-    ``mix`` has the row's ``block`` in its source, that block's ``release``, ``deadline`` and
-    ``slot``, the row's ``position`` in the stream, and whether it is ``selected``: whether its
-    slot is needed for a stream of ``total`` rows. Without ``total``, every scheduled row is.
+    The ``options`` are those of ``Deck.of``; by default every row has the size 1. A row belongs to
+    the block of ``block_size`` in which it starts. The added struct ``mix`` has that ``block``, its
+    ``release``, ``deadline`` and ``slot``, the row's ``position`` and ``size`` in the stream, and
+    whether it is ``selected``: whether its slot is needed for a stream of the size ``total``.
+    Without ``total`` every scheduled row is, and the work follows the slots up to the last row.
 
     No row is repeated. The slots of a source that has run out stay empty, so that the others keep
-    their proportions. A null source is a source like any other. Rows of a source without a positive
-    weight are kept, unscheduled and not selected. Repeated rows and rows without an id each get a
-    position of their own. A column that is already named ``mix`` is replaced.
+    their proportions. Rows of a source without a positive weight are kept, unscheduled and not
+    selected, as may be those beyond ``total``. A null source is a source like any other. Repeated
+    rows and rows without an id each get a position of their own, and no rows give no rows. A column
+    that is already named ``mix`` is replaced.
     """
-    if block_size < 1:
-        raise ValueError("block_size must be positive")
-    spark = docs.sparkSession
-    slots_of = whole_weights(weights)
-    period, slots = sum(slots_of.values()), list(slots_of.values())
-    sources = _small_table(
-        spark,
-        source=pa.array(slots_of, pa.string()),
-        number=pa.array(range(len(slots)), pa.int64()),
-        weight=pa.array(slots, pa.int64()),
-    )
-    order = pfair_period(slots)
-    schedule = _small_table(
-        spark,
-        number=pa.array([number for number, _ in order], pa.int64()),
-        turn=pa.array([turn for _, turn in order], pa.int64()),
-        offset=pa.array(range(period), pa.int64()),
-    )
-    rows = docs.select(
-        F.col(source_col).cast("string").alias("name"),
-        F.xxhash64(F.lit(seed), id_col).alias("draw"),
-        F.struct("*").alias("row"),
-    )
-    rows = rows.join(F.broadcast(sources), F.col("name").eqNullSafe(F.col("source")), "left")
-    rows = rows.select(F.coalesce("number", F.lit(-1)).alias("number"), "weight", "draw", "row")
-    with Scratch(spark):
-        ranked = numbered(rows, ["number"], ["draw"], "rank")
-
-    block, weight = floor_divide(F.col("rank"), block_size), F.col("weight")
-    slot = F.call_function("div", block, weight) * period + F.col("offset")
-    wanted = F.lit(True) if total is None else slot < -(-total // block_size)
-    mix = F.struct(
-        F.when(slot.isNotNull(), block).alias("block"),
-        F.call_function("div", block * period, weight).alias("release"),
-        F.call_function("div", (block + 1) * period + weight - 1, weight).alias("deadline"),
-        slot.alias("slot"),
-        (slot * block_size + F.col("rank") % block_size).alias("position"),
-        (slot.isNotNull() & wanted).alias("selected"),
-    )
-    placed = ranked.withColumn("turn", block % weight).join(
-        F.broadcast(schedule), ["number", "turn"], "left"
-    )
-    own_columns = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "mix"]
-    return placed.select(*own_columns, mix.alias("mix"))
+    if isinstance(weights, Mapping):
+        weights = whole_weights(weights)
+    slots = None if total is None else -(-total // block_size)
+    return Deck.of(docs, **options).deal(_as_table(docs.sparkSession, weights), block_size, slots)
 
 
 def mix_to_quotas(
-    docs: DataFrame, quotas: Mapping[str | None, int], *, block_size: int = 8, **options
+    docs: DataFrame, quotas: PerSource, *, block_size: int = 8, **options
 ) -> DataFrame:
-    """``mix_sources`` in proportion to ``quotas`` of rows, selecting until every quota is met."""
-    blocks = {name: -(-quota // block_size) for name, quota in quotas.items()}
-    weights = whole_weights(blocks)
-    period = sum(weights.values())
-    last_deadline = max(
-        (-(-blocks[name] * period // own) for name, own in weights.items()), default=0
-    )
-    return mix_sources(
-        docs, blocks, block_size=block_size, total=last_deadline * block_size, **options
-    )
+    """``mix_sources`` in proportion to whole ``quotas``, selecting until every quota is met."""
+    return Deck.of(docs, **options).deal_quotas(_as_table(docs.sparkSession, quotas), block_size)
+
+
+def mix_tempered(
+    docs: DataFrame, *, exponent: float = 0.5, block_size: int = 8, **options
+) -> DataFrame:
+    """``mix_to_quotas`` with the ``tempered_quotas``, measuring every row only once."""
+    deck = Deck.of(docs, **options)
+    return deck.deal_quotas(tempered_quotas(deck.rows, exponent, size="size"), block_size)
 
 
 def tempered_quotas(
-    docs: DataFrame, exponent: float = 0.5, source_col: str = "source"
-) -> dict[str | None, int]:
-    """How many rows to take from each source so that the large ones do not drown the rest.
+    docs: DataFrame,
+    exponent: float = 0.5,
+    source_col: str = "source",
+    size: Column | str | None = None,
+) -> DataFrame:
+    """The ``quota`` to take from each ``source`` so that the large ones do not drown the rest.
 
     A source up to the median size is taken whole. Above it, the quota grows only with the size to
     the power ``exponent``.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string")).count().limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"{source_col} has more than {MAX_SOURCES} values; group them first")
-    median = statistics.median_high([size for _, size in sizes] or [1])
-    return {
-        name: min(size, math.ceil(median * (size / median) ** exponent)) for name, size in sizes
-    }
+    by_source = docs.groupBy(F.col(source_col).cast("string").alias("source"))
+    sizes = materialize(by_source.agg(F.sum(F.lit(1) if size is None else size).alias("size")))
+    median = sizes.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY size DESC)").first()[0]
+    tempered = F.ceil(F.pow(F.col("size") / (median or 1), exponent) * (median or 1))
+    return sizes.select("source", F.least("size", tempered).alias("quota"))
 
 
 def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """Each source's slots in one period, in the order of their names, which also breaks ties."""
-    if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(
-            f"weights must be finite and not negative, for {MAX_SOURCES} sources at most"
+    """The least whole numbers in the proportions of the positive weights, as they are written.
+
+    Only if those add up to more than 2 ** 60, beyond what a float resolves, are they scaled down.
+    """
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
+    scale = math.lcm(*(weight.denominator for weight in exact.values()))
+    scale = min(scale, _LONGEST_PERIOD / (sum(exact.values()) or Fraction(1)))
+    slots = {name: math.ceil(weight * scale) for name, weight in exact.items()}
+    divisor = math.gcd(*slots.values())
+    return {name: count // divisor for name, count in slots.items()}
+
+
+@dataclass(frozen=True)
+class Deck:
+    """The rows of a corpus, measured, numbered and written, to be dealt by any weights."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        docs: DataFrame,
+        *,
+        size: Column | str | None = None,
+        seed: int = 0,
+        source_col: str = "source",
+        id_col: str = "doc_id",
+    ) -> "Deck":
+        """Shuffle by ``seed``. A ``size`` that is null or below 1 counts as 1.
+
+        Rows are drawn by the hash of their id, and those with equal or null ids by that of all
+        their columns. So only rows that are exactly alike can change places between runs.
+        """
+        rows = docs.select(
+            F.col(source_col).cast("string").alias("source"),
+            (F.lit(1) if size is None else F.greatest(size, F.lit(1))).cast("long").alias("size"),
+            F.xxhash64(F.lit(seed), id_col).alias("draw"),
+            F.struct("*").alias("row"),
+        )
+        tie = F.xxhash64(F.lit(seed), F.col("row").cast("string"))
+        return cls(
+            materialize(rows.withColumns({"tie": tie, "row_no": F.monotonically_increasing_id()}))
+        )
+
+    def deal_quotas(self, quotas: DataFrame, block_size: int) -> DataFrame:
+        """Deal each source as many blocks as its quota needs."""
+        blocks = floor_divide(F.col("quota") + block_size - 1, block_size).alias("weight")
+        weights = quotas.toDF("source", "quota").where("quota > 0").select("source", blocks)
+        return self.deal(weights, block_size, weights.agg(F.sum("weight")).first()[0] or 0)
+
+    def deal(self, weights: DataFrame, block_size: int, slots: int | None) -> DataFrame:
+        """The rows with their ``mix``; those of the first ``slots`` slots are selected."""
+        if block_size < 1:
+            raise ValueError("block_size must be positive")
+        with Scratch(self.rows.sparkSession) as scratch:
+            weights = weights.toDF("source", "weight").groupBy(_source_key())
+            weights = weights.agg(F.sum("weight").cast("long").alias("weight"))
+            weights = scratch.table(weights.where("weight > 0"))
+            period = weights.agg(F.sum("weight")).first()[0] or 1
+            ranked = lookup(self._ranked(scratch), weights, ["source"])
+            ranked = ranked.withColumn("block", floor_divide(F.col("before"), block_size))
+            horizon = _last_deadline(ranked, period) if slots is None else slots
+            # The schedule repeats after a period, so no more than one is worked out.
+            schedule = pfair_schedule(weights, min(horizon, period))
+            schedule = scratch.table(schedule.withColumnRenamed("block", "turn"))
+            if horizon < period:
+                ranked = ranked.where("block < weight")
+            ranked = ranked.withColumn("turn", F.col("block") % F.col("weight"))
+            passed = F.expr("block div weight") * period
+            slot = passed + F.col("slot")
+            places = lookup(ranked, schedule, ["source", "turn"]).select(
+                "row_no",
+                "block",
+                *((passed + F.col(name)).alias(name) for name in ("release", "deadline", "slot")),
+                (slot * block_size + F.col("before") % block_size).alias("position"),
+            )
+            places = materialize(places)
+        wanted = F.lit(True) if slots is None else F.col("slot") < slots
+        selected = (F.col("slot").isNotNull() & wanted).alias("selected")
+        names = [name for name in self.rows.schema["row"].dataType.names if name.lower() != "mix"]
+        return lookup(self.rows, places, ["row_no"], "left").select(
+            *(F.col("row")[name].alias(name) for name in names),
+            F.struct(*places.columns[1:], "size", selected).alias("mix"),
         )
-    names = sorted(
-        (name for name in weights if weights[name]), key=lambda name: (name is not None, name)
-    )
-    total = sum(weights.values())
-    exact = total <= PERIOD and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if exact else PERIOD / total
-    slots = [max(math.ceil(round(weights[name] * scale, 6)), 1) for name in names]
-    divisor = math.gcd(*slots)
-    return {name: count // divisor for name, count in zip(names, slots)}
-
-
-def pfair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of one period, the source that gets it and which of its blocks that is."""
-    period, order, ready = sum(weights), [], []
-    waiting = [(0, source, 0) for source in range(len(weights))]
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // weights[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        order.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
-    return order
-
-
-def _small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
-    return spark.createDataFrame(pa.table(columns))
+
+    def _ranked(self, scratch: Scratch) -> DataFrame:
+        """Each row's number, with the size of all that is drawn ``before`` it from its source."""
+        keys = self.rows.select(_source_key(), *_ORDER, "size")
+        sliced = keys.repartitionByRange("source", *_ORDER)
+        sliced = scratch.table(sliced.withColumn("slice", F.spark_partition_id()))
+        return running(sliced, ["source"], _ORDER, [F.col("slice")], before=sum_of("size"))
+
+
+def _last_deadline(ranked: DataFrame, period: int) -> int:
+    """The slot by which every block is due, or the period if that comes first."""
+    blocks = F.least(F.col("block") + 1, "weight").cast("decimal(19, 0)")
+    last = ranked.agg(F.max(F.call_function("div", blocks * period, "weight"))).first()[0]
+    return (last or 0) + 1
+
+
+def _source_key() -> Column:
+    """The source as text that is never null and sorts alike, with the null source first."""
+    marked = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(marked, F.lit("")).alias("source")
+
+
+def _as_table(spark: SparkSession, numbers: PerSource) -> DataFrame:
+    if isinstance(numbers, DataFrame):
+        return numbers
+    columns = [pa.array(numbers, pa.string()), pa.array(numbers.values(), pa.int64())]
+    return spark.createDataFrame(pa.table(columns, ["source", "number"]))

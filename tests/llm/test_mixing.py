@@ -1,18 +1,22 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from logflow.llm import jobs, pfair
 from logflow.llm.mixing import (
     mix_sources,
+    mix_tempered,
     mix_to_quotas,
-    pfair_period,
     tempered_quotas,
     whole_weights,
 )
-from tests.llm.corpora import with_clutter
+from logflow.llm.pfair import outlasting_blocks, pfair_schedule, serve, waiting_after
+from tests.llm.corpora import plain_tokenizer, with_clutter
 
 
 def corpus(spark, **sizes):
@@ -31,16 +35,82 @@ def assert_fair(order, weights):
             assert abs(served[name] - Fraction(weight * slots, sum(weights.values()))) < 1
 
 
+def plain_schedule(weights):
+    """Earliest deadline first, by looking at every source for every slot of one period."""
+    shares = [Fraction(weight, sum(weights)) for weight in weights]
+    served, order = [0] * len(weights), []
+    for slot in range(sum(weights)):
+        released = (n for n, share in enumerate(shares) if served[n] // share <= slot)
+        order.append(min(released, key=lambda n: math.ceil((served[n] + 1) / shares[n])))
+        served[order[-1]] += 1
+    return order
+
+
+@given(st.lists(st.integers(1, 40) | st.just(1), min_size=1, max_size=8), st.integers(1, 30))
+def test_stretches_give_the_plain_schedule(weights, length):
+    queue, order = [], []
+    for begin in range(0, sum(weights), length):
+        span = range(begin, min(begin + length, sum(weights)))
+        order += [source for _, source, _ in serve(weights, span, queue)]
+        queue = waiting_after(queue, outlasting_blocks(weights, span), span.stop)
+    assert order == plain_schedule(weights)
+
+
+def test_the_distributed_schedule_is_the_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "STRETCH_SLOTS", 1)
+    weights = [611, 1, 97, 250, 2, 250, 13]
+    table = spark.createDataFrame(list(zip("abcdefg", weights)), "source string, weight long")
+    found = sorted(pfair_schedule(table, 1200).select("slot", "source").collect())
+    assert found == [(slot, "abcdefg"[n]) for slot, n in enumerate(plain_schedule(weights)[:1200])]
+
+
+def test_a_tiny_source_gets_exactly_its_slots_among_a_million(spark):
+    table = spark.createDataFrame([("huge", 1_000_003), ("tiny", 3)], "source string, weight long")
+    on_time = (F.col("release") <= F.col("slot")) & (F.col("slot") < F.col("deadline"))
+    totals = pfair_schedule(table, 1_000_006).groupBy("source", on_time).count()
+    assert sorted(totals.collect()) == [("huge", True, 1_000_003), ("tiny", True, 3)]
+
+
+def test_twenty_thousand_sources_are_mixed(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "CAST(id % 20000 AS STRING) AS source")
+    found = mix_tempered(docs, block_size=1).select("mix.*").collect()
+    assert sorted(row.position for row in found) == list(range(30_000))
+    assert all(row.selected and row.release <= row.slot < row.deadline for row in found)
+
+
+def test_the_job_weighs_tokens(spark, sample_dir):
+    tokenizer, found = plain_tokenizer(), jobs.source_schedule(spark, sample_dir).collect()
+    assert {row.doc_id: row["size"] for row in found} == {
+        doc.doc_id: len(tokenizer.encode(doc.text, add_special_tokens=False)) + 1
+        for doc in jobs.read_corpus_table(spark, sample_dir).collect()
+    }
+    before = Counter()
+    for row in sorted(found, key=lambda row: row.position):
+        assert row.block == before[row.source] // jobs.MIXING_BLOCK_TOKENS
+        before[row.source] += row["size"]
+
+
+def test_rows_with_equal_ids_get_the_same_places_in_any_order(spark):
+    table = [(doc_id, "a", note) for doc_id in (1, None) for note in range(20)]
+    first, second = (
+        mix_sources(spark.createDataFrame(rows, "doc_id long, source string, note int"), {"a": 1})
+        for rows in (table, table[::-1])
+    )
+    assert set(first.collect()) == set(second.collect())
+
+
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_a_period_is_fair_and_repeats(weights):
-    order = [source for source, _ in pfair_period(weights)]
+    order = [source for _, source, _ in serve(weights, range(sum(weights)))]
     assert Counter(order) == dict(enumerate(weights))
     assert_fair(order * 2, dict(enumerate(weights)))
 
 
 def test_weights_become_whole_numbers():
     assert whole_weights({"b": 0.25, "a": 0.5, None: 0.25, "c": 0}) == {None: 1, "a": 2, "b": 1}
-    assert whole_weights({"huge": 1e12, "tiny": 1}) == {"huge": 100_000, "tiny": 1}
+    assert whole_weights({"huge": 1e12, "tiny": 1}) == {"huge": 10**12, "tiny": 1}
+    assert whole_weights({"large": 10_000_000, "small": 125}) == {"large": 80_000, "small": 1}
+    assert sum(whole_weights({"a": 1 / 3, "b": 1 / 7e9}).values()) < 2**61
     with pytest.raises(ValueError):
         whole_weights({"a": -1})
 
@@ -75,7 +145,7 @@ def test_odd_rows_are_all_kept(spark):
 def test_quotas_temper_only_the_large_sources(spark):
     docs = corpus(spark, huge=1000, usual=10, unnamed=1)
     quotas = tempered_quotas(docs)
-    assert quotas == {"huge": 100, "usual": 10, None: 1}
+    assert dict(quotas.collect()) == {"huge": 100, "usual": 10, None: 1}
     selected = mix_to_quotas(docs, quotas).where("mix.selected")
     assert dict(selected.groupBy("source").count().collect()) == {"huge": 104, "usual": 10, None: 1}
 
