@@ -5,19 +5,24 @@ piece's sequence and offset are final once it is placed; of an open sequence onl
 kept.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logflow.llm.batches import cut_bytes, ranges, slices, starts_of, whole_text
+from logflow.llm.batches import cut_bytes, map_batches, ranges, slices, starts_of, whole_text
 from logflow.llm.encoding import TOKEN_ID, Encoder, broadcast_encoder
+from logflow.plans.joins import lookup
+from logflow.plans.workspace import materialize
 
 _SEQUENCE_BITS = 32
-_WINDOW_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_PIECE = "piece int, start long, length long, token_ids binary, sequence_id long, offset long"
 
 
 class OpenBins:
@@ -62,6 +67,7 @@ def pack_documents(
     *,
     capacity: int = 2048,
     open_bins: int = 4096,
+    look_ahead_bytes: int = 8 << 20,
     end_id: int = 0,
     tokenizer_file: str | None = None,
     id_col: str = "doc_id",
@@ -70,37 +76,71 @@ def pack_documents(
     """Place every document's tokens, followed by ``end_id``, in sequences of ``capacity`` tokens.
 
     Only a document that is longer than a sequence is cut: into full pieces, after a first piece
-    with the remainder. Pieces arrive in the order of their partition, except that those of a few
-    megabytes of text are offered longest first. Ties keep their order.
+    with the remainder. Pieces arrive in the order of their partition, except that those of up to
+    ``look_ahead_bytes`` of text are offered longest first, and ties keep their order. With 0 the
+    packing is purely online: each piece is placed before the next is looked at.
 
     The result has a row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens
     before it), ``length``, ``token_ids`` (little-endian 32-bit), ``sequence_id`` and ``offset``.
-    A null or empty text is the end token alone. Repeated rows and rows without an id are packed
-    like any other, no rows give no pieces, and other columns are ignored.
+    A null or empty text is the end token alone, and a very long one is encoded whole. Repeated rows
+    and rows without an id are packed like any other, no rows give no pieces, and other columns are
+    ignored.
 
     A retried task repeats its result if its rows come in the same order, as they do from files or
     after a sort.
     """
-    if capacity < 1 or open_bins < 1:
-        raise ValueError("capacity and open_bins must be positive")
     encoder = broadcast_encoder(docs.sparkSession, tokenizer_file)
+    packer = _Packer(encoder, capacity, open_bins, look_ahead_bytes, end_id)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = OpenBins(capacity, open_bins)
-        first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for batch in batches:
-            for part in slices(batch["text"], _WINDOW_BYTES):
-                pieces = _cut(batch[part], encoder.value, capacity, end_id)
-                numbers, offsets = _place(pieces["length"], bins)
-                yield pa.record_batch(
-                    pieces | {"sequence_id": numbers + first_sequence, "offset": offsets}
-                )
+        return packer.pack(batches, TaskContext.get().partitionId() << _SEQUENCE_BITS)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    return texts.mapInArrow(
-        pack_partition,
-        f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, token_ids binary,"
-        " sequence_id long, offset long",
+    return map_batches(texts, pack_partition, f"doc_id {texts.dtypes[0][1]}, {_PIECE}")
+
+
+def pack_in_order(
+    docs: DataFrame,
+    *,
+    capacity: int = 2048,
+    open_bins: int = 64,
+    end_id: int = 0,
+    tokenizer_file: str | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Like ``pack_documents``, for a table that was written sorted and whose order must survive.
+
+    Spark hands a task pieces of several files, in no order. Each such stretch is packed on its own
+    and purely online, and the sequences are then numbered from 0 by file name and place in the
+    file. So the first ``n`` sequences hold a beginning of the table, and fewer than ``open_bins``
+    sequences' worth of later tokens. Rows that come from no file count in partition order.
+    """
+    encoder = broadcast_encoder(docs.sparkSession, tokenizer_file)
+    packer = _Packer(encoder, capacity, open_bins, 0, end_id)
+
+    def pack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in _runs(batch, "stretch"))
+        for name, own in groupby(runs, lambda run: run["stretch"][0]):
+            for pieces in packer.pack(own, 0):
+                yield pieces.append_column("stretch", pa.repeat(name, len(pieces)))
+
+    stretch = F.format_string(
+        "%s %020d %010d", F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()
+    )
+    texts = docs.select(
+        F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"), stretch.alias("stretch")
+    )
+    schema = f"doc_id {texts.dtypes[0][1]}, {_PIECE}, stretch string"
+    pieces = materialize(map_batches(texts, pack_stretches, schema))
+    # There is one row for each stretch of a file, as there is in the plan of the scan itself.
+    sizes = pieces.groupBy("stretch").agg((F.max("sequence_id") + 1).alias("sequences"))
+    first = F.sum("sequences").over(Window.orderBy("stretch")) - F.col("sequences")
+    firsts = materialize(sizes.select("stretch", first.alias("first")))
+    return (
+        lookup(pieces, firsts, ["stretch"])
+        .withColumn("sequence_id", F.col("first") + F.col("sequence_id"))
+        .drop("stretch", "first")
     )
 
 
@@ -120,6 +160,35 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Packer:
+    encoder: Broadcast
+    capacity: int
+    open_bins: int
+    look_ahead_bytes: int
+    end_id: int
+
+    def __post_init__(self) -> None:
+        if self.capacity < 1 or self.open_bins < 1 or self.look_ahead_bytes < 0:
+            raise ValueError("capacity and open_bins must be positive, the look-ahead at least 0")
+
+    def pack(self, batches: Iterable[pa.RecordBatch], first_id: int) -> Iterator[pa.RecordBatch]:
+        bins = OpenBins(self.capacity, self.open_bins)
+        for batch in batches:
+            for part in slices(batch["text"], self.look_ahead_bytes or _SLICE_BYTES):
+                pieces = _cut(batch[part], self.encoder.value, self.capacity, self.end_id)
+                numbers, offsets = _place(pieces["length"], bins, self.look_ahead_bytes > 0)
+                yield pa.record_batch(
+                    pieces | {"sequence_id": numbers + first_id, "offset": offsets}
+                )
+
+
+def _runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    codes = batch[column].dictionary_encode().indices.to_numpy()
+    cuts = [*np.flatnonzero(np.diff(codes, prepend=-1)).tolist(), len(batch)]
+    return (batch[begin:end] for begin, end in pairwise(cuts))
+
+
 def _cut(batch: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> dict:
     ids, starts = encoder.encode(batch["text"])
     ids = np.insert(ids, starts[1:], end_id)
@@ -139,10 +208,10 @@ def _cut(batch: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) ->
     }
 
 
-def _place(lengths: np.ndarray, bins: OpenBins) -> np.ndarray:
-    longest_first = np.argsort(-lengths, kind="stable")
+def _place(lengths: np.ndarray, bins: OpenBins, longest_first: bool) -> np.ndarray:
+    order = np.argsort(-lengths, kind="stable") if longest_first else slice(None)
     places = np.empty((2, len(lengths)), np.int64)
-    places.T[longest_first] = [bins.place(size) for size in lengths[longest_first].tolist()]
+    places.T[order] = [bins.place(size) for size in lengths[order].tolist()]
     return places
 
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from logflow.llm import jobs
 from logflow.llm.batches import slices
 from logflow.llm.encoding import Encoder, broadcast_encoder
-from logflow.llm.packing import OpenBins, assemble_sequences, pack_documents
+from logflow.llm.packing import OpenBins, assemble_sequences, pack_documents, pack_in_order
+from logflow.plans.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, plain_tokenizer, prose, shuffles, with_clutter
 
 TOKENIZER = plain_tokenizer()
@@ -96,6 +97,30 @@ def test_repeated_rows_and_null_ids_are_packed_like_others(spark):
     assert np.frombuffer(sequence.token_ids, "<u4").tolist() == expected
 
 
+def test_without_look_ahead_pieces_are_placed_as_they_come(spark):
+    generator = random.Random(2)
+    texts = [prose(generator, generator.randint(1, 12)) for _ in range(200)]
+    docs = documents(spark, texts, partitions=1)
+    pieces = pack_documents(docs, capacity=64, open_bins=3, look_ahead_bytes=0).collect()
+    lengths = [piece.length for piece in pieces]
+    assert [piece.offset for piece in pieces] == best_fit_by_search(lengths, 64, 3)
+
+
+def test_every_prefix_of_ordered_sequences_is_nearly_a_prefix_of_the_table(spark):
+    generator = random.Random(3)
+    texts = [prose(generator, generator.randint(1, 40)) for _ in range(900)] + [None, ""]
+    table = documents(spark, texts).repartitionByRange(30, "doc_id").sortWithinPartitions("doc_id")
+    docs = materialize(with_clutter(table, "stretch", "first"))
+    pieces = sorted(pack_in_order(docs, capacity=64, open_bins=4).collect())
+    sequences, lengths = np.array([(piece.sequence_id, piece.length) for piece in pieces]).T
+    assert lengths.sum() == sum(len(plain_ids(text)) + 1 for text in texts)
+    filled = np.bincount(sequences, lengths)
+    assert filled.min() > 0 and filled.max() == 64
+    for count in range(1, len(filled)):
+        beyond = np.arange(len(pieces)) > np.argmax(sequences >= count)
+        assert lengths[beyond & (sequences < count)].sum() < 4 * 64
+
+
 def test_a_document_of_exactly_one_sequence_is_not_cut(spark):
     pieces = pack_documents(documents(spark, ["a b c", "a b c d"]), capacity=4)
     assert sorted(

@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from logflow.llm.jobs import MIXING_BLOCK_TOKENS
 from logflow.plans.workspace import materialize
-from tests.llm.corpora import prose, with_clutter
+from tests.llm.corpora import plain_tokenizer, prose, with_clutter
+from tests.support import session_settings
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 CLUTTER = ("row", "language", "toxicity", "mix", "component_id", "length")
@@ -28,6 +30,7 @@ def data_dir(spark, tmp_path_factory):
         (204, table[2][1] + " kalo", "ka", "large"),
         table[3],
         (205, prose(generator, 9_000), None, None),
+        (206, prose(generator, 80), "ka", "tiny"),
     ]
     folder = tmp_path_factory.mktemp("corpus")
     docs = with_clutter(spark.createDataFrame(table, SCHEMA), *CLUTTER)
@@ -42,6 +45,7 @@ def data_dir(spark, tmp_path_factory):
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
     docs, kept = spark.read.parquet(f"{data_dir}/documents.parquet"), {}
     columns, before = docs.columns, Counter(row.doc_id for row in docs.collect())
+    tokenizer, by_id = plain_tokenizer(), {row.doc_id: row for row in docs.collect()}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, data_dir))
         assert docs.columns == columns and {docs.first()[c] for c in CLUTTER} == {"clutter"}
@@ -50,12 +54,39 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
     assert sorted(kept["language"] - kept["toxicity"]) == [*range(100, 120), 202]
     assert sorted(kept["toxicity"] - kept["near_duplicates"]) == [3, 203, 204]
     thinned = kept["near_duplicates"] - kept["mixing"]
-    assert len(thinned) == 80 - 32 and max(thinned) < 80
+    assert max(thinned) < 80
+
+    def tokens(stage, source):
+        own = (by_id[doc_id] for doc_id in kept[stage] if by_id[doc_id].source == source)
+        return sum(len(tokenizer.encode(row.text, add_special_tokens=False)) + 1 for row in own)
+
+    sources = {row.source for row in by_id.values()}
+    sizes = sorted(tokens("near_duplicates", source) for source in sources)
+    quota = (sizes[len(sizes) // 2] * tokens("near_duplicates", "large")) ** 0.5
+    assert 0 <= tokens("mixing", "large") - quota < MIXING_BLOCK_TOKENS + 300
     assert {
         row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()
     } == set(kept["mixing"])
 
 
+def test_every_prefix_of_the_sequences_keeps_unequal_shares(spark, data_dir):
+    generator = random.Random(2)
+    names = generator.choices("abc", [30, 4, 1], k=12_000)
+    table = [(n, "kalo " * generator.randint(1, 300), "ka", name) for n, name in enumerate(names)]
+    stages = dict(corpus_pipeline.STAGES)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = materialize(stages["mixing"](spark, spark.createDataFrame(table, SCHEMA), data_dir))
+    pieces = stages["packing"](spark, mixed, data_dir).select("sequence_id", "doc_id", "length")
+    pieces, seen, totals = sorted(pieces.collect()), Counter(), Counter()
+    for _, doc_id, length in pieces:
+        totals[names[doc_id]] += length
+    assert len(mixed.inputFiles()) > 4 and totals["a"] > 2 * totals["b"] > 6 * totals["c"]
+    for _, doc_id, length in pieces:
+        seen[names[doc_id]] += length
+        for name, total in totals.items():
+            assert abs(seen[name] - total * seen.total() / totals.total()) < 3 * MIXING_BLOCK_TOKENS
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_every_stage_takes_an_empty_table(spark, data_dir, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), data_dir).count() == 0
