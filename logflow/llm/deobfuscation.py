@@ -1,21 +1,31 @@
 """Restoring disguised words with a noisy-channel model.
 
 A writer meant some letters, and a channel turned them into leetspeak (``1d10t``), spaced them out
-(``i.d.i.o.t``) or repeated them (``idiooot``). Every observed character offers a few readings, each
-with the channel's cost. Together they form a lattice, and the Viterbi algorithm finds the path that
-is cheapest under those costs and a character language model.
+(``i. d. i. o. t``), broke the word (``id iot``) or repeated them (``idiooot``). Characters and the
+gaps between words offer a few readings, each with the channel's cost. Together they form a lattice,
+and the Viterbi algorithm finds the path that is cheapest under those costs and a character language
+model. No path is pruned, however long the text is.
+
+A word is a run of letters and stand-ins. A gap of any length and characters may be closed if it is
+*spaced*, that is among three words of one character of which one is a letter, or *broken*, inside a
+watched word. A word has other readings if it borders on such a gap, or if it mixes letters with
+stand-ins, or Latin letters with look-alikes, or has a letter thrice, or twice as no known word has,
+or is three or more signs with a ``$`` or ``@``. Everything else has one reading, and as the model
+starts afresh at every word, it cannot change the path elsewhere.
 """
 
 import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 
-from logflow.llm.batches import WHITE_SPACE
+from logflow.llm.batches import starts_of
 
 ORDER = 5
 
@@ -27,7 +37,9 @@ LEET = {
 LOOK_ALIKES = {
     "а": "a", "с": "c", "е": "e", "і": "i", "о": "o", "р": "p", "ѕ": "s", "х": "x", "у": "y",
 }
-SPACERS = " .-_*/~"
+# Stand-ins that also serve to space out letters, and those that are punctuation at a word's end.
+SPACERS = "*|+"
+CLOSING_SIGNS = "!*|+€"
 
 # Costs are negative natural logarithms of the channel's probabilities.
 _SUBSTITUTION_COST = 1.0
@@ -37,29 +49,35 @@ _SPACED_WORD_END_COST = 3.0
 _REPETITION_COST = 0.7
 _DOUBLING_COST = 3.0
 _SYMBOL_COST = 7.0
-_BEAM = 10.0
-# A longer run of suspicious characters is decoded in pieces of this length.
-_SPAN_CHARACTERS = 200
+_BREAK_COST = 5.0
+# A worker remembers this many steps of the model, and this many decoded words of a usual length.
 _REMEMBERED = 100_000
+_LONGEST_REMEMBERED = 40
+
+# What one character or gap may stand for, and at what cost.
+Readings = list[tuple[str, float]]
 
 _READINGS = LEET | LOOK_ALIKES
-# Unlike "!" or "*", these are no punctuation at the end of a word.
-_NEVER_CLOSING = "$@"
 _INVISIBLE = re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]")
 _WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00bf\u2000-\u206f\u20ac\u3000-\u303f]")
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
-_OTHER, _LATIN, _LETTER, _STAND_IN, _LOOK_ALIKE, _SPACER, _SPACE = range(7)
-_KINDS = np.array([_LETTER if chr(code).isalpha() else _OTHER for code in range(1 << 16)], np.uint8)
+_LETTER, _LATIN, _STAND_IN, _LOOK_ALIKE, _DIGIT, _LETTER_SIGN, _REPEAT = (1 << n for n in range(7))
+# Unicode has no letters beyond its first four planes.
+_KINDS = np.array([chr(code).isalpha() * _LETTER for code in range(4 << 16)], np.uint8)
 for _kind, _characters in (
     (_LATIN, "abcdefghijklmnopqrstuvwxyz"),
-    (_SPACER, SPACERS),
     (_STAND_IN, LEET),
     (_LOOK_ALIKE, LOOK_ALIKES),
-    (_SPACE, WHITE_SPACE.decode()),
+    (_DIGIT, "0123456789"),
+    (_LETTER_SIGN, "$@"),
 ):
-    _KINDS[list(map(ord, _characters))] = _kind
+    _KINDS[list(map(ord, _characters))] |= _kind
+
+# The kinds of gap. The costs of keeping and of closing those that may be closed.
+_FIRM, _BROKEN, _SPACED = range(3)
+_GAP_COSTS = {_BROKEN: (0.0, _BREAK_COST), _SPACED: (_SPACED_WORD_END_COST, _SPACER_COST)}
 
 
 class CharacterModel:
@@ -85,6 +103,12 @@ class CharacterModel:
         keys = _double_keys(before, letter, after)
         return self._doubles[np.searchsorted(self._doubles, keys, "right") - 1] == keys
 
+    def known_end(self, context: str) -> str:
+        """The longest end of a context that the model has seen. Nothing before it matters."""
+        while context and context not in self._kinds:
+            context = context[1:]
+        return context
+
     def cost(self, context: str, character: str) -> float:
         """The negative logarithm of the character's probability after ``context``."""
         probability = 1 / max(self._kinds[""] + 1, 27)
@@ -119,40 +143,52 @@ def letters_only(text: str) -> str:
 
 @dataclass
 class Restorer:
-    """Decodes the spans of a text whose lattice has more than one path, and keeps the rest."""
+    """Decodes texts under a character model.
+
+    The ``watched`` words are recognised even if gaps break them. One that ends in a space must end
+    with a word of the text; the others are beginnings of words.
+    """
 
     model: CharacterModel
-    _decoded: dict[str, str] = field(default_factory=dict)
-    _steps: dict[tuple[str, str], tuple[str, float]] = field(default_factory=dict)
+    watched: tuple[str, ...] = ()
+    _decoded: dict[str, str] = field(default_factory=dict, init=False)
+    _steps: dict[tuple[str, str], tuple[str, float]] = field(default_factory=dict, init=False)
 
     def restore(self, text: str) -> str:
         """The ``fold`` of a text with its disguised words restored."""
         text = fold(text)
+        starts, ends, doubtful, gaps = self._layout(text)
+        # Words that only doubtful gaps part are decoded together.
+        firsts = np.flatnonzero(doubtful & (gaps[:-1] == _FIRM)).tolist()
+        lasts = np.flatnonzero(doubtful & (gaps[1:] == _FIRM)).tolist()
         parts, done = [], 0
-        for start, end in _suspicious_spans(text, self.model):
-            parts.append(text[done:start])
-            for first in range(start, end, _SPAN_CHARACTERS):
-                parts.append(self._remembered(text[first : min(first + _SPAN_CHARACTERS, end)]))
-            done = end
+        for first, last in zip(firsts, lasts):
+            parts.append(text[done : starts[first]])
+            done, run = ends[last], slice(first, last + 1)
+            if first == last:
+                parts.append(self._word(text[starts[first] : done]))
+            else:
+                parts.append(self.decode(_lattice(text, starts[run], ends[run], gaps[run])))
         return "".join([*parts, text[done:]])
 
-    def decode(self, span: str) -> str:
-        """The cheapest reading of a span. A state is the letters of the word so far that matter."""
-        paths = {" ": (0.0, "")}
-        for place in range(len(span)):
-            readings, extended = _readings(span, place), {}
-            limit = min(paths.values())[0] + _BEAM
-            for context, (cost, read) in paths.items():
-                if cost > limit:
-                    continue
+    def decode(self, lattice: Iterable[Readings]) -> str:
+        """The cheapest path. A state is the letters of the word so far that matter to the model."""
+        paths = {" ": (0.0, None)}
+        for readings in lattice:
+            extended = {}
+            for context, (cost, trail) in paths.items():
                 for output, channel_cost in readings:
-                    state, model_cost = self._step(context, output)
-                    path = cost + channel_cost + model_cost, read + output
-                    if state not in extended or path < extended[state]:
-                        extended[state] = path
+                    state, model_cost = self._step(context, output[:1])
+                    total = cost + channel_cost + model_cost
+                    if state not in extended or total < extended[state][0]:
+                        extended[state] = total, (output, trail)
             paths = extended
-        ended = ((cost + self._step(state, " ")[1], read) for state, (cost, read) in paths.items())
-        return min(ended)[1]
+        _, trail = paths[min(paths, key=lambda state: paths[state][0] + self._step(state, " ")[1])]
+        outputs = []
+        while trail:
+            output, trail = trail
+            outputs.append(output)
+        return "".join(reversed(outputs))
 
     def _step(self, context: str, output: str) -> tuple[str, float]:
         if (step := self._steps.get((context, output))) is None:
@@ -163,35 +199,91 @@ class Restorer:
 
     def _transition(self, context: str, output: str) -> tuple[str, float]:
         if output.isalpha():
-            return (context + output)[1 - ORDER :], self.model.cost(context, output)
+            return self.model.known_end(context + output), self.model.cost(context, output)
         if not output or context == " ":
             return context, 0.0
         return " ", self.model.cost(context, " ")
 
-    def _remembered(self, span: str) -> str:
-        if (decoded := self._decoded.get(span)) is None:
-            decoded = self.decode(span)
-            if len(self._decoded) < _REMEMBERED:
-                self._decoded[span] = decoded
+    def _word(self, word: str) -> str:
+        if (decoded := self._decoded.get(word)) is None:
+            decoded = self.decode(_word_readings(word))
+            if len(self._decoded) < _REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
+                self._decoded[word] = decoded
         return decoded
 
-
-def _readings(span: str, place: int) -> list[tuple[str, float]]:
-    """What the character at ``place`` may stand for, and at what cost."""
-    character = span[place]
-    closes = not any(c.isalnum() or c in _NEVER_CLOSING for c in span[place:])
-    plain = character.isalpha() or character in SPACERS or closes
-    readings = [(character, 0.0 if plain else _SYMBOL_COST)]
-    readings += [(letter, _SUBSTITUTION_COST) for letter in _READINGS.get(character, "")]
-    if place and span[place - 1] == character:
-        thrice = character * 3 in span[max(place - 2, 0) : place + 2]
-        readings.append(("", _REPETITION_COST if thrice else _DOUBLING_COST))
-    elif character in SPACERS and not closes and place:
-        # Only characters that stand alone are joined.
-        around = span[max(place - 2, 0) : place - 1] + span[place + 2 : place + 3]
-        if not any(c.isalnum() for c in around):
-            return [(character, _SPACED_WORD_END_COST), *readings[1:], ("", _SPACER_COST)]
-    return readings
+    def _layout(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words' starts and ends, which have other readings, and the gaps around the words."""
+        codes = _codes(f" {text}  ")
+        kinds = _KINDS.take(codes, mode="clip")
+        in_word, letter = kinds > 0, (kinds & _LETTER).view(bool)
+        starts, ends = np.flatnonzero(in_word[:-1] != in_word[1:]).reshape(-1, 2).T
+        twice = np.flatnonzero(letter[:-1] & (codes[:-1] == codes[1:]))
+        before, after = (np.where(letter[at], codes[at], ord(" ")) for at in (twice - 1, twice + 2))
+        odd = (after == codes[twice]) | ~self.model.has_seen_doubled(before, codes[twice], after)
+        kinds[twice[odd]] |= _REPEAT
+        held = np.bitwise_or.reduceat(kinds, starts)
+
+        def has(kind: int) -> np.ndarray:
+            return held & kind == kind
+
+        gaps = np.full(len(starts) + 1, _FIRM, np.uint8)
+        for first, last in self._broken_words(codes[in_word], ends - starts):
+            gaps[first + 1 : last + 1] = _BROKEN
+        exclaimed = (codes[starts + 2] == ord("!")) & (codes[ends] == ord("!"))
+        alone, lettered = (ends - starts == 1) | exclaimed, has(_LETTER)
+        threes = np.flatnonzero(alone[:-2] & alone[1:-1] & alone[2:])
+        threes = threes[lettered[threes] | lettered[threes + 1] | lettered[threes + 2]]
+        gaps[threes + 1] = gaps[threes + 2] = _SPACED
+        signs = has(_LETTER_SIGN) & ~has(_DIGIT) & (ends - starts > 2)
+        doubtful = has(_LETTER | _STAND_IN) | has(_LATIN | _LOOK_ALIKE) | has(_REPEAT) | signs
+        return starts, ends, doubtful | (gaps[:-1] != _FIRM) | (gaps[1:] != _FIRM), gaps
+
+    def _broken_words(self, codes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The first and last piece of each watched word in a text, given without its gaps."""
+        if not self.watched:
+            return
+        borders = starts_of(lengths)
+        for last, watched in self._watcher.iter(codes.tobytes().decode("utf-32-le")):
+            start = last + 1 - len(watched.strip())
+            first, end = borders.searchsorted([start, last + 1])
+            if borders[first] == start and (borders[end] == last + 1 or watched[-1] != " "):
+                yield first, end - 1
+
+    @cached_property
+    def _watcher(self) -> ahocorasick.Automaton:
+        watcher = ahocorasick.Automaton()
+        # A beginning is added last, as it includes the whole word of the same letters.
+        for watched in sorted(self.watched, reverse=True):
+            watcher.add_word(watched.strip(), watched)
+        watcher.make_automaton()
+        return watcher
+
+
+def _lattice(
+    text: str, starts: np.ndarray, ends: np.ndarray, gaps: np.ndarray
+) -> Iterator[Readings]:
+    """The readings of some words in a row, and of the gap before each but the first."""
+    for number, (start, end, gap) in enumerate(zip(starts.tolist(), ends.tolist(), gaps.tolist())):
+        if number:
+            yield list(zip((text[ends[number - 1] : start], ""), _GAP_COSTS[gap]))
+        yield from _word_readings(text[start:end])
+
+
+def _word_readings(word: str) -> Iterator[Readings]:
+    body = len(word.rstrip(CLOSING_SIGNS))
+    for place, character in enumerate(word):
+        plain = character.isalpha() or character in SPACERS or place >= body
+        readings = [(character, 0.0 if plain else _SYMBOL_COST)]
+        readings += [(letter, _SUBSTITUTION_COST) for letter in _READINGS.get(character, "")]
+        if place and word[place - 1] == character:
+            thrice = character * 3 in word[max(place - 2, 0) : place + 2]
+            readings.append(("", _REPETITION_COST if thrice else _DOUBLING_COST))
+        elif character in SPACERS and 0 < place < body:
+            # Only characters that stand alone are joined.
+            around = word[max(place - 2, 0) : place - 1] + word[place + 2 : place + 3]
+            if not any(map(str.isalnum, around)):
+                readings = [(character, _SPACED_WORD_END_COST), *readings[1:], ("", _SPACER_COST)]
+        yield readings
 
 
 def _codes(text: str) -> np.ndarray:
@@ -200,27 +292,3 @@ def _codes(text: str) -> np.ndarray:
 
 def _double_keys(before: np.ndarray, letter: np.ndarray, after: np.ndarray) -> np.ndarray:
     return before.astype(np.int64) << 42 | letter.astype(np.int64) << 21 | after
-
-
-def _suspicious_spans(text: str, model: CharacterModel) -> list[tuple[int, int]]:
-    """The words with a stand-in beside a letter or an odd repetition, and letters spaced out."""
-    codes = _codes(f"  {text}      ")
-    kinds = _KINDS.take(codes, mode="clip")
-    letter = (kinds == _LATIN) | (kinds == _LETTER)
-    in_word = (kinds >= _LATIN) & (kinds <= _LOOK_ALIKE)
-    marks = np.zeros(len(codes), bool)
-    twice = np.flatnonzero(letter[:-1] & (codes[:-1] == codes[1:]))
-    before, after = (np.where(letter[at], codes[at], ord(" ")) for at in (twice - 1, twice + 2))
-    marks[twice] = (after == codes[twice]) | ~model.has_seen_doubled(before, codes[twice], after)
-    marks[1:-1] |= (kinds[1:-1] == _STAND_IN) & (letter[:-2] | letter[2:])
-    marks[1:-1] |= (kinds[1:-1] == _LOOK_ALIKE) & ((kinds[:-2] == _LATIN) | (kinds[2:] == _LATIN))
-    alone = in_word[1:-1] & ~in_word[:-2] & ~in_word[2:]
-    spacer = kinds[2:] >= _SPACER
-    spaced = alone[:-4] & spacer[:-4] & alone[2:-2] & spacer[2:-2] & alone[4:]
-    for step in range(5):
-        marks[1 + step : 1 + step + len(spaced)] |= spaced
-    if not marks.any():
-        return []
-    borders = np.flatnonzero((kinds == _SPACE) & ~marks)
-    following = np.unique(np.searchsorted(borders, np.flatnonzero(marks)))
-    return list(zip((borders[following - 1] - 1).tolist(), (borders[following] - 2).tolist()))
