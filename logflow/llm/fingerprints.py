@@ -42,7 +42,10 @@ def fingerprint(text: Column | str) -> Column:
 def with_fingerprint(
     docs: DataFrame, text_col: str = "text", name: str = "fingerprint"
 ) -> DataFrame:
-    """Add each row's fingerprint, replacing a column of that name. Equal texts get equal ones."""
+    """Add each row's fingerprint, replacing a column of that name. Equal texts get equal ones.
+
+    Every row is hashed whole and on its own, however long or often repeated; no rows give no rows.
+    """
     return docs.withColumn(name, fingerprint(text_col))
 
 

@@ -5,6 +5,8 @@ The markup follows the SPDX matching guidelines:
 - ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be missing, and may nest.
 - ``<<var;name="holder";words="1-12">>`` stands for any 1 to 12 words.
 - ``<<var;name="spelling";match="license|licence">>`` stands for one of the listed wordings.
+- In such a list, ``.+`` is any words, ``.*`` may also be none, and ``.{0,20}`` is as many as 20
+  characters can hold. Any other regular expression is refused.
 
 All other wording is mandatory. Case, punctuation and spacing never matter.
 """
@@ -24,6 +26,8 @@ SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _ATTRIBUTE = re.compile(r'(\w+)="([^"]*)"')
+_SOME_CHARACTERS = re.compile(r"\.\{(\d+),(\d+)\}")
+_PATTERN_SIGN = re.compile(r"[][(){}*+?^$\\]")
 _ANY_WORD, _OTHER_WORD = -1, -2
 
 
@@ -129,8 +133,22 @@ class Automaton:
 
     def _variable(self, attributes: dict[str, str]) -> _Region:
         if "match" in attributes:
-            return _either([self._wording(choice) for choice in attributes["match"].split("|")])
+            return _either([self._choice(choice) for choice in attributes["match"].split("|")])
         least, most = map(int, attributes.get("words", "").split("-"))
+        return self._any_words(least, most)
+
+    def _choice(self, pattern: str) -> _Region:
+        if pattern in (".+", ".*"):
+            word = self._state(_ANY_WORD)
+            words = self._then(word, word)
+            return words if pattern == ".+" else _either([words, _Region()])
+        if bounds := _SOME_CHARACTERS.fullmatch(pattern):
+            return self._any_words(min(int(bounds[1]), 1), (int(bounds[2]) + 1) // 2)
+        if _PATTERN_SIGN.search(pattern):
+            raise ValueError(f"the pattern {pattern!r} is not supported")
+        return self._wording(pattern)
+
+    def _any_words(self, least: int, most: int) -> _Region:
         region = _Region()
         for still_to_come in reversed(range(most)):
             region = self._then(self._state(_ANY_WORD), region)

@@ -1,4 +1,9 @@
+import hashlib
+import re
+from collections import Counter
+
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from logflow.llm import fingerprints as fp
@@ -58,3 +63,21 @@ def test_odd_rows_are_fingerprinted_without_python_or_a_shuffle(spark):
     assert lanes[:8] == lanes[8:] and lanes[0] == lanes[1] == (0,) * fp.LANES
     assert len(set(lanes)) == 7
     assert fp.with_fingerprint(documents(spark, [])).count() == 0
+
+
+def plain_fingerprint(text):
+    """The same sums in Python. Spark's xxhash64 starts from 42 and seeds each value by the last."""
+    digests = [hashlib.sha256(p.encode()).digest() for p in re.findall(r"[^\r\n]+", text or "")]
+    lanes = []
+    for lane in range(fp.LANES):
+        seed = xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42)
+        terms = (int.from_bytes(xxhash.xxh64_digest(d, seed)[:2], signed=True) for d in digests)
+        lanes.append(f"{sum(terms) % 2**32:08x}")
+    return "".join(lanes)
+
+
+def test_fingerprints_equal_plain_sums_for_odd_and_repeated_rows(spark):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "\n".join(f"line {n % 1500}" for n in range(2_000))]
+    docs = with_clutter(documents(spark, texts, ids=[1, None] * len(texts)), "fingerprint")
+    found = fp.with_fingerprint(docs).select("text", fp.to_hex("fingerprint")).collect()
+    assert Counter(map(tuple, found)) == Counter((t, plain_fingerprint(t)) for t in texts)

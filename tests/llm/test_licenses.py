@@ -31,6 +31,9 @@ REGIONS = st.recursive(
             ('<<var;name="x";words="0-2">>', r"(?:\w ){0,2}"),
             ('<<var;name="x";words="2-3">>', r"(?:\w ){2,3}"),
             ('<<var;name="x";match="a c|b">>', "(?:a c |b )"),
+            ('<<var;name="x";original="b";match=".+">>', r"(?:\w )+"),
+            ('<<var;name="x";match=".*">>', r"(?:\w )*"),
+            ('<<var;name="x";match=".{0,5}">>', r"(?:\w ){0,3}"),
         ]
     ),
     lambda inner: st.one_of(
@@ -117,3 +120,9 @@ def test_the_job_counts_every_place_of_the_key_phrases(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(scan_licenses(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("pattern", ["licen[sc]e", "(the)?", r"\d+"])
+def test_other_regular_expressions_are_refused(pattern):
+    with pytest.raises(ValueError, match="not supported"):
+        Automaton([Template("t", "t", f'a <<var;name="x";match="{pattern}">>')])
