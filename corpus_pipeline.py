@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
 the last return the columns of ``docs``, whichever those are. The classifiers learn from the
-labelled documents in ``data_dir``. An empty table passes through every stage.
+labelled documents in ``data_dir``. An empty table passes through every stage, and every stage reads
+even a very long text whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,27 @@ from pyspark.sql import functions as F
 from logflow.llm import jobs
 from logflow.llm.jaccard import without_near_duplicates
 from logflow.llm.language import identify_language
-from logflow.llm.packing import pack_documents
+from logflow.llm.packing import pack_in_order
 from logflow.llm.toxicity import score_toxicity
-from logflow.plans.workspace import Scratch, materialize
+from logflow.plans.workspace import Scratch
 
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not clearly in one learnt language."""
+    """Drop the texts that are null, have no letter, or are not clearly in one learnt language.
+
+    A score right at the limit stays. Repeated rows all stay or all go.
+    """
     rows = identify_language(_beside_row(docs, "text"), jobs.fit_languages(spark, data_dir))
     return rows.where(F.col("language.score") >= MIN_LANGUAGE_SCORE).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that are more likely toxic than not. Null and empty texts have no cues."""
+    """Drop the texts that are at least as likely toxic as not. Null and empty texts have no cues.
+
+    Repeated rows all stay or all go.
+    """
     rows = score_toxicity(_beside_row(docs, "text"), jobs.fit_toxicity(spark, data_dir))
     return rows.where(F.col("toxicity.score") < jobs.TOXIC_FROM).select("row.*")
 
@@ -41,18 +48,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out the oversized sources, and sort the rest into the order of the mixed stream.
 
-    A null source counts as one source.
+    Sources are weighed by tokens; a null or empty text has one. A null source counts as one source.
+    Repeated rows each get a place, and rows with equal or null ids are ordered by their content.
     """
-    rows = jobs.temper_sources(_beside_row(docs, "doc_id", "source"))
+    rows = jobs.temper_sources(_beside_row(docs, "doc_id", "source", "text"), "row")
     return rows.where("mix.selected").orderBy("mix.position").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack into sequences of 2,048 tokens: a row per piece, with its tokens and their checksum.
 
-    A null or empty text is the end token alone.
+    The sequences are numbered from 0 along the mixed stream, so training on them in that order
+    keeps the sources' shares. A null or empty text is the end token alone. Repeated rows are each
+    packed, and of equally full sequences a piece takes the one that was added to last.
     """
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack_in_order(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -71,7 +81,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.table(stage(spark, docs, data_dir))
-        return materialize(last(spark, docs, data_dir))
+        return last(spark, docs, data_dir)
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
