@@ -1,4 +1,4 @@
-"""The command line: run the consumer, or one of the jobs."""
+"""The command line: run the consumer, index an archive, or run one of the jobs."""
 
 import argparse
 import inspect
@@ -15,6 +15,7 @@ from logflow.model import Scope
 from logflow.plans.workspace import new_folder, working_tables
 from logflow.session import session_builder
 from logflow.sources.sinks import write_table
+from logflow.sources.spans import SpanIndex
 from logflow.streaming.report import RunReport
 from logflow.streaming.settings import JobSettings, parse_topics
 
@@ -24,6 +25,7 @@ PREVIEW_ROWS = 50
 _UNSET = {
     "out_dir": "a new shared folder",
     "store_dir": "a trial store in the output folder",
+    "archive_dir": "a copy of the log in the output folder",
     "moment": "a sample date, in a trial only",
     "keep_since": "a sample date, in a trial only",
 }
@@ -39,6 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if command == "consume":
         _consume(spark, **options)
         return
+    if command == "index":
+        SpanIndex(spark, options["archive"]).update()
+        return
     result_dir = options.pop("save_result") or new_folder(spark, command)
     with working_tables(spark):
         result = write_table(all_jobs()[command](spark, **options), result_dir)
@@ -55,7 +60,7 @@ def _consume(spark: SparkSession, conf: list[str], once: bool, report: bool) ->
         return
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: consumer.stop())
-    consumer.follow(settings.interval)
+    consumer.follow(settings.interval, settings.keep_reports)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--conf", action="append", default=[], metavar="spark.app.NAME=VALUE")
     consume.add_argument("--once", action="store_true", help="stop when caught up")
     consume.add_argument("--report", action="store_true", help="print all offsets and ranges")
+    index = commands.add_parser("index", help="Add an archive's new files to its index of offsets.")
+    index.add_argument("archive", help="a folder of Parquet files")
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 WORD_BITS = 6
 WORD_SIZE = 1 << WORD_BITS
+# Coarser summaries of a partition go by stretches of 2 ** 16 offsets.
+STRETCH_BITS = 16
 
 
 def word_of(offset: Column | str) -> Column:
@@ -17,6 +19,11 @@ def word_of(offset: Column | str) -> Column:
     return F.shiftright(offset, WORD_BITS)
 
 
+def stretch_of(offset: Column | str) -> Column:
+    """The stretch that holds an offset."""
+    return F.shiftright(offset, STRETCH_BITS)
+
+
 def bit_of(offset: Column | str) -> Column:
     """A mask in which only the offset's bit is set."""
     return _shift_by_offset(1, offset)
@@ -33,6 +40,11 @@ def mask_below(offset: Column | str) -> Column:
     )
 
 
+def mask_from(offset: Column | str) -> Column:
+    """The row's mask, without the bits of the offsets below ``offset``."""
+    return F.col("mask").bitwiseXOR(mask_below(offset))
+
+
 def count_below(offset: Column | str) -> Column:
     """How many of the row's offsets are lower than ``offset``."""
     return F.bit_count(mask_below(offset))

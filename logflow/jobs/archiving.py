@@ -1,5 +1,6 @@
 """Inspecting the archived log, and writing it out trimmed, compacted or laid out anew."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,31 @@ from logflow.operators.ranges import ranked_records
 from logflow.operators.records import subscribe
 from logflow.operators.seek import records_between
 from logflow.plans.workspace import Scratch, materialize
-from logflow.sources.data_folder import read_table, read_tables
+from logflow.sources.data_folder import log_index, read_table, read_tables
+from logflow.sources.erasing import erase_keys, erased_addresses
+from logflow.sources.files import Location
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.record_table import APPEND_DAY, RecordTable
-from logflow.sources.sinks import read_output, write_table
+from logflow.sources.sinks import read_output, write_report, write_table
 from logflow.sources.spans import SpanIndex
 from logflow.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 
 def topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the partitions of an archive without asking the brokers."""
-    return archive.partitions(read_table(spark, data_dir, "log_records"))
+    """Discover the partitions of an archive without asking the brokers, by its index if any."""
+    return log_index(spark, data_dir).bounds().select(*PARTITION)
 
 
 def earliest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets from which to read all of an archive."""
-    return archive.extents(read_table(spark, data_dir, "log_records")).drop("latest_offset")
+    return log_index(spark, data_dir).bounds().drop("latest_offset")
 
 
 def latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets from which to read only what the archive does not hold yet."""
-    return archive.extents(read_table(spark, data_dir, "log_records")).drop("earliest_offset")
+    return log_index(spark, data_dir).bounds().drop("earliest_offset")
 
 
 def archive_offset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +103,42 @@ def compact_keyed_topics(
     return compacted.select(*ADDRESS, "versions", message())
 
 
+def erase_deleted_keys(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    state_topic: str = "device.state",
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Erase the history of deleted keys from all topics of an archive, without moving any offset.
+
+    The archive is ``archive_dir``, or else a copy of the log in the output folder. Returns each
+    partition's erased and kept records and its bounds. The job removes only files that it wrote
+    itself; other replaced files are logged, and listed in ``to_remove`` for the archive's owner.
+    """
+    out = output_dir(spark, out_dir, "erase_deleted_keys")
+    if archive_dir:
+        table = RecordTable.open(spark, archive_dir)
+    else:
+        table = RecordTable(spark, f"{out}/archive", [APPEND_DAY])
+        # A second copy would bring the erased records back.
+        if not (copied := Location(spark, f"{out}/_copied")).exists():
+            table.merge(read_table(spark, data_dir, "log_records").distinct())
+            copied.touch()
+    if left := erase_keys(table, state_topic, f"{out}/erased"):
+        write_report(table.index.files.table_of(left, "path"), f"{out}/to_remove")
+        logger.warning("%d replaced files still hold erased records: %s/to_remove", len(left), out)
+    erased = erased_addresses(spark, f"{out}/erased").groupBy(*PARTITION).count()
+    return (
+        table.index.bounds()
+        .join(erased.withColumnRenamed("count", "erased"), PARTITION, "left")
+        .join(archive.content_totals(table.read().distinct(), *PARTITION), PARTITION, "left")
+        .withColumnRenamed("records", "kept")
+        .select(*PARTITION, "erased", "kept", "checksum", "earliest_offset", "latest_offset")
+        .fillna(0)
+    )
+
+
 def repartition_by_key(
     spark: SparkSession,
     data_dir: str,

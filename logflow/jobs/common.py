@@ -9,7 +9,7 @@ from logflow.operators.commits import saved_offsets
 from logflow.operators.records import subscribe
 from logflow.operators.starts import job_starts, resolve_starts
 from logflow.plans.workspace import materialize, new_folder
-from logflow.sources.data_folder import read_tables
+from logflow.sources.data_folder import read_table, read_tables, scope_commits
 from logflow.sources.files import Location
 from logflow.sources.offset_store import OffsetStore, is_store
 from logflow.sources.tables import table_path
@@ -27,7 +27,7 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 
 def open_store(
-    spark: SparkSession, data_dir: str, out: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, out: str, store_dir: str | None = None, **options
 ) -> OffsetStore:
     """A trial store in the output folder that starts from the data folder's commits.
 
@@ -36,16 +36,16 @@ def open_store(
     """
     history = table_path(data_dir, "offset_commits")
     if store_dir and (is_store(spark, history) or not Location(spark, history).exists()):
-        return OffsetStore(spark, store_dir)
-    return OffsetStore(spark, store_dir or f"{out}/store", history)
+        return OffsetStore(spark, store_dir, **options)
+    return OffsetStore(spark, store_dir or f"{out}/store", history, **options)
 
 
 def group_starts(
     spark: SparkSession, data_dir: str, scope: Scope, topics: Sequence[str]
 ) -> DataFrame:
     """Where one group would resume now, materialized."""
-    bounds, commits = read_tables(spark, data_dir, "partition_bounds", "offset_commits")
-    saved = saved_offsets(commits, scope, topics)
+    bounds = read_table(spark, data_dir, "partition_bounds")
+    saved = saved_offsets(scope_commits(spark, data_dir, scope), scope, topics)
     return materialize(resolve_starts(subscribe(bounds, topics), saved))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.numbers import or_zero
-from logflow.functions.payloads import message, printed_line
-from logflow.functions.times import utc
+from logflow.functions.payloads import checksum, message, printed_line
+from logflow.functions.times import utc, utc_day
 from logflow.jobs.common import (
     BILLING,
     BILLING_TOPICS,
@@ -29,14 +29,17 @@ from logflow.operators.commits import check_seek_requests
 from logflow.operators.records import addressed_messages, offset_words, record_count
 from logflow.operators.seek import pending_records
 from logflow.operators.starts import resolve_starts, unsaved_from_earliest
+from logflow.plans.joins import lookup
 from logflow.plans.ordered import running, sum_of
 from logflow.plans.workspace import materialize
 from logflow.sources.data_folder import read_table, seek_log
 from logflow.sources.files import Location
 from logflow.sources.logs import ParquetLog
 from logflow.sources.offset_store import OffsetStore
+from logflow.sources.record_table import APPEND_DAY
 from logflow.sources.sinks import appender, read_output, write_report
-from logflow.sources.tables import MESSAGES_SCHEMA, table_path
+from logflow.sources.spans import SpanIndex
+from logflow.sources.tables import LOG_SCHEMA, MESSAGES_SCHEMA, table_path
 from logflow.streaming.consumer import Consumer, resume_points
 from logflow.streaming.drain import drain
 from logflow.streaming.handlers import (
@@ -196,6 +199,98 @@ def consume_in_offset_order(
     return turns.select(*ADDRESS, (F.col("earlier") + 1).alias("delivery_no"), "message")
 
 
+def consume_indexed_archive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope = BILLING,
+    topics: Sequence[str] = BILLING_TOPICS,
+    indexed_until: datetime = utc(2025, 3, 13),
+    batches_per_archive: int = 16,
+) -> DataFrame:
+    """Resume a group on a partly indexed copy of the log, without brokers, in limited batches.
+
+    The first run stops after one batch. The newer files are then indexed too, and a second run
+    continues from the saved offsets. Returns what each batch delivered of each partition.
+    """
+    out = output_dir(spark, out_dir, "indexed_archive")
+    archive, table = f"{out}/archive-{time.time_ns()}", f"{out}/records-{time.time_ns()}"
+    log, index = read_table(spark, data_dir, "log_records"), SpanIndex(spark, archive)
+    is_early = F.col("appended_at") < F.lit(indexed_until)
+    _file_by_day(log.where(is_early), archive)
+    index.update()
+    _file_by_day(log.where(~is_early), archive)
+    records = offset_words(log).agg(or_zero(record_count())).first()[0]
+    limit = max(-(-records // batches_per_archive), 1)
+    settings = _settings(data_dir, out, scope, topics)
+    settings, numbers = replace(settings, log=archive, bounds=None, batch_limit=limit), count(1)
+
+    def write(records: DataFrame, ranges: DataFrame) -> None:
+        table_writer(table, ["*", F.lit(next(numbers)).alias("batch_no")])(records, ranges)
+
+    def write_and_stop(records: DataFrame, ranges: DataFrame) -> None:
+        write(records, ranges)
+        first.stop()
+
+    first = settings.consumer(spark, write_and_stop)
+    first.catch_up()
+    index.update()
+    second = settings.consumer(spark, write)
+    second.catch_up()
+    ranges = first.ranges().union(second.ranges().withColumn("batch_no", F.col("batch_no") + 1))
+    key = ["batch_no", *PARTITION]
+    return (
+        read_output(spark, table, f"{LOG_SCHEMA}, batch_no INT")
+        .groupBy(*key)
+        .agg(F.count("*").alias("records"), F.sum(checksum()).alias("checksum"))
+        .join(ranges.drop("records"), key)
+        .select(*key, "from_offset", "until_offset", "records", "checksum")
+    )
+
+
+def consume_late_records(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scope: Scope = BILLING,
+    topics: Sequence[str] = BILLING_TOPICS,
+    restarts_at: Sequence[datetime] = (utc(2025, 3, 10), utc(2025, 3, 13)),
+) -> DataFrame:
+    """Consume records as they were created, out of offset order, and lose none over restarts.
+
+    Each run sees the retained records created before its end, and the last sees all. Returns what
+    each run delivered, how much of that was late, and the position and gaps that it saved.
+    """
+    out = output_dir(spark, out_dir, "late_records")
+    settings = replace(_settings(data_dir, out, scope, topics), late_records=True)
+    table, saves = f"{out}/records-{time.time_ns()}", []
+    arrived = [*(F.col("created_at") < F.lit(moment) for moment in restarts_at), F.lit(True)]
+    for run_no, has_arrived in enumerate(arrived, 1):
+        run = F.lit(run_no).alias("run_no")
+        consumer = settings.consumer(spark, table_writer(table, [run, *ADDRESS, message()]))
+        consumer.catch_up(has_arrived & (F.col("msg_offset") < F.col("latest_offset")))
+        store = settings.open_store(spark)
+        gaps = store.unseen(scope).groupBy(*PARTITION).agg(
+            F.sum(F.col("unseen_until") - F.col("unseen_from")).alias("unseen_offsets"),
+            F.count("*").alias("unseen_ranges"),
+        )
+        saved = store.saved(scope).withColumnRenamed("committed_offset", "saved_offset")
+        starts = consumer.starts.select(run, *PARTITION, "start_offset")
+        saves.append(starts.join(saved, PARTITION).join(gaps, PARTITION, "left"))
+    key, saves = ["run_no", *PARTITION], materialize(reduce(lambda a, b: a.union(b), saves))
+    delivered = lookup(read_output(spark, table, f"run_no INT, {MESSAGES_SCHEMA}"), saves, key)
+    is_late = F.col("msg_offset") < F.col("start_offset")
+    totals = delivered.groupBy(*key).agg(
+        F.count("*").alias("delivered"), F.count_if(is_late).alias("late")
+    )
+    return (
+        saves.join(totals.select(*PARTITION), PARTITION, "left_semi")
+        .join(totals, key, "left")
+        .select(*key, "delivered", "late", "saved_offset", "unseen_offsets", "unseen_ranges")
+        .fillna(0)
+    )
+
+
 def consume_new_group(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope = FIRST_LOAD
 ) -> DataFrame:
@@ -330,6 +425,13 @@ def _side_by_side(
         return reduce(lambda a, b: a.unionByName(b), (done.result() for done in runs))
 
 
+def _file_by_day(log: DataFrame, archive: str) -> None:
+    """Add rows to an archive as a writer would that knows nothing of the index."""
+    by_day = log.withColumn(APPEND_DAY, utc_day("appended_at")).hint("rebalance", APPEND_DAY)
+    in_order = by_day.sortWithinPartitions(APPEND_DAY, *ADDRESS)
+    appender(in_order).partitionBy(APPEND_DAY).parquet(archive)
+
+
 def _settings(data_dir: str, out: str, scope: Scope, topics: Sequence[str]) -> JobSettings:
     return JobSettings(
         topics=tuple(topics),

@@ -38,11 +38,11 @@ class CrashingStore(OffsetStore):
         super().__init__(spark, path, history)
         self._saves_left = saves
 
-    def save(self, scope: Scope, ranges: DataFrame) -> None:
+    def save(self, scope: Scope, ranges: DataFrame, unseen: DataFrame | None = None) -> None:
         if self._saves_left == 0:
             raise InjectedFailure("crash between output and save")
         self._saves_left -= 1
-        super().save(scope, ranges)
+        super().save(scope, ranges, unseen)
 
 
 @dataclass(frozen=True)

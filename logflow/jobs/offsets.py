@@ -9,7 +9,7 @@ from logflow.functions.times import utc
 from logflow.jobs.common import BILLING, BILLING_TOPICS, fleet_starts
 from logflow.model import PARTITION, Scope
 from logflow.operators import archive, commits, starts, subscriptions
-from logflow.sources.data_folder import read_table, read_tables
+from logflow.sources.data_folder import read_tables, scope_commits
 from logflow.sources.files import Location
 from logflow.sources.tables import COMMITS_SCHEMA, empty_table, table_path
 
@@ -44,7 +44,7 @@ def scoped_offsets(
     topics: Sequence[str] = BILLING_TOPICS,
 ) -> DataFrame:
     """The offsets that one group sees in the shared store, and none of its namesakes'."""
-    return commits.saved_offsets(_commits_if_any(spark, data_dir), scope, topics)
+    return commits.saved_offsets(_commits_if_any(spark, data_dir, scope), scope, topics)
 
 
 def resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def offsets_for_time(
     return archive.offsets_since(log, bounds, moment)
 
 
-def _commits_if_any(spark: SparkSession, data_dir: str) -> DataFrame:
+def _commits_if_any(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> DataFrame:
     if Location(spark, table_path(data_dir, "offset_commits")).exists():
-        return read_table(spark, data_dir, "offset_commits")
+        return scope_commits(spark, data_dir, scope)
     return empty_table(spark, COMMITS_SCHEMA)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logflow.functions.times import utc
-from logflow.operators import profiles, traffic
+from logflow.operators import profiles, schemas, traffic
 from logflow.operators.records import addressed_messages, distinct_records
 from logflow.sources.data_folder import read_table, read_tables
 
@@ -55,3 +55,8 @@ def traffic_anomalies(
     """Flag the hours in which a topic's traffic burst or dried up."""
     counts = traffic.hourly_counts(read_table(spark, data_dir, "log_records"), start, days)
     return traffic.unusual_hours(counts, start, days)
+
+
+def discover_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types of each topic's JSON messages, and when each was first and last seen."""
+    return schemas.payload_schema(read_table(spark, data_dir, "log_records"))

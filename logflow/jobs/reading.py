@@ -11,7 +11,7 @@ from logflow.jobs.common import BILLING, BILLING_TOPICS, group_starts, output_di
 from logflow.model import ADDRESS, Scope
 from logflow.operators import archive, ranges, records, seek, traffic
 from logflow.operators.audits import RANGE
-from logflow.sources.data_folder import read_table, read_tables, seek_log
+from logflow.sources.data_folder import log_index, read_table, read_tables, seek_log
 from logflow.sources.sinks import write_table
 from logflow.streaming.batches import BATCH_INTERVAL
 
@@ -58,8 +58,9 @@ def pending_messages(
 
 def offset_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read back what every past batch held, from the offset ranges that it reported."""
-    log, reported = read_tables(spark, data_dir, "log_records", "batch_ranges")
-    held = ranges.records_in_ranges(log, reported.select(*RANGE).distinct(), "msg_value")
+    reported = read_table(spark, data_dir, "batch_ranges").select(*RANGE).distinct()
+    log = log_index(spark, data_dir).seek_ranges(reported)
+    held = ranges.records_in_ranges(log, reported, "msg_value")
     return held.select("job_id", "batch_time", *ADDRESS, message())
 
 

@@ -5,7 +5,7 @@ store in ``out_dir`` that starts from the data folder's commits, and leaves thos
 a trial has default dates.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from logflow.operators import commits, nodes
 from logflow.plans.workspace import materialize
 from logflow.sources.data_folder import read_table, read_tables
 from logflow.sources.offset_store import OffsetStore
+from logflow.sources.parts import GRACE
 from logflow.sources.sinks import write_report, write_table
 
 _TRIAL_RESTORE = utc(2025, 3, 7)
@@ -84,6 +85,31 @@ def compact_offset_store(
     return store.commits()
 
 
+def shard_offset_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    shards: int = 16,
+    grace: timedelta = GRACE,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Lay the store out by scope, so that a group's start-up and saves touch only its own shard.
+
+    Returns each entry's shard, number of commits and newest commit. Parts that earlier runs left
+    and that were replaced at least ``grace`` ago are listed in ``to_remove`` for the store's owner.
+    """
+    out = output_dir(spark, out_dir, "shard_store")
+    store = open_store(spark, data_dir, out, store_dir, grace=grace)
+    store.shard(shards)
+    if expired := store.expire():
+        write_report(spark.createDataFrame(zip(expired), "path STRING"), f"{out}/to_remove")
+    return store.commits_by_shard().groupBy(*ENTRY, "shard_no").agg(
+        F.count("*").alias("commits"),
+        F.max("commit_seq").alias("commit_seq"),
+        commits.newest("committed_offset"),
+    )
+
+
 def unused_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the saved offsets that no job will read again. They are only listed, not deleted."""
     tables = read_tables(spark, data_dir, "offset_commits", "consumer_jobs", "partition_bounds")

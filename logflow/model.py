@@ -5,9 +5,10 @@ A record is addressed by topic, partition and offset. Lower bounds (``earliest_o
 ``committed_offset``) lie one past the last record.
 """
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION = ["topic", "partition_id"]
@@ -46,3 +47,14 @@ class Scope:
     def label(self, rows: DataFrame) -> DataFrame:
         """Mark every row as belonging to this scope."""
         return rows.withColumns({name: F.lit(getattr(self, name)) for name in SCOPE})
+
+    def shard(self, shards: int) -> int:
+        """Which of so many shards holds this scope. That depends on its three names alone."""
+        names = "\0".join(getattr(self, name) for name in SCOPE)
+        return int(hashlib.sha256(names.encode()).hexdigest()[:8], 16) % shards
+
+
+def shard_of_row(shards: int) -> Column:
+    """``Scope.shard`` for the scope of each row."""
+    digits = F.left(F.sha2(F.concat_ws("\0", *SCOPE), 256), F.lit(8))
+    return (F.conv(digits, 16, 10).cast("long") % shards).cast("int")

@@ -17,11 +17,6 @@ from logflow.plans.joins import lookup
 from logflow.plans.ordered import max_of, numbered, running
 
 
-def partitions(log: DataFrame) -> DataFrame:
-    """The partitions that have a record."""
-    return log.select(*PARTITION).distinct()
-
-
 def extents(log: DataFrame) -> DataFrame:
     """The offset of each partition's first record, and the one that its next record will get."""
     return log.groupBy(*PARTITION).agg(

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
-from logflow.functions.numbers import or_zero, sums
+from logflow.functions.bitmaps import stretch_of
+from logflow.functions.numbers import or_zero
 from logflow.functions.offsets import offset_within, width
+from logflow.functions.payloads import payload_bytes
 from logflow.functions.times import utc_day
 from logflow.model import ADDRESS, PARTITION
 from logflow.operators.records import offset_words, record_count, word_offsets
+from logflow.operators.reduction import near_intervals
 from logflow.operators.seek import unread_records
 from logflow.plans.joins import join_ranges
 from logflow.plans.ordered import running, sum_of
 from logflow.plans.workspace import materialize
 
-# Records meet ranges in blocks of 2 ** 8 offsets. Occupancy is tracked in stretches of 2 ** 16.
+# Records meet ranges in blocks of 2 ** 8 offsets.
 _BLOCK_BITS = 8
-_STRETCH_BITS = 16
 
 
 def word_blocks() -> list[Column]:
@@ -33,19 +35,22 @@ def records_in_ranges(log: DataFrame, ranges: DataFrame, *columns: Column | str)
 
     Ranges are first cut down to the stretches that hold records, then into blocks. The log joins on
     the block, so a hot partition spreads over all tasks and a record meets only nearby ranges.
+    Nearly all records that lie in no range are dropped before that shuffle.
     """
     first, last = F.col("from_offset"), F.col("until_offset") - 1
-    stretches = log.groupBy(*PARTITION, _stretch("msg_offset").alias("_stretch")).agg(
+    stretches = log.groupBy(*PARTITION, stretch_of("msg_offset").alias("_stretch")).agg(
         F.min("msg_offset").alias("_lowest"), F.max("msg_offset").alias("_highest")
     )
     filled = ranges.where(F.col("from_offset") < F.col("until_offset"))
     pieces = join_ranges(
-        stretches, filled, PARTITION, F.col("_stretch"), _stretch(first), _stretch(last)
+        stretches, filled, PARTITION, F.col("_stretch"), stretch_of(first), stretch_of(last)
     )
-    low, high = F.greatest(first, "_lowest"), F.least(last, "_highest")
-    blocks = pieces.where(low <= high).select(
-        *ranges.columns, F.explode(F.sequence(_block(low), _block(high))).alias("_block")
+    ends = F.greatest(first, "_lowest").alias("_low"), F.least(last, "_highest").alias("_high")
+    pieces = materialize(pieces.select(*ranges.columns, *ends).where("_low <= _high"))
+    blocks = pieces.select(
+        *ranges.columns, F.explode(F.sequence(_block("_low"), _block("_high"))).alias("_block")
     )
+    log = near_intervals(log, pieces.select(*PARTITION, "_low", "_high"))
     # Copies of a record share its block, so the one shuffle serves both to drop them and to join.
     return (
         log.select(*ADDRESS, *columns, _block("msg_offset").alias("_block"))
@@ -127,24 +132,38 @@ def batch_sizes(log: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def next_ranges(positions: DataFrame, census: DataFrame) -> DataFrame:
-    """The ranges of a batch, from its ``word_census``: one for each partition's ``from_offset``.
+def next_ranges(positions: DataFrame, tally: DataFrame) -> DataFrame:
+    """The ranges of a batch, from its tally: one for each partition's ``from_offset``.
 
     An idle partition gets an empty range. Late records are counted but never move a range back.
+    Each task sums up its own rows by partition, and only those summaries are exchanged. Being
+    shuffle output, a summary counts once however often its task is retried.
     """
-    end_offset = F.max(bitmaps.highest_offset(F.col("mask"))) + 1
-    seen = census.groupBy(*PARTITION).agg(
-        end_offset.alias("end_offset"), record_count(), *sums("payload_bytes")
-    )
-    return positions.join(seen, PARTITION, "left").select(
-        *PARTITION,
-        "from_offset",
-        F.greatest("from_offset", "end_offset").alias("until_offset"),
-        or_zero("records").alias("records"),
-        or_zero("payload_bytes").alias("payload_bytes"),
+    end_offset = F.greatest(F.max("from_offset"), F.max("last_offset") + 1)
+    return (
+        positions.unionByName(tally, allowMissingColumns=True)
+        .groupBy(*PARTITION)
+        .agg(
+            F.max("from_offset").alias("from_offset"),
+            end_offset.alias("until_offset"),
+            *(or_zero(F.sum(name)).alias(name) for name in ("records", "payload_bytes")),
+        )
     )
 
 
+def tally_of_records(records: DataFrame) -> DataFrame:
+    """What ``next_ranges`` needs to know of records that do not repeat."""
+    last_offset = F.col("msg_offset").alias("last_offset")
+    return records.select(*PARTITION, last_offset, F.lit(1).alias("records"), payload_bytes())
+
+
+def tally_of_census(census: DataFrame) -> DataFrame:
+    """What ``next_ranges`` needs to know of a ``word_census``."""
+    last_offset = bitmaps.highest_offset(F.col("mask")).alias("last_offset")
+    records = F.bit_count("mask").alias("records")
+    return census.select(*PARTITION, last_offset, records, "payload_bytes")
+
+
 def daily_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Cut the unread records into one batch per UTC day, with a range for every partition."""
     day = utc_day("appended_at").alias("batch_day")
@@ -173,7 +192,3 @@ def daily_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
 
 def _block(offset: Column | str) -> Column:
     return F.shiftright(offset, _BLOCK_BITS)
-
-
-def _stretch(offset: Column | str) -> Column:
-    return F.shiftright(offset, _STRETCH_BITS)

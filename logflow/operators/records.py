@@ -85,6 +85,11 @@ def without_records(records: DataFrame, words: DataFrame) -> DataFrame:
     return _match_marks(records, words, "left_anti")
 
 
+def only_records(records: DataFrame, words: DataFrame) -> DataFrame:
+    """Keep the records whose offsets are marked in ``words``."""
+    return _match_marks(records, words, "left_semi")
+
+
 def word_census(records: DataFrame) -> DataFrame:
     """What ``offset_words`` gives by ``hour`` of appending, with distinct records' bytes."""
     return offset_words(records, hour_of("appended_at"), payload_bytes=F.sum(payload_bytes()))

@@ -18,13 +18,20 @@ _OWN_TERMS, _SHARED_TERMS = 6, 6
 MAX_LISTED_PARTITIONS = 2000
 
 
-def seek_filter(table: DataFrame, low: str, high: str | None = None) -> Column:
+def seek_filter(
+    table: DataFrame,
+    low: str,
+    high: str | None = None,
+    extent: tuple[str, str] = ("msg_offset", "msg_offset"),
+) -> Column:
     """A literal condition that holds for the records that a table of partitions asks for.
 
     They run from column ``low`` to below column ``high``. Spark pushes literals down to Parquet,
     where they skip folders and row groups; it cannot do that with bounds that come from a join.
     The partitions that start highest, which hold most, get a term each. The others share terms with
     those that start near them. This only spares reading, and the join that follows stays exact.
+
+    For rows that each stand for several records, ``extent`` names their first and last offset.
     """
     spans = table.select(*PARTITION, F.col(low).alias("low"), F.col(high or low).alias("high"))
     listed = spans.orderBy(F.desc("low"), *PARTITION).limit(MAX_LISTED_PARTITIONS + 1).collect()
@@ -34,7 +41,7 @@ def seek_filter(table: DataFrame, low: str, high: str | None = None) -> Column:
     groups += [listed[first : first + size] for first in range(own, len(listed), size)]
 
     def within(lowest: int, highest: int) -> str:
-        return f"msg_offset >= {lowest}L" + (f" AND msg_offset < {highest}L" if high else "")
+        return f"{extent[1]} >= {lowest}L" + (f" AND {extent[0]} < {highest}L" if high else "")
 
     # The condition is put together as text, because each literal would be a call into the JVM.
     terms = [

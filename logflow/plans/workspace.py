@@ -66,20 +66,23 @@ class Scratch:
     """Working tables that end with a ``with`` block, in a folder that is made for them alone.
 
     Inside the block, shuffle files go as soon as the table that needed them is written. Whatever
-    must outlive the block is passed to ``materialize``.
+    must outlive the block is passed to ``materialize``. Turn ``tidy_shuffles`` off where cached
+    rows or a caller's code run inside the block, as those may use a shuffle twice.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, tidy_shuffles: bool = True):
+        self._spark, self._tidy_shuffles = spark, tidy_shuffles
         self._folder = new_folder(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
-        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        if self._tidy_shuffles:
+            self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
+            self._spark.conf.set(SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *failure) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        if self._tidy_shuffles:
+            self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
         Location(self._spark, self._folder).remove()
 
     def table(self, rows: DataFrame, *folders: str) -> DataFrame:

@@ -1 +1 @@
-"""Where records and offsets are read from and written to. Nothing here deletes or overwrites."""
+"""Where records and offsets are read from and written to. Nothing here overwrites a file."""

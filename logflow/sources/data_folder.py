@@ -6,11 +6,12 @@ offsets that consumers are saving.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logflow.model import Scope
 from logflow.sources.offset_store import is_store, read_commits
 from logflow.sources.spans import SpanIndex
 from logflow.sources.tables import SCHEMAS, stream_files, table_path
 
-COMMITS = "offset_commits"
+COMMITS, LOG = "offset_commits", "log_records"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if name == COMMITS:
         return read_commits(spark, path)
+    if name == LOG and (index := log_index(spark, data_dir)).exists():
+        return index.scan().drop("file_path")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
@@ -34,7 +37,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, path, SCHEMAS[name])
 
 
+def scope_commits(spark: SparkSession, data_dir: str, scope: Scope | None) -> DataFrame:
+    """The commits among which a scope's lie. Of a sharded store, only its shard is read."""
+    return read_commits(spark, table_path(data_dir, COMMITS), scope)
+
+
+def log_index(spark: SparkSession, data_dir: str) -> SpanIndex:
+    """The log's index. Its reads also work, by scanning, if the log has none."""
+    return SpanIndex(spark, table_path(data_dir, LOG))
+
+
 def seek_log(spark: SparkSession, data_dir: str, starts: DataFrame) -> DataFrame:
     """The log without the files that its index shows to lie below ``starts``, if it has one."""
-    index = SpanIndex(spark, table_path(data_dir, "log_records"))
-    return index.skip_files(read_table(spark, data_dir, "log_records"), starts, "start_offset")
+    return log_index(spark, data_dir).seek(starts, "start_offset")

@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import copy
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,9 +11,16 @@ class Location:
     """A file or folder, accessed with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, name: str) -> "Location":
+        """A place inside this folder; the empty name is the folder itself."""
+        inside = copy.copy(self)
+        inside._path = self._path.suffix(f"/{name}")
+        return inside
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
@@ -24,7 +33,15 @@ class Location:
         """The names in this folder, none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # The names cross into Python as one text, as each call into the JVM is slow.
+        statuses = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def modified(self) -> int:
+        """When the file or folder last changed, in milliseconds since the Unix epoch."""
+        return self._files.getFileStatus(self._path).getModificationTime()
 
     def touch(self) -> None:
         """Create an empty file, unless there is one."""
@@ -35,8 +52,15 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def read(self) -> bytes:
-        """The content of a small file."""
-        stream = self._files.open(self._path)
+        """The content of a small file; nothing if there is no such file."""
+        if not self.exists():
+            return b""
+        try:
+            stream = self._files.open(self._path)
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return b""
         try:
             return bytes(stream.readAllBytes())
         finally:
@@ -53,6 +77,15 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             self._files.delete(draft, False)
 
+    def make_folder(self) -> None:
+        """Create the folder and those above it, unless they exist."""
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Move what this run has made to a free name in an existing folder."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
+
     def remove(self) -> None:
         """Remove a file or folder that this run has made."""
         self._files.delete(self._path, True)

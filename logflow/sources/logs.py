@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logflow.operators.archive import extents
 from logflow.operators.records import subscribe
 from logflow.operators.seek import read_ranges, seek_filter
+from logflow.sources.archive_files import EVERYWHERE
 from logflow.sources.spans import SpanIndex
-from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, SCHEMAS, stream_files, table_path
+from logflow.sources.tables import LOG_SCHEMA, SCHEMAS, stream_files, table_path
 
 
 class LogSource(Protocol):
@@ -30,16 +31,18 @@ class LogSource(Protocol):
 class ParquetLog:
     """A log archived as Parquet files.
 
-    ``bounds_path`` names a table of what the brokers hold. Without it the bounds are taken from the
-    files, which cannot show an empty partition. Set ``ordered`` if rows are never repeated or
-    late: a consumer then need not look for repeats. If the archive has a ``SpanIndex``, only the
-    files that hold wanted offsets are opened.
+    ``bounds_path`` names a table of what the brokers hold. Without it the bounds are the archive's
+    own, which cannot show a partition that never had a record. Set ``ordered`` if rows are never
+    repeated or late: a consumer then need not look for repeats. If the archive has a ``SpanIndex``,
+    bounds come from that, and only the files that hold wanted offsets are opened. Files that it
+    lacks are looked for in the ``arrivals`` folders.
     """
 
     spark: SparkSession
     path: str
     bounds_path: str | None = None
     ordered: bool = False
+    arrivals: Sequence[str] = EVERYWHERE
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "ParquetLog":
@@ -47,25 +50,21 @@ class ParquetLog:
         records, bounds = (table_path(data_dir, n) for n in ("log_records", "partition_bounds"))
         return cls(spark, records, bounds)
 
+    @cached_property
+    def index(self) -> SpanIndex:
+        """The archive's index, which may not exist."""
+        return SpanIndex(self.spark, self.path, self.arrivals)
+
     def bounds(self, topics: Sequence[str] | None) -> DataFrame:
         if self.bounds_path is None:
-            return extents(subscribe(self._scan(), topics))
+            return self.index.bounds(topics)
         table = self.spark.read.schema(SCHEMAS["partition_bounds"]).parquet(self.bounds_path)
         return subscribe(table, topics)
 
     def stream(self, starts: DataFrame) -> DataFrame:
         files = stream_files(self.spark, self.path, LOG_SCHEMA)
-        needed = self._index.skip_files(files, starts, "start_offset")
-        return needed.where(seek_filter(starts, "start_offset"))
+        return files.where(seek_filter(starts, "start_offset"))
 
     def read(self, ranges: DataFrame) -> DataFrame:
         """The rows in materialized ``ranges``, one per partition, with their range's columns."""
-        needed = self._index.skip_files(self._scan(), ranges, "from_offset", "until_offset")
-        return read_ranges(needed, ranges)
-
-    @property
-    def _index(self) -> SpanIndex:
-        return SpanIndex(self.spark, self.path)
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).select(*LOG_COLUMNS)
+        return read_ranges(self.index.seek(ranges, "from_offset", "until_offset"), ranges)

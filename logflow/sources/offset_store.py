@@ -1,21 +1,36 @@
 """The offset store: an append-only table of commits in which the last write wins."""
 
 import time
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logflow.model import ENTRY, SCOPE, Scope
-from logflow.operators.commits import commits_to_keep, current_offsets, saved_offsets
+from logflow.model import (
+    ENTRY,
+    PARTITION,
+    PARTITION_SCHEMA,
+    SCOPE,
+    SCOPE_SCHEMA,
+    Scope,
+    shard_of_row,
+)
+from logflow.operators.commits import commits_to_keep, current_offsets, newest, saved_offsets
 from logflow.sources.files import Location
-from logflow.sources.parts import PartFolder, number_of
+from logflow.sources.parts import GRACE, PartFolder, Tables, number_of
 from logflow.sources.tables import COMMITS_SCHEMA
 
-_TABLE = "commits"
+_COMMITS, _UNSEEN = "commits", "unseen"
+# A version of the gap that begins at unseen_from. An empty one closes it.
+_UNSEEN_SCHEMA = (
+    f"{SCOPE_SCHEMA}, {PARTITION_SCHEMA}, unseen_from BIGINT, unseen_until BIGINT,"
+    " commit_seq BIGINT"
+)
 _HISTORY = "history"
-_HISTORY_NOTE = "_history"
+_SHARD = "shard_no"
 # The rows of one write are numbered in this many interleaved lanes, which can run in parallel.
 _LANES = 1024
 # No commit is numbered this far above its part: a write has fewer than a billion rows.
@@ -26,31 +41,57 @@ class OffsetStore:
     """Saved offsets of any number of scopes, in one folder.
 
     A folder that does not exist yet reads as empty. ``history`` names a table of commits, or
-    another store, to start from; it is read in place and never changed. The first write notes it in
-    the store, which can then be opened by its folder alone. Each write is atomic. Different scopes
-    may write at the same time, but there is no lock between writers of one scope.
+    another store, to start from; it is read in place and never changed. With ``shards``, each
+    scope's commits go to one of that many subfolders, and a group opens no other; ``shard`` moves
+    the history and older commits there too. The first write notes both in the store, which can then
+    be opened by its folder alone.
+
+    Each write is atomic for every scope in it. Different scopes may write at the same time, but
+    there is no lock between writers of one scope. A writer removes the files that it has written
+    and replaced once ``grace`` has passed, so a query must end within that time of being planned.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: str | None = None):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        history: str | None = None,
+        shards: int | None = None,
+        grace: timedelta = GRACE,
+    ):
+        self.spark, self.grace = spark, grace
         self.parts = PartFolder(spark, path)
+        self._root = Location(spark, path)
         # Saving into a plain table would hide its rows, and every group in it would start over.
-        if not self.parts.exists() and _holds_parquet(Location(spark, path)):
+        if not self.parts.exists() and _holds_parquet(self._root):
             raise ValueError(f"{path} is a plain table; give it as the history of a new store")
-        self._history_note = Location(spark, f"{self.parts.path}/{_HISTORY_NOTE}")
         self._history = history and Location(spark, history).qualified()
-        if self._history_note.exists():
-            noted = self._history_note.read().decode()
+        if noted := self._noted("history"):
             if self._history not in (None, noted):
                 raise ValueError(f"{path} starts from {noted}, not from {history}")
             self._history = noted
+        self._shards = None
+        self._use_shards(shards)
+        self._folders = {"": self.parts}
         self._highest_seq = 0
         self._numbered_parts: set[str] = set()
-        self._own_parts: list[str] = []
+        self._own_parts: dict[str, list[str]] = defaultdict(list)
+
+    @property
+    def shards(self) -> int | None:
+        """The number of shards. A store without any may get them while it is open."""
+        self._shards = self._shards or int(self._noted("shards") or 0) or None
+        return self._shards
+
+    def commits(self, scope: Scope | None = None) -> DataFrame:
+        """All commits, or those in the parts that may hold ``scope``, as of this call."""
+        return self.read_parts(self.live_parts(scope))
 
-    def commits(self) -> DataFrame:
-        """All commits as of this call. Later writes do not change the returned rows."""
-        return self.read_parts(self.live_parts())
+    def commits_by_shard(self) -> DataFrame:
+        """The commits that lie in shards, each with the ``shard_no`` of its folder."""
+        parts = [part for part in self.live_parts() if part.startswith(_SHARD)]
+        folder = F.regexp_extract("_metadata.file_path", rf".*/{_SHARD}=(\d+)/", 1)
+        return self.read_parts(parts).withColumn(_SHARD, folder.cast("int") if parts else F.lit(0))
 
     def current(self) -> DataFrame:
         """The newest commit of every scope and partition."""
@@ -58,15 +99,67 @@ class OffsetStore:
 
     def saved(self, scope: Scope, topics: Sequence[str] | None = None) -> DataFrame:
         """One scope's ``committed_offset`` for each partition it has saved."""
-        return saved_offsets(self.commits(), scope, topics)
+        return saved_offsets(self.commits(scope), scope, topics)
 
-    def save(self, scope: Scope, ranges: DataFrame) -> None:
-        """Save the ``until_offset`` of each range, one per partition, under ``scope``."""
-        self.write(scope.label(ranges.withColumn("committed_offset", F.col("until_offset"))))
+    def unseen(self, scope: Scope) -> DataFrame:
+        """The gaps that a scope has passed over, from ``unseen_from`` to below ``unseen_until``."""
+        versions = scope.select(self._unseen_in(self.live_parts(scope)))
+        gaps = _newest_gaps(versions).where("unseen_from < unseen_until")
+        return gaps.select(*PARTITION, "unseen_from", "unseen_until")
+
+    def save(self, scope: Scope, ranges: DataFrame, unseen: DataFrame | None = None) -> None:
+        """Save the ``until_offset`` of each range, one per partition, under ``scope``.
+
+        ``unseen`` are the gaps that are new or have a new end. They are saved in the same step.
+        """
+        offsets = scope.label(ranges.withColumn("committed_offset", F.col("until_offset")))
+        self._write(offsets, scope, None if unseen is None else scope.label(unseen))
 
     def write(self, offsets: DataFrame) -> None:
         """Make each row's ``committed_offset`` the current one of its scope and partition."""
-        first_seq = self._next_seq()
+        self._write(offsets)
+
+    def compact(self, keep_since: datetime) -> None:
+        """Replace all parts by the current offsets and the commits since a moment."""
+        parts = self.live_parts()
+        self._rewrite(parts, commits_to_keep(self.read_parts(parts), keep_since))
+
+    def shard(self, shards: int) -> None:
+        """Lay every commit out by scope, once each. Consumers may go on saving meanwhile.
+
+        The old parts retire only when all shards are published, so a stop midway loses nothing.
+        """
+        self._use_shards(shards)
+        parts = self.live_parts()
+        self._rewrite(parts, self.read_parts(parts).distinct())
+
+    def expire(self) -> list[str]:
+        """Remove this writer's replaced parts whose grace is over; list those that others left."""
+        folders = [self._folder(prefix) for prefix in self._prefixes(None)]
+        for folder in folders:
+            folder.sweep(self.grace)
+        return [path for folder in folders for path in folder.expired(self.grace)]
+
+    def live_parts(self, scope: Scope | None = None) -> list[str]:
+        """The published parts that hold all commits, or a scope's, the history among them."""
+        adopted = self._history is not None and _HISTORY not in self.parts.retired()
+        # Parts move from the top folder to the shards, so listing in this order misses none.
+        top = self.parts.live()
+        sharded = [p + part for p in self._prefixes(scope)[1:] for part in self._folder(p).live()]
+        return [_HISTORY] * adopted + top + sharded
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The commits in some of the ``live_parts``."""
+        written = [part for part in parts if part != _HISTORY]
+        if written == list(parts):
+            return self.parts.read(written, _COMMITS, COMMITS_SCHEMA)
+        history = read_commits(self.spark, self._history)
+        return self.read_parts(written).unionByName(history) if written else history
+
+    def _write(
+        self, offsets: DataFrame, scope: Scope | None = None, unseen: DataFrame | None = None
+    ) -> None:
+        first_seq = self._next_seq(scope)
         lane = F.pmod(F.xxhash64(*ENTRY), F.lit(_LANES))
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(*ENTRY)).cast("long")
         commits = offsets.select(
@@ -78,70 +171,133 @@ class OffsetStore:
             F.current_timestamp().alias("committed_at"),
         )
         written = Observation()
-        commits = commits.observe(written, F.max("commit_seq").alias("highest"))
-        self._own_parts.append(self._publish(commits, first_seq))
-        self._highest_seq = written.get["highest"] or first_seq
-        # A consumer saves every few seconds. It merges its own small parts, dropping no commit.
-        self._own_parts = self.parts.fold(
-            self._own_parts, lambda parts: {_TABLE: self.read_parts(parts).hint("rebalance")}
-        )
-        self._numbered_parts.update(self._own_parts)
+        tables = {_COMMITS: commits.observe(written, F.max("commit_seq").alias("highest"))}
+        if unseen is not None:
+            tables[_UNSEEN] = unseen.withColumn("commit_seq", F.lit(first_seq).cast("long"))
+        published = self._publish(tables, first_seq, scope)
+        self._highest_seq = (published and written.get["highest"]) or first_seq
+        for prefix, part in published.items():
+            self._fold(prefix, part)
 
-    def compact(self, keep_since: datetime) -> None:
-        """Replace all parts by one that has the current offsets and the commits since a moment."""
-        parts = self.live_parts()
+    def _fold(self, prefix: str, part: str) -> None:
+        """A consumer saves every few seconds. It merges its own small parts, dropping no commit."""
+
+        def combined(parts: Sequence[str]) -> Tables:
+            parts = [prefix + part for part in parts]
+            return self._with_unseen(parts, self.read_parts(parts).hint("rebalance"))
+
+        folder = self._folder(prefix)
+        self._own_parts[prefix] = folder.fold([*self._own_parts[prefix], part], combined)
+        self._numbered_parts.update(prefix + part for part in self._own_parts[prefix])
+        for folder in self._folders.values():
+            folder.sweep(self.grace)
+
+    def _rewrite(self, parts: Sequence[str], commits: DataFrame) -> None:
         # Sorted by scope, the table lets a starting consumer skip the rows of all other groups.
-        kept = commits_to_keep(self.read_parts(parts), keep_since).orderBy(*ENTRY, "commit_seq")
-        self._publish(kept, self._next_seq(), replaces=parts)
+        arranged = commits if self.shards else commits.orderBy(*ENTRY, "commit_seq")
+        self._publish(self._with_unseen(parts, arranged), self._next_seq())
+        for part in parts:
+            folder, slash, name = part.rpartition("/")
+            self._folder(folder + slash).retire([name])
 
-    def live_parts(self) -> list[str]:
-        """The published parts that hold the commits, the history among them."""
-        adopted = self._history is not None and _HISTORY not in self.parts.retired()
-        return [_HISTORY] * adopted + self.parts.live()
+    def _publish(self, tables: Tables, number: int, scope: Scope | None = None) -> dict[str, str]:
+        """Write a part in each folder that gets rows, and return the parts by folder."""
+        for name, value in (("history", self._history), ("shards", self.shards)):
+            if value is not None and not self._noted(name):
+                (self._root / f"_{name}").write(str(value).encode())
+        self._use_shards(self.shards)
+        if scope is not None or not self.shards:
+            prefix = self._prefixes(scope)[-1] if scope else ""
+            return {prefix: self._folder(prefix).publish(tables, number)}
+        # One job writes the rows of all shards, whose folders then become their parts.
+        staged, by_shard = f"_staged/{uuid.uuid4().hex}", defaultdict(dict)
+        for name, rows in tables.items():
+            rows = rows.withColumn(_SHARD, shard_of_row(self.shards)).hint("rebalance", _SHARD)
+            rows = rows.sortWithinPartitions(_SHARD, *ENTRY, "commit_seq")
+            rows.write.partitionBy(_SHARD).parquet(f"{self.parts.path}/{staged}/{name}")
+            for prefix in _shards_in(self._root / staged / name):
+                by_shard[prefix][name] = self._root / staged / name / prefix
+        published = {p: self._folder(p).publish(own, number) for p, own in by_shard.items()}
+        (self._root / staged).remove()
+        return published
 
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The commits in some of the ``live_parts``."""
-        written = [part for part in parts if part != _HISTORY]
-        if written == list(parts):
-            return self.parts.read(written, _TABLE, COMMITS_SCHEMA)
-        history = read_commits(self.spark, self._history)
-        return self.read_parts(written).unionByName(history) if written else history
+    def _with_unseen(self, parts: Sequence[str], commits: DataFrame) -> Tables:
+        """The tables of a part that replaces ``parts``."""
+        inherits = _HISTORY in parts and is_store(self.spark, self._history)
+        if not inherits and not self.parts.holding(parts, _UNSEEN):
+            return {_COMMITS: commits}
+        return {_COMMITS: commits, _UNSEEN: _newest_gaps(self._unseen_in(parts))}
 
-    def _publish(self, commits: DataFrame, number: int, replaces: Sequence[str] = ()) -> str:
-        if self._history is not None and not self._history_note.exists():
-            self._history_note.write(self._history.encode())
-        return self.parts.publish({_TABLE: commits}, number, replaces)
+    def _unseen_in(self, parts: Sequence[str]) -> DataFrame:
+        versions = self.parts.read(self.parts.holding(parts, _UNSEEN), _UNSEEN, _UNSEEN_SCHEMA)
+        if _HISTORY in parts and is_store(self.spark, self._history):
+            older = OffsetStore(self.spark, self._history)
+            return versions.unionByName(older._unseen_in(older.live_parts()))
+        return versions
 
-    def _next_seq(self) -> int:
+    def _next_seq(self, scope: Scope | None = None) -> int:
         """A number above all that have been published, whatever their writers' clocks said.
 
         Every part is numbered above what its writer saw, so only the highest parts are read, each
         once, and the history only before the first write. The clock merely keeps apart the numbers
-        of writers that overlap.
+        of writers that overlap, or that use different shards.
         """
-        live = self.live_parts()
+        live = self.live_parts(scope)
         numbers = {part: number_of(part) for part in live if part != _HISTORY}
         self._highest_seq = max([self._highest_seq, *numbers.values()])
         floor = max(numbers.values(), default=0) - _WRITE_SPAN
         highest_parts = [part for part, number in numbers.items() if number > floor] or live
         if new := [part for part in highest_parts if part not in self._numbered_parts]:
-            highest = self.read_parts(new).agg(F.max("commit_seq")).first()[0] or 0
-            self._highest_seq = max(self._highest_seq, highest)
+            top = self.read_parts(new).select("commit_seq").orderBy(F.desc("commit_seq")).take(1)
+            self._highest_seq = max([self._highest_seq, *(row.commit_seq for row in top)])
         self._numbered_parts = set(live)
         return max(self._highest_seq + 1, time.time_ns())
 
+    def _prefixes(self, scope: Scope | None) -> list[str]:
+        """The top folder, and then the shard of a scope, or all shards that exist."""
+        if not self.shards:
+            return [""]
+        own = [f"{_SHARD}={scope.shard(self.shards)}/"] if scope else _shards_in(self._root)
+        return ["", *own]
+
+    def _folder(self, prefix: str) -> PartFolder:
+        if prefix not in self._folders:
+            self._folders[prefix] = PartFolder(self.spark, f"{self.parts.path}/{prefix}")
+        return self._folders[prefix]
+
+    def _use_shards(self, shards: int | None) -> None:
+        noted = int(self._noted("shards") or 0)
+        if shards is not None and (shards < 1 or noted not in (0, shards)):
+            raise ValueError(f"{self.parts.path} has {noted} shards, and cannot get {shards}")
+        self._shards = shards or noted or None
+
+    def _noted(self, name: str) -> str:
+        return (self._root / f"_{name}").read().decode()
+
 
 def is_store(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a store that has been written to, rather than a plain table."""
-    return PartFolder(spark, path).exists()
+    root = Location(spark, path)
+    return PartFolder(spark, path).exists() or (not root.is_file() and (root / "_shards").exists())
 
 
-def read_commits(spark: SparkSession, path: str) -> DataFrame:
-    """The commits in a store or in a plain table."""
+def read_commits(spark: SparkSession, path: str, scope: Scope | None = None) -> DataFrame:
+    """The commits in a store or in a plain table, or at least those of ``scope``."""
     if is_store(spark, path):
-        return OffsetStore(spark, path).commits()
+        return OffsetStore(spark, path).commits(scope)
     return spark.read.schema(COMMITS_SCHEMA).parquet(path)
 
 
+def _newest_gaps(versions: DataFrame) -> DataFrame:
+    """Closed gaps stay, as they must go on hiding their versions in other parts."""
+    return versions.groupBy(*ENTRY, "unseen_from").agg(
+        newest("unseen_until"), F.max("commit_seq").alias("commit_seq")
+    )
+
+
+def _shards_in(folder: Location) -> list[str]:
+    return [f"{name}/" for name in sorted(folder.children()) if name.startswith(f"{_SHARD}=")]
+
+
 def _holds_parquet(location: Location) -> bool:
     return location.is_file() or any(name.endswith(".parquet") for name in location.children())

@@ -3,10 +3,16 @@
 Every write goes to a folder of its own, a part, and counts only once its marker file exists. A job
 that stops midway leaves a part without a marker, which readers never see. A writer takes back the
 markers of its own parts once it has folded them, so a reader lists only a few dozen names.
+
+A replaced part stays on disk for a grace period, because a reader may have listed it just before.
 """
 
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +21,12 @@ from logflow.sources.tables import empty_table
 
 # This many parts of one size are folded into a larger one, so a reader opens only a few dozen.
 FOLD_AT = 16
+# How long a reader may take, from listing the parts to the end of its query.
+GRACE = timedelta(minutes=15)
 
 Tables = Mapping[str, DataFrame]
 
-_PUBLISHED, _RETIRED = "_published", "_retired"
+_PUBLISHED, _RETIRED, _WITHDRAWN = "_published", "_retired", "_withdrawn"
 
 
 class PartFolder:
@@ -28,10 +36,11 @@ class PartFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._own_parts: set[str] = set()
+        self._withdrawn: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
         """Whether any part has been published."""
-        return not Location(self.spark, self.path).is_file() and self._marker(_PUBLISHED).exists()
+        return not self._root.is_file() and self._marker(_PUBLISHED).exists()
 
     def live(self) -> list[str]:
         """The parts that make up the current content."""
@@ -49,26 +58,65 @@ class PartFolder:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p}/{table}" for p in parts))
 
+    def holding(self, parts: Sequence[str], table: str) -> list[str]:
+        """Those of the parts that were published with ``table``."""
+        return [part for part in parts if (self._root / f"{part}/{table}").exists()]
+
     def publish(
-        self, tables: Tables, number: int, replaces: Sequence[str] = (), level: int = 0
+        self,
+        tables: Mapping[str, DataFrame | Location],
+        number: int,
+        replaces: Sequence[str] = (),
+        level: int = 0,
     ) -> str:
         """Write a part, and return its name, from which ``number_of`` reads ``number`` back.
 
+        A table may also be a folder that this run has just written, which is moved into the part.
         Replaced parts retire one by one afterwards, so readers must tolerate repeated rows.
         """
         part = f"{number:020d}-{level}-{uuid.uuid4().hex[:12]}"
         for name, rows in tables.items():
-            rows.write.parquet(f"{self.path}/{part}/{name}")
+            if isinstance(rows, Location):
+                (self._root / part).make_folder()
+                rows.move_to(self._root / f"{part}/{name}")
+            else:
+                rows.write.parquet(f"{self.path}/{part}/{name}")
         self._marker(_PUBLISHED, part).touch()
         self._own_parts.add(part)
-        for old in replaces:
-            if old in self._own_parts:
-                self._marker(_PUBLISHED, old).remove()
-                self._own_parts.remove(old)
-            else:
-                self._marker(_RETIRED, old).touch()
+        self.retire(replaces)
         return part
 
+    def retire(self, parts: Sequence[str]) -> None:
+        """Take parts out of the content, once what is needed of them has been published anew."""
+        for part in parts:
+            if part in self._own_parts:
+                self._marker(_PUBLISHED, part).remove()
+                self._marker(_WITHDRAWN, part).touch()
+                self._own_parts.remove(part)
+                self._withdrawn.append((time.monotonic(), part))
+            else:
+                self._marker(_RETIRED, part).touch()
+
+    def sweep(self, grace: timedelta = GRACE) -> None:
+        """Remove the parts that this writer wrote, and replaced at least ``grace`` ago."""
+        while self._withdrawn and self._withdrawn[0][0] <= time.monotonic() - grace.total_seconds():
+            _, part = self._withdrawn.popleft()
+            (self._root / part).remove()
+            self._marker(_WITHDRAWN, part).remove()
+
+    def expired(self, grace: timedelta = GRACE) -> list[str]:
+        """The paths of all parts that were replaced at least ``grace`` ago and are still there.
+
+        They are left from other runs, so this one does not remove them. The folder's owner may.
+        """
+        cutoff = (time.time() - grace.total_seconds()) * 1000
+        return sorted(
+            f"{self.path}/{part}"
+            for kind in (_RETIRED, _WITHDRAWN)
+            for part in self._marker(kind).children()
+            if (self._root / part).exists() and self._marker(kind, part).modified() <= cutoff
+        )
+
     def fold(self, parts: Sequence[str], combine: Callable[[list[str]], Tables]) -> list[str]:
         """Replace any ``FOLD_AT`` of ``parts`` that have one level; returns the parts left.
 
@@ -88,12 +136,16 @@ class PartFolder:
         return published and not retired
 
     def _marker(self, kind: str, part: str = "") -> Location:
-        return Location(self.spark, f"{self.path}/{kind}/{part}")
+        return self._root / f"{kind}/{part}"
+
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
 
 
 def number_of(part: str) -> int:
     """The number that a part was published under; for a folded part, the highest of its sources."""
-    return int(part.split("-")[0])
+    return int(part.rpartition("/")[2].split("-")[0])
 
 
 def _level_of(part: str) -> int:

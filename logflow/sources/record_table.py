@@ -5,66 +5,100 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.bitmaps import stretch_of
 from logflow.functions.times import utc_day
-from logflow.model import ADDRESS
-from logflow.operators.records import offset_words, time_span, without_records
+from logflow.model import ADDRESS, PARTITION
+from logflow.operators.records import offset_words, without_records
 from logflow.plans.workspace import Scratch
-from logflow.sources.files import Location
-from logflow.sources.sinks import appender, read_output
+from logflow.sources.archive_files import folder_columns
 from logflow.sources.spans import SpanIndex
-from logflow.sources.tables import LOG_SCHEMA
+from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, empty_table
 
 APPEND_DAY = "append_day"
 
 
 class RecordTable:
-    """An ordinary partitioned table that is its own memory of what has been loaded.
+    """An ordinary partitioned table with a ``SpanIndex``, which is its memory of what it holds.
 
     ``folders`` may hold ``topic`` and ``append_day``, the UTC date of ``appended_at``. There is one
-    writer at a time. With ``indexed``, each load also notes which offsets its files hold, so that
-    consumers and range reads open only the files that they need.
+    writer at a time. A load opens only the files whose offsets overlap its own and lists none of
+    the others, so its cost does not grow with the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, folders: Sequence[str] = (), indexed: bool = True
-    ):
+    def __init__(self, spark: SparkSession, path: str, folders: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.index = SpanIndex(spark, path)
         self._folders = list(folders)
-        self._indexed = indexed
-        self._schema = f"{LOG_SCHEMA}, {APPEND_DAY} DATE" if APPEND_DAY in folders else LOG_SCHEMA
+        self._own_files: set[str] = set()
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "RecordTable":
+        """An existing archive, in the folders that it has."""
+        files = SpanIndex(spark, path).files
+        if files.is_single:
+            raise ValueError(f"{path} is a single file, which cannot have an index")
+        example = files.scan().select(files.name()).first()
+        folders = folder_columns(example.file) if example else ()
+        if unknown := set(folders) - {*PARTITION, APPEND_DAY}:
+            raise ValueError(f"{path} has folders by {sorted(unknown)}, which records do not tell")
+        return cls(spark, path, folders)
 
     def read(self) -> DataFrame:
         """The table's rows, none if it does not exist yet."""
-        return read_output(self.spark, self.path, self._schema, self._folders)
+        exists = self.index.files.root.exists()
+        return self._laid_out(self.index.scan() if exists else empty_table(self.spark, LOG_SCHEMA))
 
     def merge(self, records: DataFrame) -> None:
         """Add those of the distinct ``records`` that the table lacks.
 
         A merge that stopped midway is repaired by running it again: whatever it stored is skipped.
         """
+        self.replace([], records)
+
+    def replace(self, files: Sequence[str], records: DataFrame) -> None:
+        """Put the distinct ``records`` in the place of some files, but for those held elsewhere.
+
+        The files retire only after that, so a reader in between or after a crash misses nothing.
+        """
+        if self.index.is_behind():
+            self.index.update()
         with Scratch(self.spark) as scratch:
-            if Location(self.spark, self.path).exists():
+            if stored := set(self._files_beside(records)) - set(files):
                 # Once written, a small overlap is known to be small, and is broadcast.
-                stored = scratch.table(offset_words(self._appended_alongside(records)))
-                records = without_records(records, stored)
-            self._append(records)
-        if self._indexed:
-            SpanIndex(self.spark, self.path).update()
-
-    def _append(self, records: DataFrame) -> None:
-        if APPEND_DAY in self._folders:
-            records = records.withColumn(APPEND_DAY, utc_day("appended_at"))
-        # Sorted files let a reader that starts from an offset skip row groups.
-        arranged = records.hint("rebalance", *self._folders).sortWithinPartitions(
-            *self._folders, *ADDRESS
+                words = scratch.table(offset_words(self.index.files.read(stored)))
+                records = without_records(records, words)
+            # Sorted files let a reader that starts from an offset skip row groups.
+            arranged = self._laid_out(records).hint("rebalance", *self._folders)
+            arranged = arranged.sortWithinPartitions(*self._folders, *ADDRESS)
+            self._own_files.update(self.index.append(arranged, self._folders))
+        if files:
+            self.index.retire(files)
+
+    def clear_retired(self) -> list[str]:
+        """Remove the retired files that this object wrote, and return the paths of all others.
+
+        No reader of the index opens those again, but only the table's owner may remove them.
+        """
+        retired = {row.file for row in self.index.retired().toLocalIterator()}
+        for name in self._own_files & retired:
+            (self.index.files.root / name).remove()
+        self._own_files -= retired
+        return [f"{self.path}/{name}" for name in self._existing(sorted(retired))]
+
+    def _laid_out(self, records: DataFrame) -> DataFrame:
+        day = [utc_day("appended_at").alias(APPEND_DAY)] if APPEND_DAY in self._folders else []
+        return records.select(*LOG_COLUMNS, *day)
+
+    def _files_beside(self, records: DataFrame) -> list[str]:
+        """The files with offsets among those of ``records``, stretch by stretch."""
+        if not self.index.exists():
+            return []
+        ranges = records.groupBy(*PARTITION, stretch_of("msg_offset")).agg(
+            F.min("msg_offset").alias("from_offset"),
+            (F.max("msg_offset") + 1).alias("until_offset"),
         )
-        appender(arranged).partitionBy(*self._folders).parquet(self.path)
-
-    def _appended_alongside(self, records: DataFrame) -> DataFrame:
-        """Copies of a record share its append time, so only that stretch of the table is read."""
-        first, last = time_span(records, "appended_at")
-        stored = self.read().where(F.col("appended_at").between(first, last))
-        if APPEND_DAY in self._folders:
-            stored = stored.where(F.col(APPEND_DAY).between(utc_day(first), utc_day(last)))
-        return stored
+        return self._existing(self.index.files_in(ranges))
+
+    def _existing(self, names: Sequence[str]) -> list[str]:
+        return [name for name in names if (self.index.files.root / name).exists()]

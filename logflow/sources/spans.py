@@ -1,82 +1,263 @@
-"""An index of the offsets that each file of an archive holds, so that reading can seek.
+"""An index of the offsets that each file of an archive holds, from which reads are planned.
 
-It lies in the archive's ``_spans`` folder, which Spark's readers pass over. A file that the index
-does not list is always read, so an index that is missing or behind costs time but never a record.
-A file must not change once it is listed.
+It lies in the archive's ``_spans`` folder, which Spark's readers pass over. Bounds and the cuts of
+batches come from the index alone, and only the names of the files to read reach the driver.
+
+A file that the index does not list is always read, so an index that is missing or behind costs time
+but never a record. To find such files without listing the archive, the index notes when each folder
+last changed. A listed file must not change; if one is removed, reads that need it fail until the
+next ``update``.
 """
 
+import json
 import time
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.functions.payloads import sql_text
-from logflow.model import PARTITION, PARTITION_SCHEMA
+from logflow.functions.bitmaps import stretch_of
+from logflow.model import ADDRESS, PARTITION, PARTITION_SCHEMA
+from logflow.operators.archive import extents
+from logflow.operators.records import offset_words, record_count, subscribe
+from logflow.operators.seek import seek_filter
+from logflow.plans.joins import join_ranges, lookup
+from logflow.sources.archive_files import EVERYWHERE, ArchiveFiles, Listing, Stamps, folders_above
 from logflow.sources.files import Location
-from logflow.sources.parts import PartFolder
-from logflow.sources.tables import LOG_SCHEMA
+from logflow.sources.parts import PartFolder, number_of
+
+# Only the first columns are read to choose files. The bitmaps are read to cut batches exactly.
+SPANS_SCHEMA = (
+    f"file STRING, {PARTITION_SCHEMA}, first_offset BIGINT, last_offset BIGINT, records BIGINT,"
+    " words ARRAY<STRUCT<word: BIGINT, mask: BIGINT>>"
+)
+EXTENT = ("first_offset", "last_offset")
 
-_TABLE = "spans"
-_SCHEMA = f"file STRING, {PARTITION_SCHEMA}, first_offset BIGINT, last_offset BIGINT"
-_FILE = "_metadata.file_path"
+_TABLE = "rows"
+_FILES_SCHEMA = "file STRING"
 
 
 class SpanIndex:
-    """For each file and partition in it, the ``first_offset`` and ``last_offset`` there.
+    """A span for each file and stretch of a partition in it: its ends, count and offsets.
 
-    Lists of file names pass through the calling process, as they do for any scan of the archive.
+    Files that are not indexed yet are looked for in the ``arrivals`` folders, by default anywhere.
+    On an object store, whose folders have no times, naming them is what spares the full listing.
+    There is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, archive: str):
-        self._spark, self._archive = spark, archive
-        self._parts = PartFolder(spark, f"{archive.rstrip('/')}/_{_TABLE}")
+    def __init__(self, spark: SparkSession, archive: str, arrivals: Sequence[str] = EVERYWHERE):
+        self._spark, self._archive, self._arrivals = spark, archive, arrivals
+        self._path = f"{archive.rstrip('/')}/_spans"
+        self._home = Location(spark, self._path)
+        self._spans = PartFolder(spark, f"{self._path}/offsets")
+        self._retired = PartFolder(spark, f"{self._path}/retired")
+        self._own_stamps: Location | None = None
+
+    @cached_property
+    def files(self) -> ArchiveFiles:
+        """The archive's files by name."""
+        return ArchiveFiles(self._spark, self._archive)
 
     def exists(self) -> bool:
         """Whether the archive has an index."""
-        return not Location(self._spark, self._archive).is_file() and self._parts.exists()
+        return not Location(self._spark, self._archive).is_file() and self._spans.exists()
 
     def read(self) -> DataFrame:
-        """The spans. One can be listed twice."""
-        return self._read(self._parts.live())
+        """The spans of the files that have not been retired. One can be listed twice."""
+        return self.read_since(set())[0]
 
-    def update(self) -> None:
-        """Add the files that are not listed yet. Only their offsets are read."""
-        log = self._spark.read.schema(LOG_SCHEMA).parquet(self._archive)
-        if self.exists():
-            log = _without_files(log, self.read())
-        # Spark files an empty topic name under its folder for null.
-        topic = F.coalesce("topic", F.lit("")).alias("topic")
-        spans = log.groupBy(F.col(_FILE).alias("file"), topic, "partition_id").agg(
-            F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
-        )
-        self._parts.publish({_TABLE: spans}, time.time_ns())
-        self._parts.fold(self._parts.live(), lambda parts: {_TABLE: self._read(parts).distinct()})
+    def read_since(self, seen_parts: set[str]) -> tuple[DataFrame, set[str]]:
+        """Like ``read``, without some parts of the index; also returns all its parts."""
+        # Files retire after their successors are indexed, so looking in this order misses nothing.
+        retired, parts = self.retired(), set(self._parts())
+        return self._all_spans(sorted(parts - seen_parts)).join(retired, "file", "left_anti"), parts
+
+    def retired(self) -> DataFrame:
+        """Each ``file`` that has been replaced or has vanished, and is no longer read."""
+        parts = self._retired.live() if self.exists() else []
+        return self._retired.read(parts, _TABLE, _FILES_SCHEMA)
 
-    def skip_files(
-        self, log: DataFrame, table: DataFrame, low: str, high: str | None = None
-    ) -> DataFrame:
-        """``log``, a scan or stream of the archive, without files that have nothing for ``table``.
+    def changes(self, stamps: Stamps | None = None) -> Listing:
+        """What lies in the folders that changed since ``stamps``, or since they were indexed."""
+        folders = self._arrivals if self.exists() else EVERYWHERE
+        return self.files.changes(self._stamps() if stamps is None else stamps, folders)
 
-        ``table`` has rows of partitions, wanted from column ``low`` to below column ``high``.
+    def unindexed(self, names: Sequence[str] | None = None) -> list[str]:
+        """The files that the index lacks, among ``names`` or among all."""
+        names = self.changes().files if names is None else names
+        if not names or not (parts := self._parts()):
+            return list(names)
+        listed = self.files.table_of(names)
+        known = self._all_spans(parts).select("file").join(listed, "file", "left_semi")
+        return names_in(listed.subtract(known))
+
+    def bounds(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """Each partition's ``earliest_offset`` and ``latest_offset``. No indexed file is opened.
+
+        Retired files still count, so erasing records moves no bound.
         """
         if not self.exists():
-            return log
-        overlaps = F.col("last_offset") >= F.col(low)
-        if high is not None:
-            overlaps &= F.col("first_offset") < F.col(high)
-        spans = self.read()
-        needed = spans.join(table, PARTITION).where(overlaps).select("file")
-        return _without_files(log, spans.select("file").subtract(needed))
-
-    def _read(self, parts: Sequence[str]) -> DataFrame:
-        return self._parts.read(parts, _TABLE, _SCHEMA)
-
-
-def _without_files(log: DataFrame, files: DataFrame) -> DataFrame:
-    """Spark applies a condition on file metadata to its listing, and never opens the rest."""
-    names = [row.file for row in files.select("file").distinct().collect()]
-    if not names:
-        return log
-    # One expression for all names, as each literal is a call into the JVM.
-    return log.where(f"{_FILE} NOT IN ({', '.join(map(sql_text, names))})")
+            return extents(subscribe(self.scan(), topics))
+        fresh = self.files.read(self.unindexed()).select(*ADDRESS)
+        ends = self._all_spans(self._parts()).select(*PARTITION, F.explode(F.array(*EXTENT)))
+        return extents(subscribe(fresh.union(ends), topics))
+
+    def scan(self) -> DataFrame:
+        """All rows of the archive, each with its ``file_path``."""
+        rows = self.files.scan()
+        if not self.exists() or not self._retired.exists():
+            return rows
+        named = rows.select("*", self.files.name())
+        return lookup(named, self.retired(), ["file"], "left_anti").drop("file")
+
+    def seek(self, table: DataFrame, low: str, high: str | None = None) -> DataFrame:
+        """The rows of the files that may hold what ``table`` asks for.
+
+        It has a row per partition, which is wanted from column ``low`` to below column ``high``.
+        """
+        if not self.exists():
+            return self.scan().drop("file_path")
+        fresh = self.unindexed()
+        needed = names_in(overlapping(self.read(), table, low, high))
+        return self.files.read({*fresh, *needed}).drop("file_path")
+
+    def seek_ranges(self, ranges: DataFrame) -> DataFrame:
+        """Like ``seek``, for any number of ranges per partition."""
+        if not self.exists():
+            return self.scan().drop("file_path")
+        fresh = self.unindexed()
+        return self.files.read({*fresh, *self.files_in(ranges)}).drop("file_path")
+
+    def files_in(self, ranges: DataFrame) -> list[str]:
+        """The indexed files with offsets from any ``from_offset`` to below its ``until_offset``."""
+        low, high = F.col("from_offset"), F.col("until_offset")
+        ends = stretch_of("first_offset"), stretch_of(low), stretch_of(high - 1)
+        ranges = ranges.select(*PARTITION, low, high).where(low < high)
+        met = join_ranges(self.read(), ranges, PARTITION, *ends)
+        return names_in(met.where((F.col("last_offset") >= low) & (F.col("first_offset") < high)))
+
+    def update(self) -> None:
+        """Add the files not listed yet, reading only their offsets, and retire vanished ones."""
+        if self.files.is_single:
+            raise ValueError(f"{self._archive} is a single file, which cannot have an index")
+        (self._home / "stamps").make_folder()
+        listing = self.files.changes(self._stamps())
+        if self.exists() and (gone := self._vanished(listing)):
+            self.retire(gone)
+        self._publish(spans_of(self.files.read(self.unindexed(listing.files)), self.files))
+        self._note(listing.stamps)
+
+    def is_behind(self) -> bool:
+        """Whether an ``append`` has stopped midway, or the archive's files were never indexed."""
+        if not (parts := self._parts()):
+            return self.files.root.exists()
+        loads = map(int, (self._home / "loads").children())
+        return max(loads, default=0) > max(map(number_of, parts))
+
+    def append(self, records: DataFrame, folders: Sequence[str] = ()) -> list[str]:
+        """Write records as new files, in subfolders by some columns; index and return just those.
+
+        They are written aside and then moved in, which tells their names without any listing of
+        the archive.
+        """
+        load = f"{self._path}/loads/{self._next_number()}"
+        records.write.partitionBy(*folders).parquet(load)
+        staged, stamps = ArchiveFiles(self._spark, load), dict(self._stamps())
+        names = staged.changes({}).files
+        spans_of(staged.scan(), staged).write.parquet(f"{load}/_index")
+        touched = {folder for name in names for folder in folders_above(name)}
+        # A folder's stamp may move on only if nothing else has come to it since the last one.
+        known = {folder for folder in touched if self._holds_nothing_new(folder, stamps)}
+        self.files.move_in(staged.root, names)
+        stamps |= dict.fromkeys(touched) | {folder: self.files.stamp(folder) for folder in known}
+        self._publish(staged.root / "_index")
+        self._note(stamps)
+        staged.root.remove()
+        return names
+
+    def retire(self, names: Sequence[str]) -> None:
+        """Have readers pass over these files from now on."""
+        folder = self._retired
+        folder.publish({_TABLE: self.files.table_of(names).coalesce(1)}, time.time_ns())
+        folder.fold(folder.live(), lambda own: {_TABLE: folder.read(own, _TABLE, _FILES_SCHEMA)})
+
+    def _parts(self) -> list[str]:
+        return self._spans.live() if self.exists() else []
+
+    def _all_spans(self, parts: Sequence[str]) -> DataFrame:
+        return self._spans.read(parts, _TABLE, SPANS_SCHEMA)
+
+    def _next_number(self) -> int:
+        """A number above that of every part and load, whatever their writers' clocks said."""
+        used = [*map(number_of, self._parts()), *map(int, (self._home / "loads").children())]
+        return max(time.time_ns(), max(used, default=0) + 1)
+
+    def _publish(self, spans: DataFrame | Location) -> None:
+        self._spans.publish({_TABLE: spans}, self._next_number())
+
+        def folded(parts: Sequence[str]) -> dict[str, DataFrame]:
+            return {_TABLE: self._all_spans(parts).orderBy(*PARTITION, "first_offset")}
+
+        self._spans.fold(self._spans.live(), folded)
+
+    def _vanished(self, listing: Listing) -> list[str]:
+        missed = (
+            self.read()
+            .select("file")
+            .distinct()
+            .withColumn("folder", F.regexp_replace("file", "/?[^/]*$", ""))
+            .join(self.files.table_of(listing.unchanged, "folder"), "folder", "left_anti")
+            .join(self.files.table_of(listing.files), "file", "left_anti")
+        )
+        return [name for name in names_in(missed) if not (self.files.root / name).exists()]
+
+    def _holds_nothing_new(self, folder: str, stamps: Stamps) -> bool:
+        if not (self.files.root / folder).exists():
+            return True
+        if not folder and not self.exists():
+            return not self.files.changes({}).files
+        return stamps.get(folder) == self.files.stamp(folder)
+
+    def _stamps(self) -> Stamps:
+        notes = (self._home / "stamps").children() if self.exists() else []
+        newest = max((name for name in notes if name.endswith(".json")), default=None)
+        content = newest and (self._home / f"stamps/{newest}").read()
+        return json.loads(content or b"{}")
+
+    def _note(self, stamps: Stamps) -> None:
+        note = self._home / f"stamps/{self._next_number()}.json"
+        note.write(json.dumps(stamps).encode())
+        if self._own_stamps is not None:
+            self._own_stamps.remove()
+        self._own_stamps = note
+
+
+def spans_of(rows: DataFrame, files: ArchiveFiles) -> DataFrame:
+    """The spans of rows that were read from ``files``. Only their offsets are fetched."""
+    ends = {"first": F.min("msg_offset"), "last": F.max("msg_offset")}
+    return (
+        offset_words(rows, "file_path", stretch_of("msg_offset").alias("stretch"), **ends)
+        .groupBy("file_path", *PARTITION, "stretch")
+        .agg(
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            record_count(),
+            F.collect_list(F.struct("word", "mask")).alias("words"),
+        )
+        .select(files.name(), *PARTITION, *EXTENT, "records", "words")
+        .sortWithinPartitions(*PARTITION, "first_offset")
+    )
+
+
+def overlapping(spans: DataFrame, table: DataFrame, low: str, high: str | None = None) -> DataFrame:
+    """The spans that reach into their partition's range in ``table``, with its ends."""
+    ends = table.select(*PARTITION, *filter(None, (low, high)))
+    met = lookup(spans.where(seek_filter(ends, low, high, EXTENT)), ends, PARTITION)
+    met = met.where(F.col("last_offset") >= F.col(low))
+    return met if high is None else met.where(F.col("first_offset") < F.col(high))
+
+
+def names_in(rows: DataFrame) -> list[str]:
+    """The distinct values of ``file``, for a scan of just those files."""
+    return rows.select("file").distinct().toArrow()["file"].to_pylist()

@@ -5,12 +5,13 @@ A batch writes only the rows it changes, and a reader takes the newest version o
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logflow.sources.parts import PartFolder, Tables, number_of
+from logflow.sources.parts import GRACE, PartFolder, Tables, number_of
 
 # The boolean column with which a change deletes its key.
 DELETED = "_deleted"
@@ -84,6 +85,10 @@ class StateStore:
         self._parts.append(self._folder.publish(stamped, version))
         self._parts = self._folder.fold(self._parts, self._combined)
 
+    def sweep(self, grace: timedelta = GRACE) -> None:
+        """Remove the files that this writer has folded into larger ones at least ``grace`` ago."""
+        self._folder.sweep(grace)
+
     def _versions(self, table: StateTable, parts: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, {DELETED} BOOLEAN, {_VERSION} BIGINT"
         return self._folder.read(parts, table.name, schema)

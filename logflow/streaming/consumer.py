@@ -3,13 +3,18 @@
 The offset store is the only record of progress. Every run has a new Spark checkpoint, because an
 old one would take precedence over offsets that an operator has changed. Output comes before the
 save, so delivery is at least once: a crash in between repeats that batch and loses nothing.
+
+Brokers and plain Parquet logs are read as a Spark stream. An archive with an index, or one that is
+to be delivered in limited batches, is polled instead, and each batch reads only its own files.
 """
 
 import logging
 import threading
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
 from datetime import timedelta
 from functools import cached_property, partial
 
@@ -19,19 +24,19 @@ from pyspark.sql import functions as F
 
 from logflow.functions.numbers import sums
 from logflow.model import ADDRESS, PARTITION, PARTITION_SCHEMA, Scope
-from logflow.operators.backlog import with_rounds
-from logflow.operators.ranges import next_ranges
-from logflow.operators.records import census_with_repeats, each_once, record_count, word_census
+from logflow.operators.ranges import next_ranges, tally_of_census, tally_of_records
+from logflow.operators.records import census_with_repeats, each_once, word_census
 from logflow.operators.seek import records_from
 from logflow.operators.starts import resolve_starts
-from logflow.plans.workspace import Scratch, cached, new_folder
-from logflow.sources.logs import LogSource
+from logflow.plans.workspace import Scratch, cached, materialize, new_folder
+from logflow.sources.files import Location
+from logflow.sources.logs import LogSource, ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import read_output, write_table
-from logflow.sources.state import StateStore
-from logflow.sources.tables import LOG_SCHEMA, empty_table
+from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, empty_table
+from logflow.streaming.admission import ArchiveFeed, within_limit
 from logflow.streaming.batches import BATCH_INTERVAL, start_batches
-from logflow.streaming.ledger import LEDGER, unseen
+from logflow.streaming.memory import RunLedger, SavedGaps
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +50,8 @@ RANGES_SCHEMA = (
     " payload_bytes BIGINT, batch_no INT"
 )
 
+KEEP_REPORTS = timedelta(days=1)
+
 _RECORDS_PER_TASK = 100_000
 _BYTES_PER_TASK = 16 << 20
 
@@ -57,12 +64,14 @@ def resume_points(
     source: LogSource, store: OffsetStore, scope: Scope, topics: Sequence[str] | None
 ) -> DataFrame:
     """Where ``scope`` resumes in each partition of ``topics``; None subscribes to all."""
-    bounds = source.bounds(topics)
-    if topics is not None:
-        live = bounds.agg(F.collect_set("topic")).first()[0]
-        if missing := sorted(set(topics) - set(live)):
-            raise UnknownTopicError(f"no partitions for topics {missing}")
-    return resolve_starts(bounds, store.saved(scope, topics))
+    starts = resolve_starts(source.bounds(topics), store.saved(scope, topics))
+    if topics is None:
+        return starts
+    live = Observation()
+    starts = materialize(starts.observe(live, F.collect_set("topic").alias("topics")))
+    if missing := sorted(set(topics) - set(live.get["topics"])):
+        raise UnknownTopicError(f"no partitions for topics {missing}")
+    return starts
 
 
 class Consumer:
@@ -73,10 +82,13 @@ class Consumer:
     under ``runs_dir``, and the ranges also to ``announce``, before the output. ``handler`` is not
     called for an empty batch.
 
-    What arrives at once is cut into batches of about ``batch_limit`` records, each partition's
-    share being rounded up. The cuts follow the offsets, so no save passes a record that is still to
-    be delivered. With ``in_order``, the handler gets each partition's share in one task, by rising
-    offset. Only a record that reaches the log after higher ones were delivered comes out of turn.
+    What arrives at once is cut into batches of at most ``batch_limit`` records. The cuts follow the
+    offsets, so no save passes a record that is still to be delivered. With ``in_order``, the
+    handler gets each partition's share in one task, by rising offset. Only a record that reaches
+    the log after higher ones were delivered comes out of turn.
+
+    Such a late record is delivered if it comes within the run. With ``late_records`` the offsets
+    that were passed over are saved with the position, and later runs with it deliver them too.
     """
 
     def __init__(
@@ -91,6 +103,7 @@ class Consumer:
         *,
         batch_limit: int | None = None,
         in_order: bool = False,
+        late_records: bool = False,
         announce: Callable[[int, DataFrame], None] | None = None,
     ):
         if batch_limit is not None and batch_limit < 1:
@@ -106,14 +119,29 @@ class Consumer:
         )
         self.starts = write_table(starts, f"{self.run_dir}/starts")
         self._positions = self.starts.select(*PARTITION, F.col("start_offset").alias("from_offset"))
-        self._ledger = StateStore(self._spark, f"{self.run_dir}/seen", [LEDGER])
+        self._late_records = late_records
+        self._memory = (
+            SavedGaps(store, scope)
+            if late_records
+            else RunLedger(self._spark, f"{self.run_dir}/seen", store.grace)
+        )
+        is_archive = isinstance(source, ParquetLog)
+        self._polls = is_archive and (batch_limit is not None or source.index.exists())
         self._batches = 0
+        self._keep_reports: timedelta | None = None
+        self._reports: deque[tuple[float, str]] = deque()
         self._in_batch = threading.Lock()
         self._stopping = threading.Event()
         self._failure: Exception | None = None
 
-    def follow(self, interval: timedelta = BATCH_INTERVAL) -> None:
-        """Run a batch every ``interval`` until ``stop`` is called or a batch fails."""
+    def follow(
+        self, interval: timedelta = BATCH_INTERVAL, keep_reports: timedelta | None = KEEP_REPORTS
+    ) -> None:
+        """Run a batch every ``interval`` until ``stop`` is called or a batch fails.
+
+        A batch's ranges are removed after ``keep_reports``, and then count in no ``summary``.
+        """
+        self._keep_reports = keep_reports
         self._run(None, interval)
         self._run_empty_batch_unless_past(0)
 
@@ -145,21 +173,65 @@ class Consumer:
         totals = batches.groupBy(*PARTITION).agg(*sums("delivered", "payload_bytes"))
         return self.starts.join(totals, PARTITION, "left").fillna(0, ["delivered", "payload_bytes"])
 
+    @cached_property
+    def _reading_starts(self) -> DataFrame:
+        return self._memory.reading_starts(self.starts)
+
     @cached_property
     def _stream(self) -> DataFrame:
-        return records_from(self._source.stream(self.starts), self.starts)
+        return records_from(self._source.stream(self._reading_starts), self._reading_starts)
+
+    @cached_property
+    def _feed(self) -> ArchiveFeed:
+        return self._feed_of(None)
+
+    def _feed_of(self, step: Column | None) -> ArchiveFeed:
+        def in_step(rows: DataFrame) -> DataFrame:
+            return records_from(rows, self._reading_starts).where(step).select(*LOG_COLUMNS)
+
+        return ArchiveFeed(
+            self._source.index,
+            self._reading_starts,
+            self._batch_limit,
+            lambda words: self._memory.awaited(words, self._positions),
+            None if step is None else in_step,
+        )
 
     def _run(self, step: Column | None, interval: timedelta | None) -> None:
         if self._failure is not None:
             raise self._failure
-        # Calls without steps share a checkpoint, so a later one reads only what has come since. A
-        # step reads from the starts again, and the ledger holds back what has been delivered.
+        # Calls without steps share a feed or checkpoint, so a later one reads only what has come
+        # since. A step reads from the starts again, and the memory holds back what was delivered.
+        remembers = step is not None or self._late_records or not self._source.ordered
+        if self._polls:
+            self._poll(self._feed if step is None else self._feed_of(step), remembers, interval)
+        else:
+            self._listen(step, remembers, interval)
+
+    def _poll(self, feed: ArchiveFeed, remembers: bool, interval: timedelta | None) -> None:
+        while not self._stopping.is_set():
+            # A poll's batches do not overlap, so only what came before it can be met again.
+            started, overlaps = time.monotonic(), not self._memory.is_empty
+            with closing(feed.poll()) as batches:
+                for rows in batches:
+                    self._guarded(partial(self._take_in, rows, remembers, overlaps))
+                    if self._stopping.is_set():
+                        return
+            if interval is None:
+                return
+            self._run_empty_batch_unless_past(0)
+            self._stopping.wait(started + interval.total_seconds() - time.monotonic())
+
+    def _listen(self, step: Column | None, remembers: bool, interval: timedelta | None) -> None:
         stream, checkpoint = self._stream, f"{self.run_dir}/checkpoint"
         if step is not None:
             stream, checkpoint = stream.where(step), f"{checkpoint}-{uuid.uuid4().hex}"
         records = stream.drop(*(set(self.starts.columns) - set(PARTITION)))
-        needs_ledger = step is not None or not self._source.ordered
-        query = start_batches(records, partial(self._guarded, needs_ledger), checkpoint, interval)
+
+        def take_in(arrived: DataFrame) -> None:
+            self._guarded(partial(self._take_in, arrived, remembers, not self._memory.is_empty))
+
+        query = start_batches(records, take_in, checkpoint, interval)
         try:
             while not query.awaitTermination(1) and not self._stopping.is_set():
                 if interval is not None and query.lastProgress is not None:
@@ -172,12 +244,12 @@ class Consumer:
         finally:
             query.stop()
 
-    def _guarded(self, needs_ledger: bool, arrived: DataFrame) -> None:
+    def _guarded(self, work: Callable[[], None]) -> None:
         with self._in_batch:
             if self._stopping.is_set():
                 return
             try:
-                self._take_in(arrived, needs_ledger)
+                work()
             except Exception as failure:
                 self._failure = failure
                 raise
@@ -191,56 +263,63 @@ class Consumer:
         with self._in_batch:
             stopped_later = self._stopping.is_set() and self._batches > 0
             if self._batches == batches and self._failure is None and not stopped_later:
-                nothing = empty_table(self._spark, LOG_SCHEMA)
-                self._deliver(nothing, word_census(nothing))
+                self._deliver(empty_table(self._spark, LOG_SCHEMA), remembers=False)
 
-    def _take_in(self, arrived: DataFrame, needs_ledger: bool) -> None:
+    def _take_in(self, rows: DataFrame, remembers: bool, overlaps: bool) -> None:
         with ExitStack() as held:
-            if not self._ledger.is_empty:
-                arrived = unseen(self._ledger, held.enter_context(cached(arrived)))
-            rows = held.enter_context(cached(arrived))
-            take_census = word_census if self._source.ordered else census_with_repeats
-            census = held.enter_context(cached(take_census(rows)))
-            rounds = 1
-            if self._batch_limit is not None:
-                rounds = -(-(census.agg(record_count()).first()[0] or 0) // self._batch_limit)
-            if rounds > 1:
-                self._deliver_in_rounds(rows, census, rounds)
-            else:
-                self._deliver(rows, census, may_repeat=not self._source.ordered)
-            if needs_ledger:
-                self._ledger.commit({LEDGER: census})
-
-    def _deliver_in_rounds(self, rows: DataFrame, census: DataFrame, rounds: int) -> None:
-        """The records are filed by round first, so that each batch reads only its own."""
-        with Scratch(rows.sparkSession) as scratch:
-            sizes = scratch.table(census.groupBy(*PARTITION).agg(record_count()))
-            filed = scratch.table(with_rounds(rows, sizes, rounds), "round")
-            for number in range(filed.agg(F.max("round")).first()[0] + 1):
+            rows = held.enter_context(cached(rows))
+            if overlaps:
+                scratch = held.enter_context(Scratch(rows.sparkSession, tidy_shuffles=False))
+                rows = self._memory.undelivered(rows, self._positions, scratch)
+                rows = held.enter_context(cached(rows))
+            # A feed has cut its batches already.
+            limit = None if self._polls else self._batch_limit
+            for batch in held.enter_context(closing(within_limit(rows, limit))):
+                self._deliver(batch, remembers)
                 if self._stopping.is_set():
-                    return
-                records = filed.where(F.col("round") == number).drop("round")
-                self._deliver(records, word_census(records))
+                    break
+        self._memory.tidy_up()
+        self._expire_reports()
 
-    def _deliver(self, records: DataFrame, census: DataFrame, may_repeat: bool = False) -> None:
+    def _deliver(self, rows: DataFrame, remembers: bool) -> None:
+        """Hand over a batch and save. Unless it is remembered, its rows must not repeat."""
+        with ExitStack() as held:
+            tally = tally_of_records(rows)
+            if remembers:
+                take_census = word_census if self._source.ordered else census_with_repeats
+                census = held.enter_context(cached(take_census(rows)))
+                tally = tally_of_census(census)
+            ranges, count, size = self._report(tally)
+            if count:
+                tasks = 1 + count // _RECORDS_PER_TASK + size // _BYTES_PER_TASK
+                if not self._source.ordered:
+                    # Within a single task, copies meet without a shuffle or a broadcast.
+                    rows = rows.coalesce(1).distinct() if tasks == 1 else each_once(rows, census)
+                self._handler(self._mapper(self._arranged(rows, tasks)), ranges)
+            unseen = self._memory.note(census, self._positions) if remembers else None
+            self._store.save(self._scope, ranges, unseen)
+        self._batches += 1
+        self._positions = ranges.select(*PARTITION, F.col("until_offset").alias("from_offset"))
+
+    def _report(self, tally: DataFrame) -> tuple[DataFrame, int, int]:
+        """Write and announce the next batch's ranges; also returns its records and bytes."""
         batch_no, observed = self._batches + 1, Observation()
-        ranges = next_ranges(self._positions, census)
-        ranges = ranges.observe(observed, *sums("records", "payload_bytes"))
-        ranges = write_table(ranges, f"{self.run_dir}/ranges/batch_no={batch_no}")
+        path = f"{self.run_dir}/ranges/batch_no={batch_no}"
+        ranges = next_ranges(self._positions, tally)
+        ranges = write_table(ranges.observe(observed, *sums("records", "payload_bytes")), path)
+        self._reports.append((time.monotonic(), path))
         count, size = (observed.get[total] or 0 for total in ("records", "payload_bytes"))
         logger.info("batch %d: %d records, ranges in %s", batch_no, count, self.run_dir)
         if self._announce is not None:
             self._announce(batch_no, ranges)
-        if count:
-            tasks = 1 + count // _RECORDS_PER_TASK + size // _BYTES_PER_TASK
-            if may_repeat:
-                # Within a single task, copies meet without a shuffle or a broadcast.
-                alone = tasks == 1
-                records = records.coalesce(1).distinct() if alone else each_once(records, census)
-            self._handler(self._mapper(self._arranged(records, tasks)), ranges)
-        self._store.save(self._scope, ranges)
-        self._batches = batch_no
-        self._positions = ranges.select(*PARTITION, F.col("until_offset").alias("from_offset"))
+        return ranges, count, size
+
+    def _expire_reports(self) -> None:
+        """The newest report always stays, as it holds the positions."""
+        if self._keep_reports is not None:
+            cutoff = time.monotonic() - self._keep_reports.total_seconds()
+            while len(self._reports) > 1 and self._reports[0][0] <= cutoff:
+                Location(self._spark, self._reports.popleft()[1]).remove()
 
     def _arranged(self, records: DataFrame, tasks: int) -> DataFrame:
         """No more tasks than the batch is worth, so that a small one makes a single file."""

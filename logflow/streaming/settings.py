@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from logflow.functions.offsets import RESET_POLICIES
 from logflow.model import DEFAULT_NAMESPACE, DEFAULT_ROOT_PATH, PARTITION, Scope
 from logflow.operators.commits import check_seek_requests
+from logflow.sources.archive_files import EVERYWHERE
 from logflow.sources.kafka import KafkaLog
 from logflow.sources.logs import LogSource, ParquetLog
 from logflow.sources.offset_store import OffsetStore
+from logflow.sources.parts import GRACE
 from logflow.sources.sinks import write_report
 from logflow.sources.tables import SCHEMAS
 from logflow.streaming.batches import BATCH_INTERVAL
-from logflow.streaming.consumer import Consumer, Handler, resume_points
+from logflow.streaming.consumer import KEEP_REPORTS, Consumer, Handler, resume_points
 from logflow.streaming.handlers import line_writer
 from logflow.streaming.report import RunReport
 
@@ -51,6 +53,11 @@ class JobSettings:
     batch_limit: int | None = None
     ordered: bool = False
     in_order: bool = False
+    late_records: bool = False
+    arrivals: tuple[str, ...] = EVERYWHERE
+    store_shards: int | None = None
+    grace: timedelta = GRACE
+    keep_reports: timedelta = KEEP_REPORTS
     start_at: str = SAVED
     seek_requests: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict)
@@ -82,10 +89,15 @@ class JobSettings:
             log=own.get("log"),
             bounds=own.get("bounds"),
             history=own.get("offsetHistory"),
-            interval=timedelta(seconds=float(own.get("batchSeconds", BATCH_INTERVAL.seconds))),
+            interval=_duration(own.get("batchSeconds"), BATCH_INTERVAL),
             batch_limit=int(own["batchLimit"]) if "batchLimit" in own else None,
             ordered=own.get("ordered", "false").lower() == "true",
             in_order=own.get("inOrder", "false").lower() == "true",
+            late_records=own.get("lateRecords", "false").lower() == "true",
+            arrivals=tuple(folder.strip("/") for folder in own.get("arrivals", "").split(",")),
+            store_shards=int(own["storeShards"]) if "storeShards" in own else None,
+            grace=_duration(own.get("graceSeconds"), GRACE),
+            keep_reports=_duration(own.get("reportSeconds"), KEEP_REPORTS),
             start_at=own.get("startAt", SAVED),
             seek_requests=own.get("seekRequests"),
             kafka_options={
@@ -104,11 +116,11 @@ class JobSettings:
         """The brokers or the Parquet log."""
         if self.brokers:
             return KafkaLog(spark, self.brokers, self.batch_limit, self.kafka_options)
-        return ParquetLog(spark, self.log, self.bounds, self.ordered)
+        return ParquetLog(spark, self.log, self.bounds, self.ordered, self.arrivals)
 
     def open_store(self, spark: SparkSession) -> OffsetStore:
         """The offset store."""
-        return OffsetStore(spark, self.store, self.history)
+        return OffsetStore(spark, self.store, self.history, self.store_shards, self.grace)
 
     def consumer(
         self, spark: SparkSession, handler: Handler | None = None, report: RunReport | None = None
@@ -124,6 +136,7 @@ class JobSettings:
             f"{self.output}/runs",
             batch_limit=self.batch_limit,
             in_order=self.in_order,
+            late_records=self.late_records,
             announce=report.batch if report else None,
         )
         if report:
@@ -147,3 +160,7 @@ class JobSettings:
             *PARTITION, F.col("target_offset").alias("start_offset")
         )
         return resumed.drop("start_offset").join(given.distinct(), PARTITION)
+
+
+def _duration(seconds: str | None, default: timedelta) -> timedelta:
+    return default if seconds is None else timedelta(seconds=float(seconds))
