@@ -3,6 +3,7 @@
 import itertools
 import os
 import time
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import timedelta
@@ -49,7 +50,7 @@ def add_file(data_dir, table, rows, age=timedelta(0)):
     hidden = folder / f".{number}"
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), hidden)
     os.utime(hidden, (time.time(), time.time() + number - age.total_seconds()))
-    hidden.rename(folder / f"part-{number}.parquet")
+    return hidden.rename(folder / f"part-{number}.parquet")
 
 
 def add_tables(data_dir, **tables):
@@ -105,6 +106,37 @@ def lose_executor_data(spark):
         environment.blockManager().removeRdd(cached_id)
 
 
+@contextmanager
+def spark_work(spark):
+    """Count the ``jobs``, the ``rows_read`` and the ``rows_shuffled`` of this thread in a block."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    work["jobs"] = len(jobs)
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = store.lastStageAttempt(stage_id)
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
+@contextmanager
+def ruined(files):
+    """Corrupt files on purpose for the length of a block, so that a read which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change Spark settings for the length of a block."""

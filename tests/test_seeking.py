@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from logflow.functions.times import utc
 from logflow.jobs import archiving, reading
 from logflow.model import ADDRESS, Scope
-from logflow.operators import seek
+from logflow.operators import reduction, seek
 from logflow.operators.profiles import sample_by_topic
+from logflow.operators.ranges import records_in_ranges
 from logflow.operators.records import MAX_STRETCHES, for_any, in_hours_of, time_stretches
 from logflow.plans.joins import BROADCAST_BYTES, lookup
 from logflow.plans.workspace import SHUFFLE_CLEANUP, Scratch, materialize, working_tables
@@ -26,8 +27,19 @@ from logflow.sources.state import StateStore
 from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, table_path
 from logflow.streaming.consumer import Consumer
 from logflow.streaming.counting_views import CommandReplies, KeySessions
+from logflow.streaming.handlers import line_writer
 from logflow.streaming.ledger import LEDGER
-from tests.support import START, add_file, add_tables, bag, minute, record, rows, session_settings
+from tests.support import (
+    START,
+    add_file,
+    add_tables,
+    bag,
+    minute,
+    record,
+    rows,
+    session_settings,
+    spark_work,
+)
 
 RANGES = "topic STRING, partition_id LONG, from_offset LONG, until_offset LONG"
 
@@ -142,6 +154,48 @@ def test_a_range_scan_shuffles_payloads_once(spark, sample_dir, without_broadcas
     assert not re.search(r"Exchange hashpartitioning\(.*msg_value", steps)
 
 
+@pytest.mark.parametrize(("cells", "most_shuffled"), [(1 << 21, 0.02), (64, 0.05)])
+def test_ranges_over_a_hundredth_of_the_log_shuffle_little_more_than_that(
+    spark, monkeypatch, without_broadcasts, cells, most_shuffled
+):
+    monkeypatch.setattr(reduction, "MAX_CELLS", cells)
+    log = spark.range(400_000).selectExpr("'a' AS topic", "0L AS partition_id", "id AS msg_offset")
+    log = materialize(log.withColumn("msg_value", F.hex("msg_offset")))
+    ranges = [("a", 0, n * 4001 + late, n * 4001 + 40) for n in range(100) for late in (0, 30)]
+    with spark_work(spark) as work:
+        found = records_in_ranges(log, spark.createDataFrame(ranges, RANGES), "msg_value")
+        found = rows(found.select("from_offset", "msg_offset"))
+    assert found == [(low, n) for *_, low, high in ranges for n in range(low, high)]
+    assert work["rows_shuffled"] < most_shuffled * 400_000
+
+
+def test_overlapping_and_adjacent_intervals_are_merged(spark):
+    ends = [(0, 9), (2, 3), (2, 4), (5, 10), (11, 11), (13, 20), (13, 20)]
+    intervals = spark.createDataFrame([("a", 0, *own) for own in ends], RANGES)
+    merged = reduction.merged_intervals(intervals.toDF("topic", "partition_id", "first", "last"))
+    assert rows(merged) == [("a", 0, 0, 11), ("a", 0, 13, 20)]
+
+
+def test_an_ordered_batch_exchanges_only_summaries_in_a_few_jobs(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "log_records", (record(n, partition=n % 2) for n in range(20_000)))
+    source = ParquetLog(spark, table_path(str(tmp_path), "log_records"), ordered=True)
+    starts = source.bounds(None).withColumn("start_offset", F.col("earliest_offset"))
+    store, take_in, works = OffsetStore(spark, f"{tmp_path}/store"), Consumer._take_in, []
+
+    def measured(*arguments):
+        with spark_work(spark) as work:
+            take_in(*arguments)
+        works.append(work)
+
+    monkeypatch.setattr(Consumer, "_take_in", measured)
+    consumer = Consumer(source, store, Scope("g"), starts, line_writer(f"{tmp_path}/lines"))
+    consumer.catch_up()
+    totals = consumer.ranges().select("until_offset", "records")
+    assert rows(totals) == [(19_999, 10_000), (20_000, 10_000)]
+    [work] = works
+    assert work["jobs"] <= 7 and work["rows_shuffled"] <= 6
+
+
 def test_one_stray_clock_does_not_widen_the_hours_that_are_read(spark):
     times = [(utc(1970, 1, 1),), (START,), (START + timedelta(minutes=61),), (None,)]
     wanted = in_hours_of(spark.createDataFrame(times, "at TIMESTAMP"), "at")
