@@ -53,7 +53,8 @@ def near_duplicate_groups(
 
     Every row of ``docs`` gives one row, by its own text, even if its id is repeated. A text that is
     null or has no words is linked with nothing. So is a row without an id, whose component is null.
-    A similarity right at the threshold links. Other columns are ignored.
+    A similarity right at the threshold links. A very long text is shingled whole, by one task.
+    Other columns are ignored, and no rows give no rows.
 
     Sets are first compared with one central set per shingle. After that only pairs that are not yet
     connected are compared, so a large family of near copies does not cost the square of its size.

@@ -118,7 +118,8 @@ def tokenize_corpus(
 
     A model learns from the rows for which ``training`` is true, by default all; null is false. A
     null or empty text is the end token alone. Repeated rows count as often as they occur, rows
-    without an id count like any other, and other columns are ignored.
+    without an id count like any other, and other columns are ignored. A very long text is read
+    whole by one task, and no rows give an empty corpus.
     """
     ship_library(docs.sparkSession)
     learns = F.lit(True) if training is None else F.coalesce(training, F.lit(False))

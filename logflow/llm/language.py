@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logflow.llm.batches import apply_to_texts, bytes_of, ship_library
+from logflow.llm.batches import apply_to_texts, bytes_of, map_batches, ship_library
 from logflow.llm.samples import labelled_sample
 from logflow.plans.workspace import Scratch
 
@@ -104,7 +104,8 @@ def identify_language(
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model
     that knows no language. Ties go to the language that sorts first. Every text is read whole and
-    on its own, repeated or not. A column that already has that name is replaced.
+    on its own, however long or often repeated. No rows give no rows, and a column that already has
+    that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = "struct<lang: string, score: double>"
@@ -185,5 +186,5 @@ def _normal_equations(
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     tasks = min(sample.sparkSession.sparkContext.defaultParallelism, 16)
-    partial_sums = sample.repartition(tasks).mapInArrow(add_up, "sums binary").collect()
+    partial_sums = map_batches(sample.repartition(tasks), add_up, "sums binary").collect()
     return sum(np.frombuffer(row.sums).reshape(shape) for row in partial_sums)

@@ -27,7 +27,8 @@ def scan_licenses(
     is there. Matches may overlap, and are ordered by first word, then as the templates are.
 
     A null or empty text has no words and no matches. Every row is scanned whole and on its own,
-    repeated or not. Columns that already have these two names are replaced.
+    however long or often repeated. No rows give no rows, and columns that already have these two
+    names are replaced.
     """
     automaton = Automaton(templates)
     names, labels = [t.name for t in templates], [t.label for t in templates]

@@ -43,7 +43,8 @@ def count_tokens(
 
     Spans are clipped to the text, and where two overlap the one that starts first keeps the shared
     part. A span that is null or has a null end is empty. A null text is empty. Repeated rows and
-    rows without an id are counted like any other, and other columns are ignored.
+    rows without an id are counted like any other, and other columns are ignored. A very long text
+    is encoded whole by one task, at about 30 bytes of memory per byte. No rows give no rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
