@@ -1,11 +1,11 @@
 """Attaching to each reading the state that its key had when the reading was appended."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.payloads import message
 from logflow.functions.times import MINUTE
-from logflow.operators.records import subscribe
+from logflow.operators.records import hour_of, subscribe
 from logflow.plans.joins import join_summary
 from logflow.plans.ordered import max_of, running, time_blocks
 from logflow.plans.workspace import cached
@@ -14,21 +14,30 @@ from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 from logflow.streaming.views import TableView
 
 _RECORD = ("partition_id", "msg_offset")
+# Stored rows are sorted by slot: their key's bucket, then an hour. A bucket is a term of a filter.
+_BUCKETS, _HOUR_BITS = 32, 40
 
 
 class EnrichedReadings(TableView):
     """Readings with the newest update of their key at or before their time, however old it is.
 
     ``status`` is unknown without such an update, deleted if its value is null, and else found. An
-    update that comes late corrects the readings that it should have met. Both tables are upserted
-    by address, so repeated rows and replayed batches change nothing.
+    update that comes late corrects the readings that it should have met. All tables are upserted,
+    so repeated rows and replayed batches change nothing.
+
+    Each key's latest update is kept apart. The others are filed under the hour by which they were
+    superseded, so a batch reads the history only of the buckets and hours that it reaches back to.
     """
 
     READINGS = StateTable(
-        "readings", f"{LOG_SCHEMA}, status STRING, state_at TIMESTAMP, state STRING", _RECORD
+        "readings",
+        f"{LOG_SCHEMA}, status STRING, state_at TIMESTAMP, state STRING, slot BIGINT",
+        _RECORD,
+        layout="slot",
     )
-    UPDATES = StateTable("updates", LOG_SCHEMA, _RECORD)
-    tables = (READINGS, UPDATES)
+    LATEST = StateTable("latest", LOG_SCHEMA, ("msg_key",))
+    SUPERSEDED = StateTable("superseded", f"{LOG_SCHEMA}, slot BIGINT", _RECORD, layout="slot")
+    tables = (READINGS, LATEST, SUPERSEDED)
 
     def __init__(self, spark: SparkSession, path: str, reading_topic: str, state_topic: str):
         super().__init__(spark, path)
@@ -37,27 +46,57 @@ class EnrichedReadings(TableView):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return subscribe(stream, [self._reading_topic, self._state_topic])
 
+    def read(self) -> DataFrame:
+        return super().read().drop("slot")
+
     def apply(self, batch: DataFrame) -> None:
         with cached(batch.distinct()) as records:
             readings = subscribe(records, [self._reading_topic])
-            arrived = subscribe(records, [self._state_topic]).where(F.col("msg_key").isNotNull())
-            updates = arrived
+            keyed = records.where(F.col("msg_key").isNotNull())
+            recent = updates = subscribe(keyed, [self._state_topic])
             if not self.state.is_empty:
-                readings = readings.unionByName(self._overtaken_by(arrived)).distinct()
-                known = self.state.read(self.UPDATES, among=records.select("msg_key"))
-                updates = arrived.unionByName(known)
-            self.state.commit({self.READINGS: _as_of(readings, updates), self.UPDATES: arrived})
+                readings = readings.unionByName(self._overtaken_by(recent)).distinct()
+                keys = keyed.select("msg_key")
+                recent = recent.unionByName(self.state.read(self.LATEST, among=keys)).distinct()
+                older = self.state.read(self.SUPERSEDED, _reached_by(keyed), keys)
+                updates = recent.unionByName(older.drop("slot"))
+            latest, superseded = _by_currency(recent)
+            enriched = _as_of(readings, updates).withColumn("slot", _slot("appended_at"))
+            self.state.commit(
+                {self.READINGS: enriched, self.LATEST: latest, self.SUPERSEDED: superseded}
+            )
 
     def _overtaken_by(self, updates: DataFrame) -> DataFrame:
         """The stored readings that are no older than one of their key's new updates."""
         earliest = updates.groupBy("msg_key").agg(F.min("appended_at").alias("since"))
-        first = updates.agg(F.unix_micros(F.min("appended_at"))).first()[0]
-        recent = F.col("appended_at") >= F.timestamp_micros(F.lit(first).cast("long"))
-        stored = self.state.read(self.READINGS, where=recent, among=updates.select("msg_key"))
+        stored = self.state.read(self.READINGS, _reached_by(updates), updates.select("msg_key"))
         met = join_summary(stored, earliest, ["msg_key"])
         return met.where(F.col("appended_at") >= F.col("since")).select(*LOG_COLUMNS)
 
 
+def _by_currency(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each key's newest update, and the others in the slot of that one."""
+    order = F.struct("appended_at", *_RECORD)
+    newest = updates.groupBy("msg_key").agg(F.max(order).alias("newest"))
+    rows, is_newest = join_summary(updates, newest, ["msg_key"]), order == F.col("newest")
+    superseded = rows.where(~is_newest).withColumn("slot", _slot("newest.appended_at"))
+    return rows.where(is_newest), superseded
+
+
+def _slot(time: str) -> Column:
+    bucket = F.pmod(F.xxhash64("msg_key"), F.lit(_BUCKETS))
+    # Hours before 1970 are negative, so they count from the middle of their bucket.
+    return F.shiftleft(bucket, _HOUR_BITS) + (1 << _HOUR_BITS - 1) + hour_of(time)
+
+
+def _reached_by(rows: DataFrame) -> Column:
+    """A literal condition for the slots from the earliest of ``rows`` in each bucket on."""
+    slots = rows.select(_slot("appended_at").alias("slot"))
+    firsts = slots.groupBy(F.shiftright("slot", _HOUR_BITS)).min("slot").collect()
+    terms = [f"slot >= {first}L AND slot < {bucket + 1 << _HOUR_BITS}L" for bucket, first in firsts]
+    return F.expr(" OR ".join(terms) or "false")
+
+
 def _as_of(readings: DataFrame, updates: DataFrame) -> DataFrame:
     """Both kinds of row on one timeline per key, where each takes the newest update before it."""
     keyed = F.col("msg_key").isNotNull()

@@ -1,7 +1,9 @@
 """Tables that follow a stream end up the same however the stream is cut, ordered or restarted."""
 
 import shutil
+from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from logflow.sources.parts import PartFolder
 from logflow.sources.state import DELETED, StateStore, StateTable
 from logflow.sources.tables import LOG_SCHEMA, stream_files, table_path
 from logflow.streaming.counting_views import CommandReplies, KeySessions
+from logflow.streaming.enrichment import EnrichedReadings
 from logflow.streaming.latest_views import LatestByKey
 from tests.support import add_file, assert_same, minute, query, record, rows
 
@@ -95,3 +98,37 @@ def test_a_commit_reaches_all_tables_or_none(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         store.commit({first: spark.range(1), second: broken})
     assert StateStore(spark, str(tmp_path), [first, second]).read(first).isEmpty()
+
+
+def test_a_late_update_corrects_the_readings_that_it_should_have_met(spark, tmp_path):
+    readings = [record(n, "r") for n in (5, 10, 300, 9_000)] + [record(11, "r", key=None)]
+    stream = one_batch_per_file(
+        spark,
+        tmp_path,
+        [*readings, record(10, "s"), record(8_000, "s", value=None)],
+        [record(200, "s"), record(199, "r")],
+        [record(7_999, "r")],
+    )
+    enriched = EnrichedReadings(spark, str(tmp_path / "view"), "r", "s").catch_up(stream)
+    assert rows(enriched.select("msg_offset", "status", "state")) == [
+        *[(5, "unknown", None), (10, "found", "10"), (11, "unknown", None), (199, "found", "10")],
+        *[(300, "found", "200"), (7_999, "found", "200"), (9_000, "deleted", None)],
+    ]
+
+
+def test_a_late_update_makes_a_batch_read_the_history_of_its_bucket_alone(spark, tmp_path):
+    def batch(*keys_and_days, topics="rs"):
+        log = [
+            record(100 * day + key, topic, key=b"%d" % key, at=minute(1440 * day))
+            for key, day in keys_and_days
+            for topic in topics
+        ]
+        return spark.createDataFrame(log, LOG_SCHEMA)
+
+    view = EnrichedReadings(spark, str(tmp_path), "r", "s")
+    view.apply(batch(*product(range(100), range(1, 31))))
+    read = view.state.read
+    view.state.read = Mock(wraps=read)
+    view.apply(batch((7, 0), *product(range(100), [31]), topics="s"))
+    pruned = [call.args[:2] for call in view.state.read.call_args_list if len(call.args) > 1]
+    assert len(pruned) == 2 and all(29 <= read(*own).count() < 300 for own in pruned)
