@@ -18,8 +18,8 @@ def erase_keys(table: RecordTable, state_topic: str, report_dir: str) -> list[st
     read only from the files that it finds. No offset or bound moves, and an erasure that stopped
     midway is finished by running it again.
 
-    Returns the paths of the replaced files that ``table`` did not write itself. They are not read
-    any more, but still hold erased records until the archive's owner removes them.
+    Returns the paths of the replaced files that ``table`` did not write itself, and of loads that
+    were abandoned. They are not read, but may hold erased records until the owner removes them.
     """
     index = table.index
     if index.unindexed():
@@ -30,7 +30,7 @@ def erase_keys(table: RecordTable, state_topic: str, report_dir: str) -> list[st
         if files := names_in(write_report(erased.select(*ADDRESS, index.files.name()), report_dir)):
             kept = mark_erased(index.files.read(files), deleted).where("NOT erased")
             table.replace(files, kept.select(*LOG_COLUMNS).distinct())
-    return table.clear_retired()
+    return table.clear_retired() + index.abandoned_loads()
 
 
 def erased_addresses(spark: SparkSession, report_dir: str) -> DataFrame:

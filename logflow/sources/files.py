@@ -2,6 +2,8 @@
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -40,8 +42,10 @@ class Location:
         return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def modified(self) -> int:
-        """When the file or folder last changed, in milliseconds since the Unix epoch."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+        """When the file or folder last changed, in milliseconds since 1970; 0 if it is gone."""
+        with self._unless_missing():
+            return self._files.getFileStatus(self._path).getModificationTime()
+        return 0
 
     def touch(self) -> None:
         """Create an empty file, unless there is one."""
@@ -53,18 +57,10 @@ class Location:
 
     def read(self) -> bytes:
         """The content of a small file; nothing if there is no such file."""
-        if not self.exists():
-            return b""
-        try:
-            stream = self._files.open(self._path)
-        except Py4JJavaError:
-            if self.exists():
-                raise
-            return b""
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+        if self.exists():
+            with self._unless_missing(), closing(self._files.open(self._path)) as stream:
+                return bytes(stream.readAllBytes())
+        return b""
 
     def write(self, content: bytes) -> None:
         """Create a small file all at once, unless there is one."""
@@ -89,3 +85,12 @@ class Location:
     def remove(self) -> None:
         """Remove a file or folder that this run has made."""
         self._files.delete(self._path, True)
+
+    @contextmanager
+    def _unless_missing(self) -> Iterator[None]:
+        """Leave a block quietly if it fails because the file is not there, or no longer."""
+        try:
+            yield
+        except Py4JJavaError:
+            if self.exists():
+                raise

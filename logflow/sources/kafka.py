@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logflow.model import PARTITION
 from logflow.sources.tables import SCHEMAS
 
-# The connector takes its assignment as one JSON option. No cluster comes near this many partitions.
+# The connector takes its assignment as one JSON option, so that must have a bound.
 MAX_PARTITIONS = 1_000_000
 
 _BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
@@ -28,6 +28,7 @@ class KafkaLog:
     brokers: str
     records_per_batch: int | None = None
     client_options: Mapping[str, str] = field(default_factory=dict)
+    max_partitions: int = MAX_PARTITIONS
 
     ordered = True
 
@@ -49,14 +50,15 @@ class KafkaLog:
     def read(self, ranges: DataFrame) -> DataFrame:
         """The records from ``from_offset`` to below ``until_offset``, one range per partition."""
         options = self._options(ranges, "from_offset")
-        options["endingOffsets"] = json.dumps(offsets_by_topic(ranges, "until_offset"))
+        ends = offsets_by_topic(ranges, "until_offset", self.max_partitions)
+        options["endingOffsets"] = json.dumps(ends)
         return as_log_records(self.spark.read.format("kafka").options(**options).load())
 
     def _properties(self) -> dict[str, str]:
         return {**self.client_options, "bootstrap.servers": self.brokers}
 
     def _options(self, positions: DataFrame, column: str) -> dict[str, str]:
-        offsets = offsets_by_topic(positions, column)
+        offsets = offsets_by_topic(positions, column, self.max_partitions)
         return {
             **{f"kafka.{name}": value for name, value in self._properties().items()},
             "assign": json.dumps({topic: list(starts) for topic, starts in offsets.items()}),
@@ -73,11 +75,11 @@ def broker_bounds(client, topics: Sequence[str] | None, topic_partition) -> list
     return [(p.topic(), p.partition(), earliest[p], latest[p]) for p in partitions]
 
 
-def offsets_by_topic(positions: DataFrame, column: str) -> dict[str, dict[int, int]]:
+def offsets_by_topic(positions: DataFrame, column: str, most: int) -> dict[str, dict[int, int]]:
     """One offset per partition, nested by topic as the connector's options want it."""
-    rows = positions.select(*PARTITION, column).limit(MAX_PARTITIONS + 1).collect()
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError(f"one consumer can be assigned at most {MAX_PARTITIONS} partitions")
+    rows = positions.select(*PARTITION, column).limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} partitions are assigned; raise max_partitions")
     offsets: dict[str, dict[int, int]] = defaultdict(dict)
     for topic, partition_id, offset in sorted(rows):
         offsets[topic][partition_id] = offset

@@ -192,10 +192,10 @@ class OffsetStore:
         for folder in self._folders.values():
             folder.sweep(self.grace)
 
-    def _rewrite(self, parts: Sequence[str], commits: DataFrame) -> None:
+    def _rewrite(self, parts: list[str], commits: DataFrame) -> None:
         # Sorted by scope, the table lets a starting consumer skip the rows of all other groups.
         arranged = commits if self.shards else commits.orderBy(*ENTRY, "commit_seq")
-        self._publish(self._with_unseen(parts, arranged), self._next_seq())
+        self._publish(self._with_unseen(parts, arranged, of_all=True), self._next_seq())
         for part in parts:
             folder, slash, name = part.rpartition("/")
             self._folder(folder + slash).retire([name])
@@ -221,12 +221,16 @@ class OffsetStore:
         (self._root / staged).remove()
         return published
 
-    def _with_unseen(self, parts: Sequence[str], commits: DataFrame) -> Tables:
-        """The tables of a part that replaces ``parts``."""
+    def _with_unseen(self, parts: list[str], commits: DataFrame, of_all: bool = False) -> Tables:
+        """The tables of a part that replaces some or all ``parts``.
+
+        A closed gap stays for as long as any part may hold an open version of it.
+        """
         inherits = _HISTORY in parts and is_store(self.spark, self._history)
         if not inherits and not self.parts.holding(parts, _UNSEEN):
             return {_COMMITS: commits}
-        return {_COMMITS: commits, _UNSEEN: _newest_gaps(self._unseen_in(parts))}
+        gaps = _newest_gaps(self._unseen_in(parts)).where(F.col("was_open") | F.lit(not of_all))
+        return {_COMMITS: commits, _UNSEEN: gaps.drop("was_open")}
 
     def _unseen_in(self, parts: Sequence[str]) -> DataFrame:
         versions = self.parts.read(self.parts.holding(parts, _UNSEEN), _UNSEEN, _UNSEEN_SCHEMA)
@@ -289,9 +293,10 @@ def read_commits(spark: SparkSession, path: str, scope: Scope | None = None) ->
 
 
 def _newest_gaps(versions: DataFrame) -> DataFrame:
-    """Closed gaps stay, as they must go on hiding their versions in other parts."""
     return versions.groupBy(*ENTRY, "unseen_from").agg(
-        newest("unseen_until"), F.max("commit_seq").alias("commit_seq")
+        newest("unseen_until"),
+        F.max("commit_seq").alias("commit_seq"),
+        (F.max("unseen_until") > F.col("unseen_from")).alias("was_open"),
     )
 
 

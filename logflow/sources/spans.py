@@ -78,10 +78,12 @@ class SpanIndex:
         parts = self._retired.live() if self.exists() else []
         return self._retired.read(parts, _TABLE, _FILES_SCHEMA)
 
-    def changes(self, stamps: Stamps | None = None) -> Listing:
-        """What lies in the folders that changed since ``stamps``, or since they were indexed."""
-        folders = self._arrivals if self.exists() else EVERYWHERE
-        return self.files.changes(self._stamps() if stamps is None else stamps, folders)
+    def changes(self, seen: Stamps | None = None) -> Listing:
+        """What lies in the folders that changed since they were indexed, and since ``seen``."""
+        stamps = dict(self._stamps())
+        for folder, stamp in (seen or {}).items():
+            stamps[folder] = max(stamp or 0, stamps.get(folder) or 0) or None
+        return self.files.changes(stamps, self._arrivals if self.exists() else EVERYWHERE)
 
     def unindexed(self, names: Sequence[str] | None = None) -> list[str]:
         """The files that the index lacks, among ``names`` or among all."""
@@ -152,8 +154,11 @@ class SpanIndex:
         """Whether an ``append`` has stopped midway, or the archive's files were never indexed."""
         if not (parts := self._parts()):
             return self.files.root.exists()
-        loads = map(int, (self._home / "loads").children())
-        return max(loads, default=0) > max(map(number_of, parts))
+        return max(self._loads(), default=0) > max(map(number_of, parts))
+
+    def abandoned_loads(self) -> list[str]:
+        """The folders that appends which stopped midway have left. They may hold records."""
+        return [f"{self._path}/loads/{number}" for number in self._loads()]
 
     def append(self, records: DataFrame, folders: Sequence[str] = ()) -> list[str]:
         """Write records as new files, in subfolders by some columns; index and return just those.
@@ -188,9 +193,12 @@ class SpanIndex:
     def _all_spans(self, parts: Sequence[str]) -> DataFrame:
         return self._spans.read(parts, _TABLE, SPANS_SCHEMA)
 
+    def _loads(self) -> list[int]:
+        return sorted(map(int, (self._home / "loads").children()))
+
     def _next_number(self) -> int:
         """A number above that of every part and load, whatever their writers' clocks said."""
-        used = [*map(number_of, self._parts()), *map(int, (self._home / "loads").children())]
+        used = [*map(number_of, self._parts()), *self._loads()]
         return max(time.time_ns(), max(used, default=0) + 1)
 
     def _publish(self, spans: DataFrame | Location) -> None:

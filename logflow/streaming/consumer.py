@@ -4,8 +4,8 @@ The offset store is the only record of progress. Every run has a new Spark check
 old one would take precedence over offsets that an operator has changed. Output comes before the
 save, so delivery is at least once: a crash in between repeats that batch and loses nothing.
 
-Brokers and plain Parquet logs are read as a Spark stream. An archive with an index, or one that is
-to be delivered in limited batches, is polled instead, and each batch reads only its own files.
+Brokers and plain Parquet logs are read as a Spark stream. An archive is polled instead if it has an
+index, or for limited batches or late records, and each batch then reads only its own files.
 """
 
 import logging
@@ -125,8 +125,9 @@ class Consumer:
             if late_records
             else RunLedger(self._spark, f"{self.run_dir}/seen", store.grace)
         )
-        is_archive = isinstance(source, ParquetLog)
-        self._polls = is_archive and (batch_limit is not None or source.index.exists())
+        self._polls = isinstance(source, ParquetLog) and (
+            batch_limit is not None or late_records or source.index.exists()
+        )
         self._batches = 0
         self._keep_reports: timedelta | None = None
         self._reports: deque[tuple[float, str]] = deque()
@@ -175,7 +176,7 @@ class Consumer:
 
     @cached_property
     def _reading_starts(self) -> DataFrame:
-        return self._memory.reading_starts(self.starts)
+        return self.starts if self._source.ordered else self._memory.reading_starts(self.starts)
 
     @cached_property
     def _stream(self) -> DataFrame:

@@ -74,6 +74,7 @@ class PartitionTotals:
             *sums("records", "payload_bytes", "checksum"),
         )
         self._state.commit({self.TOTALS: totals, LEDGER: ledger_entries(fresh)})
+        self._state.sweep()
 
     def read(self) -> DataFrame:
         """The totals so far."""

@@ -44,13 +44,16 @@ class View(ABC):
     ) -> StreamingQuery:
         """Follow the stream in the background."""
         prepared, checkpoint = self.prepare(stream), f"{self.path}/checkpoint"
-        return start_batches(prepared, self.apply, checkpoint, interval, self.output_mode)
+        return start_batches(prepared, self._take_in, checkpoint, interval, self.output_mode)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what the stream holds now, and return the content."""
         self.start(stream, interval=None).awaitTermination()
         return self.read()
 
+    def _take_in(self, batch: DataFrame) -> None:
+        self.apply(batch)
+
 
 class TableView(View):
     """A view whose content is the first of its ``tables``."""
@@ -64,6 +67,10 @@ class TableView(View):
     def read(self) -> DataFrame:
         return self.state.read(self.tables[0])
 
+    def _take_in(self, batch: DataFrame) -> None:
+        self.apply(batch)
+        self.state.sweep()
+
 
 class CountingView(TableView):
     """A view that counts, and so must see each record once. Its ledger commits with its tables."""
