@@ -63,6 +63,7 @@ def train_language_model(
     labelled: DataFrame,
     *,
     texts_per_language: int = 2_000,
+    max_languages: int = 1_000,
     landmarks: int = 512,
     ridge: float = 0.01,
     label_col: str = "lang",
@@ -79,7 +80,7 @@ def train_language_model(
     labelled = labelled.select(
         F.nullif(F.col(label_col), F.lit("")).alias("label"), F.col(text_col).alias("text")
     )
-    sample, shares = labelled_sample(labelled, "label", "text", texts_per_language)
+    sample, shares = labelled_sample(labelled, "label", "text", texts_per_language, max_languages)
     languages = tuple(shares)
     with Scratch(spark) as scratch:
         sample = scratch.table(sample)

@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from logflow.llm.batches import whole_text
 
-MAX_LABELS = 1_000
 _DRAWS = 1 << 40
 
 
 def labelled_sample(
-    labelled: DataFrame, label_col: str, text_col: str, per_label: int
+    labelled: DataFrame, label_col: str, text_col: str, per_label: int, max_labels: int
 ) -> tuple[DataFrame, dict]:
     """About ``per_label`` distinct whole texts of each label, and the share sampled of each.
 
     The sample has ``label``, ``text`` and a random ``draw``. Texts are drawn by their hash, so the
     sample does not depend on ids, order or partitions. Rows without a label or text are left out.
+    More than ``max_labels`` labels are an error, as the sample would then have no bound.
     """
     rows = labelled.select(F.col(label_col).alias("label"), whole_text(text_col).alias("text"))
     rows = rows.where(F.col("label").isNotNull() & (F.col("text") != ""))
     rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
     distinct_texts = rows.groupBy("label").agg(F.approx_count_distinct("draw"))
-    sizes = distinct_texts.limit(MAX_LABELS + 1).collect()
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"{label_col} has more than {MAX_LABELS} values")
+    sizes = distinct_texts.limit(max_labels + 1).collect()
+    if len(sizes) > max_labels:
+        raise ValueError(f"{label_col} has more than {max_labels} values")
     shares = {label: min(1.0, per_label / size) for label, size in sorted(sizes)}
     if not shares:
         return rows.limit(0), shares
