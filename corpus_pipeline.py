@@ -14,7 +14,7 @@ from logflow.llm.jaccard import without_near_duplicates
 from logflow.llm.language import identify_language
 from logflow.llm.packing import pack_in_order
 from logflow.llm.toxicity import score_toxicity
-from logflow.plans.workspace import Scratch
+from logflow.plans.workspace import Scratch, working_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -80,7 +80,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in earlier:
-            docs = scratch.table(stage(spark, docs, data_dir))
+            with working_tables(spark):
+                docs = scratch.table(stage(spark, docs, data_dir))
         return last(spark, docs, data_dir)
 
 
