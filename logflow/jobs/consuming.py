@@ -35,7 +35,7 @@ from logflow.plans.workspace import materialize
 from logflow.sources.data_folder import read_table, seek_log
 from logflow.sources.files import Location
 from logflow.sources.logs import ParquetLog
-from logflow.sources.offset_store import OffsetStore
+from logflow.sources.offset_store import DEFAULT_SHARDS, OffsetStore
 from logflow.sources.record_table import APPEND_DAY
 from logflow.sources.sinks import appender, read_output, write_report
 from logflow.sources.spans import SpanIndex
@@ -337,7 +337,8 @@ def consume_isolated_scopes(
     source = ParquetLog.in_folder(spark, data_dir)
 
     def run(number: int, scope: Scope) -> DataFrame:
-        store, folder = open_store(spark, data_dir, out), f"{out}/application-{number}"
+        store = open_store(spark, data_dir, out, shards=DEFAULT_SHARDS)
+        folder = f"{out}/application-{number}"
         starts = resume_points(source, store, scope, topics)
         consumer = Consumer(source, store, scope, starts, line_writer(f"{folder}/lines"), folder)
         consumer.catch_up()

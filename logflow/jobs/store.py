@@ -16,7 +16,7 @@ from logflow.model import ENTRY, PARTITION
 from logflow.operators import commits, nodes
 from logflow.plans.workspace import materialize
 from logflow.sources.data_folder import read_table, read_tables
-from logflow.sources.offset_store import OffsetStore
+from logflow.sources.offset_store import DEFAULT_SHARDS, OffsetStore
 from logflow.sources.parts import GRACE
 from logflow.sources.sinks import write_report, write_table
 
@@ -89,7 +89,7 @@ def shard_offset_store(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    shards: int = 16,
+    shards: int = DEFAULT_SHARDS,
     grace: timedelta = GRACE,
     store_dir: str | None = None,
 ) -> DataFrame:

@@ -53,20 +53,37 @@ def json_shape(text: Column) -> Column:
 
 
 def _values_of(shape: str) -> Column:
-    # A nested function travels with the task, so executors need not have this library.
+    # Nested functions travel with the task, so executors need not have this library.
+    examples = {'"': '""', "": "0"} | dict.fromkeys((".", "e", "E", ".e", ".E"), "0.0")
+    types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    types |= {int: "integer", float: "number"}
+
+    def containers(shape: str) -> list:
+        """Each object and array on its own, then the whole text. ``n`` stands for the nth."""
+        finished, unfinished = [], [[]]
+        for token in shape.split("\n")[:-1]:
+            if token in ("[", "{"):
+                unfinished.append([])
+            unfinished[-1].append(examples.get(token, token))
+            if token in ("]", "}") and len(unfinished) > 1:
+                finished.append(json.loads(" ".join(unfinished.pop())))
+                unfinished[-1].append(str(len(finished)))
+        [whole] = unfinished
+        return [*finished, json.loads(" ".join(whole))]
+
     def values(shape: str | None) -> list[tuple[str, str]]:
         if shape is None:
             return [("$", "absent")]
-        examples = {'"': '""', "": "0"} | dict.fromkeys((".", "e", "E", ".e", ".E"), "0.0")
-        names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer"}
         try:
-            tokens = (examples.get(token, token) for token in shape.split("\n")[:-1])
-            pending, found = [("$", json.loads(" ".join(tokens)))], set()
-        except (ValueError, RecursionError):
+            nested = containers(shape)
+        except ValueError:
             return [("$", "invalid")]
+        pending, found = [("$", nested[-1])], set()
         while pending:
             path, value = pending.pop()
-            found.add((path, "null" if value is None else names.get(type(value), "number")))
+            if type(value) is int and value:
+                value = nested[value - 1]
+            found.add((path, types[type(value)]))
             if isinstance(value, list):
                 pending += ((f"{path}/*", item) for item in value)
             elif isinstance(value, dict):

@@ -48,6 +48,7 @@ class ArchiveFiles:
         self.is_single = Location(spark, path).is_file()
         self._base = dirname(self._path) if self.is_single else self._path
         self.root = Location(spark, self._base)
+        self.has_stamps = self._base.partition(":")[0] in _STAMPING_SCHEMES
 
     def changes(self, stamps: Stamps, folders: Sequence[str] = EVERYWHERE) -> Listing:
         """Walk some folders and those below them, listing only the ones without a valid stamp."""
@@ -78,7 +79,7 @@ class ArchiveFiles:
 
         Object stores keep no such time for a folder, and one in whole seconds is too coarse.
         """
-        if self._base.partition(":")[0] not in _STAMPING_SCHEMES:
+        if not self.has_stamps:
             return None
         modified = (self.root / folder).modified()
         if abs(time.time() * 1000 - modified) < _TICK_MS:

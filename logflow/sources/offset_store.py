@@ -23,6 +23,8 @@ from logflow.sources.files import Location
 from logflow.sources.parts import GRACE, PartFolder, Tables, number_of
 from logflow.sources.tables import COMMITS_SCHEMA
 
+DEFAULT_SHARDS = 16
+
 _COMMITS, _UNSEEN = "commits", "unseen"
 # A version of the gap that begins at unseen_from. An empty one closes it.
 _UNSEEN_SCHEMA = (

@@ -22,7 +22,7 @@ class RecordTable:
 
     ``folders`` may hold ``topic`` and ``append_day``, the UTC date of ``appended_at``. There is one
     writer at a time. A load opens only the files whose offsets overlap its own and lists none of
-    the others, so its cost does not grow with the table.
+    the others. On an object store, files that others have added count after ``index.update()``.
     """
 
     def __init__(self, spark: SparkSession, path: str, folders: Sequence[str] = ()):

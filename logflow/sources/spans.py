@@ -151,10 +151,14 @@ class SpanIndex:
         self._note(listing.stamps)
 
     def is_behind(self) -> bool:
-        """Whether an ``append`` has stopped midway, or the archive's files were never indexed."""
+        """Whether the archive may have files that the index lacks, as far as is cheaply known.
+
+        That is so after an ``append`` has stopped midway, or if a folder's stamp has changed.
+        """
         if not (parts := self._parts()):
             return self.files.root.exists()
-        return max(self._loads(), default=0) > max(map(number_of, parts))
+        interrupted = max(self._loads(), default=0) > max(map(number_of, parts))
+        return interrupted or (self.files.has_stamps and bool(self.changes().files))
 
     def abandoned_loads(self) -> list[str]:
         """The folders that appends which stopped midway have left. They may hold records."""
@@ -225,7 +229,7 @@ class SpanIndex:
             return True
         if not folder and not self.exists():
             return not self.files.changes({}).files
-        return stamps.get(folder) == self.files.stamp(folder)
+        return stamps.get(folder) is not None and stamps[folder] == self.files.stamp(folder)
 
     def _stamps(self) -> Stamps:
         notes = (self._home / "stamps").children() if self.exists() else []

@@ -22,6 +22,8 @@ from logflow.plans.workspace import Scratch
 from logflow.sources.spans import SpanIndex, names_in, overlapping, spans_of
 from logflow.sources.tables import LOG_COLUMNS
 
+# Even without a limit of the caller's, an archive's backlog is not held all at once.
+DEFAULT_LIMIT = 100_000_000
 # A wave has this many batches' worth of records, and no fewer than are worth planning at once.
 WAVE_BATCHES = 8
 MIN_WAVE_RECORDS = 1 << 20
@@ -49,8 +51,8 @@ class ArchiveFeed:
         awaited: Selection,
         wanted: Selection | None = None,
     ):
-        self._index, self._files, self._starts, self._limit = index, index.files, starts, limit
-        self._awaited, self._wanted = awaited, wanted
+        self._index, self._files, self._starts = index, index.files, starts
+        self._limit, self._awaited, self._wanted = limit or DEFAULT_LIMIT, awaited, wanted
         self._stamps = None
         self._seen_parts: set[str] = set()
         self._seen_files: set[str] = set()
@@ -91,8 +93,8 @@ class ArchiveFeed:
 
     def _waves(self, spans: DataFrame, scratch: Scratch) -> Iterator[tuple[DataFrame, bool]]:
         """The spans of each wave, and whether it is the last."""
-        size = self._limit and max(WAVE_BATCHES * self._limit, MIN_WAVE_RECORDS)
-        if not size or spans.agg(or_zero(F.sum("records"))).first()[0] <= size:
+        size = max(WAVE_BATCHES * self._limit, MIN_WAVE_RECORDS)
+        if spans.agg(or_zero(F.sum("records"))).first()[0] <= size:
             yield spans, True
             return
         pieces = _lined_up(spans).select(*_PIECE, floor_divide(F.col("before"), size).alias("wave"))
@@ -118,13 +120,12 @@ class ArchiveFeed:
         return offset_words(lookup(rows, spans.select(*_PIECE), _PIECE, "left_semi"))
 
     def _batches(self, spans: DataFrame, words: DataFrame, records: int) -> Iterator[DataFrame]:
-        limit = self._limit or records
         with Scratch(words.sparkSession, tidy_shuffles=False) as scratch:
-            cuts = scratch.table(cut_into_batches(words, records, limit))
+            cuts = scratch.table(cut_into_batches(words, records, self._limit))
             overlap = "last_offset >= from_offset AND first_offset < until_offset"
             files = spans.join(cuts, _PIECE).where(overlap).select("batch", "file")
             files, ranges = scratch.table(files.distinct()), scratch.table(_batch_ranges(cuts))
-            for batch in range(-(-records // limit)):
+            for batch in range(-(-records // self._limit)):
                 is_own = F.col("batch") == batch
                 rows = self._files.read(row.file for row in files.where(is_own).collect())
                 rows = read_ranges(rows, ranges.where(is_own)).select(*LOG_COLUMNS)

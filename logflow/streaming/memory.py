@@ -6,7 +6,7 @@ each partition's ``from_offset``, and offsets come as bitmap words.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.numbers import or_zero
@@ -39,9 +39,8 @@ class RunLedger:
 
     def awaited(self, words: DataFrame, positions: DataFrame) -> DataFrame:
         """The offsets that are still to be delivered."""
-        behind, ahead = gaps.beside_positions(words, positions)
-        if self.is_empty or behind.isEmpty():
-            return ahead.select(*_WORD, "mask")
+        if self.is_empty or (behind := gaps.beside_positions(words, positions)[0]).isEmpty():
+            return words
         noted = lookup(self._state.read(LEDGER), behind.select(*_WORD), _WORD, "left_semi")
         noted = noted.groupBy(*_WORD).agg(F.bit_or("mask").alias("noted"))
         late = F.col("mask").bitwiseAND(F.bitwise_not(or_zero("noted"))).alias("mask")
@@ -74,23 +73,33 @@ class SavedGaps:
         self._may_be_rewound = True
 
     def reading_starts(self, starts: DataFrame) -> DataFrame:
-        lowest = self._store.unseen(self._scope).groupBy(*PARTITION).min("unseen_from")
-        start = F.least("start_offset", "min(unseen_from)")
-        lowered = starts.join(lowest, PARTITION, "left").withColumn("start_offset", start)
-        return materialize(lowered.select(*starts.columns))
+        ends = F.min("unseen_from").alias("lowest"), F.max("unseen_until").alias("highest")
+        hulls = self._saved().groupBy(*PARTITION).agg(*ends)
+        lowered = starts.join(hulls, PARTITION, "left").withColumns(
+            {
+                "start_offset": F.least("start_offset", "lowest"),
+                "rewound": F.col("highest") > F.col("start_offset"),
+            }
+        )
+        rewinds = Observation()
+        lowered = materialize(lowered.observe(rewinds, F.count_if("rewound").alias("partitions")))
+        self._may_be_rewound = rewinds.get["partitions"] > 0
+        return lowered.select(*starts.columns)
 
     def awaited(self, words: DataFrame, positions: DataFrame) -> DataFrame:
         behind, ahead = gaps.beside_positions(words, positions)
-        late = gaps.in_gaps(behind, self._gaps_for(behind))
+        if behind.isEmpty():
+            return words
+        late = gaps.in_gaps(behind, self._saved())
         return _merged(ahead.unionByName(late, allowMissingColumns=True))
 
     def undelivered(self, rows: DataFrame, positions: DataFrame, scratch: Scratch) -> DataFrame:
         placed, is_behind = lookup(rows, positions, PARTITION), F.expr("msg_offset < from_offset")
-        behind = offset_words(placed.where(is_behind))
+        if (behind := placed.where(is_behind)).isEmpty():
+            return rows
         # Once written, a few late offsets are known to be few, and no payload is shuffled.
-        late = scratch.table(gaps.in_gaps(behind, self._gaps_for(behind)))
-        late_rows = only_records(placed.where(is_behind), late)
-        return placed.where(~is_behind).union(late_rows).select(*rows.columns)
+        late = scratch.table(gaps.in_gaps(offset_words(behind), self._saved()))
+        return placed.where(~is_behind).union(only_records(behind, late)).select(*rows.columns)
 
     def note(self, census: DataFrame, positions: DataFrame) -> DataFrame:
         """The changes to the gaps, which are to be saved with the batch's offsets."""
@@ -99,16 +108,15 @@ class SavedGaps:
         if not self._may_be_rewound and behind.isEmpty():
             return opened
         self._may_be_rewound = False
-        saved = gaps.below_positions(self._store.unseen(self._scope), positions)
+        saved = gaps.below_positions(self._saved(), positions)
         narrowed = gaps.narrowed_gaps(gaps.in_gaps(behind, saved))
         return gaps.latest_changes(saved.where("cut"), narrowed, opened)
 
     def tidy_up(self) -> None:
         """The store tidies up after each save."""
 
-    def _gaps_for(self, behind: DataFrame) -> DataFrame:
-        saved = self._store.unseen(self._scope)
-        return saved.limit(0) if behind.isEmpty() else saved
+    def _saved(self) -> DataFrame:
+        return self._store.unseen(self._scope)
 
 
 def _merged(words: DataFrame) -> DataFrame:

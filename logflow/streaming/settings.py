@@ -13,7 +13,7 @@ from logflow.operators.commits import check_seek_requests
 from logflow.sources.archive_files import EVERYWHERE
 from logflow.sources.kafka import KafkaLog
 from logflow.sources.logs import LogSource, ParquetLog
-from logflow.sources.offset_store import OffsetStore
+from logflow.sources.offset_store import DEFAULT_SHARDS, OffsetStore, is_store
 from logflow.sources.parts import GRACE
 from logflow.sources.sinks import write_report
 from logflow.sources.tables import SCHEMAS
@@ -119,8 +119,9 @@ class JobSettings:
         return ParquetLog(spark, self.log, self.bounds, self.ordered, self.arrivals)
 
     def open_store(self, spark: SparkSession) -> OffsetStore:
-        """The offset store."""
-        return OffsetStore(spark, self.store, self.history, self.store_shards, self.grace)
+        """The offset store. A new one is laid out by scope; an existing one keeps its layout."""
+        shards = self.store_shards or (None if is_store(spark, self.store) else DEFAULT_SHARDS)
+        return OffsetStore(spark, self.store, self.history, shards, self.grace)
 
     def consumer(
         self, spark: SparkSession, handler: Handler | None = None, report: RunReport | None = None

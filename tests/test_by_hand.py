@@ -156,3 +156,13 @@ def test_a_first_load_starts_below_zero(spark, tmp_path):
     assert rows(consuming.consume_new_group(spark, data)) == [("a", 0, 4, 6, 2)]
     mapped = consuming.map_messages(spark, data, topic="a")
     assert rows(mapped.select("msg_offset")) == [(-2,), (-1,), (0,), (1,)]
+
+
+def test_non_empty_batches_at_the_edges_of_their_intervals(spark, tmp_path):
+    interval = timedelta(seconds=5)
+    times = [START, START + interval - TICK, START + interval, START + 9 * interval + TICK]
+    log = [record(n, at=at) for n, at in enumerate(times)]
+    data = add_tables(tmp_path, log_records=[*log, log[0], record(9, "other")])
+    assert rows(reading.non_empty_batches(spark, data, ["a"])) == [
+        (START + number * interval, size, 1, size) for number, size in ((1, 2), (2, 1), (10, 1))
+    ]

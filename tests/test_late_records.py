@@ -1,6 +1,7 @@
 """Records that reach the log after higher offsets were saved."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -30,11 +31,9 @@ def gaps(rig):
     return [row[2:] for row in rows(rig.store().unseen(GROUP))]
 
 
-@pytest.mark.parametrize("indexed", [False, True])
-def test_a_late_record_is_delivered_once_after_a_restart(rig, indexed):
+def test_a_late_record_is_delivered_once_after_a_restart(rig):
     rig.append([0, 5, 2**40])
-    if indexed:
-        rig.source().index.update()
+    rig.source().index.update()
     run(rig)
     run(rig, [3, 3, 5])
     run(rig)
@@ -42,6 +41,14 @@ def test_a_late_record_is_delivered_once_after_a_restart(rig, indexed):
     assert gaps(rig) == [(1, 3), (4, 5), (6, 2**40)]
 
 
+def test_a_source_that_can_only_stream_is_limited_and_tracked_too(rig):
+    log = rig.source()
+    rig.source = lambda: SimpleNamespace(ordered=False, bounds=log.bounds, stream=log.stream)
+    run(rig, [9, 0, 5, 5], batch_limit=2)
+    run(rig, [3])
+    assert (rig.batches, gaps(rig)) == ([[0, 5], [9], [3]], [(1, 3), (4, 5), (6, 9)])
+
+
 def test_late_delivery_is_off_unless_it_is_asked_for(rig):
     names = {"topic": "a", "groupId": "g", "offsetStore": "s", "output": "o", "log": "l"}
     conf = {f"spark.app.{name}": value for name, value in names.items()}

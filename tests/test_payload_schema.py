@@ -70,6 +70,12 @@ def test_damaged_and_extreme_messages_are_read_as_a_strict_parser_would(spark, t
     assert discover(spark, tmp_path, log) == brute_force(log)
 
 
+def test_nesting_has_no_limit(spark, tmp_path):
+    log = [record(0, value=b"[" * 3_000 + b"]" * 3_000), record(1, "open", value=b"[" * 50_000)]
+    found = discover_payload_schema(spark, add_tables(tmp_path, log_records=log))
+    assert rows(found.groupBy("json_type").count()) == [("array", 3_000), ("invalid", 1)]
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     log = rows(read_table(spark, sample_dir, "log_records"))
     assert rows(discover_payload_schema(spark, sample_dir)) == brute_force(log)

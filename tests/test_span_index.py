@@ -114,6 +114,14 @@ def test_a_merge_lists_and_opens_only_its_own_files_and_their_overlap(spark, tmp
     assert rows(index.scan().select("msg_offset")) == [(n,) for n in (0, 1, 2, 100_000, 200_000)]
 
 
+def test_a_merge_heeds_a_file_that_another_writer_has_added(rig):
+    table = RecordTable(rig.spark, rig.source().path)
+    table.merge(rig.spark.createDataFrame([record(0)], LOG_SCHEMA))
+    add(rig, [1])
+    table.merge(rig.spark.createDataFrame([record(1), record(2)], LOG_SCHEMA))
+    assert rows(table.read()) == [record(n) for n in range(3)]
+
+
 def test_a_merge_that_dies_before_it_is_indexed_doubles_nothing(spark, tmp_path, monkeypatch):
     log = [record(n, topic) for topic in ("", "001", "a b+é/=%{*}:") for n in range(2)]
     records, path = spark.createDataFrame(log, LOG_SCHEMA), str(tmp_path / "a b+c")
