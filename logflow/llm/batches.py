@@ -22,6 +22,9 @@ from logflow.sources.files import Location
 SLICE_BYTES = 4 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 
+# A batch is held several times over, by the JVM outside its heap and by the Python worker.
+_BATCH_BYTES, _BATCH_BYTES_SETTING = 8 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -52,7 +55,7 @@ def apply_to_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str, text: Column | str
 ) -> Column:
     """A column of type ``kind`` that ``compute`` makes from a few megabytes of text at once."""
-    ship_library(spark)
+    _prepare_workers(spark)
 
     @F.arrow_udf(kind)
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -71,7 +74,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for this library's code, in workers that keep no memory between tasks."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -156,3 +159,10 @@ def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     mixed ^= mixed >> np.uint64(32)
     mixed += words
     return mixed
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit the session's Arrow batches unless it has a limit of its own."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
