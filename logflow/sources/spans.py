@@ -26,6 +26,7 @@ from logflow.plans.joins import join_ranges, lookup
 from logflow.sources.archive_files import EVERYWHERE, ArchiveFiles, Listing, Stamps, folders_above
 from logflow.sources.files import Location
 from logflow.sources.parts import PartFolder, number_of
+from logflow.sources.sinks import write_table
 
 # Only the first columns are read to choose files. The bitmaps are read to cut batches exactly.
 SPANS_SCHEMA = (
@@ -173,14 +174,13 @@ class SpanIndex:
         load = f"{self._path}/loads/{self._next_number()}"
         records.write.partitionBy(*folders).parquet(load)
         staged, stamps = ArchiveFiles(self._spark, load), dict(self._stamps())
-        names = staged.changes({}).files
-        spans_of(staged.scan(), staged).write.parquet(f"{load}/_index")
+        names = sorted(names_in(write_table(spans_of(staged.scan(), staged), f"{load}/spans")))
         touched = {folder for name in names for folder in folders_above(name)}
         # A folder's stamp may move on only if nothing else has come to it since the last one.
         known = {folder for folder in touched if self._holds_nothing_new(folder, stamps)}
         self.files.move_in(staged.root, names)
         stamps |= dict.fromkeys(touched) | {folder: self.files.stamp(folder) for folder in known}
-        self._publish(staged.root / "_index")
+        self._publish(staged.root / "spans")
         self._note(stamps)
         staged.root.remove()
         return names

@@ -120,15 +120,14 @@ class ArchiveFeed:
         return offset_words(lookup(rows, spans.select(*_PIECE), _PIECE, "left_semi"))
 
     def _batches(self, spans: DataFrame, words: DataFrame, records: int) -> Iterator[DataFrame]:
+        needed = spans.join(cut_into_batches(words, records, self._limit), _PIECE)
+        needed = needed.where("last_offset >= from_offset AND first_offset < until_offset")
         with Scratch(words.sparkSession, tidy_shuffles=False) as scratch:
-            cuts = scratch.table(cut_into_batches(words, records, self._limit))
-            overlap = "last_offset >= from_offset AND first_offset < until_offset"
-            files = spans.join(cuts, _PIECE).where(overlap).select("batch", "file")
-            files, ranges = scratch.table(files.distinct()), scratch.table(_batch_ranges(cuts))
+            plan = scratch.table(_batch_ranges(needed, F.collect_set("file").alias("files")))
             for batch in range(-(-records // self._limit)):
-                is_own = F.col("batch") == batch
-                rows = self._files.read(row.file for row in files.where(is_own).collect())
-                rows = read_ranges(rows, ranges.where(is_own)).select(*LOG_COLUMNS)
+                ranges = plan.where(F.col("batch") == batch)
+                rows = self._files.read(names_in(ranges.select(F.explode("files").alias("file"))))
+                rows = read_ranges(rows, ranges.drop("files")).select(*LOG_COLUMNS)
                 yield rows if self._wanted is None else self._wanted(rows)
 
 
@@ -174,10 +173,12 @@ def cut_into_batches(words: DataFrame, records: int, limit: int) -> DataFrame:
     )
 
 
-def _batch_ranges(cuts: DataFrame) -> DataFrame:
+def _batch_ranges(cuts: DataFrame, *more: Column) -> DataFrame:
     """One range for each batch and partition of ``cut_into_batches``."""
     return cuts.groupBy("batch", *PARTITION).agg(
-        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
+        F.min("from_offset").alias("from_offset"),
+        F.max("until_offset").alias("until_offset"),
+        *more,
     )
 
 

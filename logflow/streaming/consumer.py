@@ -119,7 +119,6 @@ class Consumer:
         )
         self.starts = write_table(starts, f"{self.run_dir}/starts")
         self._positions = self.starts.select(*PARTITION, F.col("start_offset").alias("from_offset"))
-        self._late_records = late_records
         self._memory = (
             SavedGaps(store, scope)
             if late_records
@@ -203,7 +202,7 @@ class Consumer:
             raise self._failure
         # Calls without steps share a feed or checkpoint, so a later one reads only what has come
         # since. A step reads from the starts again, and the memory holds back what was delivered.
-        remembers = step is not None or self._late_records or not self._source.ordered
+        remembers = step is not None or not self._memory.is_empty or not self._source.ordered
         if self._polls:
             self._poll(self._feed if step is None else self._feed_of(step), remembers, interval)
         else:

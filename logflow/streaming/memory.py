@@ -30,7 +30,7 @@ class RunLedger:
 
     @property
     def is_empty(self) -> bool:
-        """Whether nothing that is read can have been delivered."""
+        """Whether no delivery has been noted."""
         return self._state.is_empty
 
     def reading_starts(self, starts: DataFrame) -> DataFrame:
@@ -39,8 +39,10 @@ class RunLedger:
 
     def awaited(self, words: DataFrame, positions: DataFrame) -> DataFrame:
         """The offsets that are still to be delivered."""
-        if self.is_empty or (behind := gaps.beside_positions(words, positions)[0]).isEmpty():
-            return words
+        behind, ahead = gaps.beside_positions(words, positions)
+        # An ordered source keeps no ledger: all that lies behind its positions has been delivered.
+        if self.is_empty or behind.isEmpty():
+            return ahead.select(*_WORD, "mask")
         noted = lookup(self._state.read(LEDGER), behind.select(*_WORD), _WORD, "left_semi")
         noted = noted.groupBy(*_WORD).agg(F.bit_or("mask").alias("noted"))
         late = F.col("mask").bitwiseAND(F.bitwise_not(or_zero("noted"))).alias("mask")

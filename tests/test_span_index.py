@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -110,7 +111,7 @@ def test_a_merge_lists_and_opens_only_its_own_files_and_their_overlap(spark, tmp
     with ruined(between):
         merge(1, 2, 200_000)
     index = SpanIndex(spark, str(tmp_path / "table"))
-    assert index.unindexed() == [] and len(listed) == 1
+    assert index.unindexed() == listed == []
     assert rows(index.scan().select("msg_offset")) == [(n,) for n in (0, 1, 2, 100_000, 200_000)]
 
 
@@ -182,6 +183,19 @@ def test_following_an_index_takes_new_late_and_reindexed_files_once(rig):
     assert (rig.batches, rig.saved()) == ([[0, 5], [3, 6], [7]], {0: 8})
 
 
+def test_an_ordered_archive_repeats_nothing_when_a_delivered_file_is_indexed(rig):
+    ordered = replace(rig.source(), ordered=True)
+    rig.source = lambda: ordered
+    ordered.index.update()
+    add(rig, [0, 1])
+    consumer = rig.consumer()
+    consumer.catch_up()
+    add(rig, [2])
+    ordered.index.update()
+    consumer.catch_up()
+    assert rig.batches == [[0, 1], [2]]
+
+
 def test_a_range_scan_opens_only_the_files_of_its_ranges(rig):
     files = [add(rig, range(first, first + 10)) for first in (0, 10, 20)]
     rig.source().index.update()
