@@ -33,7 +33,8 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 # The filter has a 64-bit cell for every few phrases, up to 32 MiB.
 MAX_FILTER_CELLS = 1 << 22
 _PHRASES_PER_CELL = 4
-_SLICE_BYTES = 8 << 20
+# Counting takes about 30 bytes of memory for each byte of text.
+_SLICE_BYTES = 2 << 20
 
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 
