@@ -64,7 +64,7 @@ class RecordTable:
         if self.index.is_behind():
             self.index.update()
         with Scratch(self.spark) as scratch:
-            if stored := set(self._files_beside(records)) - set(files):
+            if stored := set(self._files_beside(records, scratch)) - set(files):
                 # Once written, a small overlap is known to be small, and is broadcast.
                 words = scratch.table(offset_words(self.index.files.read(stored)))
                 records = without_records(records, words)
@@ -90,7 +90,7 @@ class RecordTable:
         day = [utc_day("appended_at").alias(APPEND_DAY)] if APPEND_DAY in self._folders else []
         return records.select(*LOG_COLUMNS, *day)
 
-    def _files_beside(self, records: DataFrame) -> list[str]:
+    def _files_beside(self, records: DataFrame, scratch: Scratch) -> list[str]:
         """The files with offsets among those of ``records``, stretch by stretch."""
         if not self.index.exists():
             return []
@@ -98,7 +98,7 @@ class RecordTable:
             F.min("msg_offset").alias("from_offset"),
             (F.max("msg_offset") + 1).alias("until_offset"),
         )
-        return self._existing(self.index.files_in(ranges))
+        return self._existing(self.index.files_in(scratch.table(ranges)))
 
     def _existing(self, names: Sequence[str]) -> list[str]:
         return [name for name in names if (self.index.files.root / name).exists()]

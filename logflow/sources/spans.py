@@ -11,8 +11,9 @@ next ``update``.
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from functools import cached_property
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ class SpanIndex:
         self._spans = PartFolder(spark, f"{self._path}/offsets")
         self._retired = PartFolder(spark, f"{self._path}/retired")
         self._own_stamps: Location | None = None
+        self._seen_stamps: Stamps = {}
+        self._unindexed: set[str] = set()
 
     @cached_property
     def files(self) -> ArchiveFiles:
@@ -79,21 +82,20 @@ class SpanIndex:
         parts = self._retired.live() if self.exists() else []
         return self._retired.read(parts, _TABLE, _FILES_SCHEMA)
 
-    def changes(self, seen: Stamps | None = None) -> Listing:
-        """What lies in the folders that changed since they were indexed, and since ``seen``."""
+    def unindexed(self, taken: Set[str] = frozenset()) -> list[str]:
+        """The files that the index lacks, but for those that the caller has ``taken`` already.
+
+        A folder is listed only if it has changed since it was indexed, and since the last call.
+        """
         stamps = dict(self._stamps())
-        for folder, stamp in (seen or {}).items():
+        for folder, stamp in self._seen_stamps.items():
             stamps[folder] = max(stamp or 0, stamps.get(folder) or 0) or None
-        return self.files.changes(stamps, self._arrivals if self.exists() else EVERYWHERE)
-
-    def unindexed(self, names: Sequence[str] | None = None) -> list[str]:
-        """The files that the index lacks, among ``names`` or among all."""
-        names = self.changes().files if names is None else names
-        if not names or not (parts := self._parts()):
-            return list(names)
-        listed = self.files.table_of(names)
-        known = self._all_spans(parts).select("file").join(listed, "file", "left_semi")
-        return names_in(listed.subtract(known))
+        listing = self.files.changes(stamps, self._arrivals if self.exists() else EVERYWHERE)
+        unchanged = set(listing.unchanged)
+        names = {*listing.files, *(name for name in self._unindexed if dirname(name) in unchanged)}
+        new = self._lacking(sorted(names - taken))
+        self._seen_stamps, self._unindexed = listing.stamps, {*new, *(names & taken)}
+        return new
 
     def bounds(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Each partition's ``earliest_offset`` and ``latest_offset``. No indexed file is opened.
@@ -137,7 +139,8 @@ class SpanIndex:
         low, high = F.col("from_offset"), F.col("until_offset")
         ends = stretch_of("first_offset"), stretch_of(low), stretch_of(high - 1)
         ranges = ranges.select(*PARTITION, low, high).where(low < high)
-        met = join_ranges(self.read(), ranges, PARTITION, *ends)
+        spans = self.read().where(seek_filter(ranges, "from_offset", "until_offset", EXTENT))
+        met = join_ranges(spans, ranges, PARTITION, *ends)
         return names_in(met.where((F.col("last_offset") >= low) & (F.col("first_offset") < high)))
 
     def update(self) -> None:
@@ -148,7 +151,7 @@ class SpanIndex:
         listing = self.files.changes(self._stamps())
         if self.exists() and (gone := self._vanished(listing)):
             self.retire(gone)
-        self._publish(spans_of(self.files.read(self.unindexed(listing.files)), self.files))
+        self._publish(spans_of(self.files.read(self._lacking(listing.files)), self.files))
         self._note(listing.stamps)
 
     def is_behind(self) -> bool:
@@ -158,8 +161,9 @@ class SpanIndex:
         """
         if not (parts := self._parts()):
             return self.files.root.exists()
-        interrupted = max(self._loads(), default=0) > max(map(number_of, parts))
-        return interrupted or (self.files.has_stamps and bool(self.changes().files))
+        if max(self._loads(), default=0) > max(map(number_of, parts)):
+            return True
+        return self.files.has_stamps and bool(self.files.changes(self._stamps()).files)
 
     def abandoned_loads(self) -> list[str]:
         """The folders that appends which stopped midway have left. They may hold records."""
@@ -197,6 +201,13 @@ class SpanIndex:
     def _all_spans(self, parts: Sequence[str]) -> DataFrame:
         return self._spans.read(parts, _TABLE, SPANS_SCHEMA)
 
+    def _lacking(self, names: list[str]) -> list[str]:
+        if not names or not (parts := self._parts()):
+            return names
+        listed = self.files.table_of(names)
+        known = self._all_spans(parts).select("file").join(listed, "file", "left_semi")
+        return names_in(listed.subtract(known))
+
     def _loads(self) -> list[int]:
         return sorted(map(int, (self._home / "loads").children()))
 

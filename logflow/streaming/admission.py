@@ -53,7 +53,6 @@ class ArchiveFeed:
     ):
         self._index, self._files, self._starts = index, index.files, starts
         self._limit, self._awaited, self._wanted = limit or DEFAULT_LIMIT, awaited, wanted
-        self._stamps = None
         self._seen_parts: set[str] = set()
         self._seen_files: set[str] = set()
 
@@ -62,8 +61,7 @@ class ArchiveFeed:
 
         A batch may repeat rows, and hold delivered ones between the offsets that it is cut for.
         """
-        listing = self._index.changes(self._stamps)
-        files = self._index.unindexed([n for n in listing.files if n not in self._seen_files])
+        files = self._index.unindexed(self._seen_files)
         spans, parts = self._index.read_since(self._seen_parts)
         if files or parts - self._seen_parts:
             with Scratch(self._starts.sparkSession, tidy_shuffles=False) as scratch:
@@ -71,7 +69,7 @@ class ArchiveFeed:
                     rows = self._files.read(files).where(seek_filter(self._starts, "start_offset"))
                     spans = spans.unionByName(scratch.table(spans_of(rows, self._files)))
                 yield from self._in_waves(overlapping(spans, self._starts, "start_offset"), scratch)
-        self._stamps, self._seen_parts = listing.stamps, parts
+        self._seen_parts = parts
         self._seen_files.update(files)
 
     def _in_waves(self, spans: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
