@@ -9,7 +9,7 @@ _DRAWS = 1 << 40
 
 
 def labelled_sample(
-    labelled: DataFrame, label_col: str, text_col: str, per_label: int, max_labels: int
+    labelled: DataFrame, label_col: str, text_col: str, per_label: int, max_labels: int = 1_000
 ) -> tuple[DataFrame, dict]:
     """About ``per_label`` distinct whole texts of each label, and the share sampled of each.
 
