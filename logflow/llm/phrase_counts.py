@@ -5,6 +5,7 @@ last words but one may be frequent, by a Bloom filter of the pass before. The fi
 size; when it fills up, more rare phrases are shuffled and then dropped, but none is ever lost.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ _PHRASES_PER_CELL = 4
 # Counting takes about 30 bytes of memory for each byte of text.
 _SLICE_BYTES = 2 << 20
 
+_SEPARATORS = bytes({*WHITE_SPACE, *PIECE_ENDS})
+_SEPARATOR = re.compile(b"[%s]" % _SEPARATORS)
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 
 
@@ -69,7 +72,7 @@ class _Words:
 
     @classmethod
     def of(cls, pieces: pa.Array) -> "_Words":
-        words, starts = split_words(pieces, bytes({*WHITE_SPACE, *PIECE_ENDS}))
+        words, starts = split_words(pieces, _SEPARATORS)
         hashes, codes = hash_words(words)
         numbers = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(starts))
         return cls(words, codes, hashes, numbers)
@@ -92,23 +95,37 @@ def _partial_counts(texts: DataFrame, size: int, cells: np.ndarray | None) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for langs, pieces in _pieces(batch):
+            for langs, pieces in _pieces(batch, size):
                 yield from _count_pieces(langs, pieces, size, shared.value)
 
     return map_batches(texts, count, "lang string, phrase string, count long")
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The languages and texts of a few megabytes of pieces at a time, however long a text is."""
-    by_lang = pc.sort_indices(batch["lang"]).to_numpy()
-    sizes = pc.binary_length(batch["text"]).to_numpy()[by_lang]
-    for rows in np.split(by_lang, np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES)) + 1):
-        some = batch.take(rows)
-        data, starts = bytes_of(some["text"])
-        cuts = np.sort(np.concatenate([starts, np.flatnonzero(_ENDS_PIECE[data])]))
-        pieces, owners = cut_bytes(data, cuts), np.searchsorted(starts[1:-1], cuts[:-1], "right")
-        for part in slices(pieces, _SLICE_BYTES):
-            yield some["lang"].take(owners[part]), pieces[part]
+    # Texts of one language have most phrases in common, so they are counted together.
+    batch = batch.sort_by("lang")
+    for part in slices(batch["text"], _SLICE_BYTES):
+        data, starts = bytes_of(batch["text"][part])
+        for begin, end in _windows(data, starts[-2], size - 1) if len(data) else ():
+            own = data[begin:end]
+            ends = np.flatnonzero(_ENDS_PIECE[own])
+            cuts = np.sort(np.concatenate([np.clip(starts, begin, end) - begin, ends]))
+            owners = np.searchsorted(starts[1:-1], cuts[:-1] + begin, "right")
+            yield batch["lang"][part].take(owners), cut_bytes(own, cuts)
+
+
+def _windows(data: np.ndarray, last_text: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Cut a very long last text between words. Each window runs ``overlap`` words into the next.
+
+    A phrase of one more word than that is therefore counted in just the window where it starts.
+    """
+    following = re.compile(rb"(?:[%s]++[^%s]++){0,%d}" % (_SEPARATORS, _SEPARATORS, overlap))
+    begin = 0
+    while cut := _SEPARATOR.search(data, max(begin, last_text) + _SLICE_BYTES):
+        yield begin, following.match(data, cut.start()).end()
+        begin = cut.start()
+    yield begin, len(data)
 
 
 def _count_pieces(

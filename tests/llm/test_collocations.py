@@ -75,12 +75,12 @@ def test_it_equals_brute_force_in_any_slices_and_with_a_full_filter(
     assert {len(row[2].split(" ")) for row in expected} == {2, 3, 4}
 
 
-def test_a_text_longer_than_a_task_holds_at_once_is_counted_whole(spark):
-    table = [("en", "one two three four five. " * 400_000), ("en", "la " * 100_000)]
-    assert mine(spark.createDataFrame(table, SCHEMA)) == [
-        ("en", 1, "one two three four", 400_000, 400_000, 400_000, 2_100_000, 1_000_000),
-        ("en", 2, "two three four five", 400_000, 400_000, 400_000, 2_100_000, 1_000_000),
-        ("en", 3, "la la la la", 99_997, 100_000, 99_998, 2_100_000, 999_979),
+def test_texts_and_pieces_longer_than_a_task_holds_at_once_are_counted_whole(spark):
+    table = [("en", "one two three four five. " * 200_000), ("de", "x"), ("en", "la " * 1_500_000)]
+    assert mine(spark.createDataFrame(table, SCHEMA).coalesce(1)) == [
+        ("en", 1, "one two three four", 200_000, 200_000, 200_000, 2_500_000, 1_000_000),
+        ("en", 2, "two three four five", 200_000, 200_000, 200_000, 2_500_000, 1_000_000),
+        ("en", 3, "la la la la", 1_499_997, 1_500_000, 1_499_998, 2_500_000, 999_998),
     ]
 
 
