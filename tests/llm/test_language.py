@@ -5,7 +5,12 @@ import pyarrow as pa
 import pytest
 
 from logflow.llm import jobs
-from logflow.llm.language import identify_language, presence_tiles, train_language_model
+from logflow.llm.language import (
+    LanguageModel,
+    identify_language,
+    presence_tiles,
+    train_language_model,
+)
 from logflow.llm.samples import labelled_sample
 from tests.llm.corpora import ODD_TEXTS, documents, prose, shuffles, with_clutter
 
@@ -93,3 +98,10 @@ def test_held_out_accuracy(spark, larger_sample_dir):
     found = jobs.document_languages(spark, larger_sample_dir).where("held_out")
     joined = found.join(jobs.read_corpus_table(spark, larger_sample_dir), "doc_id")
     assert joined.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.97
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    texts = pa.array(["either"])
+    [tile] = presence_tiles(texts)
+    undecided = LanguageModel(("de", "en"), np.zeros((tile.shape[1], 2), np.float32))
+    assert undecided.predict(texts).to_pylist() == [{"lang": "de", "score": 0.5}]
