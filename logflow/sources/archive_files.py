@@ -86,20 +86,20 @@ class ArchiveFiles:
             time.sleep(_TICK_MS / 1000)
         return modified if modified % 1000 else None
 
-    def scan(self) -> DataFrame:
-        """The rows of all files, as Spark's own listing finds them, with ``file_path``."""
-        return _with_paths(self._spark.read.schema(LOG_SCHEMA).parquet(self._path))
+    def scan(self, with_paths: bool = False) -> DataFrame:
+        """The rows of all files, as Spark's listing finds them; on request with ``file_path``."""
+        return _log_rows(self._spark.read.schema(LOG_SCHEMA).parquet(self._path), with_paths)
 
-    def read(self, names: Iterable[str]) -> DataFrame:
-        """The rows of these files, with ``file_path``. No folder is listed."""
+    def read(self, names: Iterable[str], with_paths: bool = False) -> DataFrame:
+        """Like ``scan``, for these files. No folder is listed."""
         by_layout = defaultdict(list)
         for name in sorted(names):
             literal_path = _PATTERN_SIGN.sub(r"\\\g<0>", join(self._base, name))
             by_layout[folder_columns(name)].append(literal_path)
         reader = self._spark.read.schema(LOG_SCHEMA).option("basePath", self._base)
-        scans = [_with_paths(reader.parquet(*paths)) for paths in by_layout.values()]
+        scans = [_log_rows(reader.parquet(*paths), with_paths) for paths in by_layout.values()]
         if not scans:
-            return empty_table(self._spark, f"{LOG_SCHEMA}, file_path STRING")
+            return empty_table(self._spark, LOG_SCHEMA + ", file_path STRING" * with_paths)
         return reduce(lambda a, b: a.union(b), scans)
 
     def name(self) -> Column:
@@ -138,8 +138,8 @@ def folders_above(name: str) -> Iterator[str]:
     return ("/".join(parts[:depth]) for depth in range(len(parts)))
 
 
-def _with_paths(scan: DataFrame) -> DataFrame:
-    rows = scan.select(*LOG_COLUMNS, "_metadata.file_path")
+def _log_rows(scan: DataFrame, with_paths: bool) -> DataFrame:
+    rows = scan.select(LOG_COLUMNS + ["_metadata.file_path"] * with_paths)
     # Folder columns come last, and Spark files an empty topic name under its folder for null.
     return rows if scan.columns[0] == "topic" else rows.fillna("", ["topic"])
 

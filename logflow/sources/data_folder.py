@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == COMMITS:
         return read_commits(spark, path)
     if name == LOG and (index := log_index(spark, data_dir)).exists():
-        return index.scan().drop("file_path")
+        return index.scan()
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

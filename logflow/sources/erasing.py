@@ -26,7 +26,7 @@ def erase_keys(table: RecordTable, state_topic: str, report_dir: str) -> list[st
         index.update()
     with Scratch(table.spark) as scratch:
         deleted = scratch.table(deletions(index.scan(), state_topic))
-        erased = mark_erased(index.scan(), deleted).where("erased")
+        erased = mark_erased(index.scan(with_paths=True), deleted).where("erased")
         if files := names_in(write_report(erased.select(*ADDRESS, index.files.name()), report_dir)):
             kept = mark_erased(index.files.read(files), deleted).where("NOT erased")
             table.replace(files, kept.select(*LOG_COLUMNS).distinct())

@@ -7,6 +7,7 @@ markers of its own parts once it has folded them, so a reader lists only a few d
 A replaced part stays on disk for a grace period, because a reader may have listed it just before.
 """
 
+import re
 import time
 import uuid
 from collections import deque
@@ -27,6 +28,7 @@ GRACE = timedelta(minutes=15)
 Tables = Mapping[str, DataFrame]
 
 _PUBLISHED, _RETIRED, _WITHDRAWN = "_published", "_retired", "_withdrawn"
+_PART = re.compile(r"\d+-\d+-\w+")
 
 
 class PartFolder:
@@ -105,17 +107,20 @@ class PartFolder:
             self._marker(_WITHDRAWN, part).remove()
 
     def expired(self, grace: timedelta = GRACE) -> list[str]:
-        """The paths of all parts that were replaced at least ``grace`` ago and are still there.
+        """The paths of the parts that were replaced at least ``grace`` ago, and of their markers.
 
-        They are left from other runs, so this one does not remove them. The folder's owner may.
+        They are left from other runs, so this one does not remove them. The folder's owner may, in
+        the order of their names.
         """
         cutoff = (time.time() - grace.total_seconds()) * 1000
-        return sorted(
-            f"{self.path}/{part}"
+        names = (
+            name
             for kind in (_RETIRED, _WITHDRAWN)
-            for part in self._marker(kind).children()
-            if (self._root / part).exists() and self._marker(kind, part).modified() <= cutoff
+            for part in filter(_PART.fullmatch, self._marker(kind).children())
+            if self._marker(kind, part).modified() <= cutoff
+            for name in (part, f"{_PUBLISHED}/{part}", f"{kind}/{part}")
         )
+        return sorted(f"{self.path}/{name}" for name in names if (self._root / name).exists())
 
     def fold(self, parts: Sequence[str], combine: Callable[[list[str]], Tables]) -> list[str]:
         """Replace any ``FOLD_AT`` of ``parts`` that have one level; returns the parts left.

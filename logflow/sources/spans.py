@@ -12,6 +12,7 @@ next ``update``.
 import json
 import time
 from collections.abc import Sequence, Set
+from datetime import timedelta
 from functools import cached_property
 from posixpath import dirname
 
@@ -36,6 +37,8 @@ SPANS_SCHEMA = (
 )
 EXTENT = ("first_offset", "last_offset")
 
+# A consumer plans a whole backlog from the parts that it has listed, so folded ones stay for long.
+_GRACE = timedelta(days=1)
 _TABLE = "rows"
 _FILES_SCHEMA = "file STRING"
 
@@ -55,8 +58,7 @@ class SpanIndex:
         self._spans = PartFolder(spark, f"{self._path}/offsets")
         self._retired = PartFolder(spark, f"{self._path}/retired")
         self._own_stamps: Location | None = None
-        self._seen_stamps: Stamps = {}
-        self._unindexed: set[str] = set()
+        self._last_look: tuple[Stamps, set[str]] = {}, set()
 
     @cached_property
     def files(self) -> ArchiveFiles:
@@ -87,14 +89,14 @@ class SpanIndex:
 
         A folder is listed only if it has changed since it was indexed, and since the last call.
         """
-        stamps = dict(self._stamps())
-        for folder, stamp in self._seen_stamps.items():
+        stamps, (seen, found) = dict(self._stamps()), self._last_look
+        for folder, stamp in seen.items():
             stamps[folder] = max(stamp or 0, stamps.get(folder) or 0) or None
         listing = self.files.changes(stamps, self._arrivals if self.exists() else EVERYWHERE)
         unchanged = set(listing.unchanged)
-        names = {*listing.files, *(name for name in self._unindexed if dirname(name) in unchanged)}
+        names = {*listing.files, *(name for name in found if dirname(name) in unchanged)}
         new = self._lacking(sorted(names - taken))
-        self._seen_stamps, self._unindexed = listing.stamps, {*new, *(names & taken)}
+        self._last_look = listing.stamps, {*new, *(names & taken)}
         return new
 
     def bounds(self, topics: Sequence[str] | None = None) -> DataFrame:
@@ -108,13 +110,14 @@ class SpanIndex:
         ends = self._all_spans(self._parts()).select(*PARTITION, F.explode(F.array(*EXTENT)))
         return extents(subscribe(fresh.union(ends), topics))
 
-    def scan(self) -> DataFrame:
-        """All rows of the archive, each with its ``file_path``."""
-        rows = self.files.scan()
+    def scan(self, with_paths: bool = False) -> DataFrame:
+        """All rows of the archive; on request with their ``file_path``."""
         if not self.exists() or not self._retired.exists():
-            return rows
-        named = rows.select("*", self.files.name())
-        return lookup(named, self.retired(), ["file"], "left_anti").drop("file")
+            return self.files.scan(with_paths)
+        retired = self.retired()
+        named = self.files.scan(with_paths=True).select("*", self.files.name())
+        live = lookup(named, retired, ["file"], "left_anti").drop("file")
+        return live if with_paths else live.drop("file_path")
 
     def seek(self, table: DataFrame, low: str, high: str | None = None) -> DataFrame:
         """The rows of the files that may hold what ``table`` asks for.
@@ -122,17 +125,17 @@ class SpanIndex:
         It has a row per partition, which is wanted from column ``low`` to below column ``high``.
         """
         if not self.exists():
-            return self.scan().drop("file_path")
+            return self.scan()
         fresh = self.unindexed()
         needed = names_in(overlapping(self.read(), table, low, high))
-        return self.files.read({*fresh, *needed}).drop("file_path")
+        return self.files.read({*fresh, *needed})
 
     def seek_ranges(self, ranges: DataFrame) -> DataFrame:
         """Like ``seek``, for any number of ranges per partition."""
         if not self.exists():
-            return self.scan().drop("file_path")
+            return self.scan()
         fresh = self.unindexed()
-        return self.files.read({*fresh, *self.files_in(ranges)}).drop("file_path")
+        return self.files.read({*fresh, *self.files_in(ranges)})
 
     def files_in(self, ranges: DataFrame) -> list[str]:
         """The indexed files with offsets from any ``from_offset`` to below its ``until_offset``."""
@@ -151,7 +154,8 @@ class SpanIndex:
         listing = self.files.changes(self._stamps())
         if self.exists() and (gone := self._vanished(listing)):
             self.retire(gone)
-        self._publish(spans_of(self.files.read(self._lacking(listing.files)), self.files))
+        rows = self.files.read(self._lacking(listing.files), with_paths=True)
+        self._publish(spans_of(rows, self.files))
         self._note(listing.stamps)
 
     def is_behind(self) -> bool:
@@ -178,7 +182,8 @@ class SpanIndex:
         load = f"{self._path}/loads/{self._next_number()}"
         records.write.partitionBy(*folders).parquet(load)
         staged, stamps = ArchiveFiles(self._spark, load), dict(self._stamps())
-        names = sorted(names_in(write_table(spans_of(staged.scan(), staged), f"{load}/spans")))
+        spans = write_table(spans_of(staged.scan(with_paths=True), staged), f"{load}/spans")
+        names = sorted(names_in(spans))
         touched = {folder for name in names for folder in folders_above(name)}
         # A folder's stamp may move on only if nothing else has come to it since the last one.
         known = {folder for folder in touched if self._holds_nothing_new(folder, stamps)}
@@ -223,6 +228,7 @@ class SpanIndex:
             return {_TABLE: self._all_spans(parts).orderBy(*PARTITION, "first_offset")}
 
         self._spans.fold(self._spans.live(), folded)
+        self._spans.sweep(_GRACE)
 
     def _vanished(self, listing: Listing) -> list[str]:
         missed = (
@@ -257,7 +263,7 @@ class SpanIndex:
 
 
 def spans_of(rows: DataFrame, files: ArchiveFiles) -> DataFrame:
-    """The spans of rows that were read from ``files``. Only their offsets are fetched."""
+    """The spans of rows read from ``files`` with their paths. Only offsets are fetched."""
     ends = {"first": F.min("msg_offset"), "last": F.max("msg_offset")}
     return (
         offset_words(rows, "file_path", stretch_of("msg_offset").alias("stretch"), **ends)

@@ -66,7 +66,8 @@ class ArchiveFeed:
         if files or parts - self._seen_parts:
             with Scratch(self._starts.sparkSession, tidy_shuffles=False) as scratch:
                 if files:
-                    rows = self._files.read(files).where(seek_filter(self._starts, "start_offset"))
+                    rows = self._files.read(files, with_paths=True)
+                    rows = rows.where(seek_filter(self._starts, "start_offset"))
                     spans = spans.unionByName(scratch.table(spans_of(rows, self._files)))
                 yield from self._in_waves(overlapping(spans, self._starts, "start_offset"), scratch)
         self._seen_parts = parts

@@ -220,7 +220,12 @@ class Consumer:
             if interval is None:
                 return
             self._run_empty_batch_unless_past(0)
-            self._stopping.wait(started + interval.total_seconds() - time.monotonic())
+            self._pause_until(started + interval.total_seconds())
+
+    def _pause_until(self, moment: float) -> None:
+        # Waiting on the event would hold a lock that a signal handler's ``stop`` needs.
+        while not self._stopping.is_set() and (left := moment - time.monotonic()) > 0:
+            time.sleep(min(left, 0.2))
 
     def _listen(self, step: Column | None, remembers: bool, interval: timedelta | None) -> None:
         stream, checkpoint = self._stream, f"{self.run_dir}/checkpoint"

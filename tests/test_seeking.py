@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from logflow.functions.times import utc
 from logflow.jobs import archiving, reading
 from logflow.model import ADDRESS, Scope
+from logflow.operators import records as record_operators
 from logflow.operators import reduction, seek
 from logflow.operators.profiles import sample_by_topic
 from logflow.operators.ranges import records_in_ranges
-from logflow.operators.records import MAX_STRETCHES, for_any, in_hours_of, time_stretches
+from logflow.operators.records import (
+    MAX_STRETCHES,
+    census_with_repeats,
+    each_once,
+    for_any,
+    in_hours_of,
+    time_stretches,
+)
 from logflow.plans.joins import BROADCAST_BYTES, lookup
 from logflow.plans.workspace import SHUFFLE_CLEANUP, Scratch, materialize, working_tables
 from logflow.sources.data_folder import read_table, seek_log
@@ -203,6 +211,20 @@ def test_one_stray_clock_does_not_widen_the_hours_that_are_read(spark):
     assert rows(hours) == [(0,), (483_552,), (483_553,)]
 
 
+def test_hours_that_are_too_many_to_list_give_way_to_their_span(spark, monkeypatch):
+    monkeypatch.setattr(record_operators, "MAX_LISTED_HOURS", 1)
+    hours = spark.range(9).selectExpr("id AS hour", "timestamp_seconds(id * 3600) AS at")
+    times = hours.where("hour IN (2, 5)")
+    by_time = for_any(time_stretches(times, "at"), F.col("at").between)
+    for wanted in (in_hours_of(times, "at"), by_time):
+        assert rows(hours.where(wanted).select("hour")) == [(2,), (3,), (4,), (5,)]
+
+
+def test_repeats_that_are_too_many_to_broadcast_are_dropped_too(spark, without_broadcasts):
+    log = spark.createDataFrame(map(record, [0, 1, 1, 70]), LOG_SCHEMA)
+    assert rows(each_once(log, census_with_repeats(log))) == list(map(record, [0, 1, 70]))
+
+
 def test_a_late_row_does_not_make_a_batch_read_the_whole_ledger(spark, tmp_path):
     state = StateStore(spark, str(tmp_path), [LEDGER])
     for hour in range(1, 6):

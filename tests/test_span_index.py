@@ -11,7 +11,7 @@ from logflow.__main__ import main
 from logflow.jobs import archiving, consuming, reading
 from logflow.jobs.common import BILLING_TOPICS
 from logflow.model import ADDRESS
-from logflow.sources import archive_files
+from logflow.sources import archive_files, parts
 from logflow.sources.archive_files import ArchiveFiles
 from logflow.sources.data_folder import read_table
 from logflow.sources.files import Location
@@ -135,6 +135,17 @@ def test_a_merge_that_dies_before_it_is_indexed_doubles_nothing(spark, tmp_path,
     assert rows(SpanIndex(spark, path).seek(starts, "low")) == log
 
 
+def test_a_folded_index_still_plans_every_file(rig, monkeypatch):
+    monkeypatch.setattr(parts, "FOLD_AT", 2)
+    index = rig.source().index
+    for offset in (7, 3):
+        add(rig, [offset])
+        index.update()
+    spans, live = index.read_since(set())
+    assert len(live) == 1
+    assert rows(spans.selectExpr("first_offset", "inline(words)")) == [(3, 0, 8), (7, 0, 128)]
+
+
 def test_an_update_retires_the_files_that_have_vanished(rig):
     expired = add(rig, [0, 1])
     add(rig, [2])

@@ -115,7 +115,8 @@ def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path,
     [part], path = earlier.parts.live(), earlier.parts.path
     shard_offset_store(spark, str(tmp_path), f"{tmp_path}/out", 2, AT_ONCE, store_dir=path)
     listed = spark.read.parquet(f"{tmp_path}/out/to_remove").select("path")
-    assert rows(listed) == [(f"{path}/{part}",)] and Path(path, part).exists()
+    assert rows(listed) == [(f"{path}/{kind}{part}",) for kind in ("", "_published/", "_retired/")]
+    assert Path(path, part).exists()
     assert open_store().expire() == [] and (tmp_path / "offset_commits.parquet").exists()
 
 
