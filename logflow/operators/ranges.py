@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
 from logflow.functions.bitmaps import stretch_of
-from logflow.functions.numbers import or_zero
+from logflow.functions.numbers import or_zero, sums
 from logflow.functions.offsets import offset_within, width
 from logflow.functions.payloads import payload_bytes
 from logflow.functions.times import utc_day
@@ -23,6 +23,8 @@ from logflow.plans.workspace import materialize
 
 # Records meet ranges in blocks of 2 ** 8 offsets.
 _BLOCK_BITS = 8
+# Ranges that may hold this share of the log's rows leave too little for a filter to drop.
+_WORTH_REDUCING = 0.5
 
 
 def word_blocks() -> list[Column]:
@@ -35,22 +37,28 @@ def records_in_ranges(log: DataFrame, ranges: DataFrame, *columns: Column | str)
 
     Ranges are first cut down to the stretches that hold records, then into blocks. The log joins on
     the block, so a hot partition spreads over all tasks and a record meets only nearby ranges.
-    Nearly all records that lie in no range are dropped before that shuffle.
+    Unless the ranges are wide enough to hold much of the log, nearly all records that lie in none
+    are dropped before that shuffle.
     """
     first, last = F.col("from_offset"), F.col("until_offset") - 1
     stretches = log.groupBy(*PARTITION, stretch_of("msg_offset").alias("_stretch")).agg(
-        F.min("msg_offset").alias("_lowest"), F.max("msg_offset").alias("_highest")
+        F.min("msg_offset").alias("_lowest"),
+        F.max("msg_offset").alias("_highest"),
+        F.count("*").alias("_rows"),
     )
+    stretches = materialize(stretches)
     filled = ranges.where(F.col("from_offset") < F.col("until_offset"))
     pieces = join_ranges(
         stretches, filled, PARTITION, F.col("_stretch"), stretch_of(first), stretch_of(last)
     )
     ends = F.greatest(first, "_lowest").alias("_low"), F.least(last, "_highest").alias("_high")
-    pieces = materialize(pieces.select(*ranges.columns, *ends).where("_low <= _high"))
+    pieces = pieces.select(*ranges.columns, *ends).where("_low <= _high")
+    if _share_at_most(stretches, filled) < _WORTH_REDUCING:
+        pieces = materialize(pieces)
+        log = near_intervals(log, pieces.select(*PARTITION, "_low", "_high"))
     blocks = pieces.select(
         *ranges.columns, F.explode(F.sequence(_block("_low"), _block("_high"))).alias("_block")
     )
-    log = near_intervals(log, pieces.select(*PARTITION, "_low", "_high"))
     # Copies of a record share its block, so the one shuffle serves both to drop them and to join.
     return (
         log.select(*ADDRESS, *columns, _block("msg_offset").alias("_block"))
@@ -190,5 +198,15 @@ def daily_ranges(log: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def _share_at_most(stretches: DataFrame, ranges: DataFrame) -> float:
+    """The share of the log's rows that the ranges have room for, partition by partition."""
+    room = F.col("until_offset").cast("double") - F.col("from_offset")
+    widths = ranges.select(*PARTITION, "from_offset", "until_offset").distinct()
+    both = widths.select(*PARTITION, room.alias("room")).unionByName(stretches, True)
+    totals = both.groupBy(*PARTITION).agg(*sums("room", "_rows"))
+    share = F.sum(F.least(or_zero("room"), "_rows")) / F.sum("_rows")
+    return totals.agg(share).first()[0] or 0.0
+
+
 def _block(offset: Column | str) -> Column:
     return F.shiftright(offset, _BLOCK_BITS)
