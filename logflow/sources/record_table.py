@@ -38,7 +38,7 @@ class RecordTable:
         files = SpanIndex(spark, path).files
         if files.is_single:
             raise ValueError(f"{path} is a single file, which cannot have an index")
-        example = files.scan().select(files.name()).first()
+        example = files.scan(with_paths=True).select(files.name()).first()
         folders = folder_columns(example.file) if example else ()
         if unknown := set(folders) - {*PARTITION, APPEND_DAY}:
             raise ValueError(f"{path} has folders by {sorted(unknown)}, which records do not tell")
