@@ -10,18 +10,18 @@ same for the right counts and for extensions to the left.
 The streams are cut by range into slices of even size, however many phrases start with one word.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.llm.batches import ship_library, starts_of
 from logflow.llm.phrase_counts import frequent_phrases
 from logflow.plans.joins import lookup
+from logflow.plans.ordered import numbered
 from logflow.plans.workspace import Scratch, materialize
 
 # A task holds about this many rows of a stream at once.
@@ -81,15 +81,12 @@ def top_collocations(scored: DataFrame, limit: int = 2000) -> DataFrame:
 
     They are ordered by score and then count, both falling, and then by the phrase's bytes.
     """
-    order = F.desc("score"), F.desc("a"), "phrase"
-    # Heats keep a language that has most of the phrases from being sorted in one task.
-    heats = 1 + math.isqrt(scored.count() // max(limit, 1))
-    heat = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(heats))).orderBy(*order)
-    final = Window.partitionBy("lang").orderBy(*order)
-    for window in (heat, final):
-        scored = scored.withColumn("rank", F.row_number().over(window))
-        scored = scored.where(F.col("rank") <= limit)
-    return scored.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    # Ranking by ranges keeps a language that has most of the phrases out of any single task.
+    falling = scored.withColumns({"_score": -F.col("score"), "_a": -F.col("a")})
+    ranked = numbered(falling, ["lang"], ["_score", "_a", "phrase"], "_before")
+    rank = (F.col("_before") + 1).alias("rank")
+    best = ranked.where(F.col("_before") < limit)
+    return best.select("lang", rank, "phrase", "a", "l", "r", "n", "score")
 
 
 def _lockstep(
