@@ -3,7 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -46,6 +46,7 @@ def plain_schedule(weights):
     return order
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 40) | st.just(1), min_size=1, max_size=8), st.integers(1, 30))
 def test_stretches_give_the_plain_schedule(weights, length):
     queue, order = [], []

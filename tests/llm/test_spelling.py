@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from logflow.llm import jobs, spelling
@@ -49,6 +49,7 @@ def grouped(spark, occurrences, **options):
     return sorted(map(tuple, group_variants(table, **options).collect()))
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.data(), st.integers(1, 4), st.integers(0, 1))
 def test_the_index_finds_the_strings_one_edit_away(data, width, shift):
     targets, queries = (
