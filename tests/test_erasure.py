@@ -74,3 +74,12 @@ def test_files_of_others_are_retired_and_listed_and_a_group_resumes_where_it_was
     assert file.exists() and rows(read_table(spark, data, "log_records")) == sorted(KEPT)
     rig.consumer().catch_up()
     assert rig.batches == [[5, 6]]
+
+
+def test_running_the_job_again_brings_nothing_back(spark, tmp_path):
+    add_file(tmp_path, "log_records", ERASED + KEPT)
+    first, second = (
+        rows(erase_deleted_keys(spark, str(tmp_path), f"{tmp_path}/out")) for _ in range(2)
+    )
+    assert first == second and sum(row[2] for row in first) == len(ERASED)
+    assert on_disk(RecordTable(spark, f"{tmp_path}/out/archive")) == sorted(KEPT)
