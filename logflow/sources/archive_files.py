@@ -9,13 +9,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from posixpath import dirname, join
+from posixpath import basename, dirname, join
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.sources.files import Location
+from logflow.sources.listing import folder_entries, tasks_can_list
 from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, empty_table
 
 # Each folder's modification time when its files were last looked at; None if that proves nothing.
@@ -28,6 +29,8 @@ _STAMPING_SCHEMES = ("file", "hdfs", "viewfs")
 # Changes that are this many milliseconds apart get different times there.
 _TICK_MS = 20
 _PATTERN_SIGN = re.compile(r"[][{}*?\\]")
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"(^|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,11 @@ class Listing:
     stamps: dict[str, int | None]
     unchanged: list[str]
 
+    @property
+    def changed(self) -> list[str]:
+        """The folders that had to be listed."""
+        return sorted(self.stamps.keys() - set(self.unchanged))
+
 
 class ArchiveFiles:
     """A Parquet file, or a folder of them with subfolders such as ``topic=a``."""
@@ -49,9 +57,16 @@ class ArchiveFiles:
         self._base = dirname(self._path) if self.is_single else self._path
         self.root = Location(spark, self._base)
         self.has_stamps = self._base.partition(":")[0] in _STAMPING_SCHEMES
+        self.tasks_can_list = tasks_can_list(spark, self._base)
+
+    def changes(
+        self, stamps: Stamps, folders: Sequence[str] = EVERYWHERE, known: DataFrame | None = None
+    ) -> Listing:
+        """Walk some folders and those below them, listing only the ones without a valid stamp.
 
-    def changes(self, stamps: Stamps, folders: Sequence[str] = EVERYWHERE) -> Listing:
-        """Walk some folders and those below them, listing only the ones without a valid stamp."""
+        With a table of each ``known`` file, the executors do the listing, a level of folders at a
+        time, and only the other names reach the driver.
+        """
         if self.is_single:
             return Listing([self._path.rpartition("/")[2]], {}, [])
         below = defaultdict(list)
@@ -60,20 +75,27 @@ class ArchiveFiles:
         listing = Listing([], {}, [])
         pending = [folder for folder in folders if (self.root / folder).exists()]
         while pending:
-            folder = pending.pop()
-            stamp = listing.stamps[folder] = self.stamp(folder)
-            if stamp is not None and stamp == stamps.get(folder):
-                listing.unchanged.append(folder)
-                pending += below[folder]
-                continue
-            for name in filter(_is_visible, (self.root / folder).children()):
-                inside = join(folder, name)
-                if _is_named_like_a_file(name) or (self.root / inside).is_file():
-                    listing.files.append(inside)
-                elif "=" in name:
-                    pending.append(inside)
+            level, pending, changed = pending, [], []
+            for folder in level:
+                stamp = listing.stamps[folder] = self.stamp(folder)
+                if stamp is not None and stamp == stamps.get(folder):
+                    listing.unchanged.append(folder)
+                    pending += below[folder]
+                else:
+                    changed.append(folder)
+            found = self._list(changed) if known is None else self._list_unknown(changed, known)
+            for name, is_folder in found:
+                if not is_folder:
+                    listing.files.append(name)
+                elif "=" in basename(name):
+                    pending.append(name)
         return listing
 
+    def entries(self, folders: Sequence[str]) -> DataFrame:
+        """Each visible ``file`` in some folders and whether it ``is_folder``, listed by tasks."""
+        found = folder_entries(self._spark, self._base, folders)
+        return found.where(~F.col("file").rlike(_HIDDEN.pattern))
+
     def stamp(self, folder: str) -> int | None:
         """A number that changes with every file that comes or goes after this call, or None.
 
@@ -126,6 +148,15 @@ class ArchiveFiles:
                     break
                 present.add(place)
 
+    def _list(self, folders: Sequence[str]) -> Iterator[tuple[str, bool]]:
+        for folder in folders:
+            for child in (self.root / folder).children():
+                if not _HIDDEN.search(name := join(folder, child)):
+                    yield name, not (_is_named_like_a_file(child) or (self.root / name).is_file())
+
+    def _list_unknown(self, folders: Sequence[str], known: DataFrame) -> list[tuple[str, bool]]:
+        return self.entries(folders).join(known, "file", "left_anti").collect() if folders else []
+
 
 def folder_columns(name: str) -> tuple[str, ...]:
     """The columns by whose values the folders above a file are named."""
@@ -144,11 +175,5 @@ def _log_rows(scan: DataFrame, with_paths: bool) -> DataFrame:
     return rows if scan.columns[0] == "topic" else rows.fillna("", ["topic"])
 
 
-def _is_visible(name: str) -> bool:
-    """Whether Spark's readers would look at this name."""
-    hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
-    return not hidden and not name.endswith("._COPYING_")
-
-
 def _is_named_like_a_file(name: str) -> bool:
     return name.endswith(".parquet") and "=" not in name

@@ -5,8 +5,9 @@ batches come from the index alone, and only the names of the files to read reach
 
 A file that the index does not list is always read, so an index that is missing or behind costs time
 but never a record. To find such files without listing the archive, the index notes when each folder
-last changed. A listed file must not change; if one is removed, reads that need it fail until the
-next ``update``.
+last changed. In a large archive the executors list the changed folders and take the indexed names
+out. A listed file must not change; if one is removed, reads that need it fail until the next
+``update``.
 """
 
 import json
@@ -37,6 +38,11 @@ SPANS_SCHEMA = (
 )
 EXTENT = ("first_offset", "last_offset")
 
+# Up to this many indexed files, the driver lists changed folders itself, which saves a Spark job.
+DRIVER_LISTING_FILES = "spark.logflow.driverListingFiles"
+DEFAULT_DRIVER_LISTING_FILES = 10_000
+FILES_PER_STEP = 10_000
+
 # A consumer plans a whole backlog from the parts that it has listed, so folded ones stay for long.
 _GRACE = timedelta(days=1)
 _TABLE = "rows"
@@ -92,7 +98,7 @@ class SpanIndex:
         stamps, (seen, found) = dict(self._stamps()), self._last_look
         for folder, stamp in seen.items():
             stamps[folder] = max(stamp or 0, stamps.get(folder) or 0) or None
-        listing = self.files.changes(stamps, self._arrivals if self.exists() else EVERYWHERE)
+        listing = self._changes(stamps, self._arrivals if self.exists() else EVERYWHERE)
         unchanged = set(listing.unchanged)
         names = {*listing.files, *(name for name in found if dirname(name) in unchanged)}
         new = self._lacking(sorted(names - taken))
@@ -146,17 +152,25 @@ class SpanIndex:
         met = join_ranges(spans, ranges, PARTITION, *ends)
         return names_in(met.where((F.col("last_offset") >= low) & (F.col("first_offset") < high)))
 
-    def update(self) -> None:
-        """Add the files not listed yet, reading only their offsets, and retire vanished ones."""
+    def update(self, files_per_step: int = FILES_PER_STEP) -> None:
+        """Add the files not listed yet, reading only their offsets, and retire vanished ones.
+
+        Each step is published on its own, so an update that stops midway loses at most one.
+        """
+        if files_per_step < 1:
+            raise ValueError("files_per_step must be positive")
         if self.files.is_single:
             raise ValueError(f"{self._archive} is a single file, which cannot have an index")
         (self._home / "stamps").make_folder()
-        listing = self.files.changes(self._stamps())
+        listing = self._changes(self._stamps())
         if self.exists() and (gone := self._vanished(listing)):
             self.retire(gone)
-        rows = self.files.read(self._lacking(listing.files), with_paths=True)
-        self._publish(spans_of(rows, self.files))
-        self._note(listing.stamps)
+        new = sorted(self._lacking(listing.files))
+        # Even without new files there is a part, which marks the index as up to date.
+        for first in range(0, max(len(new), 1), files_per_step):
+            rows = self.files.read(new[first : first + files_per_step], with_paths=True)
+            self._publish(spans_of(rows, self.files))
+        self._note(listing.stamps, max(self._file_count() + len(new), len(listing.files)))
 
     def is_behind(self) -> bool:
         """Whether the archive may have files that the index lacks, as far as is cheaply known.
@@ -167,7 +181,10 @@ class SpanIndex:
             return self.files.root.exists()
         if max(self._loads(), default=0) > max(map(number_of, parts)):
             return True
-        return self.files.has_stamps and bool(self.files.changes(self._stamps()).files)
+        if not self.files.has_stamps:
+            return False
+        listing = self._changes(self._stamps())
+        return bool(listing.changed if self._lists_in_tasks() else listing.files)
 
     def abandoned_loads(self) -> list[str]:
         """The folders that appends which stopped midway have left. They may hold records."""
@@ -190,7 +207,7 @@ class SpanIndex:
         self.files.move_in(staged.root, names)
         stamps |= dict.fromkeys(touched) | {folder: self.files.stamp(folder) for folder in known}
         self._publish(staged.root / "spans")
-        self._note(stamps)
+        self._note(stamps, self._file_count() + len(names))
         staged.root.remove()
         return names
 
@@ -206,6 +223,15 @@ class SpanIndex:
     def _all_spans(self, parts: Sequence[str]) -> DataFrame:
         return self._spans.read(parts, _TABLE, SPANS_SCHEMA)
 
+    def _lists_in_tasks(self) -> bool:
+        most = int(self._spark.conf.get(DRIVER_LISTING_FILES, str(DEFAULT_DRIVER_LISTING_FILES)))
+        return self.files.tasks_can_list and self._file_count() > most
+
+    def _changes(self, stamps: Stamps, folders: Sequence[str] = EVERYWHERE) -> Listing:
+        """A listing with at least the new files; if tasks made it, without the indexed ones."""
+        known = self._all_spans(self._parts()).select("file") if self._lists_in_tasks() else None
+        return self.files.changes(stamps, folders, known)
+
     def _lacking(self, names: list[str]) -> list[str]:
         if not names or not (parts := self._parts()):
             return names
@@ -231,13 +257,17 @@ class SpanIndex:
         self._spans.sweep(_GRACE)
 
     def _vanished(self, listing: Listing) -> list[str]:
+        if self._lists_in_tasks():
+            present = self.files.entries(listing.changed)
+        else:
+            present = self.files.table_of(listing.files)
         missed = (
             self.read()
             .select("file")
             .distinct()
             .withColumn("folder", F.regexp_replace("file", "/?[^/]*$", ""))
             .join(self.files.table_of(listing.unchanged, "folder"), "folder", "left_anti")
-            .join(self.files.table_of(listing.files), "file", "left_anti")
+            .join(present, "file", "left_anti")
         )
         return [name for name in names_in(missed) if not (self.files.root / name).exists()]
 
@@ -249,14 +279,21 @@ class SpanIndex:
         return stamps.get(folder) is not None and stamps[folder] == self.files.stamp(folder)
 
     def _stamps(self) -> Stamps:
+        return self._newest_note().get("stamps", {})
+
+    def _file_count(self) -> int:
+        """About how many files have been indexed. It decides only who lists the folders."""
+        return self._newest_note().get("files", 0)
+
+    def _newest_note(self) -> dict:
         notes = (self._home / "stamps").children() if self.exists() else []
         newest = max((name for name in notes if name.endswith(".json")), default=None)
         content = newest and (self._home / f"stamps/{newest}").read()
         return json.loads(content or b"{}")
 
-    def _note(self, stamps: Stamps) -> None:
+    def _note(self, stamps: Stamps, files: int) -> None:
         note = self._home / f"stamps/{self._next_number()}.json"
-        note.write(json.dumps(stamps).encode())
+        note.write(json.dumps({"files": files, "stamps": stamps}).encode())
         if self._own_stamps is not None:
             self._own_stamps.remove()
         self._own_stamps = note
