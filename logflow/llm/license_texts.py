@@ -17,6 +17,9 @@ def _any(name: str, least: int, most: int) -> str:
 
 _LICENSE = _one_of("license", "licence")
 _VERSION_NUMBER = _one_of("1.0", "2.0", "2.5", "3.0", "4.0")
+_WORK = _one_of("Software", "Materials")
+# Curly quotes lie beyond ASCII, and so belong to the words that they touch.
+_AS_IS = _one_of("AS IS", "“AS IS”")
 
 # The shortest phrases that name a license beyond doubt.
 KEY_PHRASES = (
@@ -31,7 +34,13 @@ limitation the rights to use, copy, modify, merge, publish, distribute, sublicen
 copies of the {_any("work", 1, 2)}, and to permit persons to whom the {_any("work", 2, 3)} furnished
 to do so, subject to the following conditions: The above copyright notice and this permission notice
 {_optional("(including the next paragraph)")} shall be included in all copies or substantial
-portions of the {_one_of("Software", "Materials")}"""
+portions of the {_WORK}. THE {_one_of("SOFTWARE IS", "MATERIALS ARE")} PROVIDED {_AS_IS}, WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+{_one_of("NONINFRINGEMENT", "NON-INFRINGEMENT")}. IN NO EVENT SHALL {_any("holder", 1, 12)} BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE {_WORK} OR THE USE OR OTHER DEALINGS IN
+THE {_WORK}."""
 
 _MIT_NOTICE = f"""{_one_of("Licensed", "Released", "Distributed")} under {_optional("the terms of")}
 {_optional("the")} MIT {_LICENSE}"""
@@ -51,6 +60,16 @@ _BSD_ENDORSEMENT = f"""{_any("bullet", 0, 1)} Neither the name of {_any("holder"
 names of its contributors may be used to endorse or promote products derived from this software
 without specific prior written permission."""
 
+_BSD_DISCLAIMER = f"""THIS SOFTWARE IS PROVIDED BY {_any("holder", 1, 12)} {_AS_IS} AND ANY
+{_one_of("EXPRESS", "EXPRESSED")} OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+{_any("holder", 1, 12)} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE = f"""Licensed {_optional("to" + _any("holder", 1, 20))} under the Apache {_LICENSE},
 {_optional("Version")} 2.0
 {_optional('(the "License"); you may not use this file except in compliance with the License.')}"""
@@ -78,8 +97,8 @@ TEMPLATES = (
     Template("mit", "mit", _MIT),
     Template("mit-notice", "mit", _MIT_NOTICE),
     Template("isc", "isc", _ISC),
-    Template("bsd-2", "bsd-2", f"{_BSD_CLAUSES} THIS SOFTWARE IS PROVIDED BY"),
-    Template("bsd-3", "bsd-3", _BSD_CLAUSES + _BSD_ENDORSEMENT),
+    Template("bsd-2", "bsd-2", f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"),
+    Template("bsd-3", "bsd-3", f"{_BSD_CLAUSES} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     Template("apache-2", "apache-2", _APACHE),
     Template(
         "mpl-2", "mpl-2", f"Mozilla Public {_LICENSE}{_optional(_one_of('v', 'version'))} 2.0"

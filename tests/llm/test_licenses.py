@@ -20,7 +20,30 @@ the Software without restriction, including without limitation the rights to use
 merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
 whom the Software is furnished to do so, subject to the following conditions:
  * The above copyright notice and this permission notice shall be included in all copies or
- * substantial portions of the Software."""
+ * substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution. {}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
+permission."""
 
 # Pairs of markup and the regular expression for the same words, each followed by a space.
 REGIONS = st.recursive(
@@ -93,6 +116,16 @@ def test_mandatory_wording_must_match_exactly(spark):
     assert dict(scanned.select("text", labels_of(F.col("matches"))).collect()) == cases
 
 
+def test_a_license_text_needs_its_whole_disclaimer(spark):
+    texts, cases = {"mit": MIT, "bsd-2": BSD.format(""), "bsd-3": BSD.format(THIRD_CLAUSE)}, {}
+    for label, text in texts.items():
+        cases[text] = cases[text.replace('"AS IS"', "“AS IS”")] = [label]
+        # These two are cut short and altered for the test.
+        cases[text.partition("IN NO EVENT")[0]] = cases[text.replace("NO EVENT", "ANY EVENT")] = []
+    scanned = scan_licenses(documents(spark, list(cases)))
+    assert dict(scanned.select("text", labels_of(F.col("matches"))).collect()) == cases
+
+
 def test_optional_wording_raises_completeness(spark):
     template = Template("t", "x", "a b <<beginOptional>> c d <<endOptional>>")
     scanned = scan_licenses(documents(spark, ["a b c, a b c d"]), [template])
