@@ -12,7 +12,7 @@ n-grams once, so that frequent words make no hot key, and no table is broadcast
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,11 @@ class Corpus:
 
     blocks: DataFrame
 
+    @cached_property
+    def load(self) -> int:
+        """How many shards its tokens would fill."""
+        return -(-(self.blocks.agg(F.sum("tokens")).first()[0] or 0) // _TOKENS_PER_SHARD)
+
 
 @dataclass(frozen=True)
 class Discounts:
@@ -134,43 +139,44 @@ def tokenize_corpus(
     return Corpus(materialize(blocks.withColumn("block", F.monotonically_increasing_id())))
 
 
-def train_katz(corpus: Corpus, order: int = 2) -> KatzModel:
+def train_katz(corpus: Corpus, order: int = 2, fan_out: int = shards.FAN_OUT) -> KatzModel:
     """Count all n-grams up to ``order`` in the training rows, and normalise their contexts.
 
-    Without training rows the model is empty and gives every text the probability 1.
+    Without training rows the model is empty and gives every text the probability 1. A block sends
+    its n-grams to at most ``fan_out`` tasks; that changes only the plan.
     """
     if order < 1:
         raise ValueError("order must be positive")
     blocks, spark = corpus.blocks, corpus.blocks.sparkSession
-    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    shard_count = max(spark.sparkContext.defaultParallelism, -(-tokens // _TOKENS_PER_SHARD))
+    shard_count = max(spark.sparkContext.defaultParallelism, corpus.load)
+    hop = shards.Hop.first(shard_count, corpus.load, fan_out)
     with Scratch(spark):
-        own_counts = blocks.mapInArrow(partial(_count, order, shard_count), shards.SLICES)
-        counts = materialize(shards.add_up(own_counts, np.int64))
+        own_counts = blocks.mapInArrow(partial(_count, order, hop), shards.SLICES)
+        counts = materialize(shards.add_up(own_counts, hop, np.int64))
         discounts = _discounts(counts, order)
-        seen = materialize(_look_up(blocks, counts, order, shard_count, np.int64(0)))
+        seen = materialize(_look_up(blocks, counts, order, hop, np.int64(0)))
         masses = shards.with_answers(
-            blocks, seen, partial(_context_masses, discounts, shard_count), shards.SLICES
+            blocks, seen, partial(_context_masses, discounts, hop), shards.SLICES
         )
-        backoffs = materialize(shards.add_up(masses, np.float64, _backoff_weights))
+        backoffs = materialize(shards.add_up(masses, hop, np.float64, _backoff_weights))
     return KatzModel(order, shard_count, discounts, counts, backoffs, corpus, seen)
 
 
-def score_corpus(model: KatzModel, corpus: Corpus, additive: float = 0.1) -> DataFrame:
+def score_corpus(
+    model: KatzModel, corpus: Corpus, additive: float = 0.1, fan_out: int = shards.FAN_OUT
+) -> DataFrame:
     """The probability of every document, whether the model has learnt from it or not.
 
     The result has ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``log10_probability`` and ``perplexity``. For comparison, ``unigram_log10_probability`` is that
     of single words whose counts are raised by ``additive``, with one count for all unseen words.
     """
-    blocks = corpus.blocks
+    blocks, hop = corpus.blocks, shards.Hop.first(model.shard_count, corpus.load, fan_out)
     with Scratch(blocks.sparkSession):
         counts = model.corpus_counts
         if corpus is not model.corpus:
-            counts = _look_up(blocks, model.counts, model.order, model.shard_count, np.int64(0))
-        weights = _look_up(
-            blocks, model.backoffs, model.order - 1, model.shard_count, np.float64(1)
-        )
+            counts = _look_up(blocks, model.counts, model.order, hop, np.int64(0))
+        weights = _look_up(blocks, model.backoffs, model.order - 1, hop, np.float64(1))
         # Backoff weights are told from counts by the sign of their order.
         answers = counts.union(weights.withColumn("part", -F.col("part")))
         scores = shards.with_answers(
@@ -253,24 +259,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _count(order: int, shard_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _count(order: int, hop: shards.Hop, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for block in _blocks(batches):
         for n, distinct, index in block.ngrams(order):
             counts = np.bincount(index[block.learns], minlength=len(distinct) + 1)[:-1]
-            yield shards.deal(
-                block.number, n, shard_count, distinct[counts > 0], counts[counts > 0]
-            )
+            yield shards.deal(block.number, n, hop, distinct[counts > 0], counts[counts > 0])
 
 
 def _look_up(
-    blocks: DataFrame, table: DataFrame, order: int, shard_count: int, default: np.generic
+    blocks: DataFrame, table: DataFrame, order: int, hop: shards.Hop, default: np.generic
 ) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             for n, distinct, _ in block.ngrams(order):
-                yield shards.deal(block.number, n, shard_count, distinct)
+                yield shards.deal(block.number, n, hop, distinct)
 
-    return shards.answer(blocks.mapInArrow(ask, shards.SLICES), table, default)
+    return shards.answer(blocks.mapInArrow(ask, shards.SLICES), hop, table, default)
 
 
 def _discounts(counts: DataFrame, order: int) -> Discounts:
@@ -308,7 +312,7 @@ def _probability(n: int, discounts: Discounts, counts: dict, weights: dict) -> n
 
 
 def _context_masses(
-    discounts: Discounts, shard_count: int, row: pa.Table, answers: pa.Table
+    discounts: Discounts, hop: shards.Hop, row: pa.Table, answers: pa.Table
 ) -> pa.Table:
     """A block's share of what each context frees, and of what its successors have one order lower.
 
@@ -326,7 +330,7 @@ def _context_masses(
             lower = (suffix - discounts.freed(n - 1, suffix)) / suffix_context
             sums = np.column_stack([np.bincount(context, mass / own) for mass in (freed, lower)])
             used = np.flatnonzero(sums[:, 0])
-            dealt.append(shards.deal(block.number, n - 1, shard_count, contexts[used], sums[used]))
+            dealt.append(shards.deal(block.number, n - 1, hop, contexts[used], sums[used]))
         shorter = distinct, index
     return pa.Table.from_batches(dealt, shards.SLICE_SCHEMA)
 

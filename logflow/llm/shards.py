@@ -3,14 +3,26 @@
 A row per n-gram would make a shuffle several times as large as its text. Here a block of documents
 sends each shard one compressed slice of its sorted keys. Shards are ranges of keys, so that their
 answers, put in shard order, line up with the block's keys again and need not repeat them.
+
+Blocks and shards both grow with the corpus, so a slice for every pair would grow with its square.
+With many shards, a block therefore cuts its keys into a few wide ranges only. A relay merges one
+range of a bundle of blocks, keeping each key once, and cuts that finer for the next hop. Answers
+come back the same way. On every hop a task so holds about as many keys as one block has.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+# The most slices that a block or relay sends. More would hold under a thousand keys each.
+FAN_OUT = 1024
 
 SLICES = "block long, part int, shard int, keys binary, values binary"
 SLICE_SCHEMA = pa.schema(
@@ -22,6 +34,44 @@ SLICE_SCHEMA = pa.schema(
         "values": pa.binary(),
     }
 )
+_RELAY = ("part", "shard", "bundle")
+
+
+@dataclass(frozen=True)
+class Hop:
+    """A step on the way of ``load`` blocks' worth of keys to ``shards`` shards.
+
+    Each of its slices is for ``width`` neighbouring shards, and the next hop cuts it into ``fan``.
+    """
+
+    shards: int
+    load: int
+    fan: int
+    width: int
+
+    @classmethod
+    def first(cls, shards: int, load: int, fan_out: int = FAN_OUT) -> "Hop":
+        """The start of the shortest way on which no sender makes more than ``fan_out`` slices."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        hops = next(n for n in count(1) if fan_out**n >= shards)
+        fan = next(n for n in count(1) if n**hops >= shards)
+        return cls(shards, max(load, 1), fan, fan ** (hops - 1))
+
+    @property
+    def is_last(self) -> bool:
+        """Whether the slices are for single shards."""
+        return self.width == 1
+
+    @property
+    def bundles(self) -> int:
+        """How many tasks share the slices of one range."""
+        ranges = -(-self.shards // self.width)
+        return -(-self.load // ranges)
+
+    def following(self) -> "Hop":
+        """The hop from this one's relays on."""
+        return replace(self, width=self.width // self.fan)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -37,11 +87,11 @@ def unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
 
 
 def deal(
-    block: int, part: int, shard_count: int, keys: np.ndarray, values: np.ndarray | None = None
+    block: int, part: int, hop: Hop, keys: np.ndarray, values: np.ndarray | None = None
 ) -> pa.RecordBatch:
     """Cut a block's sorted ``keys`` for one ``part`` of a table, and their values, into slices."""
-    shard_of_key = (keys >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)
-    shards, firsts = np.unique(shard_of_key, return_index=True)
+    shard_of_key = (keys >> np.uint64(32)) * np.uint64(hop.shards) >> np.uint64(32)
+    shards, firsts = np.unique(shard_of_key // np.uint64(hop.width), return_index=True)
     cuts = list(map(slice, firsts, [*firsts[1:], len(keys)]))
     return pa.record_batch(
         [
@@ -56,41 +106,59 @@ def deal(
 
 
 def add_up(
-    slices: DataFrame, kind: type, finish: Callable[[np.ndarray], np.ndarray] | None = None
+    slices: DataFrame,
+    hop: Hop,
+    kind: type,
+    finish: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """A table with a row per part and shard: each key with its sum, or that sum's ``finish``."""
+    """A table with a row per part and shard: each key with its sum, or that sum's ``finish``.
+
+    The slices were dealt for ``hop``, which should have a shard for each block of its load.
+    """
+
+    def relay(rows: pa.Table) -> pa.Table:
+        return _pass_on(rows, hop, *_sums(rows, kind))
 
     def add_shard(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_keys(packed) for packed in rows["keys"]])
-        values = np.concatenate([unpack(packed, kind) for packed in rows["values"]])
-        order = np.argsort(keys)
-        keys = keys[order]
-        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        sums = np.add.reduceat(values.reshape(len(keys), -1)[order], firsts)
-        summed = [[_pack_keys(keys[firsts])], [pack(finish(sums) if finish else sums)]]
+        keys, sums = _sums(rows, kind)
+        summed = [[_pack_keys(keys)], [pack(finish(sums) if finish else sums)]]
         return pa.table([[None], rows["part"][:1], rows["shard"][:1], *summed], schema=SLICE_SCHEMA)
 
-    return slices.groupBy("part", "shard").applyInArrow(add_shard, SLICES)
+    if hop.is_last:
+        return slices.groupBy("part", "shard").applyInArrow(add_shard, SLICES)
+    return add_up(_bundled(slices, hop).applyInArrow(relay, SLICES), hop.following(), kind, finish)
+
+
+def answer(questions: DataFrame, hop: Hop, table: DataFrame, default: np.generic) -> DataFrame:
+    """For each slice of ``questions``, dealt for ``hop``, its keys' values in a table of sums.
+
+    Where many blocks ask a small table, each shard is repeated for as many bundles of them.
+    """
+    reply = partial(_reply, default=default)
 
+    def from_table(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(stored):
+            return reply(asked, np.zeros(1, np.uint64), np.array([default]))
+        values = unpack(stored["values"][0], type(default))
+        return reply(asked, _all_keys(stored), values)
 
-def answer(questions: DataFrame, table: DataFrame, default: np.generic) -> DataFrame:
-    """For each slice of ``questions``, its keys' values in a table made by ``add_up``."""
+    def relay(asked: pa.Table) -> pa.Table:
+        return _pass_on(asked, hop, _distinct_keys(asked))
 
-    def answer_shard(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        keys, values = np.zeros(1, np.uint64), np.array([default])
-        if len(stored):
-            keys = _unpack_keys(stored["keys"][0])
-            values = unpack(stored["values"][0], type(default))
-        found = []
-        for packed in asked["keys"]:
-            wanted = _unpack_keys(packed)
-            places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found.append(pack(np.where(keys[places] == wanted, values[places], default)))
-        columns = [asked["block"], asked["part"], asked["shard"], [None] * len(found), found]
-        return pa.table(columns, schema=SLICE_SCHEMA)
+    def from_relay(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        values = gather(answered, asked["part"][0].as_py(), type(default))
+        return reply(asked, _distinct_keys(asked), values)
 
-    by_shard = questions.groupBy("part", "shard").cogroup(_renewed(table).groupBy("part", "shard"))
-    return by_shard.applyInArrow(answer_shard, SLICES)
+    if hop.is_last:
+        known = table.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(hop.bundles - 1))))
+    else:
+        merged = _bundled(questions, hop).applyInArrow(relay, SLICES)
+        origin = {"bundle": F.col("block"), "shard": F.floor(F.col("shard") / hop.fan)}
+        known = answer(merged, hop.following(), table, default).withColumns(
+            {name: number.cast("int") for name, number in origin.items()}
+        )
+    both = _bundled(questions, hop).cogroup(_renewed(known).groupBy(*_RELAY))
+    return both.applyInArrow(from_table if hop.is_last else from_relay, SLICES)
 
 
 def with_answers(
@@ -110,6 +178,51 @@ def gather(answers: pa.Table, part: int, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(unpack(packed, kind) for packed in own["values"])])
 
 
+def _bundled(slices: DataFrame, hop: Hop) -> GroupedData:
+    bundle = F.pmod(F.xxhash64("block"), F.lit(hop.bundles)).cast("int")
+    return _renewed(slices).withColumn("bundle", bundle).groupBy(*_RELAY)
+
+
+def _pass_on(
+    rows: pa.Table, hop: Hop, keys: np.ndarray, values: np.ndarray | None = None
+) -> pa.Table:
+    """A relay's slices for the next hop, on which its bundle stands in for a block."""
+    bundle, part = rows["bundle"][0].as_py(), rows["part"][0].as_py()
+    return pa.Table.from_batches([deal(bundle, part, hop.following(), keys, values)])
+
+
+def _sums(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    keys = _all_keys(rows)
+    values = np.concatenate([unpack(packed, kind) for packed in rows["values"]])
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = _run_starts(keys)
+    return keys[firsts], np.add.reduceat(values.reshape(len(keys), -1)[order], firsts)
+
+
+def _reply(asked: pa.Table, keys: np.ndarray, values: np.ndarray, default: np.generic) -> pa.Table:
+    found = []
+    for packed in asked["keys"]:
+        wanted = _unpack_keys(packed)
+        places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found.append(pack(np.where(keys[places] == wanted, values[places], default)))
+    columns = [asked["block"], asked["part"], asked["shard"], [None] * len(found), found]
+    return pa.table(columns, schema=SLICE_SCHEMA)
+
+
+def _all_keys(rows: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack_keys(packed) for packed in rows["keys"]])
+
+
+def _distinct_keys(rows: pa.Table) -> np.ndarray:
+    keys = np.sort(_all_keys(rows))
+    return keys[_run_starts(keys)]
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
 def _renewed(rows: DataFrame) -> DataFrame:
     """The same rows under new column identities, as the two sides of a cogroup need them."""
     return rows.toDF(*rows.columns)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logflow.llm import jobs
+from logflow.llm import jobs, katz
 from logflow.llm.katz import (
     RESERVE,
     KatzModel,
@@ -96,6 +96,16 @@ def test_scores_match_the_textbook_model(spark, order):
         assert row.unigram_log10_probability == pytest.approx(unigram)
 
 
+def test_scores_are_the_same_through_relays_and_for_a_larger_corpus(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_TOKENS_PER_SHARD", 100)
+    learnt, others = sample_texts(4, 60), sample_texts(5, 200)
+    model = train_katz(tokenize_corpus(documents(spark, learnt, partitions=6)), 3, fan_out=4)
+    corpus = tokenize_corpus(documents(spark, others, partitions=8))
+    scores = sorted(score_corpus(model, corpus, fan_out=4).collect())
+    expected = list(map(TextbookKatz(learnt, 3).log10, others))
+    assert [row.log10_probability for row in scores] == pytest.approx(expected)
+
+
 def test_the_textbook_models_contexts_are_normalised():
     textbook = TextbookKatz(sample_texts(2, 60), 3)
     words = list(textbook.after[()])
