@@ -70,6 +70,19 @@ def below_positions(gaps: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.withColumns(cut).drop("from_offset")
 
 
+def is_beyond(horizon: int, position: str) -> Column:
+    """Whether all of a gap lies more than ``horizon`` offsets below a position."""
+    lowest_awaited = F.try_subtract(position, F.lit(horizon))
+    return F.coalesce(F.col("unseen_until") <= lowest_awaited, F.lit(False))
+
+
+def abandoned_gaps(gaps: DataFrame, positions: DataFrame, horizon: int) -> DataFrame:
+    """The gaps beyond the horizon, each as the empty gap that replaces it."""
+    placed = lookup(gaps, positions.select(*PARTITION, "from_offset"), PARTITION)
+    beyond = placed.where(is_beyond(horizon, "from_offset"))
+    return beyond.withColumn("unseen_until", F.col("unseen_from")).select(*GAP)
+
+
 def latest_changes(*changes: DataFrame) -> DataFrame:
     """One row for each start of a gap, from the last of the tables that has it."""
     turns = [change.select(*GAP, F.lit(turn).alias("turn")) for turn, change in enumerate(changes)]

@@ -89,6 +89,7 @@ class Consumer:
 
     Such a late record is delivered if it comes within the run. With ``late_records`` the offsets
     that were passed over are saved with the position, and later runs with it deliver them too.
+    They are awaited for ever, or until they lie more than ``late_offsets`` below the position.
     """
 
     def __init__(
@@ -104,12 +105,15 @@ class Consumer:
         batch_limit: int | None = None,
         in_order: bool = False,
         late_records: bool = False,
+        late_offsets: int | None = None,
         announce: Callable[[int, DataFrame], None] | None = None,
     ):
         if batch_limit is not None and batch_limit < 1:
             raise ValueError("the batch limit must be positive")
         if in_order and batch_limit is None:
             raise ValueError("ordered delivery needs a batch limit, which bounds what a task sorts")
+        if late_offsets is not None and (late_offsets < 1 or not late_records):
+            raise ValueError("late_offsets must be positive, and needs late_records")
         self._spark = starts.sparkSession
         self._source, self._store, self._scope = source, store, scope
         self._handler, self._mapper, self._announce = handler, mapper, announce
@@ -120,7 +124,7 @@ class Consumer:
         self.starts = write_table(starts, f"{self.run_dir}/starts")
         self._positions = self.starts.select(*PARTITION, F.col("start_offset").alias("from_offset"))
         self._memory = (
-            SavedGaps(store, scope)
+            SavedGaps(store, scope, late_offsets)
             if late_records
             else RunLedger(self._spark, f"{self.run_dir}/seen", store.grace)
         )

@@ -4,7 +4,9 @@
 each partition's ``from_offset``, and offsets come as bitmap words.
 """
 
+import logging
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ from logflow.sources.offset_store import OffsetStore
 from logflow.sources.state import StateStore
 from logflow.streaming.ledger import LEDGER, unseen
 
+logger = logging.getLogger(__name__)
+
+# Gaps beyond the horizon are closed with a run's first save, and then once in this many.
+SAVES_PER_REVIEW = 100
+
 _WORD = [*PARTITION, "word"]
 
 
@@ -66,17 +73,26 @@ class SavedGaps:
 
     A save adds only the gaps that its batch opened or narrowed, and the older gaps are read only
     for a batch that has records below its positions.
+
+    Most gaps of a compacted topic never fill. With a ``horizon``, a gap is given up some time after
+    all of it lies more than that many offsets below the position. That bounds both the gaps kept
+    and how far back a restart reads.
     """
 
     is_empty = False
 
-    def __init__(self, store: OffsetStore, scope: Scope):
-        self._store, self._scope = store, scope
+    def __init__(self, store: OffsetStore, scope: Scope, horizon: int | None = None):
+        self._store, self._scope, self._horizon = store, scope, horizon
+        self._saves = count()
         self._may_be_rewound = True
 
     def reading_starts(self, starts: DataFrame) -> DataFrame:
         ends = F.min("unseen_from").alias("lowest"), F.max("unseen_until").alias("highest")
-        hulls = self._saved().groupBy(*PARTITION).agg(*ends)
+        saved = self._saved()
+        if self._horizon is not None:
+            saved = lookup(saved, starts.select(*PARTITION, "start_offset"), PARTITION)
+            saved = saved.where(~gaps.is_beyond(self._horizon, "start_offset"))
+        hulls = saved.groupBy(*PARTITION).agg(*ends)
         lowered = starts.join(hulls, PARTITION, "left").withColumns(
             {
                 "start_offset": F.least("start_offset", "lowest"),
@@ -106,17 +122,27 @@ class SavedGaps:
     def note(self, census: DataFrame, positions: DataFrame) -> DataFrame:
         """The changes to the gaps, which are to be saved with the batch's offsets."""
         behind, ahead = gaps.beside_positions(_merged(census), positions)
-        opened = gaps.opened_gaps(ahead)
+        opened, abandoned = gaps.opened_gaps(ahead), self._review(positions)
         if not self._may_be_rewound and behind.isEmpty():
-            return opened
+            return gaps.latest_changes(*abandoned, opened) if abandoned else opened
         self._may_be_rewound = False
         saved = gaps.below_positions(self._saved(), positions)
         narrowed = gaps.narrowed_gaps(gaps.in_gaps(behind, saved))
-        return gaps.latest_changes(saved.where("cut"), narrowed, opened)
+        return gaps.latest_changes(*abandoned, saved.where("cut"), narrowed, opened)
 
     def tidy_up(self) -> None:
         """The store tidies up after each save."""
 
+    def _review(self, positions: DataFrame) -> list[DataFrame]:
+        """A table of the gaps to give up with this save, if it is their turn and there are any."""
+        if self._horizon is None or next(self._saves) % SAVES_PER_REVIEW:
+            return []
+        abandoned = gaps.abandoned_gaps(self._saved(), positions, self._horizon)
+        if not (number := abandoned.count()):
+            return []
+        logger.warning("giving up %d gaps more than %d offsets behind", number, self._horizon)
+        return [abandoned]
+
     def _saved(self) -> DataFrame:
         return self._store.unseen(self._scope)
 

@@ -54,6 +54,7 @@ class JobSettings:
     ordered: bool = False
     in_order: bool = False
     late_records: bool = False
+    late_offsets: int | None = None
     arrivals: tuple[str, ...] = EVERYWHERE
     store_shards: int | None = None
     grace: timedelta = GRACE
@@ -94,6 +95,7 @@ class JobSettings:
             ordered=own.get("ordered", "false").lower() == "true",
             in_order=own.get("inOrder", "false").lower() == "true",
             late_records=own.get("lateRecords", "false").lower() == "true",
+            late_offsets=int(own["lateOffsets"]) if "lateOffsets" in own else None,
             arrivals=tuple(folder.strip("/") for folder in own.get("arrivals", "").split(",")),
             store_shards=int(own["storeShards"]) if "storeShards" in own else None,
             grace=_duration(own.get("graceSeconds"), GRACE),
@@ -138,6 +140,7 @@ class JobSettings:
             batch_limit=self.batch_limit,
             in_order=self.in_order,
             late_records=self.late_records,
+            late_offsets=self.late_offsets,
             announce=report.batch if report else None,
         )
         if report:

@@ -10,6 +10,7 @@ from logflow.jobs.drills import CrashingStore, InjectedFailure
 from logflow.operators.records import word_census
 from logflow.sources import parts
 from logflow.sources.tables import LOG_SCHEMA
+from logflow.streaming import memory as memory_module
 from logflow.streaming.memory import SavedGaps
 from logflow.streaming.settings import JobSettings
 from tests.support import record, rows
@@ -76,6 +77,32 @@ def test_a_rewind_delivers_again_from_there_and_keeps_the_gaps_below(rig):
     assert (rig.batches[1], gaps(rig)) == ([2, 4, 6, 8, 9], [(1, 2), (3, 4), (5, 6), (7, 8)])
 
 
+def test_a_restart_gives_up_only_the_gaps_beyond_the_horizon(rig, caplog):
+    run(rig, [0, 5, 7, 20])
+    rig.append([3, 6, 10])
+    names = {"topic": "a", "groupId": "g", "lateRecords": "true", "lateOffsets": "16"}
+    names |= {"offsetStore": f"{rig.folder}/store", "output": f"{rig.folder}/out"}
+    conf = {f"spark.app.{name}": value for name, value in names.items()}
+    settings = JobSettings.from_conf(conf | {"spark.app.log": rig.source().path})
+    settings.consumer(rig.spark, rig.remember).catch_up()
+    assert (rig.batches[1], gaps(rig)) == ([6, 10], [(8, 10), (11, 20)])
+    assert "giving up 1 gaps" in caplog.text
+
+
+def test_a_horizon_bounds_the_gaps_of_a_long_run(rig, monkeypatch):
+    monkeypatch.setattr(memory_module, "SAVES_PER_REVIEW", 2)
+    store, kept = rig.store(), []
+    memory, schema = SavedGaps(store, GROUP, 4), "topic STRING, partition_id LONG, from_offset LONG"
+    for position in (0, 20, 40):
+        positions = rig.spark.createDataFrame([("a", 0, position)], schema)
+        every_other = map(record, range(position + 1, position + 20, 2))
+        census = word_census(rig.spark.createDataFrame(every_other, LOG_SCHEMA))
+        ranges = positions.selectExpr("*", "from_offset + 20 AS until_offset")
+        store.save(GROUP, ranges, memory.note(census, positions))
+        kept.append([low for low, _ in gaps(rig)])
+    assert kept == [list(range(low, high, 2)) for low, high in [(0, 20), (0, 40), (36, 60)]]
+
+
 def test_gaps_equal_the_undelivered_offsets_through_folds_compaction_and_sharding(rig, monkeypatch):
     monkeypatch.setattr(parts, "FOLD_AT", 2)
     generator, store = random.Random(1), rig.store()
