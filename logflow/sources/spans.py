@@ -175,11 +175,14 @@ class SpanIndex:
     def is_behind(self) -> bool:
         """Whether the archive may have files that the index lacks, as far as is cheaply known.
 
-        That is so after an ``append`` has stopped midway, or if a folder's stamp has changed.
+        That is so after an ``append`` or ``update`` has stopped midway, or if a folder's stamp has
+        changed.
         """
         if not (parts := self._parts()):
             return self.files.root.exists()
-        if max(self._loads(), default=0) > max(map(number_of, parts)):
+        # A write begins with a load, goes on with parts, and ends with a note.
+        load, note = (max(numbers, default=0) for numbers in (self._loads(), self._notes()))
+        if not load <= max(map(number_of, parts)) <= note:
             return True
         if not self.files.has_stamps:
             return False
@@ -285,10 +288,13 @@ class SpanIndex:
         """About how many files have been indexed. It decides only who lists the folders."""
         return self._newest_note().get("files", 0)
 
+    def _notes(self) -> list[int]:
+        names = (self._home / "stamps").children() if self.exists() else []
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def _newest_note(self) -> dict:
-        notes = (self._home / "stamps").children() if self.exists() else []
-        newest = max((name for name in notes if name.endswith(".json")), default=None)
-        content = newest and (self._home / f"stamps/{newest}").read()
+        newest = max(self._notes(), default=None)
+        content = newest and (self._home / f"stamps/{newest}.json").read()
         return json.loads(content or b"{}")
 
     def _note(self, stamps: Stamps, files: int) -> None:
