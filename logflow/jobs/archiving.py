@@ -20,7 +20,7 @@ from logflow.sources.data_folder import log_index, read_table, read_tables
 from logflow.sources.erasing import erase_keys, erased_addresses
 from logflow.sources.files import Location
 from logflow.sources.offset_store import OffsetStore
-from logflow.sources.record_table import APPEND_DAY, RecordTable
+from logflow.sources.record_table import APPEND_DAY, TOPIC_BUCKET, RecordTable
 from logflow.sources.sinks import read_output, write_report, write_table
 from logflow.sources.spans import SpanIndex
 from logflow.sources.tables import table_path
@@ -67,14 +67,17 @@ def archive_log_incremental(
 ) -> DataFrame:
     """Load the log into a table by topic and day in two increments that overlap.
 
-    Each record is stored once, however often a load is repeated. Returns the table's totals.
+    A topic's day lies in the one folder of its ``topic_bucket`` and ``append_day``, in files sorted
+    by topic. A table that already has a folder for each topic keeps that layout. Each record is
+    stored once, however often a load is repeated. Returns the table's totals.
     """
-    folders = ["topic", APPEND_DAY]
-    table = RecordTable(spark, f"{output_dir(spark, out_dir, 'archive_log')}/table", folders)
+    path = f"{output_dir(spark, out_dir, 'archive_log')}/table"
+    has_topic_folders = any(name.startswith("topic=") for name in Location(spark, path).children())
+    table = RecordTable(spark, path, ["topic" if has_topic_folders else TOPIC_BUCKET, APPEND_DAY])
     log, appended_at = read_table(spark, data_dir, "log_records"), F.col("appended_at")
     for increment in (appended_at < F.lit(first_until), appended_at >= F.lit(second_since)):
         table.merge(log.where(increment).distinct())
-    return archive.content_totals(table.read(), *folders)
+    return archive.content_totals(table.read(), "topic", APPEND_DAY)
 
 
 def apply_retention(

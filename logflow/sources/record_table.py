@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions.bitmaps import stretch_of
@@ -15,14 +15,25 @@ from logflow.sources.spans import SpanIndex
 from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, empty_table
 
 APPEND_DAY = "append_day"
+TOPIC_BUCKET = "topic_bucket"
+TOPIC_BUCKETS = 16
+
+
+def topic_bucket(topic: Column | str) -> Column:
+    """The bucket that holds all of a topic: the CRC-32 of its name, modulo ``TOPIC_BUCKETS``."""
+    return (F.crc32(topic) % TOPIC_BUCKETS).cast("int")
 
 
 class RecordTable:
     """An ordinary partitioned table with a ``SpanIndex``, which is its memory of what it holds.
 
-    ``folders`` may hold ``topic`` and ``append_day``, the UTC date of ``appended_at``. There is one
-    writer at a time. A load opens only the files whose offsets overlap its own and lists none of
-    the others. On an object store, files that others have added count after ``index.update()``.
+    ``folders`` may hold ``topic``, ``topic_bucket`` and ``append_day``, the UTC date of
+    ``appended_at``. Buckets suit a log of many topics: those of a bucket share files, in which each
+    is one run of rows, so the number of files follows the volume and not the number of topics.
+
+    There is one writer at a time. A load opens only the files whose offsets overlap its own and
+    lists none of the others. On an object store, files that others have added count after
+    ``index.update()``.
     """
 
     def __init__(self, spark: SparkSession, path: str, folders: Sequence[str] = ()):
@@ -40,7 +51,7 @@ class RecordTable:
             raise ValueError(f"{path} is a single file, which cannot have an index")
         example = files.scan(with_paths=True).select(files.name()).first()
         folders = folder_columns(example.file) if example else ()
-        if unknown := set(folders) - {*PARTITION, APPEND_DAY}:
+        if unknown := set(folders) - {*PARTITION, TOPIC_BUCKET, APPEND_DAY}:
             raise ValueError(f"{path} has folders by {sorted(unknown)}, which records do not tell")
         return cls(spark, path, folders)
 
@@ -87,8 +98,9 @@ class RecordTable:
         return [f"{self.path}/{name}" for name in self._existing(sorted(retired))]
 
     def _laid_out(self, records: DataFrame) -> DataFrame:
-        day = [utc_day("appended_at").alias(APPEND_DAY)] if APPEND_DAY in self._folders else []
-        return records.select(*LOG_COLUMNS, *day)
+        derived = {TOPIC_BUCKET: topic_bucket("topic"), APPEND_DAY: utc_day("appended_at")}
+        used = (value.alias(name) for name, value in derived.items() if name in self._folders)
+        return records.select(*LOG_COLUMNS, *used)
 
     def _files_beside(self, records: DataFrame, scratch: Scratch) -> list[str]:
         """The files with offsets among those of ``records``, stretch by stretch."""

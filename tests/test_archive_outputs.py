@@ -1,14 +1,16 @@
 """What the archive jobs leave on disk, beyond the rows that they return."""
 
 import shutil
+import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from logflow.jobs import archiving, auditing, live_tables, monitoring, reading
 from logflow.model import ADDRESS
 from logflow.sources.data_folder import read_table
-from logflow.sources.record_table import APPEND_DAY, RecordTable
+from logflow.sources.record_table import APPEND_DAY, TOPIC_BUCKET, TOPIC_BUCKETS, RecordTable
 from logflow.sources.sinks import read_output
 from logflow.sources.tables import LOG_SCHEMA
 from tests.support import START, add_tables, bag, record, rows
@@ -43,6 +45,36 @@ def test_a_load_that_was_killed_midway_is_repaired_by_running_it_again(spark, tm
         assert rows(table.read().select(*records.columns)) == rows(records)
 
 
+def test_many_topics_share_a_few_sorted_files_a_day(spark, tmp_path):
+    topics, days = ["", "001", "1", "A", "a", *(f"t{n}" for n in range(60))], (1, 9, 11)
+    log = [record(day, topic, at=START.replace(day=day)) for topic in topics for day in days]
+    data, path = add_tables(tmp_path, log_records=[*log, *log[::2]]), tmp_path / "out" / "table"
+    for _ in range(2):
+        totals = archiving.archive_log_incremental(spark, data, str(path.parent))
+        assert rows(totals) == sorted(
+            (topic, at.date(), 1, len(value), zlib.crc32(value)) for topic, *_, value, _, at in log
+        )
+    files = list(path.glob("topic*/append_day=*/*.parquet"))
+    assert 0 < len(files) <= TOPIC_BUCKETS * len(days)
+    for file in files:
+        held = pq.ParquetFile(file).read().to_pydict()
+        assert held["topic"] == sorted(held["topic"])
+        for topic, at in zip(held["topic"], held["appended_at"]):
+            bucket = zlib.crc32(topic.encode()) % TOPIC_BUCKETS
+            assert file.parent == path / f"topic_bucket={bucket}" / f"append_day={at.date()}"
+    stored = RecordTable.open(spark, str(path)).read()
+    assert rows(stored.drop(TOPIC_BUCKET, APPEND_DAY)) == sorted(log)
+
+
+def test_a_table_with_a_folder_for_each_topic_keeps_that_layout(spark, tmp_path):
+    data, path = add_tables(tmp_path, log_records=[record(0), record(0, "b")]), tmp_path / "table"
+    first = log_of(spark, data).where("topic = 'a'")
+    RecordTable(spark, str(path), ["topic", APPEND_DAY]).merge(first)
+    totals = archiving.archive_log_incremental(spark, data, str(tmp_path))
+    assert rows(totals.select("topic", "records")) == [("a", 1), ("b", 1)]
+    assert folders(path) == ["_spans", "topic=a", "topic=b"]
+
+
 def test_retention_writes_the_kept_records_and_the_bounds_of_emptied_partitions(spark, tmp_path):
     day = 1440
     log = [record(0), record(14 * day, at=START.replace(day=14)), record(15 * day, at=START)]
