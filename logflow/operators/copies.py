@@ -1,6 +1,6 @@
 """Copies of a log in a new shape: cut into even files, or under new offsets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.functions import bitmaps
@@ -20,7 +20,8 @@ def in_even_files(log: DataFrame, files: int) -> DataFrame:
     """Each record once, with a ``file_no`` below ``files``, sorted and ready to be written by it.
 
     The partitions are lined up and cut between bitmap words, by exact counts. So no file exceeds
-    its share by 64 records, and a partition's spans in different files never overlap.
+    its share by 64 records, and a partition's spans in different files never overlap. Each file has a
+    task of its own, whose only working memory is one sort, which can spill.
     """
     if files < 1:
         raise ValueError("there must be at least one file")
@@ -44,12 +45,17 @@ def in_even_files(log: DataFrame, files: int) -> DataFrame:
         F.min("word").alias("first_word"), F.max("word").alias("last_word")
     )
     located = log.withColumn("word", bitmaps.word_of("msg_offset")).select("*", stretch)
+    # Copies are neighbours in the file's order, so dropping them needs no table of the rows seen.
+    content = [name for name in log.columns if name not in ADDRESS]
+    copies = Window.partitionBy("file_no", *ADDRESS, *content).orderBy(F.lit(0))
     return (
         lookup(located, materialize(spans), [*PARTITION, "stretch"])
         .where(F.col("word").between(F.col("first_word"), F.col("last_word")))
         .select(*log.columns, "file_no")
-        .repartition(files, "file_no")
-        .distinct()
+        .repartitionById(files, "file_no")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
         .sortWithinPartitions("file_no", *ADDRESS)
     )
 

@@ -15,6 +15,7 @@ from logflow.jobs import archiving, reading
 from logflow.model import ADDRESS, Scope
 from logflow.operators import records as record_operators
 from logflow.operators import reduction, seek
+from logflow.operators.copies import in_even_files
 from logflow.operators.profiles import sample_by_topic
 from logflow.operators.ranges import records_in_ranges
 from logflow.operators.records import (
@@ -135,6 +136,16 @@ def test_a_rewritten_archive_is_even_complete_and_seekable(spark, request, tmp_p
     assert ParquetLog(spark, f"{tmp_path}/log").read(wanted).count() == spans[0][5]
 
 
+def test_each_even_file_has_its_own_task_which_holds_its_rows_only_once(spark, tmp_path):
+    log = [record(n, key=None, partition=n % 3) for n in range(3_200)] + [record(0, value=None)]
+    data = add_tables(tmp_path, log_records=[*log, *log[::7], *[log[-1]] * 50])
+    filed = in_even_files(read_table(spark, data, "log_records"), 32)
+    assert "Aggregate" not in plan(filed) and plan(filed).count("Sort [") == 1
+    placed = rows(filed.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-2] for row in placed) == Counter(log)
+    assert {row[-2:] for row in placed} == {(n, n) for n in range(32)}
+
+
 def test_a_group_resumes_on_a_mirror_with_exactly_its_unread_records(spark, tmp_path):
     commits = [(n, "x", "/", "g", topic, 0, 7, START) for n, topic in enumerate(["a", "gone"])]
     data = add_tables(
