@@ -40,7 +40,8 @@ class ArchiveFeed:
     """Follows an archive for the partitions in the materialized ``starts``.
 
     No batch has more than ``limit`` records. ``awaited`` takes the offsets that were delivered
-    already out of bitmap words, and ``wanted`` can narrow the records down by their content.
+    already out of bitmap words, and ``wanted`` can narrow the records down by their content,
+    keeping their columns.
     """
 
     def __init__(
@@ -65,10 +66,13 @@ class ArchiveFeed:
         spans, parts = self._index.read_since(self._seen_parts)
         if files or parts - self._seen_parts:
             with Scratch(self._starts.sparkSession, tidy_shuffles=False) as scratch:
+                # The words of a sifted span mark only wanted records.
+                spans = spans.withColumn("sifted", F.lit(self._wanted is None))
                 if files:
                     rows = self._files.read(files, with_paths=True)
-                    rows = rows.where(seek_filter(self._starts, "start_offset"))
-                    spans = spans.unionByName(scratch.table(spans_of(rows, self._files)))
+                    rows = self._sifted(rows.where(seek_filter(self._starts, "start_offset")))
+                    fresh = scratch.table(spans_of(rows, self._files))
+                    spans = spans.unionByName(fresh.withColumn("sifted", F.lit(True)))
                 yield from self._in_waves(overlapping(spans, self._starts, "start_offset"), scratch)
         self._seen_parts = parts
         self._seen_files.update(files)
@@ -78,7 +82,7 @@ class ArchiveFeed:
         held_spans = held_words = None
         for own_spans, is_last in self._waves(spans, scratch):
             own_spans = scratch.table(own_spans)
-            words = self._awaited(self._offsets(own_spans))
+            words = self._awaited(self._offsets(own_spans, scratch))
             if held_words is not None:
                 words, own_spans = words.unionByName(held_words), own_spans.union(held_spans)
             counted = Observation()
@@ -108,15 +112,19 @@ class ArchiveFeed:
             )
             yield overlapping(spans, hull, "low", "high").select(*spans.columns), wave is None
 
-    def _offsets(self, spans: DataFrame) -> DataFrame:
-        """The words of some spans. Only a condition on the records makes it open their files."""
-        if self._wanted is None:
-            words = spans.select(*PARTITION, "start_offset", F.inline("words"))
-            mask = F.bit_or(bitmaps.mask_from("start_offset")).alias("mask")
-            return words.groupBy(*PARTITION, "word").agg(mask)
-        rows = self._files.read(names_in(spans))
-        rows = self._wanted(rows).withColumn("stretch", bitmaps.stretch_of("msg_offset"))
-        return offset_words(lookup(rows, spans.select(*_PIECE), _PIECE, "left_semi"))
+    def _offsets(self, spans: DataFrame, scratch: Scratch) -> DataFrame:
+        """The wanted words of some spans. Only the files of those not sifted are opened, once."""
+        words = spans.where("sifted").select(*PARTITION, "start_offset", F.inline("words"))
+        words = words.select(*PARTITION, "word", bitmaps.mask_from("start_offset").alias("mask"))
+        if self._wanted is not None and (names := names_in(spans.where("NOT sifted"))):
+            rows = self._wanted(self._files.read(names))
+            rows = rows.withColumn("stretch", bitmaps.stretch_of("msg_offset"))
+            rows = lookup(rows, spans.select(*_PIECE), _PIECE, "left_semi")
+            words = words.unionByName(scratch.table(offset_words(rows)))
+        return words.groupBy(*PARTITION, "word").agg(F.bit_or("mask").alias("mask"))
+
+    def _sifted(self, rows: DataFrame) -> DataFrame:
+        return rows if self._wanted is None else self._wanted(rows)
 
     def _batches(self, spans: DataFrame, words: DataFrame, records: int) -> Iterator[DataFrame]:
         needed = spans.join(cut_into_batches(words, records, self._limit), _PIECE)
@@ -126,8 +134,7 @@ class ArchiveFeed:
             for batch in range(-(-records // self._limit)):
                 ranges = plan.where(F.col("batch") == batch)
                 rows = self._files.read(names_in(ranges.select(F.explode("files").alias("file"))))
-                rows = read_ranges(rows, ranges.drop("files")).select(*LOG_COLUMNS)
-                yield rows if self._wanted is None else self._wanted(rows)
+                yield self._sifted(read_ranges(rows, ranges.drop("files")).select(*LOG_COLUMNS))
 
 
 def within_limit(rows: DataFrame, limit: int | None) -> Iterator[DataFrame]:

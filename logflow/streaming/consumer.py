@@ -33,7 +33,7 @@ from logflow.sources.files import Location
 from logflow.sources.logs import LogSource, ParquetLog
 from logflow.sources.offset_store import OffsetStore
 from logflow.sources.sinks import read_output, write_table
-from logflow.sources.tables import LOG_COLUMNS, LOG_SCHEMA, empty_table
+from logflow.sources.tables import LOG_SCHEMA, empty_table
 from logflow.streaming.admission import ArchiveFeed, within_limit
 from logflow.streaming.batches import BATCH_INTERVAL, start_batches
 from logflow.streaming.memory import RunLedger, SavedGaps
@@ -191,7 +191,7 @@ class Consumer:
 
     def _feed_of(self, step: Column | None) -> ArchiveFeed:
         def in_step(rows: DataFrame) -> DataFrame:
-            return records_from(rows, self._reading_starts).where(step).select(*LOG_COLUMNS)
+            return records_from(rows, self._reading_starts).where(step).select(*rows.columns)
 
         return ArchiveFeed(
             self._source.index,
@@ -296,7 +296,7 @@ class Consumer:
             tally = tally_of_records(rows)
             if remembers:
                 take_census = word_census if self._source.ordered else census_with_repeats
-                census = held.enter_context(cached(take_census(rows)))
+                census = self._kept(take_census(rows), held)
                 tally = tally_of_census(census)
             ranges, count, size = self._report(tally)
             if count:
@@ -310,6 +310,16 @@ class Consumer:
         self._batches += 1
         self._positions = ranges.select(*PARTITION, F.col("until_offset").alias("from_offset"))
 
+    def _kept(self, census: DataFrame, held: ExitStack) -> DataFrame:
+        """Compute a batch's census once.
+
+        Saved gaps take many passes over it. From a cache, each would carry the batch's whole plan
+        and run a task for every shuffle partition, so for them it is written as a small table.
+        """
+        if self._polls and isinstance(self._memory, SavedGaps):
+            return held.enter_context(Scratch(self._spark, tidy_shuffles=False)).table(census)
+        return held.enter_context(cached(census))
+
     def _report(self, tally: DataFrame) -> tuple[DataFrame, int, int]:
         """Write and announce the next batch's ranges; also returns its records and bytes."""
         batch_no, observed = self._batches + 1, Observation()

@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from logflow.functions.times import utc
 from logflow.jobs.drills import CrashingStore, InjectedFailure
@@ -13,7 +14,7 @@ from logflow.sources.tables import LOG_SCHEMA
 from logflow.streaming import memory as memory_module
 from logflow.streaming.memory import SavedGaps
 from logflow.streaming.settings import JobSettings
-from tests.support import record, rows
+from tests.support import record, rows, spark_work
 from tests.test_consumer import GROUP, Rig
 
 
@@ -42,6 +43,22 @@ def test_a_late_record_is_delivered_once_after_a_restart(rig):
     assert gaps(rig) == [(1, 3), (4, 5), (6, 2**40)]
 
 
+def test_a_restart_with_a_condition_reads_the_log_once_to_plan_and_once_to_deliver(rig):
+    rig.append(range(0, 20_000, 2))
+    rig.source().index.update()
+    rig.append(range(1, 20_000, 2))
+    firsts, schema = range(0, 20_000, 5_000), "topic STRING, partition_id LONG, unseen_from LONG"
+    unseen = rig.spark.createDataFrame([("a", 0, first) for first in firsts], schema)
+    ranges = unseen.limit(1).selectExpr("topic", "partition_id", "20000L AS until_offset")
+    rig.store().save(GROUP, ranges, unseen.selectExpr("*", "unseen_from + 3 AS unseen_until"))
+    consumer = rig.consumer(late_records=True)
+    with spark_work(rig.spark) as work:
+        consumer.catch_up(F.col("msg_offset") % 5_000 > 0)
+    assert rig.batches == [[first + n for first in firsts for n in (1, 2)]]
+    assert gaps(rig) == [(first, first + 1) for first in firsts]
+    assert work["rows_read"] < 2.1 * 20_000
+
+
 def test_a_source_that_can_only_stream_is_limited_and_tracked_too(rig):
     log = rig.source()
     rig.source = lambda: SimpleNamespace(ordered=False, bounds=log.bounds, stream=log.stream)
