@@ -17,17 +17,20 @@ starts afresh at every word, it cannot change the path elsewhere.
 import math
 import re
 import unicodedata
-from collections import Counter
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from logflow.llm.batches import starts_of
+from logflow.llm.batches import bytes_of, starts_of
 
 ORDER = 5
+GRAM_COUNTS = pa.schema({"gram": pa.string(), "times": pa.int64()})
 
 # The letters that a digit or sign commonly stands for, and those that Cyrillic letters look like.
 LEET = {
@@ -81,19 +84,30 @@ _GAP_COSTS = {_BROKEN: (0.0, _BREAK_COST), _SPACED: (_SPACED_WORD_END_COST, _SPA
 
 
 class CharacterModel:
-    """Character n-grams of words between spaces, with Witten-Bell interpolation."""
-
-    def __init__(self, counts: Mapping[str, int]):
-        """``counts`` are those of ``word_ngrams``."""
-        self._counts, self._totals, self._kinds = Counter(), Counter(), Counter()
-        for gram, count in counts.items():
-            for first in range(len(gram)):
-                self._counts[gram[first:]] += count
-        for gram, count in self._counts.items():
-            self._totals[gram[:-1]] += count
-            self._kinds[gram[:-1]] += 1
-        doubles = "".join(gram for gram in self._counts if len(gram) == 4 and gram[1] == gram[2])
-        before, letter, _, after = _codes(doubles).reshape(-1, 4).T
+    """Character n-grams of words between spaces, with Witten-Bell interpolation.
+
+    Every worker holds all n-grams, so they are packed into a trie of at most 20 bytes a node. Nodes
+    are numbered by length and then by text, which puts each node's children side by side.
+    """
+
+    def __init__(self, counts: Mapping[str, int] | pa.Table):
+        """``counts`` are those of ``word_ngrams``; a table has the columns of ``GRAM_COUNTS``."""
+        if isinstance(counts, Mapping):
+            counts = pa.table([list(counts), list(counts.values())], schema=GRAM_COUNTS)
+        shorter, characters, times, children = pa.array([""]), [" "], [[0]], []
+        for grams, seen in _with_suffixes(counts):
+            parents = pc.index_in(pc.utf8_slice_codeunits(grams, 0, -1), shorter).to_numpy()
+            children.append(np.bincount(parents, minlength=len(shorter)))
+            length, joined = len(children), bytes_of(grams)[0].tobytes().decode()
+            characters.append(joined[length - 1 :: length])
+            times.append(seen)
+            shorter = grams
+            if length == 4:
+                fours = _codes(joined).reshape(-1, 4)
+        self._characters = "".join(characters)
+        self._first_child = array("q", (starts_of(np.concatenate(children)) + 1).tobytes())
+        self._times_before = array("q", starts_of(np.concatenate(times)).tobytes())
+        before, letter, _, after = fours[fours[:, 1] == fours[:, 2]].T
         self._doubles = np.unique(np.append(_double_keys(before, letter, after), -1))
 
     def has_seen_doubled(
@@ -105,21 +119,33 @@ class CharacterModel:
 
     def known_end(self, context: str) -> str:
         """The longest end of a context that the model has seen. Nothing before it matters."""
-        while context and context not in self._kinds:
+        while context and not self._children(context):
             context = context[1:]
         return context
 
     def cost(self, context: str, character: str) -> float:
         """The negative logarithm of the character's probability after ``context``."""
-        probability = 1 / max(self._kinds[""] + 1, 27)
+        probability, before = 1 / max(len(self._children("")) + 1, 27), self._times_before
         for first in range(len(context), -1, -1):
-            suffix = context[first:]
-            if not (kinds := self._kinds[suffix]):
+            if not (nodes := self._children(context[first:])):
                 break
-            seen = self._counts[suffix + character]
-            probability = (seen + kinds * probability) / (self._totals[suffix] + kinds)
+            node = self._characters.find(character, nodes.start, nodes.stop)
+            seen = before[node + 1] - before[node] if node >= 0 else 0
+            total, kinds = before[nodes.stop] - before[nodes.start], len(nodes)
+            probability = (seen + kinds * probability) / (total + kinds)
         return -math.log(probability)
 
+    def _children(self, context: str) -> range:
+        """The nodes of the characters that have followed a context."""
+        if len(context) >= ORDER:
+            return range(0)
+        node, first_child = 0, self._first_child
+        for character in context:
+            node = self._characters.find(character, first_child[node], first_child[node + 1])
+            if node < 0:
+                return range(0)
+        return range(first_child[node], first_child[node + 1])
+
 
 def word_ngrams(word: str) -> Iterator[str]:
     """Each character of a word, and the space behind it, with its context in that word."""
@@ -259,6 +285,20 @@ class Restorer:
         return watcher
 
 
+def _with_suffixes(counts: pa.Table) -> list[tuple[pa.Array, np.ndarray]]:
+    """For each length from 1, the sorted ends of that length of all n-grams, and their counts."""
+    counts = counts.cast(GRAM_COUNTS)
+    lengths, ends, levels = pc.utf8_length(counts["gram"]), GRAM_COUNTS.empty_table(), []
+    for length in range(ORDER, 0, -1):
+        level = pa.concat_tables([counts.filter(pc.equal(lengths, length)), ends]).sort_by("gram")
+        runs = pc.run_end_encode(level["gram"].combine_chunks())
+        totals = starts_of(level["times"].to_numpy())[runs.run_ends.to_numpy()]
+        grams, times = runs.values, np.diff(totals, prepend=0)
+        levels.append((grams, times))
+        ends = pa.table([pc.utf8_slice_codeunits(grams, 1, ORDER), times], schema=GRAM_COUNTS)
+    return levels[::-1]
+
+
 def _lattice(
     text: str, starts: np.ndarray, ends: np.ndarray, gaps: np.ndarray
 ) -> Iterator[Readings]:

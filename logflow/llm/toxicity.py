@@ -7,20 +7,21 @@ its own. The cues are learnt from labels, in whatever languages those cover.
 
 import heapq
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache, partial, reduce
+from itertools import chain
+from operator import or_
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from logflow.functions.numbers import sums
-from logflow.llm.batches import apply_to_texts, map_batches
-from logflow.llm.deobfuscation import CharacterModel, Restorer, fold, letters_only, word_ngrams
-from logflow.llm.samples import labelled_sample
+from logflow.functions.numbers import or_zero, sums
+from logflow.llm.batches import apply_to_texts, map_batches, release_memory, slices, whole_text
+from logflow.llm.deobfuscation import ORDER, CharacterModel, Restorer, fold, letters_only
 from logflow.plans.joins import lookup
 from logflow.plans.workspace import Scratch
 
@@ -31,8 +32,16 @@ _MIN_PRECISION = 0.7
 _EXPLAINED = 0.4
 # A clean text that has a cue takes this much from its support.
 _FALSE_ALARM_COST = 2.0
-# The support that a cue needs: a least amount, and a least share of the sampled toxic texts.
+# The support that a cue needs: a least amount, and a least share of the toxic texts.
 _MIN_SUPPORT, _MIN_SUPPORT_SHARE = 1.5, 0.002
+# While the toxic texts' distinct sets of cues have up to this many members, the driver weighs the
+# cues itself. Beyond that each choice is a Spark job, with the same result.
+DRIVER_SET_MEMBERS = 200_000
+# Words are counted in Python objects, which take many times the bytes of their text.
+_COUNTING_BYTES = 1 << 20
+
+# For a cue and those chosen so far: how many of its own toxic texts hold 0, 1, 2 ... chosen cues.
+Overlaps = Callable[[str, frozenset[str]], dict[int, int]]
 
 
 @dataclass
@@ -67,39 +76,29 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
-    *,
-    texts_per_class: int = 3_000,
-    label_col: str = "toxic",
-    text_col: str = "text",
+    labelled: DataFrame, *, label_col: str = "toxic", text_col: str = "text"
 ) -> ToxicityModel:
-    """Fit on a sample of about ``texts_per_class`` distinct whole texts, toxic (not 0) and clean.
+    """Fit the character model and the cues on all distinct whole texts, toxic (not 0) and clean.
 
-    The same sample trains the character model, and is the only bound on the size of the model.
     Rows whose label or text is null or empty are left out, and a text with both labels counts for
     both. Without toxic rows there are no cues, and without any rows every score is 0.
     """
-    spark = labelled.sparkSession
-    labelled = labelled.select(
-        F.col(label_col).cast("boolean").alias("toxic"), F.col(text_col).alias("text")
+    texts = labelled.select(
+        F.col(label_col).cast("boolean").alias("label"), whole_text(text_col).alias("text")
     )
-    sample, shares = labelled_sample(labelled, "toxic", "text", texts_per_class, max_labels=2)
-    with Scratch(spark) as scratch:
-        sample = scratch.table(sample.repartition(spark.sparkContext.defaultParallelism))
-        restorer = Restorer(_character_model(sample))
-        features = scratch.table(
-            sample.select("label", "draw", _features(sample, restorer).alias("features"))
-        )
-        # A sampled clean text stands for this many of them, relative to a toxic one.
-        clean_weight = shares.get(True, 1.0) / shares.get(False, 1.0)
-        sizes = dict(features.groupBy("label").count().collect())
-        usual_length = sample.where(~F.col("label")).agg(F.avg(F.length("text"))).first()[0]
-        candidates = _candidates(features, clean_weight, scratch)
-    toxic, clean = sizes.get(True, 0), sizes.get(False, 0) * clean_weight
-    cues, explained = _choose_cues(candidates, max(_MIN_SUPPORT, _MIN_SUPPORT_SHARE * toxic))
+    is_clean = ~F.col("label")
+    with Scratch(labelled.sparkSession) as scratch:
+        texts = scratch.table(texts.where("label IS NOT NULL AND text != ''").distinct())
+        toxic, clean, usual_length = texts.agg(
+            F.count_if("label"), F.count_if(is_clean), F.avg(F.when(is_clean, F.length("text")))
+        ).first()
+        characters = _character_model(texts)
+        words = _restored_words(texts, Restorer(characters)).alias("words")
+        words = scratch.table(texts.select("label", F.sha2("text", 256).alias("text_id"), words))
+        min_support = max(_MIN_SUPPORT, _MIN_SUPPORT_SHARE * toxic)
+        cues, explained = _learn_cues(words, min_support, scratch)
     leak = (toxic - explained) / (toxic - explained + clean + 1)
-    watching = Restorer(restorer.model, tuple(cues))
-    return ToxicityModel(watching, cues, leak, usual_length or math.inf)
+    return ToxicityModel(Restorer(characters, tuple(cues)), cues, leak, usual_length or math.inf)
 
 
 def score_toxicity(
@@ -135,83 +134,148 @@ def restore_text(
     return docs.withColumn(name, apply_to_texts(docs.sparkSession, restore, "string", text_col))
 
 
-def _character_model(sample: DataFrame) -> CharacterModel:
+def _character_model(texts: DataFrame) -> CharacterModel:
+    """Count the words of all texts, and then the ``word_ngrams`` of each distinct word."""
+    words = _counts(texts.select("text"), lambda text: letters_only(fold(text)).split())
+    words = words.select(F.concat(F.lit(" "), "item", F.lit(" ")).alias("word"), "times")
+    # One match begins at each character. Taking substrings by place would be quadratic in a word.
+    full = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{{ORDER}}}))."), 1)
+    heads = (F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in range(2, ORDER))
+    grams = words.select(F.explode(F.concat(F.array(*heads), full)).alias("gram"), "times")
+    model = CharacterModel(grams.dropna().groupBy("gram").agg(*sums("times")).toArrow())
+    release_memory()
+    return model
+
+
+def _counts(texts: DataFrame, items_of: Callable[[str], Iterable[str]]) -> DataFrame:
+    """How many ``times`` each ``item`` is made of a table's one column of texts."""
+    schema = pa.schema({"item": pa.string(), "times": pa.int64()})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, grams = Counter(), Counter()
-            for text in batch["text"].to_pylist():
-                words.update(letters_only(fold(text)).split())
-            for word, times in words.items():
-                for gram in word_ngrams(word):
-                    grams[gram] += times
-            yield pa.record_batch(
-                [list(grams), list(grams.values())],
-                pa.schema({"gram": pa.string(), "times": pa.int64()}),
-            )
-
-    counts = map_batches(sample, count, "gram string, times long")
-    return CharacterModel(dict(counts.groupBy("gram").agg(*sums("times")).collect()))
-
-
-def _features(sample: DataFrame, restorer: Restorer) -> Column:
+            for part in slices(batch[0], _COUNTING_BYTES):
+                counts = Counter(chain.from_iterable(map(items_of, batch[0][part].to_pylist())))
+                yield pa.record_batch([list(counts), list(counts.values())], schema)
+
+    return map_batches(texts, count, "item string, times long").groupBy("item").agg(*sums("times"))
+
+
+def _restored_words(texts: DataFrame, restorer: Restorer) -> Column:
+    """The distinct words of each restored text, with spaces between them."""
+    shared = texts.sparkSession.sparkContext.broadcast(restorer)
+
+    def of_text(text: str) -> str:
+        return " ".join(dict.fromkeys(letters_only(shared.value.restore(text)).split()))
+
+    def of_texts(batch: pa.Array) -> pa.Array:
+        return pa.array(map(of_text, batch.to_pylist()), pa.string())
+
+    return apply_to_texts(texts.sparkSession, of_texts, "string", "text")
+
+
+def _features(words: str) -> set[str]:
     """A text's possible cues. Spaces mark where a word begins and ends."""
-    shared = sample.sparkSession.sparkContext.broadcast(restorer)
+    whole = {f" {word} " for word in words.split()}
+    return whole.union(*({word[: n + 1] for word in whole} for n in _PREFIX_LENGTHS))
 
-    def of_text(text: str) -> list[str]:
-        words = {f" {word} " for word in letters_only(shared.value.restore(text)).split()}
-        return list(words.union(*({word[: n + 1] for word in words} for n in _PREFIX_LENGTHS)))
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(of_text, texts.to_pylist()), pa.list_(pa.string()))
+def _marks(words: DataFrame) -> DataFrame:
+    """A row for each ``text_id`` and possible ``cue`` of that text."""
+    kind = pa.list_(pa.string())
 
-    return apply_to_texts(sample.sparkSession, of_texts, "array<string>", "text")
+    def of_texts(batch: pa.Array) -> pa.Array:
+        lists = [pa.array([list(_features(text))], kind) for text in batch.to_pylist()]
+        return pa.chunked_array(lists, kind).combine_chunks()
 
+    features = apply_to_texts(words.sparkSession, of_texts, "array<string>", "words")
+    return words.withColumn("cues", features).select("text_id", F.explode("cues").alias("cue"))
 
-def _candidates(features: DataFrame, clean_weight: float, scratch: Scratch) -> list:
-    """The precise features of the toxic texts: ``cue``, ``precision``, ``clean`` and ``texts``.
 
-    Half a clean text is added to each, since the sample may have missed one.
+def _learn_cues(words: DataFrame, min_support: float, scratch: Scratch) -> tuple[dict, int]:
+    """Each cue's precision, and the number of toxic texts that the cues explain.
+
+    Beside the chosen cues there are the words that begin like one and were never seen in a clean
+    text, however rare they are.
+    """
+    precise = scratch.table(_precise_features(words))
+    marks = scratch.table(lookup(_marks(words.where("label")), precise, ["cue"]))
+    # As the support is a share of the toxic texts, more texts do not make more contenders.
+    contends = F.col("toxic") - _FALSE_ALARM_COST * F.col("clean") >= min_support
+    held = F.sort_array(F.collect_list("cue")).alias("cues")
+    sets = scratch.table(marks.where(contends).groupBy("text_id").agg(held).groupBy("cues").count())
+    chosen = _choose_cues(precise.where(contends).collect(), _overlaps(sets), min_support)
+    cue, stem = F.col("cue"), 1 + min(_PREFIX_LENGTHS)
+    heads = (cue.substr(1, n + 1).isin(chosen) for n in _PREFIX_LENGTHS)
+    is_relative = cue.endswith(" ") & cue.substr(1, stem).isin([own[:stem] for own in chosen])
+    is_cue = cue.isin(chosen) | is_relative & (F.col("clean") == 0) & ~reduce(or_, heads)
+    cues = dict(sorted(precise.where(is_cue).select("cue", "precision").collect()))
+    return cues, marks.where(is_cue).select("text_id").distinct().count()
+
+
+def _precise_features(words: DataFrame) -> DataFrame:
+    """Each ``cue`` of enough ``precision``, with its numbers of ``toxic`` and ``clean`` texts.
+
+    Half a clean text is added to each, so that a rare word is not taken for a sure sign.
     """
-    rows = features.select("label", "draw", F.explode("features").alias("cue"))
-    toxic, clean = F.count_if("label"), F.count_if(~F.col("label")) * clean_weight
-    precision = toxic / (toxic + clean + clean_weight / 2)
-    precise = (
-        rows.groupBy("cue")
-        .agg(toxic.alias("toxic"), precision.alias("precision"), clean.alias("clean"))
-        .where(F.col("precision") >= _MIN_PRECISION)
+    toxic, clean = (
+        _counts(words.where(F.col("label") == label).select("words"), _features).toDF("cue", name)
+        for label, name in ((True, "toxic"), (False, "clean"))
     )
-    marked = lookup(rows.where("label"), scratch.table(precise), ["cue"])
-    texts = F.collect_list("draw").alias("texts")
-    return marked.groupBy("cue", "precision", "clean").agg(texts).collect()
+    precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + 0.5)
+    counted = toxic.join(clean, "cue", "left").fillna(0).withColumn("precision", precision)
+    return counted.where(F.col("precision") >= _MIN_PRECISION)
 
 
-def _choose_cues(candidates: list, min_support: float) -> tuple[dict[str, float], int]:
-    """Take cues greedily by the toxic texts that they explain; return them and how many those are.
+def _overlaps(sets: DataFrame) -> Overlaps:
+    """The ``Overlaps`` of a table with the ``count`` of toxic texts for each set of ``cues``.
 
-    This leaves out the words that merely happen to stand in toxic texts. A beginning gets no credit
-    for the texts of longer cues that it would include. Last come the words that begin like a cue
-    and were never seen in a clean text, however rare they are.
+    A beginning does not own the texts of the longer chosen cues that it would include.
     """
-    by_cue = {candidate.cue: candidate for candidate in candidates}
-    explained, chosen = Counter(), {}
-    queue = sorted((-math.inf, -len(cue), cue) for cue in by_cue)
+    if sets.agg(or_zero(F.sum(F.size("cues")))).first()[0] > DRIVER_SET_MEMBERS:
+        all_overlaps = lru_cache(1)(partial(_overlaps_of_all_cues, sets))
+        return lambda cue, chosen: all_overlaps(chosen)[cue]
+    by_cue = defaultdict(list)
+    for cues, count in sets.collect():
+        entry = frozenset(cues), count
+        for cue in cues:
+            by_cue[cue].append(entry)
+
+    def of_cue(cue: str, chosen: frozenset[str]) -> dict[int, int]:
+        found = Counter()
+        for cues, count in by_cue[cue]:
+            met = cues & chosen
+            if not any(other.startswith(cue) for other in met):
+                found[len(met)] += count
+        return found
+
+    return of_cue
+
+
+def _overlaps_of_all_cues(sets: DataFrame, chosen: frozenset[str]) -> dict[str, dict[int, int]]:
+    met = F.filter("cues", lambda cue: cue.isin(sorted(chosen)))
+    rows = sets.withColumn("met", met).select("count", "met", F.explode("cues").alias("cue"))
+    own = rows.where(~F.exists("met", lambda other: other.startswith(F.col("cue"))))
+    found = defaultdict(dict)
+    for cue, held, texts in own.groupBy("cue", F.size("met")).agg(*sums("count")).collect():
+        found[cue][held] = texts
+    return found
+
+
+def _choose_cues(contenders: list[Row], overlaps: Overlaps, min_support: float) -> list[str]:
+    """Take cues greedily by the toxic texts that they explain.
+
+    This leaves out the words that merely happen to stand in toxic texts.
+    """
+    chosen = frozenset()
+    queue = sorted((-math.inf, -len(row.cue), row.cue, row.clean) for row in contenders)
     while queue:
-        loss, shortness, cue = heapq.heappop(queue)
-        included = (other.texts for other in chosen.values() if other.cue.startswith(cue))
-        own = set(by_cue[cue].texts).difference(*included)
-        support = math.fsum(_EXPLAINED ** explained[text] for text in own)
-        gain = support - _FALSE_ALARM_COST * by_cue[cue].clean
+        loss, shortness, cue, clean = heapq.heappop(queue)
+        support = math.fsum(n * _EXPLAINED**held for held, n in overlaps(cue, chosen).items())
+        gain = support - _FALSE_ALARM_COST * clean
         if gain < min_support or cue.startswith(tuple(chosen)):
             continue
         if -gain > loss:
-            heapq.heappush(queue, (-gain, shortness, cue))
-            continue
-        chosen[cue] = by_cue[cue]
-        explained.update(by_cue[cue].texts)
-    stems = tuple(cue[: 1 + min(_PREFIX_LENGTHS)] for cue in chosen)
-    for cue, candidate in sorted(by_cue.items()):
-        is_relative = cue.endswith(" ") and cue.startswith(stems)
-        if is_relative and not candidate.clean and not cue.startswith(tuple(chosen)):
-            chosen[cue] = candidate
-            explained.update(candidate.texts)
-    return {cue: candidate.precision for cue, candidate in chosen.items()}, len(explained)
+            heapq.heappush(queue, (-gain, shortness, cue, clean))
+        else:
+            chosen |= {cue}
+    return sorted(chosen)

@@ -1,6 +1,8 @@
 """The insults and their disguises are made up for these tests."""
 
 import itertools
+import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -10,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logflow.llm import jobs
+from logflow.llm import jobs, toxicity
 from logflow.llm.deobfuscation import LEET, CharacterModel, Restorer, _word_readings, word_ngrams
 from logflow.llm.toxicity import ToxicityModel, restore_text, score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, shuffles, with_clutter
@@ -131,6 +133,45 @@ def test_only_the_insults_become_cues(model):
     assert sorted(cue.strip() for cue in model.cues) == sorted(INSULTS)
 
 
+def test_every_labelled_text_counts(spark):
+    table = [(1, f"idiot {n}") for n in range(9_000)] + [(1, f"kalo {n}") for n in range(500)]
+    clean = [f"kalo {n}" for n in range(10_000)] + [f"idiot {n}!" for n in range(37)]
+    table += [(0, text) for text in clean]
+    model = train_toxicity_model(spark.createDataFrame(table, "toxic int, text string"))
+    assert model.cues == {" idiot ": 9_000 / 9_037.5}
+    assert model.leak == 500 / (500 + len(clean) + 1)
+    assert model.usual_length == sum(map(len, clean)) / len(clean)
+
+
+def test_the_trained_character_model_equals_plain_counting(spark):
+    words = ["a", "an", "all", "tell", "silly", "idiotic", "größe", "語", "𐐨𐐩😀abc😀de", "all"]
+    labelled = spark.createDataFrame([(0, " ".join(words))], "toxic int, text string")
+    characters = train_toxicity_model(labelled).restorer.model
+    grams = [gram for word in words for gram in word_ngrams(word)]
+    counts = Counter(gram[first:] for gram in grams for first in range(len(gram)))
+    for gram in [*counts, "zzz", " alz", "xsill"]:
+        probability = 1 / 27
+        for first in reversed(range(len(gram))):
+            if after := [n for other, n in counts.items() if other[:-1] == gram[first:-1]]:
+                seen = counts[gram[first:]] + len(after) * probability
+                probability = seen / (sum(after) + len(after))
+        assert characters.cost(gram[:-1], gram[-1]) == -math.log(probability)
+    assert len(pickle.dumps(characters)) < 20 * len(counts) + 1_000
+
+
+def test_cues_are_the_same_whether_the_driver_or_spark_weighs_them(spark, monkeypatch):
+    insults = ["idiot"] * 9 + ["idiot loser"] * 3 + ["idiot fool"] * 4 + ["idiocy"] * 2
+    insults += ["moronic", "morons", "moronish"]
+    table = [(1, f"kalo {text} {n}") for n, text in enumerate(insults)]
+    table += [(0, f"kalo idiom {n}") for n in range(30)]
+    labelled = spark.createDataFrame(table, "toxic int, text string")
+    on_driver = train_toxicity_model(labelled)
+    monkeypatch.setattr(toxicity, "DRIVER_SET_MEMBERS", 0)
+    in_spark = train_toxicity_model(labelled)
+    assert list(on_driver.cues) == [" fool ", " idiocy ", " idiot ", " moron"]
+    assert (in_spark.cues, in_spark.leak) == (on_driver.cues, on_driver.leak)
+
+
 def test_one_disguised_insult_anywhere_makes_a_text_toxic(spark, model):
     filler = prose(random.Random(2), 20_000)
     texts = [f"{filler} {insult}" for insult in ("IDIOT", "1d10t", "l o s e r", "foooool", "")]
