@@ -1,6 +1,7 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OWNER = "spark.logflow.internal.workingTables"
 
+# For each session, the open blocks that tidy shuffles and the setting before the first of them.
+_tidying: dict[str, tuple[int, str]] = {}
+_tidying_lock = threading.Lock()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -76,13 +81,12 @@ class Scratch:
 
     def __enter__(self) -> "Scratch":
         if self._tidy_shuffles:
-            self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
-            self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+            _count_tidying(self._spark, 1)
         return self
 
     def __exit__(self, *failure) -> None:
         if self._tidy_shuffles:
-            self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+            _count_tidying(self._spark, -1)
         Location(self._spark, self._folder).remove()
 
     def table(self, rows: DataFrame, *folders: str) -> DataFrame:
@@ -90,6 +94,17 @@ class Scratch:
         return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", *folders)
 
 
+def _count_tidying(spark: SparkSession, change: int) -> None:
+    """Blocks of several threads end in any order, so only the last one restores the setting."""
+    session = spark._jsparkSession.sessionUUID()
+    with _tidying_lock:
+        blocks, before = _tidying.pop(session, None) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        blocks += change
+        if blocks:
+            _tidying[session] = blocks, before
+        spark.conf.set(SHUFFLE_CLEANUP, "true" if blocks else before)
+
+
 def _write_and_read(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -119,7 +119,14 @@ def spark_work(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     work["jobs"] = len(jobs)
-    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+    stages = set()
+    for job in jobs:
+        # A long session forgets skipped stages first. They did no work; all others must be known.
+        listed = list(tracker.getJobInfo(job).stageIds)
+        known = [stage for stage in listed if tracker.getStageInfo(stage)]
+        assert len(listed) - len(known) <= store.job(job).numSkippedStages()
+        stages.update(known)
+    for stage_id in stages:
         stage = store.lastStageAttempt(stage_id)
         work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
 

@@ -303,6 +303,14 @@ def test_scratch_tables_end_with_their_block(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
 
 
+def test_overlapping_scratch_blocks_restore_the_setting_when_the_last_ends(spark):
+    first, second = Scratch(spark).__enter__(), Scratch(spark).__enter__()
+    first.__exit__()
+    meanwhile = spark.conf.get(SHUFFLE_CLEANUP)
+    second.__exit__()
+    assert (meanwhile, spark.conf.get(SHUFFLE_CLEANUP)) == ("true", "false")
+
+
 def test_a_job_owns_the_tables_that_it_materializes(spark):
     with working_tables(spark):
         owned = materialize(spark.range(3))
