@@ -11,13 +11,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from logflow.llm.batches import apply_to_texts, bytes_of, cut_bytes, ship_library, starts_of
+from logflow.llm.batches import (
+    apply_to_texts,
+    bytes_of,
+    cut_bytes,
+    ship_library,
+    slices,
+    starts_of,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 _LONGEST_REMEMBERED = 40
+_COUNTED_BYTES = 1 << 20
 
 
 class Encoder:
@@ -59,6 +67,11 @@ class Encoder:
         starts = word_starts[np.searchsorted(cuts, text_starts)] // TOKEN_ID.itemsize
         return ids.view(TOKEN_ID), starts
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has. Only a small slice's words and ids are held at once."""
+        parts = slices(texts, _COUNTED_BYTES)
+        return np.concatenate([np.diff(self.encode(texts[part])[1]) for part in parts])
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of these distinct words, as bytes."""
         places = pc.index_in(self._known, words)
@@ -109,9 +122,7 @@ def token_count(
 ) -> Column:
     """How many tokens a whole text has; none if it is null or empty."""
     encoder = broadcast_encoder(spark, tokenizer_file)
-    return apply_to_texts(
-        spark, lambda texts: pa.array(np.diff(encoder.value.encode(texts)[1])), "long", text
-    )
+    return apply_to_texts(spark, lambda texts: pa.array(encoder.value.count(texts)), "long", text)
 
 
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:

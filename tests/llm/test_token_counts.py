@@ -1,9 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from logflow.llm.encoding import Encoder
 from logflow.llm.token_counts import RULES, count_tokens, join_fields
 from tests.llm.corpora import ODD_TEXTS, documents, plain_tokenizer, prose, shuffles, with_clutter
 
@@ -90,3 +93,18 @@ def test_odd_spans_are_clipped(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert count_tokens(documents(spark, [])).count() == 0
+
+
+def test_counting_a_batch_takes_less_memory_than_twice_its_texts():
+    tokenizer = plain_tokenizer()
+    encoder, texts = Encoder(tokenizer.to_str()), ["", "one of many words " * 500, "é"]
+    expected = [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encoder.count(pa.array(texts)).tolist() == expected
+    batch = pa.array(texts * 900)
+    tracemalloc.start()
+    try:
+        counts = encoder.count(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.tolist() == expected * 900 and peak < 2 * batch.nbytes
